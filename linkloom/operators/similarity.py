@@ -1,0 +1,208 @@
+"""Pages with similar links: copied link lists and co-citation. Both results are exact.
+
+Both compare sets, held as one ``(owner, item)`` row per member so that no set has to fit in a
+row. Equal sets are compared once, as a class, and the most widespread items never produce
+candidates (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+"""
+
+from __future__ import annotations
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from linkloom.operators.adjacency import simple_links
+from linkloom.operators.frames import fan_out
+from linkloom.operators.ordering import first_per_group, number_within
+from linkloom.operators.skew import Skew, balanced_join, many_to_many_join
+from linkloom.runtime import materialize
+
+# Co-citation pairs up the entries of lists up to this length. Longer lists are counted by class.
+SHORT_LIST = 256
+
+
+def _equal_set_classes(members: DataFrame) -> DataFrame:
+    """``(owner, size, class_id)``, where the class is the lowest owner of an equal set."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)]
+    fingerprint = F.concat_ws(":", F.count("*"), *halves).alias("fingerprint")
+    sets = materialize(members.groupBy("owner").agg(F.count("*").alias("size"), fingerprint))
+    skew = Skew.measure(sets, "fingerprint")
+    classes = skew.with_totals(sets, "fingerprint", {"class_id": F.min("owner")})
+    return materialize(classes.select("owner", "size", "class_id"))
+
+
+def _class_members(members: DataFrame, classes: DataFrame, skew: Skew) -> DataFrame:
+    """One copy of each class's set: ``(owner, item, position, size)``, rarest item first."""
+    heads = classes.where(F.col("owner") == F.col("class_id")).select("owner")
+    spread = members.groupBy("item").agg(F.count("*").alias("owners"))
+    weighed = skew.join(skew.join(members, spread, "item"), heads, "owner", "left_semi")
+    numbered = number_within(materialize(weighed), "owner", ["owners", "item"])
+    size = F.col("group_size").alias("size")
+    return materialize(numbered.select("owner", "item", "position", size))
+
+
+def _sharing_an_item(lesser: DataFrame, greater: DataFrame) -> DataFrame:
+    """Join two selections of class members on the item, as ``a`` and a no smaller set ``b``."""
+    joined = many_to_many_join(
+        lesser.toDF("a", "item", "a_position", "a_size"),
+        greater.toDF("b", "item", "b_position", "b_size"),
+        "item",
+    )
+    a_size, b_size = F.col("a_size"), F.col("b_size")
+    return joined.where((a_size < b_size) | ((a_size == b_size) & (F.col("a") <= F.col("b"))))
+
+
+def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add ``shared`` to distinct pairs of sets that overlap, walking through the smaller, ``a``."""
+    items = members.select("owner", "item")
+    offered = many_to_many_join(materialize(pairs), items.toDF("a", "item"), "a")
+    common = offered.join(items.toDF("b", "item"), ["b", "item"], "left_semi")
+    return common.groupBy(*pairs.columns).agg(F.count("*").alias("shared"))
+
+
+def copied_link_lists(
+    links: DataFrame, threshold: Fraction = Fraction(4, 5), min_size: int = 5
+) -> DataFrame:
+    """Pairs of pages whose sets of targets have at least the Jaccard similarity ``threshold``.
+
+    Returns ``(page_a, page_b, shared, similarity)`` with ``page_a < page_b``. A group of k copies
+    yields k (k - 1) / 2 rows; :func:`copied_list_groups` describes it in k.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
+    members = materialize(links.select("src", "dst").distinct().toDF("owner", "item"))
+    classes = _equal_set_classes(members).where(F.col("size") >= min_size)
+    sets = _class_members(members, classes, Skew.measure(members, "owner", "item"))
+
+    # If an item is the first that two sets share, they share at most the items from there on.
+    top, bottom = threshold.numerator, threshold.denominator
+    rest = F.col("size") - F.col("position") + 1
+    as_lesser = sets.where(rest * (top + bottom) >= F.col("size") * 2 * top)
+    as_greater = sets.where(rest * bottom >= F.col("size") * top)
+    at_most = F.least(*[F.col(f"{side}_size") - F.col(f"{side}_position") + 1 for side in "ab"])
+    both = F.col("a_size") + F.col("b_size")
+    candidates = (
+        _sharing_an_item(as_lesser, as_greater)
+        .where((F.col("a") != F.col("b")) & (at_most * (top + bottom) >= both * top))
+        .select("a", "b", both.alias("both"))
+        .distinct()
+    )
+    shared = F.col("shared")
+    similar = (
+        _count_shared(candidates, sets)
+        .where(shared * (top + bottom) >= F.col("both") * top)
+        .select("a", "b", shared, (shared / (F.col("both") - shared)).alias("similarity"))
+    )
+    copies = classes.where(F.col("owner") != F.col("class_id"))
+    equal = copies.select("class_id", "class_id", "size", F.lit(1.0)).distinct()
+    return _page_pairs(materialize(similar.union(equal)), classes)
+
+
+def _page_pairs(class_pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Spell out pairs of classes as pairs of their pages."""
+    pages = classes.select("class_id", "owner")
+    half = materialize(many_to_many_join(class_pairs, pages.toDF("a", "first"), "a"))
+    return (
+        many_to_many_join(half, pages.toDF("b", "second"), "b")
+        .where((F.col("a") != F.col("b")) | (F.col("first") < F.col("second")))
+        .select(
+            F.least("first", "second").alias("page_a"),
+            F.greatest("first", "second").alias("page_b"),
+            "shared",
+            "similarity",
+        )
+    )
+
+
+def copied_list_groups(links: DataFrame, min_size: int = 5) -> DataFrame:
+    """Pages that have exactly the same targets: ``(page_id, group_id, group_size, targets)``."""
+    classes = _equal_set_classes(links.select("src", "dst").distinct().toDF("owner", "item"))
+    pages = classes.toDF("page_id", "targets", "group_id").where(F.col("targets") >= min_size)
+    skew = Skew.measure(pages, "group_id")
+    sized = skew.with_totals(pages, "group_id", {"group_size": F.count("*")})
+    return sized.where(F.col("group_size") > 1).select("page_id", "group_id", "group_size", "targets")
+
+
+def related_by_cocitation(
+    links: DataFrame, count: int = 5, min_shared: int = 2, short_list: int = SHORT_LIST
+) -> DataFrame:
+    """Each page's ``count`` pages with the most sources in common, given at least ``min_shared``.
+
+    Returns ``(page_id, place, related_id, shared_sources)``. Every source counts, but the entries
+    of a long list are never paired. Pages are instead put in classes by the set of long lists that
+    they are on, and what two classes share is added to what the short lists give. Among pages
+    related through long lists alone, only the lowest ids of a class can win a place.
+    """
+    cited = materialize(simple_links(links).select("dst", "src").toDF("owner", "item"))
+    skew = Skew.measure(cited, "owner", "item")
+    long_lists = materialize(cited.groupBy("item").count().where(F.col("count") > short_list))
+    on_long_lists = materialize(skew.join(cited, long_lists, "item", "left_semi"))
+    classes = _equal_set_classes(on_long_lists)
+    sets = _class_members(on_long_lists, classes, skew)
+
+    on_short_lists = skew.join(cited, long_lists, "item", "left_anti")
+    pairs = _short_list_pairs(on_short_lists, classes, skew, min_shared)
+    prefixes = sets.where(F.col("size") - F.col("position") + 1 >= min_shared)
+    class_pairs = _sharing_an_item(prefixes, prefixes).select("a", "b")
+    class_pairs = class_pairs.union(pairs.select("a", "b").dropna()).distinct()
+    class_overlap = materialize(_count_shared(class_pairs, sets))
+
+    both_listed = balanced_join(pairs.dropna(), class_overlap, ["a", "b"], "left")
+    low, high = F.col("low"), F.col("high")
+    total = F.col("shared_sources") + F.coalesce("shared", F.lit(0))
+    counted = both_listed.unionByName(pairs.where(F.col("a").isNull()), True).select(
+        fan_out({"page_id": low, "related_id": high}, {"page_id": high, "related_id": low}),
+        total.alias("shared_sources"),
+    )
+    related_classes = class_overlap.where(F.col("shared") >= min_shared)
+    related = (
+        counted.where(F.col("shared_sources") >= min_shared)
+        .unionByName(_best_through_long_lists(related_classes, classes, count))
+        .groupBy("page_id", "related_id")
+        .agg(F.max("shared_sources").alias("shared_sources"))
+    )
+    best = first_per_group(related, ["page_id"], [F.desc("shared_sources"), "related_id"], count)
+    return best.select("page_id", "place", "related_id", "shared_sources")
+
+
+def _short_list_pairs(cited: DataFrame, classes: DataFrame, skew: Skew, min_shared: int) -> DataFrame:
+    """Count the short lists that hold both pages ``low < high``.
+
+    ``a`` and ``b`` are the pages' classes, the smaller set first, or null unless both are on a
+    long list. Pairs that can no longer reach ``min_shared`` are left out.
+    """
+    page_class = F.when(F.col("class_id").isNotNull(), F.struct("size", "class_id"))
+    entries = F.sort_array(F.collect_list(F.struct("owner", page_class.alias("class"))))
+    lists = skew.join(cited, classes, "owner", "left").repartition(skew.partitions, "item")
+    later = F.slice("entries", F.col("index") + 2, F.size("entries"))
+    both_listed = F.col("one.class").isNotNull() & F.col("other.class").isNotNull()
+    pairs = (
+        lists.groupBy("item")
+        .agg(entries.alias("entries"))
+        .select("entries", F.posexplode("entries").alias("index", "one"))
+        .select("one", F.explode(later).alias("other"))
+        .groupBy(
+            F.col("one.owner").alias("low"),
+            F.col("other.owner").alias("high"),
+            F.when(both_listed, F.least("one.class", "other.class")["class_id"]).alias("a"),
+            F.when(both_listed, F.greatest("one.class", "other.class")["class_id"]).alias("b"),
+        )
+        .agg(F.count("*").alias("shared_sources"))
+    )
+    return materialize(pairs.where((F.col("shared_sources") >= min_shared) | F.col("a").isNotNull()))
+
+
+def _best_through_long_lists(related: DataFrame, classes: DataFrame, count: int) -> DataFrame:
+    """Each page's best partners by long lists alone. One spare allows for the page itself."""
+    a, b = F.col("a"), F.col("b")
+    directed = related.select(fan_out({"a": a, "b": b}, {"a": b, "b": a}), "shared")
+    lowest = first_per_group(classes, ["class_id"], ["owner"], count + 1)
+    partners = balanced_join(directed, lowest.select("class_id", "owner").toDF("b", "related_id"), "b")
+    best = first_per_group(partners.distinct(), ["a"], [F.desc("shared"), "related_id"], count + 1)
+    pages = classes.select("class_id", "owner").toDF("a", "page_id")
+    return (
+        balanced_join(pages, best, "a")
+        .where(F.col("page_id") != F.col("related_id"))
+        .select("page_id", "related_id", F.col("shared").alias("shared_sources"))
+    )
