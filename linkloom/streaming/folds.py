@@ -1,0 +1,46 @@
+"""Ways to fold the changes of a :class:`~linkloom.sources.versions.MergedTable`."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def totals(*keys: str, **exceptions: Callable[[str], Column]) -> Fold:
+    """Sum every other column per key, unless ``exceptions`` names another aggregate for it."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in keys]
+        return rows.groupBy(*keys).agg(
+            *[exceptions.get(name, F.sum)(name).alias(name) for name in values]
+        )
+
+    return fold
+
+
+def upserts(*keys: str) -> Fold:
+    """Keep each key's row with the highest ``batch_id``, unless that row is marked ``deleted``."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in keys]
+        newest = rows.groupBy(*keys).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])
+        return newest.where(~F.col("deleted"))
+
+    return fold
+
+
+def as_upserts(rows: DataFrame, batch_id: int, deleted: Column | bool = False) -> DataFrame:
+    """Add the two columns that :func:`upserts` goes by."""
+    return rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "deleted": F.lit(deleted)})
+
+
+UPSERT_COLUMNS = "batch_id bigint, deleted boolean"
+
+
+def without_upsert_columns(rows: DataFrame) -> DataFrame:
+    """Drop what :func:`as_upserts` added."""
+    return rows.drop("batch_id", "deleted")
