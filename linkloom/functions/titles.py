@@ -44,13 +44,14 @@ def contained_keywords(title: Column, keywords: Sequence[str]) -> Column:
     return F.array_compact(F.array(*[F.when(title.contains(word), word) for word in keywords]))
 
 
-def _compose(titles: pd.Series) -> pd.Series:
-    return titles.str.normalize("NFC")
-
-
 def title_key(title: Column) -> Column:
     """A title's spelling-free form: NFC, lower case, words joined by single underscores."""
+
+    @F.pandas_udf("string")
+    def compose(titles: pd.Series) -> pd.Series:
+        return titles.str.normalize("NFC")
+
     # Spark has no Unicode normalisation. ASCII titles need none and are not sent to Python.
-    composed = F.pandas_udf(_compose, "string")(F.when(title.rlike(r"[^\x00-\x7F]"), title))
+    composed = compose(F.when(title.rlike(r"[^\x00-\x7F]"), title))
     joined = F.regexp_replace(F.lower(F.coalesce(composed, title)), "[ _]+", "_")
     return F.btrim(joined, F.lit("_"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -80,25 +81,27 @@ class LinkGraph:
             *self.scope, F.posexplode(F.array("page_id", "dst")).alias("end", "page_id")
         )
         pages = ends.groupBy(*self.keys).agg((F.min("end") == 0).alias("has_links"))
-        return self.cache_pages(pages)
-
-    @cached_property
-    def page_count(self) -> int:
-        """The number of endpoints."""
-        return self.pages.count()
-
-    def cache_pages(self, pages: DataFrame) -> DataFrame:
-        """Cache a page table so that it joins to the result of :meth:`gather` without a shuffle."""
         return self._cache(pages, self.keys)
 
-    def with_source_values(self, values: DataFrame) -> DataFrame:
+    def with_source_values(self, values: DataFrame, how: str = "inner") -> DataFrame:
         """Join a page table to the edges leaving its pages. The source stays named ``page_id``."""
         copies = self.skew.replicate(values, "page_id")
-        return self._edges.join(copies.hint("shuffle_hash"), self._edge_keys)
+        return self._edges.join(copies.hint("shuffle_hash"), self._edge_keys, how)
 
-    def gather(self, values: DataFrame, *aggregates: Column) -> DataFrame:
+    def gather(self, values: DataFrame, *aggregates: Column, how: str = "inner") -> DataFrame:
         """Aggregate, for each page, over its incoming edges and the ``values`` of their sources."""
-        return self.with_source_values(values).groupBy(*self._receiver).agg(*aggregates)
+        return self.with_source_values(values, how).groupBy(*self._receiver).agg(*aggregates)
+
+    def with_pages(self, pages: DataFrame) -> LinkGraph:
+        """A graph over ``pages`` whose edges also hold the columns of their source page.
+
+        It has a cache of its own, built without moving an edge, and so its own ``with`` block.
+        """
+        graph = copy.copy(self)
+        graph._cached = []
+        graph.pages = graph._cache(pages, self.keys)
+        graph._edges = graph._cache(self.with_source_values(graph.pages), self._edge_keys)
+        return graph
 
     def checkpoint(self, state: DataFrame) -> DataFrame:
         """Run the steps behind ``state`` as one job and store the result with its partitioning."""

@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import significant
@@ -96,30 +96,26 @@ def number_within(rows: DataFrame, key: str, order: Order, skew: Skew | None = N
 
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add the nearest earlier non-null ``value`` in ``order``, however far back it lies."""
+
+    def nearest(column: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
+
     stored = _stored_in_blocks(rows.orderBy(*order), F.spark_partition_id())
     last_value = F.max_by(value, F.when(value.isNotNull(), F.col("_row")))
-    blocks = stored.groupBy("_block").agg(last_value.alias("last")).toArrow().sort_by("_block")
-    donors, donor = [], None
-    for index, has_value in enumerate(blocks["last"].is_valid().to_pylist()):
-        donors.append(donor)
-        donor = index if has_value else donor
-    carried = blocks.select(["_block"]).append_column(
-        "_carried", blocks["last"].take(pa.array(donors, pa.int64()))
+    # One row per partition.
+    carried = (
+        stored.groupBy("_block")
+        .agg(last_value.alias("_last"))
+        .select("_block", nearest(F.col("_last"), Window.orderBy("_block")).alias("_carried"))
     )
-    carried = rows.sparkSession.createDataFrame(carried.drop_null())
-    earlier = Window.partitionBy("_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        stored.withColumn(name, F.last(value, ignorenulls=True).over(earlier))
+        stored.withColumn(name, nearest(value, Window.partitionBy("_block").orderBy("_row")))
         .join(F.broadcast(carried), "_block", "left")
         .select(*rows.columns, F.coalesce(name, "_carried").alias(name))
     )
 
 
-def first_rows(rows: DataFrame, order: Order, count: int, name: str = "place") -> DataFrame:
-    """The first ``count`` rows with their positions. Each task passes on at most that many."""
-    return number_rows(rows.orderBy(*order).limit(count), order, name)
-
-
 def first_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "place"
 ) -> DataFrame:

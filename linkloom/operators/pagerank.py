@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import is_usable_score
 from linkloom.operators.adjacency import Universe, counted_pages, list_entries, transitions
 from linkloom.operators.graph import LinkGraph
-from linkloom.operators.power import DAMPING, STEPS, PowerIteration, equal_share, surfer
+from linkloom.operators.power import (
+    DAMPING,
+    STEPS,
+    PowerIteration,
+    equal_share,
+    iterate_pages,
+    surfer,
+)
 from linkloom.operators.skew import balanced_join
 from linkloom.runtime import materialize
 
@@ -25,7 +32,7 @@ def uniform_iteration(
 
     ``dampings`` maps result columns to damping factors; the default is one taxed ``rank``.
     """
-    home = equal_share(graph.page_count)
+    home = equal_share(graph.pages.count())
     dampings = dampings or {"rank": DAMPING}
     return PowerIteration(
         graph, {name: surfer(home, damping, teleport) for name, damping in dampings.items()}
@@ -66,10 +73,12 @@ def rank_lists(
     lists = adjacency.select("src", "dsts")
     graph = LinkGraph.of_links(list_entries(lists)) if merge_lists else LinkGraph.of_lists(lists)
     with graph:
-        counted = F.col("has_links") if universe == "sources" else F.lit(True)
-        home = equal_share(graph.pages.where(counted).count(), counted)
-        models = {name: surfer(home, damping, teleport) for name, damping in dampings.items()}
-        ranks = PowerIteration(graph, models).run(steps).drop("has_links")
+        if universe == "sources":
+            home = equal_share(graph.pages.where("has_links").count(), F.col("has_links"))
+            models = {name: surfer(home, damping, teleport) for name, damping in dampings.items()}
+            ranks = iterate_pages(graph, graph.pages, models, steps).drop("has_links")
+        else:
+            ranks = uniform_iteration(graph, dampings, teleport).run(steps).drop("has_links")
         if keep_unlinked:
             return ranks
         linked = graph.edges.select(F.col("dst").alias("page_id")).distinct()
@@ -124,4 +133,4 @@ def step_from_scores(links: DataFrame, scores: DataFrame, damping: float = DAMPI
         inflow = graph.gather(usable, F.sum(F.col("score") * F.col("weight")).alias("inflow"))
         pages = graph.pages.select("page_id").join(usable, "page_id", "left")
         pushed = graph.checkpoint(pages.join(inflow, "page_id", "left").fillna(0.0))
-        return apply_taxation(pushed.withColumn("rank", F.col("inflow")), graph.page_count, damping)
+    return apply_taxation(pushed.withColumn("rank", F.col("inflow")), pushed.count(), damping)

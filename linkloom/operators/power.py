@@ -29,8 +29,8 @@ VECTORS_PER_PASS = 12
 class Recurrence:
     """The rule ``value = base + damping * sum(weight * source's value)``, starting at ``start``.
 
-    ``start`` and ``base`` are expressions over the page table. ``weight`` is one over an edge and
-    the page columns of its source; where it is null the edge carries nothing.
+    ``start`` and ``base`` are constants or use columns given to :meth:`LinkGraph.with_pages`.
+    ``weight`` may also use those of the edges; where it is null, an edge carries nothing.
     """
 
     start: Column
@@ -62,13 +62,8 @@ def equal_share(pages: int, member: Column | None = None) -> Column:
 class PowerIteration:
     """Advances named recurrences over a graph.
 
-    Value tables hold the columns of the page table plus one column per recurrence.
-
-    Args:
-        graph: The edges to follow.
-        models: The recurrences by column name.
-        pages: A table from ``graph.cache_pages`` with the columns that the recurrences use; by
-            default all endpoints.
+    Value tables hold the columns of ``pages``, by default those of the graph, plus one column per
+    recurrence.
     """
 
     def __init__(
@@ -76,34 +71,47 @@ class PowerIteration:
     ):
         self.graph = graph
         self.pages = graph.pages if pages is None else pages
-        attributes = [F.col(name) for name in self.pages.columns]
-        self._start, self._update, self._inflow = list(attributes), list(attributes), []
+        self._start, self._value, self._from_values, self._from_inflow = [], [], [], []
         for name, model in models.items():
             weight = F.col(model.weight) if isinstance(model.weight, str) else model.weight
-            received = F.coalesce(name, F.lit(0.0))
+            value = model.base + model.damping * F.coalesce(name, F.lit(0.0))
             self._start.append(model.start.alias(name))
-            self._inflow.append(F.sum(F.col(name) * weight).alias(name))
-            self._update.append((model.base + model.damping * received).alias(name))
+            self._value.append(value.alias(name))
+            self._from_values.append(F.sum(F.col(name) * weight).alias(name))
+            self._from_inflow.append(F.sum(value * weight).alias(name))
+        self._columns = [*graph.keys, *models]
 
     def start(self) -> DataFrame:
         """The values before the first step."""
-        return self.pages.select(self._start)
-
-    def step(self, values: DataFrame) -> DataFrame:
-        """Plan one step from ``values`` without running it."""
-        inflow = self.graph.gather(values, *self._inflow).hint("shuffle_hash")
-        return self.pages.join(inflow, self.graph.keys, "left").select(self._update)
+        return self.pages.select("*", *self._start)
 
     def advance(self, values: DataFrame, steps: int) -> DataFrame:
-        """Run ``steps`` steps from ``values`` and return the stored result."""
+        """Run ``steps`` steps from ``values`` and return the stored result.
+
+        Between steps only the inflow is kept, and the edges work out their source's value from it.
+        A step is then one join and one shuffle, also for pages that receive nothing.
+        """
         if steps < 0:
             raise ValueError(f"steps must not be negative, got {steps}")
-        for done in range(steps):
-            if done and done % STEPS_PER_CHECKPOINT == 0:
-                values = self.graph.checkpoint(values)
-            values = self.step(values)
-        return self.graph.checkpoint(values)
+        graph = self.graph
+        if steps == 0:
+            return graph.checkpoint(values)
+        inflow = graph.gather(values.select(self._columns), *self._from_values)
+        for done in range(1, steps):
+            if done % STEPS_PER_CHECKPOINT == 0:
+                inflow = graph.checkpoint(inflow)
+            inflow = graph.gather(inflow, *self._from_inflow, how="left")
+        received = self.pages.join(inflow.hint("shuffle_hash"), graph.keys, "left")
+        return graph.checkpoint(received.select(*self.pages.columns, *self._value))
 
     def run(self, steps: int = STEPS) -> DataFrame:
         """Run ``steps`` steps from the start."""
         return self.advance(self.start(), steps)
+
+
+def iterate_pages(
+    graph: LinkGraph, pages: DataFrame, models: Mapping[str, Recurrence], steps: int = STEPS
+) -> DataFrame:
+    """Run recurrences that depend on the columns of ``pages``. Other pages send nothing."""
+    with graph.with_pages(pages) as described:
+        return PowerIteration(described, models).run(steps)

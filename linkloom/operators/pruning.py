@@ -9,7 +9,7 @@ from linkloom.operators.adjacency import degrees, link_transitions, reverse_link
 from linkloom.operators.frames import union_all
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.pagerank import uniform_iteration
-from linkloom.operators.power import PowerIteration, Recurrence
+from linkloom.operators.power import Recurrence, iterate_pages
 from linkloom.operators.skew import Skew, describe_end
 from linkloom.runtime import materialize
 
@@ -71,8 +71,7 @@ def _score_peeled(draining: DataFrame, ranks: DataFrame, peeled: DataFrame) -> D
         .agg(F.sum(F.col("src_rank") * F.col("weight")).alias("direct"))
     )
     depth = peeled.agg(F.max("pruned_round")).first()[0] or 1
-    among_peeled = skew.join(draining, describe_end(peeled, "src"), "src", "left_semi")
-    with LinkGraph(among_peeled, skew) as graph:
-        pages = graph.cache_pages(materialize(peeled.join(direct, "page_id", "left").fillna(0.0)))
-        model = Recurrence(start=F.col("direct"), base=F.col("direct"))
-        return PowerIteration(graph, {"rank": model}, pages).run(depth - 1).drop("direct")
+    pages = materialize(peeled.join(direct, "page_id", "left").fillna(0.0))
+    model = Recurrence(start=F.col("direct"), base=F.col("direct"))
+    with LinkGraph(draining, skew) as graph:
+        return iterate_pages(graph, pages, {"rank": model}, depth - 1).drop("direct")

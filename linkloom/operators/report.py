@@ -10,12 +10,12 @@ from linkloom.functions.report_lines import NO_TITLE, line_score, line_title
 from linkloom.operators.ordering import (
     by_rank,
     first_per_group,
-    first_rows,
     number_rows,
     with_places,
     with_previous,
 )
 from linkloom.operators.titles import attach_titles, keyword_pages
+from linkloom.runtime import materialize
 
 
 def sort_ranking(ranking: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def format_ranks(ranking: DataFrame) -> DataFrame:
 
 def top_pages(ranks: DataFrame, titles: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` best pages: ``(place, page_id, title, rank)``."""
-    best = first_rows(ranks.select("page_id", "rank"), by_rank(), count)
+    leaders = ranks.select("page_id", "rank").orderBy(*by_rank()).limit(count)
+    best = materialize(first_per_group(leaders, [], by_rank(), count))
     # Broadcasting the winners picks their titles in one scan, without shuffling the others.
     their_titles = titles.join(F.broadcast(best), "page_id", "left_semi")
     titled = attach_titles(best, F.broadcast(their_titles))

@@ -3,3 +3,35 @@
 Queries that write files use a new folder under ``spark.checkpoint.dir``. Beside each module lies a
 ``*_sql`` module that states the same results in DuckDB's SQL, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from linkloom.plans import (
+    estimates,
+    jobs,
+    loading,
+    models,
+    ranking,
+    spam,
+    steps,
+    streams,
+    structure,
+    upkeep,
+)
+
+_MODULES = (jobs, loading, upkeep, ranking, spam, structure, streams, estimates, models, steps)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the query modules, by name."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
