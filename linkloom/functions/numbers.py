@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,24 +25,41 @@ def is_usable_score(value: Column) -> Column:
     return is_finite(value) & (value >= 0)
 
 
-def significant(value: Column, digits: int = 9) -> Column:
-    """Keep the leading ``digits`` digits, so that the order of a sum cannot break a tie."""
-    return F.format_string(f"%.{digits - 1}e", value).try_cast("double")
+def significance_key(value: Column, digits: int = 9) -> Column:
+    """A sort key for non-negative numbers under which those that agree to ``digits`` digits tie.
+
+    The order in which a sum was taken then cannot decide a place. The key counts the numbers of
+    that precision in ascending order, which is much cheaper than printing them.
+    """
+    exponent = F.floor(F.log10(F.greatest(value, F.lit(sys.float_info.min))))
+    per_unit = 10.0 ** (digits - 1)
+    return exponent * (9 * per_unit) + F.rint(value / F.pow(10.0, exponent) * per_unit)
 
 
 def plain_decimal(value: Column) -> Column:
-    """Print a non-negative double as its shortest decimal, cut to 20 decimals, without exponent."""
-    candidates = [F.format_string(f"%.{decimals}e", value) for decimals in (14, 15, 16)]
-    shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in candidates])
-    digits = F.replace(F.substring_index(shortest, "e", 1), F.lit("."))
-    whole_number = F.rpad(digits, F.substring_index(shortest, "e", -1).try_cast("int") + 1, "0")
+    """Print a non-negative double as its shortest decimal, to at most 20 decimal places."""
     return F.coalesce(
-        F.when(value >= _LONG_WHOLE_NUMBER, whole_number),
+        F.when(value >= _LONG_WHOLE_NUMBER, _long_whole_number(value)),
         F.when(value == 0, "0"),
         F.call_function("format_number", value, F.lit(SCORE_PATTERN)),
     )
 
 
+def _long_whole_number(value: Column) -> Column:
+    """The fewest leading digits that read back as ``value``, filled up with zeros."""
+    # A direct cast to decimal would go through the very text that has too many digits.
+    high, low = (value / 2.0**62).try_cast("bigint"), (value % 2.0**62).try_cast("bigint")
+    exact = high.cast("decimal(19,0)") * 2**62 + low
+    texts = [
+        F.when(number.isNotNull(), F.format_string(f"%.{decimals}e", number))
+        for decimals in (14, 15, 16)
+        for number in (exact, value)
+    ]
+    shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in texts])
+    digits = F.replace(F.substring_index(shortest, "e", 1), F.lit("."))
+    return F.rpad(digits, F.substring_index(shortest, "e", -1).try_cast("int") + 1, "0")
+
+
 def uniform_draw(*keys: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on ``keys``.
 

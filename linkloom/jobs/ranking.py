@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.report_lines import line_score, line_title
-from linkloom.operators.adjacency import sum_transitions, transitions
+from linkloom.operators.adjacency import list_transitions, transitions
 from linkloom.operators.bomb import KEYWORD, TARGET, bomb_links, link_bomb
 from linkloom.operators.frames import union_all
 from linkloom.operators.pagerank import UNDAMPED, pagerank_idealized, pagerank_taxed
 from linkloom.operators.power import DAMPING, STEPS
-from linkloom.operators.skew import Skew
 from linkloom.operators.titles import attach_titles
 from linkloom.operators.variants import rank_variants
 from linkloom.sources.dump import OnMalformed, read_adjacency, read_titles
@@ -99,14 +98,14 @@ def run_all_reports(
     require_unused(spark, quarantine, *(() if sink else folders.values()))
     page_titles = read_titles(spark, titles)
     bomb = transitions(bomb_links(page_titles, keyword, target))
-    own = transitions(read_adjacency(spark, links, on_malformed, quarantine))
-    edges = union_all([sum_transitions(own), bomb.withColumn("injected", F.lit(True))])
+    own, skew = list_transitions(read_adjacency(spark, links, on_malformed, quarantine))
+    edges = union_all([own, bomb.withColumn("injected", F.lit(True))])
     unbombed = F.when(F.col("injected").isNull(), F.col("weight"))
     ranks = rank_variants(
         edges,
         weights={"idealized": unbombed, "taxed": unbombed, "link_bomb": F.col("weight")},
         damping={"idealized": UNDAMPED, "taxed": damping, "link_bomb": UNDAMPED},
-        skew=Skew.measure(own, "src"),
+        skew=skew,
         steps=steps,
     )
     titled = attach_titles(ranks, page_titles)

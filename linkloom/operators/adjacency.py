@@ -64,6 +64,13 @@ def sum_transitions(weighted: DataFrame) -> DataFrame:
     )
 
 
+def list_transitions(adjacency: DataFrame) -> tuple[DataFrame, Skew]:
+    """:func:`transitions` with their spread over sources, summed per pair if a source is hot."""
+    edges = transitions(adjacency)
+    skew = Skew.measure(edges, "src")
+    return (edges if skew.hot is None else sum_transitions(edges).drop("link_count")), skew
+
+
 def count_links(links: DataFrame) -> DataFrame:
     """Replace equal rows by one row with their number in ``link_count``, or the sum of that."""
     count = F.sum("link_count") if "link_count" in links.columns else F.count("*")
@@ -92,6 +99,11 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(fan_out({"src": src, "dst": dst}, {"src": dst, "dst": src}), *others)
 
 
+def self_links(pages: DataFrame) -> DataFrame:
+    """A link from each page to itself."""
+    return pages.select(F.col("page_id").alias("src"), F.col("page_id").alias("dst"))
+
+
 def simple_links(links: DataFrame) -> DataFrame:
     """The distinct links between different pages."""
     return links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.adjacency import link_transitions, sum_transitions, transitions
+from linkloom.operators.adjacency import link_transitions, list_transitions
 from linkloom.operators.skew import Skew
 from linkloom.runtime import materialize, sql_settings
 
@@ -21,6 +21,7 @@ _STEP_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     # All steps then share the same generated classes, which the JVM compiles once.
     "spark.sql.codegen.useIdInClassName": False,
+    "spark.sql.constraintPropagation.enabled": False,
 }
 
 
@@ -58,9 +59,7 @@ class LinkGraph:
     @classmethod
     def of_lists(cls, adjacency: DataFrame) -> LinkGraph:
         """The graph in which each list splits its source's whole rank equally over its entries."""
-        edges = transitions(adjacency)
-        skew = Skew.measure(edges, "src")
-        return cls(edges if skew.hot is None else sum_transitions(edges), skew)
+        return cls(*list_transitions(adjacency))
 
     def __enter__(self) -> LinkGraph:
         return self

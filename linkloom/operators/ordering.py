@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import significant
+from linkloom.functions.numbers import significance_key
 from linkloom.operators.skew import Skew
 from linkloom.runtime import materialize
 
@@ -23,7 +23,7 @@ Order = Sequence[Column | str]
 
 def by_rank(rank: str = "rank", tie_break: str = "page_id") -> Order:
     """Best rank first. Ranks that agree to nine digits tie, and the lower id wins."""
-    return [significant(F.col(rank)).desc(), tie_break]
+    return [significance_key(F.col(rank)).desc(), tie_break]
 
 
 def _stored_in_blocks(rows: DataFrame, block: Column) -> DataFrame:

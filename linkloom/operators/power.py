@@ -71,15 +71,14 @@ class PowerIteration:
     ):
         self.graph = graph
         self.pages = graph.pages if pages is None else pages
-        self._start, self._value, self._from_values, self._from_inflow = [], [], [], []
+        self._start, self._value, self._surplus, self._next_surplus = [], [], [], []
         for name, model in models.items():
             weight = F.col(model.weight) if isinstance(model.weight, str) else model.weight
-            value = model.base + model.damping * F.coalesce(name, F.lit(0.0))
+            value = model.base + F.coalesce(name, F.lit(0.0))
             self._start.append(model.start.alias(name))
             self._value.append(value.alias(name))
-            self._from_values.append(F.sum(F.col(name) * weight).alias(name))
-            self._from_inflow.append(F.sum(value * weight).alias(name))
-        self._columns = [*graph.keys, *models]
+            self._surplus.append(F.nullif(F.col(name) - model.base, F.lit(0.0)).alias(name))
+            self._next_surplus.append((model.damping * F.sum(value * weight)).alias(name))
 
     def start(self) -> DataFrame:
         """The values before the first step."""
@@ -88,20 +87,20 @@ class PowerIteration:
     def advance(self, values: DataFrame, steps: int) -> DataFrame:
         """Run ``steps`` steps from ``values`` and return the stored result.
 
-        Between steps only the inflow is kept, and the edges work out their source's value from it.
-        A step is then one join and one shuffle, also for pages that receive nothing.
+        Between steps only each page's surplus over its base is kept, and its edges add the base
+        back. A step is then one join and one shuffle, also for pages that receive nothing.
         """
         if steps < 0:
             raise ValueError(f"steps must not be negative, got {steps}")
         graph = self.graph
         if steps == 0:
             return graph.checkpoint(values)
-        inflow = graph.gather(values.select(self._columns), *self._from_values)
-        for done in range(1, steps):
-            if done % STEPS_PER_CHECKPOINT == 0:
-                inflow = graph.checkpoint(inflow)
-            inflow = graph.gather(inflow, *self._from_inflow, how="left")
-        received = self.pages.join(inflow.hint("shuffle_hash"), graph.keys, "left")
+        surplus = values.select(*graph.keys, *self._surplus)
+        for done in range(steps):
+            if done and done % STEPS_PER_CHECKPOINT == 0:
+                surplus = graph.checkpoint(surplus)
+            surplus = graph.gather(surplus, *self._next_surplus, how="left")
+        received = self.pages.join(surplus.hint("shuffle_hash"), graph.keys, "left")
         return graph.checkpoint(received.select(*self.pages.columns, *self._value))
 
     def run(self, steps: int = STEPS) -> DataFrame:

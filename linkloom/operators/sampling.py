@@ -2,8 +2,9 @@
 
 Keeping a random tenth of the pages would lose nine in ten of their links and most top pages.
 Instead the ranking is cut into strata: single pages at the top, then groups that grow slowly enough
-for their total rank to keep falling. One page stands for each stratum. It keeps all its links, and
-a link to a page that was left out goes to that page's stand-in.
+for their total rank to keep falling. One page stands for each stratum: the one whose number of
+targets is most ordinary, since a page with very few would trap the rank of the whole group. It
+keeps all its links, and a link to a page that was left out goes to that page's stand-in.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform_draw
-from linkloom.operators.adjacency import count_links
+from linkloom.operators.adjacency import count_links, degrees, simple_links
 from linkloom.operators.ordering import with_places
 from linkloom.operators.pagerank import rank_links
 from linkloom.operators.skew import Skew, describe_end
@@ -23,16 +24,22 @@ from linkloom.operators.titles import attach_titles
 from linkloom.runtime import materialize
 
 
-def stand_ins(ranks: DataFrame, fraction: float, keep: Sequence[int] = (), seed: int = 0) -> DataFrame:
+def stand_ins(
+    links: DataFrame, fraction: float, keep: Sequence[int] = (), seed: int = 0
+) -> DataFrame:
     """``(page_id, stand_in)``: the page of similar rank that represents each page in the sample."""
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
+    targets = degrees(simple_links(links)).select("page_id", F.col("out_links").alias("targets"))
+    pages = with_places(rank_links(links).join(targets, "page_id", "left").fillna({"targets": 0}))
+    page_count, usual_targets = pages.agg(F.count("*"), F.avg("targets")).first()
     # After the head, place p falls in stratum 2 sqrt(head p) - head, which ends at fraction * N.
-    head = ranks.count() * (1 - math.sqrt(1 - fraction)) ** 2
+    head = page_count * (1 - math.sqrt(1 - fraction)) ** 2
     place, wanted = F.col("place"), F.col("page_id").isin(list(keep))
     stratum = F.when(place <= head, place).otherwise(F.ceil(2 * F.sqrt(head * place) - head))
-    strata = with_places(ranks).select("page_id", stratum.alias("stratum"))
-    lot = F.struct(~wanted, uniform_draw(F.lit(seed), "page_id"), "page_id")
+    strata = pages.withColumn("stratum", stratum)
+    oddness = F.abs(F.col("targets") - F.lit(usual_targets))
+    lot = F.struct(~wanted, oddness, uniform_draw(F.lit(seed), "page_id"), "page_id")
     drawn = strata.groupBy("stratum").agg(F.min_by("page_id", lot).alias("drawn"))
     stand_in = F.when(wanted, F.col("page_id")).otherwise(F.col("drawn"))
     return strata.join(drawn, "stratum").select("page_id", stand_in.alias("stand_in"))
@@ -47,7 +54,7 @@ def sample_graph(
     the last is how many of them led to another page of the stratum in the full graph. A drawn
     page without links has one row with a null ``dst``.
     """
-    mapping = materialize(stand_ins(rank_links(links), fraction, keep, seed))
+    mapping = materialize(stand_ins(links, fraction, keep, seed))
     drawn = mapping.where(F.col("page_id") == F.col("stand_in")).select("page_id")
     drawn = materialize(attach_titles(drawn, titles))
     skew = Skew.measure(links, "src", "dst")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_finite
-from linkloom.operators.adjacency import endpoints, simple_links
+from linkloom.operators.adjacency import endpoints, self_links, simple_links
 from linkloom.operators.frames import fan_out
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.skew import Skew
@@ -78,8 +78,8 @@ def supporters(links: DataFrame, max_hops: int = 3, log_size: int = 9) -> DataFr
     Every page passes a HyperLogLog sketch of the pages behind it along its links (Boldi, Rosa and
     Vigna, 2011). The error is about ``2 ** (-log_size / 2)``; counts for one click are exact.
     """
-    stay = endpoints(links).select(F.col("page_id").alias("src"), F.col("page_id").alias("dst"))
-    with LinkGraph(simple_links(links).union(stay), Skew.measure(links, "src")) as graph:
+    edges = simple_links(links).union(self_links(endpoints(links)))
+    with LinkGraph(edges, Skew.measure(links, "src")) as graph:
         reach = graph.checkpoint(
             graph.edges.groupBy(F.col("dst").alias("page_id")).agg(
                 F.hll_sketch_agg("src", log_size).alias("sketch"),

@@ -18,14 +18,17 @@ from linkloom.runtime import materialize, task_count
 
 SHARD = "_shard"
 
+# A key is hot if it has more rows than this many average tasks, and more than the minimum.
+HOT_TASK_LOAD = 1.0
 MIN_HOT_ROWS = 20_000
-_SHARDS_AT_THRESHOLD = 4
+
+_SHARDS_AT_THRESHOLD = 8
 _PROBES_AT_THRESHOLD = 200
 
 
 def _hot_threshold(rows: float, partitions: int) -> float:
-    """A key is hot above half of one task's rows, so at most ``2 * partitions`` keys can be."""
-    return max(MIN_HOT_ROWS, rows / (2 * partitions))
+    """The row count that no more than ``partitions / HOT_TASK_LOAD`` keys can exceed."""
+    return max(MIN_HOT_ROWS, HOT_TASK_LOAD * rows / partitions)
 
 
 @dataclass(frozen=True)

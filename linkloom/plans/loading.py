@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators import adjacency, editions, profile, report, titles
-from linkloom.runtime import materialize, scratch_path
+from linkloom.runtime import materialize, scratch_path, scratch_table
 from linkloom.sources.dump import read_titles, write_dump
 from linkloom.sources.report import read_report_lines, write_ranking
-from linkloom.sources.tables import DataFolder, write_table
+from linkloom.sources.tables import DataFolder
 
 DRAFT_MARK = "_(draft)"
 WITHHELD_TITLE = "Withheld_page"
@@ -17,25 +17,25 @@ WITHHELD_TITLE = "Withheld_page"
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the well-formed link lines as a typed adjacency table."""
     lists = adjacency.out_degrees(DataFolder(spark, data_dir).dump_adjacency())
-    return write_table(lists, scratch_path(spark, "adjacency"))
+    return scratch_table(lists, "adjacency")
 
 
 def quarantine_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every malformed link line with the reason, so that all can be repaired at once."""
     parsed = adjacency.parse_link_lines(DataFolder(spark, data_dir).table("link_lines"))
-    return write_table(adjacency.malformed(parsed), scratch_path(spark, "quarantine"))
+    return scratch_table(adjacency.malformed(parsed), "quarantine")
 
 
 def load_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the title files, number their lines across files, and store the title table."""
     files = DataFolder(spark, data_dir).restore("title_lines")
-    return write_table(read_titles(spark, files), scratch_path(spark, "titles"))
+    return scratch_table(read_titles(spark, files), "titles")
 
 
 def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump's weighted edges, one per linked pair, for other graph jobs."""
     edges = adjacency.transitions(DataFolder(spark, data_dir).dump_adjacency())
-    return write_table(adjacency.sum_transitions(edges), scratch_path(spark, "transitions"))
+    return scratch_table(adjacency.sum_transitions(edges), "transitions")
 
 
 def graph_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the old report's files into a table, flagging damaged and misplaced lines."""
     files = DataFolder(spark, data_dir).restore("report_lines")
     audited = report.audit_report(report.parse_report(read_report_lines(spark, files)))
-    return write_table(audited, scratch_path(spark, "report"))
+    return scratch_table(audited, "report")
 
 
 def export_link_dump(spark: SparkSession, data_dir: str) -> DataFrame:

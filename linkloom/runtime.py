@@ -83,6 +83,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet table in the shared folder, and read them back.
+
+    Loops that join a table to itself cut their lineage this way. A checkpoint would inherit the
+    size estimate of its plan, and that number grows until planning takes longer than the work.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def task_count(spark: SparkSession, rows: int) -> int:
     """Choose how many tasks should share ``rows`` narrow rows."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))

@@ -86,9 +86,3 @@ class DataFolder:
     def restore_dump(self) -> DumpPaths:
         """Write the archived dump out as link and title files."""
         return DumpPaths(self.restore("link_lines"), self.restore("title_lines"))
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return its rows as read back under the same schema."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

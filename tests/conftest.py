@@ -48,4 +48,5 @@ def awkward_dir(tmp_path_factory) -> str:
 def hot_keys(monkeypatch):
     """Treat tiny tables like huge ones, so that their frequent keys take the salted paths."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
-    monkeypatch.setattr(runtime, "MIN_ROWS_PER_TASK", 60)
+    monkeypatch.setattr(skew, "HOT_TASK_LOAD", 0.2)
+    monkeypatch.setattr(runtime, "MIN_ROWS_PER_TASK", 100)

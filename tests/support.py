@@ -61,6 +61,15 @@ def by_key(rows: DataFrame) -> dict:
     return keyed
 
 
+def operators_of(rows: DataFrame) -> list[str]:
+    """The names of the physical operators that would run, not counting cached inputs."""
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        children = node.children()
+        nodes.extend(children.apply(n) for n in range(children.size()))
+    return [node.nodeName() for node in nodes]
+
+
 def stored_rows(data_dir: str, name: str) -> list[tuple]:
     return tuples(pq.read_table(f"{data_dir}/{name}.parquet"))
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from linkloom.functions import clock, report_lines
-from linkloom.functions.numbers import plain_decimal, significant, uniform_draw
+from linkloom.functions.numbers import plain_decimal, significance_key, uniform_draw
 from linkloom.functions.titles import title_key
 from linkloom.operators.adjacency import parse_link_lines
 from linkloom.operators.titles import pattern_pages, resolve_title
@@ -69,8 +69,11 @@ def test_scores_print_their_shortest_decimal_at_every_magnitude(spark):
 
 
 def test_noise_in_the_last_digits_is_not_significant(spark):
-    noisy, clean, other = evaluate(spark, [0.1 + 0.2, 0.3, 0.300000001], "double", significant)
-    assert noisy == clean != other
+    ties = [[0.0], [1e-300], [0.1, 0.09999999999], [0.3, 0.1 + 0.2], [0.300000001], [7.0], [1e300]]
+    keys = iter(evaluate(spark, sum(ties, []), "double", significance_key))
+    groups = [{next(keys) for _ in tie} for tie in ties]
+    assert [len(group) for group in groups] == [1] * len(ties)
+    assert [min(group) for group in groups] == sorted(set.union(*groups))
 
 
 def test_draws_are_uniform_and_independent_of_partitioning(spark):

@@ -77,7 +77,8 @@ def test_late_events_go_to_the_side_table_once(spark, awkward_dir, tmp_path, del
     job = DailyActivity(spark, str(tmp_path / "job"))
     events = stored_rows(awkward_dir, "link_events")
     deliver(job, events)
-    late = {event for event in events if event[2] - event[1] > timedelta(days=1)}
+    valid = [event for event in events if event[4] is not None and event[5] in ("add", "remove")]
+    late = {event for event in valid if event[2] - event[1] > timedelta(days=1)}
     assert sorted(tuples(job.late_events.read())) == sorted(late)
 
 
