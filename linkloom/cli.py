@@ -34,7 +34,9 @@ def _show_top(spark: SparkSession, report: str, count: int) -> None:
     _show(head.orderBy("place").select("place", "title", "rank"), count)
 
 
-def _run_query(spark: SparkSession, name: str, data_dir: str, output: str | None, count: int) -> None:
+def _run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str | None, count: int
+) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
     require_unused(spark, output)
     result = all_queries()[name](spark, data_dir)

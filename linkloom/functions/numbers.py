@@ -1,4 +1,4 @@
-"""Comparing, printing and drawing floating-point numbers."""
+"""Comparing, printing, drawing and summing numbers."""
 
 from __future__ import annotations
 
@@ -46,18 +46,18 @@ def plain_decimal(value: Column) -> Column:
 
 
 def _long_whole_number(value: Column) -> Column:
-    """The fewest leading digits that read back as ``value``, filled up with zeros."""
+    """The fewest digits that read back as ``value``, filled up with zeros; null above 4e37."""
     # A direct cast to decimal would go through the very text that has too many digits.
     high, low = (value / 2.0**62).try_cast("bigint"), (value % 2.0**62).try_cast("bigint")
     exact = high.cast("decimal(19,0)") * 2**62 + low
-    texts = [
-        F.when(number.isNotNull(), F.format_string(f"%.{decimals}e", number))
-        for decimals in (14, 15, 16)
-        for number in (exact, value)
-    ]
-    shortest = F.coalesce(*[F.when(text.try_cast("double") == value, text) for text in texts])
-    digits = F.replace(F.substring_index(shortest, "e", 1), F.lit("."))
-    return F.rpad(digits, F.substring_index(shortest, "e", -1).try_cast("int") + 1, "0")
+    digits = exact.cast("string")
+    candidates = []
+    for kept in (15, 16, 17):
+        leading = F.overlay(digits, F.lit("."), kept + 1, 0).try_cast("decimal(18,0)")
+        zeros = F.repeat(F.lit("0"), F.length(digits) - kept)
+        text = F.concat(leading.cast("string"), zeros)
+        candidates.append(F.when(text.try_cast("double") == value, text))
+    return F.coalesce(*candidates)
 
 
 def uniform_draw(*keys: Column | str) -> Column:
@@ -68,6 +68,13 @@ def uniform_draw(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 32) / 2.0**32
 
 
+def total(value: Column | str, where: Column | None = None) -> Column:
+    """The sum of ``value`` over the rows that meet ``where``; 0 if there are none."""
+    value = F.col(value) if isinstance(value, str) else value
+    counted = value if where is None else F.when(where, value)
+    return F.coalesce(F.sum(counted), F.lit(0))
+
+
 def repeatable_sum(value: Column, fraction_bits: int = 32) -> Column:
     """A sum that does not depend on the order of its terms, because they are put on a fixed grid.
 

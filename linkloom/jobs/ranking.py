@@ -31,7 +31,9 @@ from linkloom.sources.text import TextSink, save_lines
 REPORT_NAMES = ("idealized", "taxed", "link_bomb")
 
 
-def run_idealized(spark: SparkSession, links: str, titles: str, output: str, **options) -> DataFrame:
+def run_idealized(
+    spark: SparkSession, links: str, titles: str, output: str, **options
+) -> DataFrame:
     """Rank every page without damping and write the report."""
 
     def rank(adjacency: DataFrame, _titles: DataFrame, **settings) -> DataFrame:
@@ -49,7 +51,9 @@ def run_taxed(spark: SparkSession, links: str, titles: str, output: str, **optio
     return _run(spark, links, titles, output, rank, **options)
 
 
-def run_link_bomb(spark: SparkSession, links: str, titles: str, output: str, **options) -> DataFrame:
+def run_link_bomb(
+    spark: SparkSession, links: str, titles: str, output: str, **options
+) -> DataFrame:
     """Inject a link bomb, rank without damping and write the report.
 
     Also takes ``keyword``, ``target``, ``mode`` and ``source_offset``, as

@@ -79,9 +79,9 @@ def run_resumable(
 
 def _digest(*inputs: DataFrame, **parameters: float) -> str:
     """Identify tables by their rows, in any order, together with the given parameters."""
-    contents = [
-        tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first())
-        for rows in inputs
-    ]
+    contents = []
+    for rows in inputs:
+        checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+        contents.append(tuple(rows.agg(F.count("*"), checksum).first()))
     described = repr((contents, sorted((name, float(value)) for name, value in parameters.items())))
     return hashlib.sha256(described.encode()).hexdigest()[:24]

@@ -71,13 +71,10 @@ def suggest_links(links: DataFrame, groups: DataFrame, count: int = 10) -> DataF
         .transform(skew.join, favourites, ["dst", "group"], "left")
         .select(*_PAIR, "share", (1 / F.col("src_in_links")).alias("attention"))
     )
-
-    def total(name: str):
-        return F.coalesce(F.max(name), F.lit(0.0))
-
-    score = (1 - answer_rate) * total("share") + answer_rate * total("attention")
+    score = (1 - answer_rate) * F.max("share") + answer_rate * F.max("attention")
     scored = (
         copied.unionByName(answers, allowMissingColumns=True)
+        .fillna(0.0, ["share", "attention"])
         .where(F.col("src") != F.col("dst"))
         .groupBy(*_PAIR)
         .agg(score.alias("score"))
@@ -93,9 +90,8 @@ def _favourites(grouped_links: DataFrame) -> DataFrame:
     totals = counts.groupBy("group").agg(F.sum("count").alias("total"))
     ranked = number_within(counts, "group", [F.desc("count"), "dst"])
     share = (F.col("count") / F.col("total")).alias("share")
-    return materialize(
-        Skew.measure(counts, "group").join(ranked, totals, "group").select("group", "dst", "position", share)
-    )
+    with_totals = Skew.measure(counts, "group").join(ranked, totals, "group")
+    return materialize(with_totals.select("group", "dst", "position", share))
 
 
 def future_links(links: DataFrame, events: DataFrame) -> DataFrame:

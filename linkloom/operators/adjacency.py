@@ -152,7 +152,8 @@ def whole_lists(counted: DataFrame, skew: Skew | None = None) -> DataFrame:
     """
     skew = skew or Skew.measure(counted, "src")
     ordinary, hot = skew.split(counted, "src")
-    pairs = F.sort_array(F.collect_list(F.struct("dst", F.col("link_count").cast("int").alias("n"))))
+    repeats = F.col("link_count").cast("int").alias("n")
+    pairs = F.sort_array(F.collect_list(F.struct("dst", repeats)))
     entries = F.flatten(F.transform(pairs, lambda pair: F.array_repeat(pair["dst"], pair["n"])))
     lists = ordinary.groupBy("src").agg(entries.alias("dsts"))
     if hot is None:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import total
 from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import by_rank, first_per_group, with_places
@@ -50,7 +51,9 @@ def mass_trace(links: DataFrame, steps: int = STEPS) -> DataFrame:
             history.append(iteration.advance(history[-1], 1))
     states = union_all(ranks.withColumn("step", F.lit(step)) for step, ranks in enumerate(history))
     over_time = Window.partitionBy("page_id").orderBy("step")
-    changes = {f"{name}_change": F.abs(F.col(name) - F.lag(name).over(over_time)) for name in dampings}
+    changes = {
+        f"{name}_change": F.abs(F.col(name) - F.lag(name).over(over_time)) for name in dampings
+    }
     records = [
         {"model": name, "rank": F.col(name), "change": F.col(f"{name}_change")} for name in dampings
     ]
@@ -62,7 +65,7 @@ def mass_trace(links: DataFrame, steps: int = STEPS) -> DataFrame:
         .groupBy("model", "step")
         .agg(
             F.sum("rank").alias("total_mass"),
-            F.sum(F.when(F.col("has_links"), 0.0).otherwise(F.col("rank"))).alias("dead_end_mass"),
+            total("rank", where=~F.col("has_links")).alias("dead_end_mass"),
             F.max("rank").alias("max_rank"),
             F.when(change >= _NEGLIGIBLE_CHANGE, change).otherwise(0.0).alias("l1_change"),
         )
@@ -70,7 +73,7 @@ def mass_trace(links: DataFrame, steps: int = STEPS) -> DataFrame:
 
 
 def _final_flows(graph: LinkGraph) -> DataFrame:
-    """``(src, dst, link_count, flow)``: what each linked pair carries under the final taxed ranks."""
+    """``(src, dst, link_count, flow)``: what each linked pair carries under the taxed ranks."""
     carried = graph.with_source_values(uniform_iteration(graph).run())
     flow = F.col("rank") * F.col("weight")
     return carried.select(F.col("page_id").alias("src"), "dst", "link_count", flow.alias("flow"))

@@ -1,4 +1,4 @@
-"""Moving between editions of a graph, which number their pages differently and share only titles."""
+"""Moving between editions of a graph, which share titles but number their pages differently."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from linkloom.functions.link_lines import link_line
 from linkloom.operators.adjacency import count_links, list_entries, out_degrees, whole_lists
 from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import number_rows
-from linkloom.operators.skew import Skew, attach_ends
+from linkloom.operators.skew import Skew, attach_ends, with_group_totals
 from linkloom.runtime import materialize
 
 
@@ -53,8 +53,7 @@ def diff_links(
     pages = materialize(
         _usable_titles(dump_titles, titles).withColumn("row_no", F.monotonically_increasing_id())
     )
-    numbers = {"title_no": F.min("row_no")}
-    pages = materialize(Skew.measure(pages, "title").with_totals(pages, "title", numbers))
+    pages = materialize(with_group_totals(pages, "title", {"title_no": F.min("row_no")}))
 
     def by_title(edition: DataFrame, in_dump: bool) -> DataFrame:
         own = pages.where(F.col("in_dump") == in_dump).select("page_id", "title_no")

@@ -42,7 +42,7 @@ def uniform_iteration(
 def rank_links(
     links: DataFrame, dampings: Mapping[str, float] | None = None, steps: int = STEPS
 ) -> DataFrame:
-    """Rank a link table: ``page_id`` and one column per entry of ``dampings``, or taxed ``rank``."""
+    """Rank plain or counted links: ``page_id`` and taxed ``rank``, or a column per damping."""
     with LinkGraph.of_links(links) as graph:
         return uniform_iteration(graph, dampings).run(steps).drop("has_links")
 

@@ -28,7 +28,9 @@ def peel_dead_ends(pairs: DataFrame) -> DataFrame:
         layers = [state.where(left == 0)]
         while not layers[-1].isEmpty():
             losses = graph.gather(
-                layers[-1], (-F.count("*")).alias("links_left"), F.max(layer + 1).alias("pruned_round")
+                layers[-1],
+                (-F.count("*")).alias("links_left"),
+                F.max(layer + 1).alias("pruned_round"),
             )
             state = graph.checkpoint(
                 state.where(left > 0)

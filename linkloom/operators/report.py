@@ -41,11 +41,11 @@ def top_pages(ranks: DataFrame, titles: DataFrame, count: int = 10) -> DataFrame
 def ranked_search(
     ranks: DataFrame, titles: DataFrame, keywords: DataFrame, count: int = 10
 ) -> DataFrame:
-    """For each ``keyword``, the best ranked pages whose title contains it, and its total ``hits``."""
+    """For each ``keyword``, the best pages whose title contains it, and its total ``hits``."""
     hits = keyword_pages(titles, keywords).join(ranks, "page_id")
     totals = hits.groupBy("keyword").agg(F.count("*").alias("hits"))
-    best = first_per_group(hits, ["keyword"], by_rank(), count)
-    return best.join(totals, "keyword").select("keyword", "place", "page_id", "title", "rank", "hits")
+    best = first_per_group(hits, ["keyword"], by_rank(), count).join(totals, "keyword")
+    return best.select("keyword", "place", "page_id", "title", "rank", "hits")
 
 
 def parse_report(lines: DataFrame) -> DataFrame:

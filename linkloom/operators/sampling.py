@@ -46,7 +46,11 @@ def stand_ins(
 
 
 def sample_graph(
-    links: DataFrame, titles: DataFrame, fraction: float = 0.1, keep: Sequence[int] = (), seed: int = 0
+    links: DataFrame,
+    titles: DataFrame,
+    fraction: float = 0.1,
+    keep: Sequence[int] = (),
+    seed: int = 0,
 ) -> DataFrame:
     """Draw ``fraction`` of the pages, always including those in ``keep``, such as bomb targets.
 
@@ -65,7 +69,8 @@ def sample_graph(
         .groupBy("src", "src_title", F.col("stand_in").alias("dst"))
         .agg(F.sum("link_count").alias("link_count"), F.sum(redirected).alias("redirected_links"))
     )
-    without_links = describe_end(drawn, "src").join(sample.select("src").distinct(), "src", "left_anti")
+    linking = sample.select("src").distinct()
+    without_links = describe_end(drawn, "src").join(linking, "src", "left_anti")
     return (
         skew.join(sample, describe_end(drawn, "dst"), "dst")
         .unionByName(without_links, allowMissingColumns=True)

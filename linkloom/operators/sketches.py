@@ -40,11 +40,13 @@ def heavy_targets(links: DataFrame, share: float = 0.001) -> DataFrame:
     partial = links.groupBy((F.spark_partition_id() % mergers).alias("merger")).agg(
         sketch.alias("sketch"), F.count("*").alias("links")
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
-        F.sum("links").alias("total_links"),
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    # Grouping by a constant gives no row, and so no sketch to read, when there are no links.
+    merged = partial.groupBy(F.lit(True)).agg(
+        combined.alias("sketch"), F.sum("links").alias("total_links")
     )
-    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
+    most_reported = F.lit(math.ceil(2 / share))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), most_reported)
     link_share = F.col("links") / F.col("total_links")
     return (
         merged.select(F.inline(frequent).alias("dst", "links"), "total_links")
@@ -90,6 +92,7 @@ def supporters(links: DataFrame, max_hops: int = 3, log_size: int = 9) -> DataFr
         for hops in range(2, max_hops + 1):
             reach = graph.checkpoint(graph.gather(reach, F.hll_union_agg("sketch").alias("sketch")))
             estimate = F.greatest(F.hll_sketch_estimate("sketch") - 1, f"within_{hops - 1}")
-            counts = counts.join(reach, "page_id").withColumn(f"within_{hops}", estimate).drop("sketch")
+            within = estimate.alias(f"within_{hops}")
+            counts = counts.join(reach, "page_id").select(*counts.columns, within)
     records = [{"hops": n, "supporters": F.col(f"within_{n}")} for n in range(1, max_hops + 1)]
     return counts.select("page_id", fan_out(*records))

@@ -122,6 +122,11 @@ def balanced_join(
     return Skew.measure(rows, key).join(rows, lookup, on, how)
 
 
+def with_group_totals(rows: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
+    """Add group aggregates to every row, as a window over ``key`` would, but safe for hot keys."""
+    return Skew.measure(rows, key).with_totals(rows, key, totals)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Inner join for keys that repeat on both sides, balanced by the size of the output.
 

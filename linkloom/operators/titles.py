@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.titles import contained_keywords, matches_whole, pattern_kind, title_key
 from linkloom.operators.frames import empty_frame, union_all
-from linkloom.operators.skew import Skew
+from linkloom.operators.skew import with_group_totals
 from linkloom.runtime import materialize, parameter_batches
 
 # Keywords or patterns that are tested in one scan of the titles.
@@ -81,8 +81,7 @@ def title_collisions(titles: DataFrame, links: DataFrame) -> DataFrame:
     pages = pages.where(F.col("title_key") != "")
     totals = {"group_size": F.count("*"), "best": F.min(F.struct(-F.col("in_links"), "page_id"))}
     return (
-        Skew.measure(pages, "title_key")
-        .with_totals(pages, "title_key", totals)
+        with_group_totals(pages, "title_key", totals)
         .where(F.col("group_size") > 1)
         .withColumn("keep_id", F.col("best.page_id"))
         .select("page_id", "title", "title_key", "group_size", "in_links", "keep_id")

@@ -71,4 +71,5 @@ def relabel_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the outside scores with the titles of drafts withheld."""
     data = DataFolder(spark, data_dir)
     titled = titles.attach_titles(data.table("page_scores"), data.titles())
-    return titles.relabel_titles(titled.select("page_id", "title", "score"), DRAFT_MARK, WITHHELD_TITLE)
+    shown = titled.select("page_id", "title", "score")
+    return titles.relabel_titles(shown, DRAFT_MARK, WITHHELD_TITLE)

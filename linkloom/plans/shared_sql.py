@@ -16,7 +16,7 @@ pieces AS (
   FROM link_lines),
 numbers AS (
   SELECT *, list_transform(list_prepend(head, string_split(tail, ' ')), lambda word:
-           CASE WHEN regexp_full_match(word, '[+-]?[0-9]+') THEN try_cast(word AS BIGINT) END) AS ids
+           if(regexp_full_match(word, '[+-]?[0-9]+'), try_cast(word AS BIGINT), NULL)) AS ids
   FROM pieces),
 parsed AS (
   SELECT line_no, line, ids[1] AS src, ids[2:] AS dsts,
@@ -55,7 +55,8 @@ last_fetches AS (
   SELECT * FROM link_lists WHERE dsts IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY src ORDER BY fetched_at DESC, fetch_id DESC) = 1),
 refetched AS (
-  SELECT * FROM (SELECT src, unnest(dsts) AS dst, fetched_at FROM last_fetches) WHERE dst IS NOT NULL
+  SELECT * FROM (SELECT src, unnest(dsts) AS dst, fetched_at FROM last_fetches)
+  WHERE dst IS NOT NULL
   UNION ALL
   SELECT src, dst, NULL FROM links ANTI JOIN last_fetches USING (src))"""
 
@@ -78,7 +79,8 @@ target AS (
   ORDER BY page_id LIMIT 1),
 recruits AS (SELECT page_id, target_id FROM {titles}, target WHERE contains(title, 'surfing')),
 bomb AS (
-  SELECT page_id AS src, unnest([page_id, target_id]) AS dst, 0.5::DOUBLE AS weight FROM recruits)"""
+  SELECT page_id AS src, unnest([page_id, target_id]) AS dst, 0.5::DOUBLE AS weight
+  FROM recruits)"""
 
 
 def iterated(name: str, edges: str, homes: str) -> str:
@@ -109,7 +111,7 @@ def iterated(name: str, edges: str, homes: str) -> str:
 def ranked(
     name: str, edges: str, damping: str = "0.85", graph: str = "0", teleport: bool = True
 ) -> str:
-    """:func:`iterated` where all endpoints of each ``graph`` in the table ``edges`` share equally."""
+    """:func:`iterated` over the table ``edges``, where a graph's endpoints share equally."""
     restart = f"1 - ({damping})::DOUBLE" if teleport else "0"
     homes = f"""
   SELECT graph, page_id, 1 / count(*) OVER (PARTITION BY graph), ({damping})::DOUBLE, {restart}

@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom.operators.frames import empty_frame
 from linkloom.sources.files import exists, list_names
 
+Fold = Callable[[DataFrame], DataFrame]
+
 _FULL, _CHANGES = "full", "changes"
 _FOLDER_NAME = re.compile(r"(\d{12})-(\w+)-[0-9a-f]{32}")
 
@@ -88,13 +90,7 @@ class MergedTable:
             in several goes must equal folding at once. Without it, changes are appended rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        fold: Callable[[DataFrame], DataFrame] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
         self._files = VersionedTable(spark, path, schema)
         self._fold = fold
 
@@ -107,9 +103,14 @@ class MergedTable:
             everything = self._files.read_versions(live).unionByName(changes)
             self._files.write(self._fold(everything), number, _FULL)
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan."""
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current rows. Filters on key columns reach the Parquet scan.
+
+        ``among`` picks changes before they are folded. If it holds for one change of a key, it must
+        hold for all that the fold needs.
+        """
         rows = self._files.read_versions(self._live_versions())
+        rows = rows if among is None else rows.where(among)
         return self._fold(rows) if self._fold else rows
 
     def _live_versions(self) -> list[Version]:

@@ -18,18 +18,15 @@ from linkloom.operators.frames import fan_out
 from linkloom.operators.skew import balanced_join
 from linkloom.runtime import materialize
 from linkloom.streaming.base import FeedJob, first_sightings
-from linkloom.streaming.folds import (
-    UPSERT_COLUMNS,
-    as_upserts,
-    totals,
-    upserts,
-    without_upsert_columns,
-)
+from linkloom.streaming.tables import UpsertTable, totals
+
+_EVENT_COLUMNS = "event_id bigint, event_time timestamp, src bigint, dst bigint"
 
 
 def _earliest(rows: DataFrame, time: str) -> Column:
-    """The least ``time`` as a constant, which lets Parquet skip all older files."""
-    return F.timestamp_micros(F.lit(rows.agg(F.unix_micros(F.min(time))).first()[0]).cast("bigint"))
+    """The least ``time`` as a constant, which lets Parquet skip all older data."""
+    least = rows.agg(F.unix_micros(F.min(time))).first()[0]
+    return F.timestamp_micros(F.lit(least).cast("bigint"))
 
 
 def _events_since(history: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,16 +42,21 @@ class BombAlerts(FeedJob):
     An hour needs ``min_sources`` distinct sources and ``growth`` times those of the hour before.
     """
 
+    _SCHEMA = "dst bigint, hour_start timestamp, sources bigint, sources_before bigint"
+
     def __init__(
-        self, spark: SparkSession, folder: str, titles: DataFrame, min_sources: int = 10, growth: int = 5
+        self,
+        spark: SparkSession,
+        folder: str,
+        titles: DataFrame,
+        min_sources: int = 10,
+        growth: int = 5,
     ):
         super().__init__(spark, folder)
         self._titles, self._min_sources, self._growth = titles, min_sources, growth
-        self._keys = ["dst", "hour_start"]
-        self._fold = totals(*self._keys)
-        schema = "dst bigint, hour_start timestamp, sources bigint, sources_before bigint"
-        self._hours = self._table("hours", schema, self._fold)
-        self._alerts = self._table("alerts", f"{schema}, {UPSERT_COLUMNS}", upserts(*self._keys))
+        self._alerts = UpsertTable(spark, f"{folder}/alerts", self._SCHEMA, ["dst", "hour_start"])
+        self._fold = totals(*self._alerts.keys)
+        self._hours = self._table("hours", self._SCHEMA, self._fold)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         adds = edits.additions(feed).where(F.col("src") != F.col("dst"))
@@ -74,31 +76,28 @@ class BombAlerts(FeedJob):
             (hour >= _earliest(batch, "hour_start")) & (F.col("sources") >= self._min_sources)
         )
         steady = F.col("sources") < self._growth * F.col("sources_before")
-        changed = busy.join(changes, self._keys, "left_semi")
-        self._alerts.merge(as_upserts(changed, batch_id, deleted=steady), batch_id)
+        changed = busy.join(changes, self._alerts.keys, "left_semi")
+        self._alerts.upsert(changed, batch_id, deleted=steady)
 
     def result(self) -> DataFrame:
         """The standing alerts: ``(dst, hour_start, title, sources, sources_before)``."""
         titles = self._titles.select(F.col("page_id").alias("dst"), "title")
         titled = self._alerts.read().join(titles, "dst", "left")
-        return titled.select(*self._keys, "title", "sources", "sources_before")
+        return titled.select("dst", "hour_start", "title", "sources", "sources_before")
 
 
 class RevertedLinks(FeedJob):
     """Pairs each added link with its removal, if that follows ``within`` the given time."""
 
+    _SCHEMA = (
+        "add_event_id bigint, remove_event_id bigint, src bigint, dst bigint, seconds_alive bigint"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = edits.REVERT_WINDOW):
         super().__init__(spark, folder)
         self._within = within
-        self._history = self._table(
-            "history", "event_id bigint, event_time timestamp, src bigint, dst bigint, edit_kind string"
-        )
-        self._reverts = self._table(
-            "reverts",
-            "add_event_id bigint, remove_event_id bigint, src bigint, dst bigint,"
-            f" seconds_alive bigint, {UPSERT_COLUMNS}",
-            upserts("add_event_id"),
-        )
+        self._history = self._table("history", f"{_EVENT_COLUMNS}, edit_kind string")
+        self._reverts = UpsertTable(spark, f"{folder}/reverts", self._SCHEMA, ["add_event_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return first_sightings(edits.valid_events(feed).drop("logged_at", "editor_id"))
@@ -108,29 +107,27 @@ class RevertedLinks(FeedJob):
         since = shifted(F.min("event_time"), -self._within).alias("since")
         touched = batch.groupBy("src", "dst").agg(since)
         events = _events_since(self._history.read(), touched, ["src", "dst"])
-        self._reverts.merge(as_upserts(edits.reverted_links(events, self._within), batch_id), batch_id)
+        self._reverts.upsert(edits.reverted_links(events, self._within), batch_id)
 
     def result(self) -> DataFrame:
-        """One row per reverted addition, as :func:`linkloom.operators.edits.reverted_links` gives."""
-        return without_upsert_columns(self._reverts.read())
+        """One row per reverted addition, with its removal and its ``seconds_alive``."""
+        return self._reverts.read()
 
 
 class EditorSprees(FeedJob):
     """Groups each editor's additions into sprees. A late event may join two sprees into one."""
 
+    _SCHEMA = (
+        "editor_id bigint, spree_start timestamp, spree_end timestamp,"
+        " adds bigint, sources bigint, targets bigint"
+    )
+
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = edits.SPREE_GAP):
         super().__init__(spark, folder)
         self._gap = gap
-        self._keys = ["editor_id", "spree_start"]
-        self._history = self._table(
-            "history", "event_id bigint, event_time timestamp, src bigint, dst bigint, editor_id bigint"
-        )
-        self._sprees = self._table(
-            "sprees",
-            "editor_id bigint, spree_start timestamp, spree_end timestamp,"
-            f" adds bigint, sources bigint, targets bigint, {UPSERT_COLUMNS}",
-            upserts(*self._keys),
-        )
+        self._history = self._table("history", f"{_EVENT_COLUMNS}, editor_id bigint")
+        keys = ["editor_id", "spree_start"]
+        self._sprees = UpsertTable(spark, f"{folder}/sprees", self._SCHEMA, keys)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         signed = edits.additions(feed).where(F.col("editor_id").isNotNull())
@@ -138,17 +135,17 @@ class EditorSprees(FeedJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self._history.merge(batch, batch_id)
+        keys, end = self._sprees.keys, F.col("spree_end")
         news = batch.groupBy("editor_id").agg(F.min("event_time").alias("since"))
-        within_reach = shifted(F.col("spree_end"), self._gap) >= F.col("since")
-        reopened = materialize(
-            self._sprees.read().join(news, "editor_id").where(within_reach).select(*self._keys)
-        )
+        recent = self._sprees.read(where=end >= shifted(_earliest(batch, "event_time"), -self._gap))
+        within_reach = end >= shifted(F.col("since"), -self._gap)
+        reopened = materialize(recent.join(news, "editor_id").where(within_reach).select(keys))
         touched = news.union(reopened).groupBy("editor_id").agg(F.min("since").alias("since"))
         events = materialize(_events_since(self._history.read(), touched, ["editor_id"]))
         # A reopened spree that does not come out again was absorbed by another.
-        sprees = edits.editor_sprees(events, self._gap).join(reopened, self._keys, "full")
-        self._sprees.merge(as_upserts(sprees, batch_id, deleted=F.col("adds").isNull()), batch_id)
+        sprees = edits.editor_sprees(events, self._gap).join(reopened, keys, "full")
+        self._sprees.upsert(sprees, batch_id, deleted=F.col("adds").isNull())
 
     def result(self) -> DataFrame:
         """One row per spree, open ones included."""
-        return without_upsert_columns(self._sprees.read())
+        return self._sprees.read()

@@ -18,7 +18,7 @@ from linkloom.operators.titles import keyword_pages
 from linkloom.runtime import materialize
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.base import FeedJob, first_sightings
-from linkloom.streaming.folds import totals
+from linkloom.streaming.tables import totals
 
 
 def _event_and_marker(event: Column) -> Column:

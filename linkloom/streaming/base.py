@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.runtime import materialize, sql_settings
-from linkloom.sources.versions import MergedTable
+from linkloom.sources.versions import Fold, MergedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,7 +59,7 @@ class FeedJob(ABC):
         """The job's main table as it stands."""
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Start following ``feed``. ``trigger`` is passed to Spark, as in ``processingTime=...``."""
+        """Start following ``feed``. ``trigger`` goes to Spark, as in ``processingTime=...``."""
         writer = (
             self.prepare(feed)
             .writeStream.outputMode("update")
@@ -78,7 +77,5 @@ class FeedJob(ABC):
         finally:
             query.stop()
 
-    def _table(
-        self, name: str, schema: str, fold: Callable[[DataFrame], DataFrame] | None = None
-    ) -> MergedTable:
+    def _table(self, name: str, schema: str, fold: Fold | None = None) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, fold)

@@ -21,7 +21,7 @@ class Feed:
     schema: str
 
     def read(self, spark: SparkSession, folder: str, **options) -> DataFrame:
-        """Stream the folder. ``options`` go to Spark's file source, as ``maxFilesPerTrigger`` does."""
+        """Stream the folder. ``options``, such as ``maxFilesPerTrigger``, go to Spark."""
         return spark.readStream.load(folder, self.file_format, self.schema, **options)
 
     def deliver(self, rows: DataFrame, folder: str) -> None:

@@ -14,7 +14,7 @@ from linkloom.operators.report import top_pages
 from linkloom.runtime import materialize
 from linkloom.sources.versions import VersionedTable
 from linkloom.streaming.base import FeedJob, first_sightings
-from linkloom.streaming.folds import totals
+from linkloom.streaming.tables import totals
 
 
 class LinkFileIngest(FeedJob):
@@ -27,7 +27,8 @@ class LinkFileIngest(FeedJob):
         self._fold = totals("page_id")
         self._counts = self._table(
             "counts",
-            "page_id bigint, source_lines bigint, out_links bigint, in_links bigint, in_weight double",
+            "page_id bigint, source_lines bigint, out_links bigint,"
+            " in_links bigint, in_weight double",
             self._fold,
         )
 
@@ -80,7 +81,12 @@ class RankRefresh(FeedJob):
     """Applies refetched link lists to a graph and publishes its best pages after every batch."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, links: DataFrame, titles: DataFrame, count: int = 100
+        self,
+        spark: SparkSession,
+        folder: str,
+        links: DataFrame,
+        titles: DataFrame,
+        count: int = 100,
     ):
         super().__init__(spark, folder)
         self._links, self._titles, self._count = links, titles, count

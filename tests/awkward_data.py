@@ -19,7 +19,7 @@ TITLES = [
     "",
     "Rocky_Mountain_National_Park",
     "Café_Noir",
-    "café  noir ",
+    "cafe\u0301  noir ",
     "_CAFÉ_NOIR",
     "Cafe_Noir",
     "Ash,_Kent_(draft)",
@@ -27,12 +27,12 @@ TITLES = [
     " ",
     "100%_surfing_(river)",
     "\U0001d519_'quoted\"\\",
-    "￮_last_in_UTF-16_only",
+    "\uffee_last_in_UTF-16_only",
     "Twin",
     "Twin",
     "Twin",
     "twin",
-    "Line separator",
+    "Line\u2028separator",
 ]
 
 DAMAGED_LINES = [
@@ -48,7 +48,7 @@ DAMAGED_LINES = [
     "1: 2\t3",
     "1: 2 -",
     "1: 9223372036854775808",
-    "1: ٣",
+    "1: \u0663",
 ]
 
 
@@ -57,10 +57,12 @@ def awkward_links() -> list[tuple[int, int | None]]:
     draw = random.Random(1)
     core = [(page, page % 20 + 1) for page in range(1, 21)]
     core += [(draw.randint(1, 20), draw.randint(1, 20)) for _ in range(25)]
-    hot = [(1, page) for page in range(2, 36)] + [(page, 2) for page in range(3, 21)] + [(1, 4)] * 12
+    hot = [(1, page) for page in range(2, 36)] + [(page, 2) for page in range(3, 21)]
+    hot += [(1, 4)] * 12
     copies = [(page, target) for page in (40, 41, 42) for target in (2, 3, 5, 7, 9, 11)]
     copies += [(43, target) for target in (2, 3, 5, 7, 9)]
-    drains = [(20, 50), (50, 51), (51, 52), (50, 52), (3, 53), (53, 53), (4, 54), (54, 55), (55, 54)]
+    drains = [(20, 50), (50, 51), (51, 52), (50, 52)]
+    drains += [(3, 53), (53, 53), (4, 54), (54, 55), (55, 54)]
     fringe = [(40, 60), (60, 52), (41, 61), (62, 51), (63, 61), (64, 65), (65, 64), (65, 40)]
     islands = [(70, 71), (71, 72), (72, 70), (73, 73), (-5, LARGEST_ID)]
     return core + hot + copies + drains + fringe + islands + [(6, None), (99, None)]
@@ -71,9 +73,11 @@ def _events() -> list[tuple]:
     edits = []
     for _ in range(120):
         time = draw.choice([0, 30, 59, 60]) * 1440 + 15 * draw.randint(-8, 110)
-        link = draw.choice([(1, 4), (1, 4), (3, 2), (73, 73), (draw.randint(1, 8), draw.randint(80, 83))])
+        rare_link = (draw.randint(1, 8), draw.randint(80, 83))
+        link = draw.choice([(1, 4), (1, 4), (3, 2), (73, 73), rare_link])
         kind = draw.choice(["add", "add", "add", "remove", "remove", "ADD", None])
-        edits.append((time, draw.choice([0, 0, 1440, 1441, 90_000]), *link, kind, draw.choice([1, 1, 2, None])))
+        delay, editor = draw.choice([0, 0, 1440, 1441, 90_000]), draw.choice([1, 1, 2, None])
+        edits.append((time, delay, *link, kind, editor))
     # Two bursts. Sources of the hour before, which arrive months late, overturn the second.
     edits += [(600, 0, page, target, "add", 3) for page in range(10, 22) for target in (5, 6)]
     edits += [(599, 150_000, page, 6, "add", 3) for page in (1, 2, 3)]
@@ -93,11 +97,14 @@ def _in_files(lines: list[str]) -> list[tuple]:
 
 
 def awkward_tables() -> dict[str, list[tuple]]:
-    lines = ["1: " + " ".join(map(str, range(2, 30))), *["1: 4 4"] * 6, "2: 1 3", "3: 1 2 3", "3: 5"]
-    lines += ["4: 1 5 6", " 005 :\t+1 -3 : x", "9: 10 19 20", "19: 9 21", f"-3: {LARGEST_ID}", "40: 2"]
-    report = ["(Twin,0.5)", "(a,b),0.25)", "(cut off,0.2", "", "(null,0.3)", "(,0.3)", "(Surfing,1e-3)"]
-    report += ["(Main_Page,0)", " (x,1)", "(Twin,007)", "(Line separator,0.1)", "(y,1.)"]
-    scores = [0.25, 0.25, 1.0, 0.0, 2e-22, 7e-21, None, -1.0, math.inf, math.nan, 1234567.5, 0.1, 0.3]
+    lines = ["1: " + " ".join(map(str, range(2, 30))), *["1: 4 4"] * 6, "2: 1 3", "3: 1 2 3"]
+    lines += ["3: 5", "4: 1 5 6", " 005 :\t+1 -3 : x", "9: 10 19 20", "19: 9 21"]
+    lines += [f"-3: {LARGEST_ID}", "40: 2"]
+    report = ["(Twin,0.5)", "(a,b),0.25)", "(cut off,0.2", "", "(null,0.3)", "(,0.3)"]
+    report += ["(Surfing,1e-3)", "(Main_Page,0)", " (x,1)", "(Twin,007)"]
+    report += ["(Line separator,0.1)", "(y,1.)"]
+    scores = [0.25, 0.25, 1.0, 0.0, 2e-22, 7e-21, None, -1.0, math.inf, math.nan]
+    scores += [1234567.5, 0.1, 0.3]
     fetches = [
         (1, 1, [2, 2, None, 90], at(days=5)),
         (2, 3, [], at(days=9)),

@@ -28,7 +28,8 @@ def ranks(
     share = np.full(len(pages), 1 / len(pages)) if home is None else 1.0 * (pages == home)
     values = share
     for _ in range(steps):
-        values = (1 - damping) * share + damping * np.bincount(dst, values[src] * weight, len(pages))
+        inflow = np.bincount(dst, values[src] * weight, len(pages))
+        values = (1 - damping) * share + damping * inflow
     return dict(zip(pages.tolist(), values.tolist()))
 
 
@@ -77,9 +78,16 @@ def strong_components(links: list[Link]) -> dict[int, frozenset[int]]:
 def bow_tie(links: list[Link]) -> dict[int, str]:
     forward, backward = targets_of(links), targets_of(flipped(links))
     core = max(strong_components(links).values(), key=lambda pages: (len(pages), -min(pages)))
-    inside, outside = distances(backward, core).keys() - core, distances(forward, core).keys() - core
+    inside = distances(backward, core).keys() - core
+    outside = distances(forward, core).keys() - core
     fed, feeding = distances(forward, inside).keys(), distances(backward, outside).keys()
-    regions = {"core": core, "in": inside, "out": outside, "tube": fed & feeding, "tendril": fed | feeding}
+    regions = {
+        "core": core,
+        "in": inside,
+        "out": outside,
+        "tube": fed & feeding,
+        "tendril": fed | feeding,
+    }
     return {
         page: next((name for name, members in regions.items() if page in members), "other")
         for page in pages_of(links)
@@ -117,7 +125,8 @@ def modularity(links: list[Link], community: dict[int, int]) -> float:
     edges = {frozenset(link) for link in links if link[0] != link[1]}
     inside = sum(len({community[page] for page in edge}) == 1 for edge in edges)
     volumes = Counter(community[page] for edge in edges for page in edge)
-    return inside / len(edges) - sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
+    by_chance = sum((volume / (2 * len(edges))) ** 2 for volume in volumes.values())
+    return inside / len(edges) - by_chance
 
 
 def area_under_curve(positives: Iterable[float], negatives: Iterable[float]) -> float:

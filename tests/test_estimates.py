@@ -16,7 +16,8 @@ from tests.support import by_key, frame, stored_links, stored_rows, tuples
 
 
 def test_linking_pages_are_close_and_independent_of_order_and_repeats(spark):
-    links = spark.range(2, 2**17).select(F.col("id").alias("src"), F.floor(F.log2(F.col("id") + 0.5)).alias("dst"))
+    magnitude = F.floor(F.log2(F.col("src") + 0.5))
+    links = spark.range(2, 2**17).toDF("src").withColumn("dst", magnitude)
     found = by_key(sketches.linking_pages(links))
     assert found == {n: (2**n, pytest.approx(2**n, rel=0.04)) for n in range(1, 17)}
     doubled = by_key(sketches.linking_pages(links.union(links).repartition(5, "src")))
@@ -36,7 +37,7 @@ def test_heavy_targets_stand_out_from_a_long_tail(spark):
 
 
 def test_score_quantiles(spark, sample_dir):
-    scores = {page: score for page, score in stored_rows(sample_dir, "page_scores") if score is not None}
+    scores = dict(row for row in stored_rows(sample_dir, "page_scores") if None not in row)
     by_topic = defaultdict(list)
     for page, topic in set(stored_rows(sample_dir, "page_topics")):
         if topic is not None and math.isfinite(scores.get(page, math.nan)):
@@ -79,7 +80,8 @@ def test_walks_do_not_depend_on_the_layout(spark, awkward_dir, request):
     links = stored_links(awkward_dir)
     plain = by_key(walks.rank_by_walks(frame(spark, links, "page_links"), damping=0.3))
     request.getfixturevalue("hot_keys")
-    assert by_key(walks.rank_by_walks(frame(spark, links[::-1], "page_links"), damping=0.3)) == plain
+    salted = by_key(walks.rank_by_walks(frame(spark, links[::-1], "page_links"), damping=0.3))
+    assert salted == plain
 
 
 def assert_personal_ranks(found, links, starts, damping=0.85):
@@ -93,7 +95,8 @@ def assert_personal_ranks(found, links, starts, damping=0.85):
 
 def test_personal_ranks(spark, sample_dir):
     links = stored_links(sample_dir)
-    recruits = {page for page, title in stored_rows(sample_dir, "page_titles") if "surfing" in (title or "")}
+    titles = stored_rows(sample_dir, "page_titles")
+    recruits = {page for page, title in titles if "surfing" in (title or "")}
     starts = recruits.intersection(brute_force.pages_of(links))
     assert_personal_ranks(estimates.approx_personal_rank(spark, sample_dir), links, starts)
 

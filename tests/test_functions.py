@@ -3,6 +3,7 @@
 import random
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ def test_link_lines_are_parsed_or_given_a_reason(spark):
         "no_colon": ["7", "7 8"],
         "bad_source": ["x: 1", ": 1", "1.0: 2", "1 2: 3", "9223372036854775808: 1", "+:"],
         "empty_list": ["5:", "5: ", "5::6"],
-        "bad_destination": ["1: 2  3", "1: 2\t3", "1: 2,3", "1: 1e3", "1: 2 -", "1: ٣", "1: 2\xa0"],
+        "bad_destination": [
+            f"1: {entries}" for entries in ("2  3", "2\t3", "2,3", "1e3", "2 -", "\u0663", "2\xa0")
+        ],
     }
     lines = [*good, *(line for group in bad.values() for line in group)]
     parsed = by_key(parse_link_lines(frame(spark, zip(lines), "line string")))
@@ -85,15 +88,15 @@ def test_draws_are_uniform_and_independent_of_partitioning(spark):
 
 
 def test_report_lines_read_back(spark):
-    titles = ["Plain", "Ash,_Kent_(1,2)", "", " ", "Café )", None]
-    lines = evaluate(spark, titles, "string", lambda title: report_lines.report_line(title, F.lit(0.5)))
+    titles = ["Plain", "Ash,_Kent_(1,2)", "", " ", "Café\u2028)", None]
+    lines = evaluate(spark, titles, "string", partial(report_lines.report_line, score=F.lit(0.5)))
     assert lines[0] == "(Plain,0.5)"
     assert evaluate(spark, lines, "string", report_lines.line_title) == [*titles[:-1], "null"]
     assert evaluate(spark, lines, "string", report_lines.line_score) == [0.5] * len(titles)
 
 
 def test_title_keys_ignore_case_spacing_and_unicode_form(spark):
-    titles = ["Café Noir", "__CAFÉ _ NOIR ", "Cafe_Noir", " _", None]
+    titles = ["Café Noir", "__CAFE\u0301 _ NOIR ", "Cafe_Noir", " _", None]
     keys = ["café_noir", "café_noir", "cafe_noir", "", None]
     assert evaluate(spark, titles, "string", title_key) == keys
 
@@ -116,6 +119,7 @@ def test_calendar_values_are_in_utc(spark):
     times = [at(days=31, microseconds=-1), at(days=31), at(days=-20090, hours=5)]
     days = [date(2025, 1, 31), date(2025, 2, 1), date(1969, 12, 31)]
     assert evaluate(spark, times, "timestamp", clock.utc_date) == days
-    assert evaluate(spark, times, "timestamp", clock.utc_month) == [day.replace(day=1) for day in days]
+    months = [day.replace(day=1) for day in days]
+    assert evaluate(spark, times, "timestamp", clock.utc_month) == months
     hours = evaluate(spark, times, "timestamp", lambda time: clock.period_start(time, clock.HOUR))
     assert hours == [at(days=31, hours=-1), *times[1:]]

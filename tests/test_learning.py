@@ -12,7 +12,15 @@ from linkloom.learning.quality import area_under_curve
 from linkloom.plans import models
 from linkloom.sources.tables import DataFolder
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, frame, stored_links, stored_rows, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    stored_links,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 
 def quality(rows, column):
@@ -92,7 +100,8 @@ def test_vectors_bring_the_ends_of_held_out_links_together(spark, sample_dir):
     assert reached >= 0.7
 
     training = frame(spark, [link for link in links[::-1] if sum(link) % 10], "page_links")
-    assert by_key(vectors.page_vectors(training, frame(spark, zip(pages), "page_id bigint"))) == found
+    again = vectors.page_vectors(training, frame(spark, zip(pages), "page_id bigint"))
+    assert by_key(again) == found
 
 
 def test_communities_have_the_modularity_that_they_report(spark, sample_dir):
@@ -105,7 +114,8 @@ def test_communities_have_the_modularity_that_they_report(spark, sample_dir):
 
 def test_cliques_become_communities_and_a_page_without_edges_stays_alone(spark, hot_keys):
     cliques = [pair for start in (0, 10, 20) for pair in combinations(range(start, start + 6), 2)]
-    found, _ = communities.find_communities(frame(spark, [*cliques, (5, 10), (99, 99)], "page_links"))
+    links = frame(spark, [*cliques, (5, 10), (99, 99)], "page_links")
+    found, _ = communities.find_communities(links)
     expected = {page: (page // 10 * 10, 6) for page in brute_force.pages_of(cliques)}
     assert by_key(found) == {**expected, 99: (99, 1)}
 
@@ -126,7 +136,8 @@ def test_suggestions_are_the_exact_best_under_the_model(spark, awkward_dir, hot_
     for page in pages:
         allowed = [other for other in pages if other != page and (page, other) not in edges]
         best = sorted((-score(page, other), other) for other in allowed if score(page, other))
-        expected += [(page, other, place, -value) for place, (value, other) in enumerate(best[:3], 1)]
+        for place, (value, other) in enumerate(best[:3], 1):
+            expected.append((page, other, place, -value))
     groups = frame(spark, [(page, page % 2) for page in pages], "page_id bigint, group bigint")
     found = suggestions.suggest_links(frame(spark, links, "page_links"), groups, count=3)
     assert_same_rows(tuples(found), expected)

@@ -24,13 +24,14 @@ def test_rows_are_numbered_and_returned_in_order(spark, size):
 
 
 def test_places_ignore_noise_and_skip_pages_without_a_rank(spark):
-    ranks = frame(spark, [(3, 0.1 + 0.2), (2, 0.3), (1, None), (4, 0.0)], "page_id bigint, rank double")
+    rows = [(3, 0.1 + 0.2), (2, 0.3), (1, None), (4, 0.0)]
+    ranks = frame(spark, rows, "page_id bigint, rank double")
     assert by_key(ordering.with_places(ranks).drop("rank")) == {2: 1, 3: 2, 4: 3, 1: None}
 
 
 def test_hot_groups_are_numbered_like_others_even_with_equal_rows(spark, hot_keys):
     groups = {1: [5] * 70 + list(range(30)), 2: [9, 3], 3: list(range(90))}
-    rows = frame(spark, [(key, v) for key, values in groups.items() for v in values], "k bigint, v bigint")
+    rows = frame(spark, [(key, v) for key in groups for v in groups[key]], "k bigint, v bigint")
     assert sorted(tuples(ordering.number_within(rows, "k", ["v"]))) == [
         (key, value, position, len(values))
         for key, values in groups.items()

@@ -13,7 +13,7 @@ from linkloom.sources import versions
 from linkloom.sources.dump import MalformedLineError, read_adjacency, read_titles, write_dump
 from linkloom.sources.report import read_report_lines, write_ranking
 from linkloom.sources.tables import DataFolder
-from linkloom.streaming.folds import totals
+from linkloom.streaming.tables import totals
 from tests.support import by_key, frame, stored_links, stored_rows, tuples, written_lines
 
 
@@ -21,7 +21,10 @@ def test_titles_are_numbered_across_files_and_splits(spark, tmp_path):
     titles = [f"T{n}" for n in range(1, 85_001)]
     for name, lines in {"a": titles[:5000], "b": titles[5000:65_000], "c": titles[65_000:]}.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
-    small_splits = {"spark.sql.files.maxPartitionBytes": 65536, "spark.sql.files.openCostInBytes": 1}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": 65536,
+        "spark.sql.files.openCostInBytes": 1,
+    }
     with sql_settings(spark, small_splits):
         assert by_key(read_titles(spark, str(tmp_path))) == dict(enumerate(titles, 1))
 
@@ -89,11 +92,12 @@ def test_an_exported_dump_loads_back_as_the_same_graph(spark, awkward_dir, tmp_p
     pages = export_pages(data.links(), data.titles())
     paths = write_dump(pages, pages, ["dump_id"], str(tmp_path))
     old_id = by_key(pages.select("dump_id", "page_id"))
-    titled = {page: title for page, title in stored_rows(awkward_dir, "page_titles") if title is not None}
+    titled = dict(row for row in stored_rows(awkward_dir, "page_titles") if None not in row)
     assert {old_id[n]: title for n, title in tuples(read_titles(spark, paths.titles))} == titled
     lists = tuples(read_adjacency(spark, paths.links))
     loaded = [(old_id[src], old_id[dst]) for src, dsts in lists for dst in dsts]
-    assert sorted(loaded) == sorted(link for link in stored_links(awkward_dir) if titled.keys() >= set(link))
+    exportable = [link for link in stored_links(awkward_dir) if titled.keys() >= set(link)]
+    assert sorted(loaded) == sorted(exportable)
 
 
 def test_a_half_written_version_is_ignored_and_a_replayed_one_is_skipped(spark, tmp_path):

@@ -7,7 +7,15 @@ from linkloom.operators.exposure import smallest_bomb_plans
 from linkloom.operators.farms import find_link_farms
 from linkloom.plans import spam, spam_sql, structure
 from tests import brute_force
-from tests.support import assert_same_table, by_key, frame, sql_rows, stored_rows, tuples, write_tables
+from tests.support import (
+    assert_same_table,
+    by_key,
+    frame,
+    sql_rows,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 
 def test_a_plan_reaches_the_goal_and_needs_all_its_recruits(spark):
@@ -16,7 +24,8 @@ def test_a_plan_reaches_the_goal_and_needs_all_its_recruits(spark):
     before = brute_force.places(brute_force.ranks(links))
     targets = {1: 55, 2: 0, 3: 99, 4: 55}
     titles = frame(spark, [(page, f"P{page}") for page in (*range(60), 99)], "page_titles")
-    campaigns = [(campaign, "", f"P{page}") for campaign, page in targets.items()] + [(5, "", "none")]
+    campaigns = [(campaign, "", f"P{page}") for campaign, page in targets.items()]
+    campaigns.append((5, "", "No_such_page"))
     plans = defaultdict(list)
     found = smallest_bomb_plans(
         frame(spark, links, "page_links"), titles, frame(spark, campaigns, "campaigns"), goal=3

@@ -1,4 +1,4 @@
-"""Feed jobs under the worst conditions: any arrival order, repeats, restarts and replayed batches."""
+"""Feed jobs under any arrival order, repeats, restarts and replayed batches."""
 
 import random
 from datetime import timedelta
@@ -61,8 +61,8 @@ def test_order_repeats_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
 def test_late_events_withdraw_an_alert_and_more_sources_raise_it_again(spark, tmp_path, deliver):
     titles = frame(spark, [(99, "Target")], "page_titles")
     job = BombAlerts(spark, str(tmp_path / "job"), titles, min_sources=2, growth=3)
-    hour = at(hours=1)
-    assert tuples(deliver(job, [add(1, 60, 1, 99), add(2, 119, 2, 99)])) == [(99, hour, "Target", 2, 0)]
+    hour, burst = at(hours=1), [add(1, 60, 1, 99), add(2, 119, 2, 99)]
+    assert tuples(deliver(job, burst)) == [(99, hour, "Target", 2, 0)]
     assert tuples(deliver(job, [add(3, 59, 1, 99)])) == []
     assert tuples(deliver(job, [add(4, 70, 3, 99)])) == [(99, hour, "Target", 3, 1)]
 

@@ -5,8 +5,10 @@ from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from linkloom.operators import components, similarity
+from linkloom.operators import components
 from linkloom.operators.adjacency import endpoints
+from linkloom.operators.cocitation import related_by_cocitation
+from linkloom.operators.copies import copied_link_lists
 from linkloom.operators.traversal import hops_to_page
 from linkloom.plans import structure
 from tests import brute_force
@@ -44,7 +46,8 @@ def test_strong_components_of_a_sparse_random_graph(spark):
 
 def test_a_long_cycle_is_one_strong_component(spark):
     pages, links = shuffled_chain(1000)
-    found = components.strong_components(frame(spark, [*links, (pages[-1], pages[0])], "page_links"))
+    links.append((pages[-1], pages[0]))
+    found = components.strong_components(frame(spark, links, "page_links"))
     assert by_key(found) == dict.fromkeys(pages, (min(pages), 1000))
 
 
@@ -72,13 +75,11 @@ def test_spider_traps(spark, awkward_dir):
     links = stored_links(awkward_dir)
     idealized, taxed = brute_force.ranks(links, damping=1), brute_force.ranks(links)
     traps = [([53], 1), ([54, 55], 1), ([70, 71, 72], 0), ([73], 0)]
-    assert_same_rows(
-        tuples(structure.spider_traps(spark, awkward_dir)),
-        [
-            (pages[0], len(pages), entries, sum(map(idealized.get, pages)), sum(map(taxed.get, pages)))
-            for pages, entries in traps
-        ],
-    )
+    expected = [
+        (pages[0], len(pages), entries, sum(map(idealized.get, pages)), sum(map(taxed.get, pages)))
+        for pages, entries in traps
+    ]
+    assert_same_rows(tuples(structure.spider_traps(spark, awkward_dir)), expected)
 
 
 def expected_hops(links, target):
@@ -116,8 +117,8 @@ def test_cocitation_is_exact_wherever_lists_count_as_long(spark, hot_keys, short
     for page in brute_force.pages_of(links):
         partners = sorted((-n, b) for (a, b), n in shared.items() if a == page and n >= 2)
         expected += [(page, place, b, -n) for place, (n, b) in enumerate(partners[:5], 1)]
-    found = similarity.related_by_cocitation(frame(spark, links, "page_links"), short_list=short_list)
-    assert_same_rows(tuples(found), expected)
+    table = frame(spark, links, "page_links")
+    assert_same_rows(tuples(related_by_cocitation(table, short_list=short_list)), expected)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
@@ -127,7 +128,8 @@ def test_no_pair_of_similar_lists_is_missed(spark, threshold):
     expected = [
         (a, b, len(first & second), len(first & second) / len(first | second))
         for (a, first), (b, second) in combinations(lists.items(), 2)
-        if min(len(first), len(second)) >= 5 and len(first & second) >= threshold * len(first | second)
+        if min(len(first), len(second)) >= 5
+        and len(first & second) >= threshold * len(first | second)
     ]
     links = frame(spark, [(page, dst) for page in lists for dst in lists[page]], "page_links")
-    assert_same_rows(tuples(similarity.copied_link_lists(links, threshold)), expected)
+    assert_same_rows(tuples(copied_link_lists(links, threshold)), expected)
