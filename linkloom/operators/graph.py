@@ -13,16 +13,26 @@ from linkloom.operators.adjacency import link_transitions, list_transitions
 from linkloom.operators.skew import Skew
 from linkloom.runtime import materialize, sql_settings
 
-_STEP_SETTINGS = {
-    # The layout is fixed. Planning again after every shuffle only costs time, and coalesced
-    # partitions would no longer line up with the cached edges.
-    "spark.sql.adaptive.enabled": False,
-    # Size estimates mean nothing after a few steps, so they must not trigger a broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    # All steps then share the same generated classes, which the JVM compiles once.
-    "spark.sql.codegen.useIdInClassName": False,
-    "spark.sql.constraintPropagation.enabled": False,
-}
+# With more edges per task than this, the receivers overflow the default fast aggregation table.
+_EDGES_FOR_LARGE_TABLE = 150_000
+
+
+def _step_settings(skew: Skew) -> dict[str, int | bool]:
+    """The SQL settings under which steps are planned and run."""
+    settings = {
+        "spark.sql.shuffle.partitions": skew.partitions,
+        # The layout is fixed. Planning again after every shuffle only costs time, and coalesced
+        # partitions would no longer line up with the cached edges.
+        "spark.sql.adaptive.enabled": False,
+        # Size estimates mean nothing after a few steps, so they must not trigger a broadcast.
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        # All steps then share the same generated classes, which the JVM compiles once.
+        "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.constraintPropagation.enabled": False,
+    }
+    if skew.rows / skew.partitions > _EDGES_FOR_LARGE_TABLE:
+        settings["spark.sql.codegen.aggregate.fastHashMap.capacityBit"] = 20
+    return settings
 
 
 class LinkGraph:
@@ -43,12 +53,13 @@ class LinkGraph:
         self.skew = skew or Skew.measure(edges, "src")
         self.scope = list(scope)
         self.keys = [*scope, "page_id"]
-        self._settings = {**_STEP_SETTINGS, "spark.sql.shuffle.partitions": self.skew.partitions}
+        self._settings = _step_settings(self.skew)
         self._edge_keys = self.keys + self.skew.shard_columns
         self._receiver = [*map(F.col, scope), F.col("dst").alias("page_id")]
         self._cached: list[DataFrame] = []
         by_sender = self.skew.scatter(edges.withColumnRenamed("src", "page_id"), "page_id")
-        self._edges = self._cache(by_sender, self._edge_keys)
+        # Messages to one page then follow each other, which makes summing them cheap.
+        self._edges = self._cache(by_sender, self._edge_keys, order="dst")
 
     @classmethod
     def of_links(cls, links: DataFrame) -> LinkGraph:
@@ -107,8 +118,9 @@ class LinkGraph:
         with sql_settings(state.sparkSession, self._settings):
             return materialize(state)
 
-    def _cache(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _cache(self, rows: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
+        placed = rows.repartition(self.skew.partitions, *keys)
         with sql_settings(rows.sparkSession, self._settings):
-            cached = rows.repartition(self.skew.partitions, *keys).persist()
+            cached = (placed.sortWithinPartitions(order) if order else placed).persist()
         self._cached.append(cached)
         return cached

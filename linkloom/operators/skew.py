@@ -31,6 +31,15 @@ def _hot_threshold(rows: float, partitions: int) -> float:
     return max(MIN_HOT_ROWS, HOT_TASK_LOAD * rows / partitions)
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash that is the same when a lost task runs again, or rows would be lost or doubled.
+
+    It leaves out floating-point columns, whose last digits can depend on the order of a sum.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.xxhash64(*exact)
+
+
 @dataclass(frozen=True)
 class Skew:
     """How a table's rows are spread over its keys. It also serves any subset of those rows.
@@ -39,6 +48,7 @@ class Skew:
     size is bounded by the number of tasks, whatever the data, so it can be broadcast.
     """
 
+    rows: int
     partitions: int
     hot: DataFrame | None = None
 
@@ -53,7 +63,7 @@ class Skew:
         partitions = task_count(spark, total)
         threshold = _hot_threshold(total, partitions)
         if total <= threshold:
-            return cls(partitions)
+            return cls(total, partitions)
         fraction = min(1.0, _PROBES_AT_THRESHOLD / threshold)
         load = F.col("count") / (fraction * threshold)
         hot = (
@@ -66,7 +76,7 @@ class Skew:
             .select("_key", F.ceil(load * _SHARDS_AT_THRESHOLD).alias("_shards"))
             .toArrow()
         )
-        return cls(partitions, spark.createDataFrame(hot) if hot.num_rows else None)
+        return cls(total, partitions, spark.createDataFrame(hot) if hot.num_rows else None)
 
     @property
     def shard_columns(self) -> list[str]:
@@ -77,7 +87,7 @@ class Skew:
         """Assign each row to one shard of its key. Equal rows share one, so count them first."""
         if self.hot is None:
             return rows
-        shard = F.pmod(F.xxhash64(*rows.columns), F.col("_shards"))
+        shard = F.pmod(_row_hash(rows), F.col("_shards"))
         return self._with_shard_count(rows, key).select(*rows.columns, shard.alias(SHARD))
 
     def replicate(self, lookup: DataFrame, key: str) -> DataFrame:
@@ -152,7 +162,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     def sharded(side: DataFrame, divided: Column) -> DataFrame:
         count = F.coalesce("_shards", F.lit(1))
-        own = F.array(F.pmod(F.xxhash64(*side.columns), count))
+        own = F.array(F.pmod(_row_hash(side), count))
         shard = F.explode(F.when(divided, own).otherwise(F.sequence(F.lit(0), count - 1)))
         rows = side.join(F.broadcast(hot), key, "left").select(*side.columns, shard.alias(SHARD))
         # Left to itself, Spark would size the tasks by their input and not by their output.

@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark drop the checkpoints of finished iterations.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An iterative job uses more generated classes than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column slows down the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

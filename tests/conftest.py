@@ -9,9 +9,18 @@ from linkloom.operators import skew
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
+DEFAULT_SCALE = "sf0.001"
+
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.001", help="the sample under TEST_DATA_DIR to use")
+    parser.addoption("--scale", default=DEFAULT_SCALE, help="the sample under TEST_DATA_DIR")
+    parser.addoption("--thorough", action="store_true", help="also run the long sweeps")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough", False):
+        config.hook.pytest_deselected(items=[item for item in items if "thorough" in item.keywords])
+        items[:] = [item for item in items if "thorough" not in item.keywords]
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +30,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "3g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Results must not depend on the session's zone, so use one that is far from UTC.
@@ -35,7 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir(request) -> str:
     """A generated encyclopedia with realistic dirt."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--scale"))
+    scale = request.config.getoption("--scale", DEFAULT_SCALE)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 @pytest.fixture(scope="session")

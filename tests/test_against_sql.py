@@ -29,6 +29,7 @@ def test_on_corner_cases_with_hot_keys(spark, awkward_dir, hot_keys, name):
     compare(spark, name, awkward_dir)
 
 
+@pytest.mark.thorough
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_the_sample(spark, sample_dir, name):
     compare(spark, name, sample_dir)
