@@ -20,7 +20,7 @@ SHARD = "_shard"
 
 # A key is hot if it has more rows than this many average tasks, and more than the minimum.
 HOT_TASK_LOAD = 1.0
-MIN_HOT_ROWS = 20_000
+MIN_HOT_ROWS = 64_000
 
 _SHARDS_AT_THRESHOLD = 8
 _PROBES_AT_THRESHOLD = 200

@@ -17,6 +17,9 @@ TextSink = Callable[[DataFrame, str], None]
 # Part files are numbered with five digits; beyond that, name order is no longer partition order.
 MAX_ORDERED_FILES = 100_000
 
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_PARTITION = 2**33
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` values of a text file or folder. LF and CRLF both end a line."""
@@ -42,9 +45,17 @@ def read_numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -
     return numbered.select(name, F.col("value").alias("line"))
 
 
+def keep_leading_mark(lines: DataFrame) -> DataFrame:
+    """Double a byte order mark that would open a file, because readers drop the first one."""
+    line = F.col(lines.columns[0])
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    return lines.select(F.concat(mark, line).alias(lines.columns[0]))
+
+
 def save_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column table as text files. Fails if ``path`` exists."""
-    lines.write.mode("errorifexists").text(path)
+    keep_leading_mark(lines).write.mode("errorifexists").text(path)
 
 
 def ordered_file_limit(spark: SparkSession):

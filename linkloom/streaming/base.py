@@ -58,20 +58,24 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
-        """Start following ``feed``. ``trigger`` goes to Spark, as in ``processingTime=...``."""
+    def start(self, feed: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start following ``feed``. ``trigger`` goes to Spark, as in ``processingTime=...``.
+
+        The state keeps the number of ``partitions`` of the first start, by default the session's.
+        """
+        sizing = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
         writer = (
             self.prepare(feed)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(lambda batch, batch_id: self.update(materialize(batch), batch_id))
         )
-        with sql_settings(self.spark, _STATE_SETTINGS):
+        with sql_settings(self.spark, _STATE_SETTINGS | sizing):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, feed: DataFrame) -> None:
+    def catch_up(self, feed: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        query = self.start(feed, availableNow=True)
+        query = self.start(feed, partitions, availableNow=True)
         try:
             query.awaitTermination()
         finally:

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.runtime import scratch_path, sql_settings, task_count
+from linkloom.runtime import scratch_path, task_count
 from linkloom.sources.tables import SCHEMAS
+from linkloom.sources.text import keep_leading_mark
 from linkloom.streaming.base import FeedJob
 
 
@@ -26,6 +27,8 @@ class Feed:
 
     def deliver(self, rows: DataFrame, folder: str) -> None:
         """Add ``rows`` to the folder as new files."""
+        if self.file_format == "text":
+            rows = keep_leading_mark(rows)
         rows.write.save(folder, self.file_format, mode="append")
 
 
@@ -54,10 +57,8 @@ def replay(
     """
     spark = deliveries[0].sparkSession
     root = scratch_path(spark, "replay")
-    # A stream keeps the number of state partitions that it first starts with.
     partitions = task_count(spark, deliveries[0].count() * len(deliveries))
-    with sql_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        for delivery in deliveries:
-            feed.deliver(delivery, f"{root}/feed")
-            make_job(spark, f"{root}/job").catch_up(feed.read(spark, f"{root}/feed"))
+    for delivery in deliveries:
+        feed.deliver(delivery, f"{root}/feed")
+        make_job(spark, f"{root}/job").catch_up(feed.read(spark, f"{root}/feed"), partitions)
     return make_job(spark, f"{root}/job").result()

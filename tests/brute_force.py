@@ -59,7 +59,7 @@ def distances(targets: dict[int, set[int]], starts: Iterable[int]) -> dict[int,
     found = dict.fromkeys(starts, 0)
     queue = list(found)
     for page in queue:
-        for other in targets[page] - found.keys():
+        for other in targets[page].difference(found):
             found[other] = found[page] + 1
             queue.append(other)
     return found

@@ -13,6 +13,7 @@ from linkloom.sources import versions
 from linkloom.sources.dump import MalformedLineError, read_adjacency, read_titles, write_dump
 from linkloom.sources.report import read_report_lines, write_ranking
 from linkloom.sources.tables import DataFolder
+from linkloom.sources.text import save_ordered_lines
 from linkloom.streaming.tables import totals
 from tests.support import by_key, frame, stored_links, stored_rows, tuples, written_lines
 
@@ -38,6 +39,13 @@ def test_titles_survive_any_line_ending_and_file_name(spark, tmp_path):
     assert by_key(read_titles(spark, str(tmp_path))) == dict(enumerate(expected, 1))
 
 
+def test_a_title_that_starts_with_a_byte_order_mark_reads_back_unchanged(spark, tmp_path):
+    titles = {1: "\ufeffFirst", 2: "\ufeffSecond", 3: "Third"}
+    folder = str(tmp_path / "titles")
+    save_ordered_lines(frame(spark, titles.items(), "page_titles"), "title", ["page_id"], folder)
+    assert by_key(read_titles(spark, folder)) == titles
+
+
 def test_malformed_lines_stop_a_strict_load_or_are_set_aside(spark, tmp_path):
     links, quarantine = tmp_path / "links.txt", str(tmp_path / "quarantine")
     links.write_text("1: 2 3\n2: 1  3\n1: 2 3\n")

@@ -6,7 +6,6 @@ from datetime import timedelta
 import pytest
 
 from linkloom.plans import streams_sql
-from linkloom.runtime import sql_settings
 from linkloom.sources.tables import DataFolder
 from linkloom.streaming.abuse import BombAlerts, EditorSprees, RevertedLinks
 from linkloom.streaming.activity import DailyActivity, KeywordWatch
@@ -31,8 +30,7 @@ def deliver(spark, tmp_path):
 
     def run(job, events):
         EVENT_FEED.deliver(frame(spark, events, "link_events"), str(tmp_path / "feed"))
-        with sql_settings(spark, {"spark.sql.shuffle.partitions": 2}):
-            job.catch_up(EVENT_FEED.read(spark, str(tmp_path / "feed")))
+        job.catch_up(EVENT_FEED.read(spark, str(tmp_path / "feed")), partitions=2)
         return job.result()
 
     return run
