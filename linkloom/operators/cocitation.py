@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import total
 from linkloom.operators.adjacency import simple_links
-from linkloom.operators.frames import fan_out
+from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.ordering import first_per_group
 from linkloom.operators.sets import class_items, count_shared, equal_set_classes, sharing_an_item
 from linkloom.operators.skew import Skew, balanced_join
-from linkloom.runtime import materialize, scratch_table
+from linkloom.runtime import materialize, scratch_table, task_count
 
 SHORT_LIST = 256
 
@@ -55,31 +56,40 @@ def related_by_cocitation(
 def _short_list_pairs(
     citations: DataFrame, classes: DataFrame, skew: Skew, min_shared: int
 ) -> DataFrame:
-    """Count the short lists that hold both pages ``low < high``.
+    """Count the short lists that hold both pages ``low`` and ``high``, once per pair.
 
     ``a`` and ``b`` are the pages' classes, the smaller set first, or null unless both are on a
     long list. Pairs that can no longer reach ``min_shared`` are left out.
     """
-    page_class = F.when(F.col("class_id").isNotNull(), F.struct("size", "class_id"))
-    entries = F.sort_array(F.collect_list(F.struct("owner", page_class.alias("class"))))
-    later = F.slice("entries", F.col("index") + 2, F.size("entries"))
-    both_listed = F.col("one.class").isNotNull() & F.col("other.class").isNotNull()
-    return materialize(
+    entries = F.sort_array(F.collect_list(F.struct("size", "class_id", "owner")))
+    lists = materialize(
         skew.join(citations, classes, "owner", "left")
         .repartition(skew.partitions, "item")
         .groupBy("item")
-        .agg(entries.alias("entries"))
-        .select("entries", F.posexplode("entries").alias("index", "one"))
-        .select("one", F.explode(later).alias("other"))
-        .groupBy(
-            F.col("one.owner").alias("low"),
-            F.col("other.owner").alias("high"),
-            F.when(both_listed, F.least("one.class", "other.class")["class_id"]).alias("a"),
-            F.when(both_listed, F.greatest("one.class", "other.class")["class_id"]).alias("b"),
-        )
+        .agg(entries["owner"].alias("pages"), entries["class_id"].alias("classes"))
+    )
+    pair_count = lists.agg(total(F.pow(F.size("pages"), 2) / 2)).first()[0]
+
+    # Each page gets the rest of its lists as arrays and counts them in place, which is several
+    # times cheaper than shuffling the pairs. Only hot pages need their pairs shuffled.
+    own_class, following = F.get("classes", "index"), (F.col("index") + 2, F.size("pages"))
+    rests = lists.select("*", F.posexplode("pages").alias("index", "low")).select(
+        "low",
+        own_class.alias("a"),
+        F.slice("pages", *following).alias("pages"),
+        F.when(own_class.isNotNull(), F.slice("classes", *following)).alias("classes"),
+    )
+    ordinary, hot = skew.split(rests, "low")
+    gathered = ordinary.repartition(task_count(lists.sparkSession, pair_count), "low")
+    pairs = union_all(
+        part.select("low", "a", "classes", F.posexplode("pages").alias("index", "high"))
+        .groupBy("low", "high", "a", F.get("classes", "index").alias("b"))
         .agg(F.count("*").alias("shared_sources"))
-        .where((F.col("shared_sources") >= min_shared) | F.col("a").isNotNull())
+        for part in (gathered, hot)
+        if part is not None
     )
+    may_qualify = (F.col("shared_sources") >= min_shared) | F.col("a").isNotNull()
+    return materialize(pairs.where(may_qualify))
 
 
 def _class_overlaps(items: DataFrame, pairs: DataFrame, min_shared: int) -> DataFrame:

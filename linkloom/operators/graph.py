@@ -49,7 +49,6 @@ class LinkGraph:
     """
 
     def __init__(self, edges: DataFrame, skew: Skew | None = None, scope: Sequence[str] = ()):
-        self.spark = edges.sparkSession
         self.skew = skew or Skew.measure(edges, "src")
         self.scope = list(scope)
         self.keys = [*scope, "page_id"]

@@ -77,6 +77,7 @@ class PowerIteration:
             value = model.base + F.coalesce(name, F.lit(0.0))
             self._start.append(model.start.alias(name))
             self._value.append(value.alias(name))
+            # Null stands for no surplus, as it does after a step, so all steps compile alike.
             self._surplus.append(F.nullif(F.col(name) - model.base, F.lit(0.0)).alias(name))
             self._next_surplus.append((model.damping * F.sum(value * weight)).alias(name))
 

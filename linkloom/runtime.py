@@ -19,6 +19,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 5_000_000
 
+# Past this many tasks, keeping track of a shuffle's blocks costs more than larger tasks do.
+MAX_TASKS = 200_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -88,18 +91,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as a new Parquet table in the shared folder, and read them back.
 
-    Loops that join a table to itself cut their lineage this way. A checkpoint would inherit the
-    size estimate of its plan, and that number grows until planning takes longer than the work.
+    This suits large tables that are scanned many times, and loops that join a table to itself: a
+    checkpoint would inherit its plan's size estimate, which grows until planning grinds to a halt.
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: float) -> int:
     """Choose how many tasks should share ``rows`` narrow rows."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))
+    needed = min(math.ceil(rows / MAX_ROWS_PER_TASK), MAX_TASKS)
+    return max(1, worthwhile, needed)
 
 
 def parameter_batches(parameters: DataFrame, size: int) -> Iterator[list[Row]]:

@@ -40,6 +40,7 @@ def test_settings_are_put_back_even_after_an_error(spark):
 def test_tasks_grow_with_the_data(spark):
     assert runtime.task_count(spark, 0) == 1
     assert runtime.task_count(spark, 10**12) == 10**12 // runtime.MAX_ROWS_PER_TASK
+    assert runtime.task_count(spark, 10**14) == runtime.MAX_TASKS
 
 
 @pytest.mark.parametrize("rows, sizes", [(0, []), (3, [3]), (7, [3, 3, 1])])
