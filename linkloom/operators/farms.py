@@ -1,8 +1,8 @@
 """Finding link farms from their shape alone.
 
 The best farm for a spammer (Gyöngyi and Garcia-Molina, 2005) has supporting pages that link to the
-target and get its rank straight back. Nobody else links to them, and being mass-produced they tend
-to carry the same further links as cover.
+target and get its rank straight back. Hardly anyone else links to them, and being mass-produced
+they tend to carry the same further links as cover.
 """
 
 from __future__ import annotations
@@ -10,26 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.adjacency import simple_links
+from linkloom.functions.numbers import repeatable_sum
+from linkloom.operators.adjacency import link_transitions, simple_links
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import Skew, balanced_join, many_to_many_join
 from linkloom.runtime import materialize, scratch_table
 
+_CAPTIVE_DEPENDENCE = 0.9
 _MIN_TEMPLATE_SIZE = 3
 
 
-def captive_pages(edges: DataFrame) -> DataFrame:
-    """``(page_id, target_id)`` for pages whose only source is a page that they link back to.
+def page_support(edges: DataFrame) -> DataFrame:
+    """Where each linked page's support comes from, given distinct links between different pages.
 
-    ``edges`` are distinct links between different pages.
+    A link weighs one over the length of its list, so a directory of everything hardly counts.
+    Returns the page's ``in_weight``, its ``main_source`` and that source's ``main_weight``. A page
+    ``is_captive`` if nearly all its weight comes from a source that it links back to.
     """
-    sole_sources = (
-        edges.groupBy("dst")
-        .agg(F.min("src").alias("target_id"), F.count("*").alias("sources"))
-        .where(F.col("sources") == 1)
-        .select(F.col("dst").alias("page_id"), "target_id")
+    support = (
+        link_transitions(edges)
+        .groupBy(F.col("dst").alias("page_id"))
+        .agg(
+            repeatable_sum(F.col("weight"), fraction_bits=20).alias("in_weight"),
+            F.max("weight").alias("main_weight"),
+            F.max_by("src", "weight").alias("main_source"),
+        )
     )
-    return sole_sources.join(edges.toDF("page_id", "target_id"), sole_sources.columns, "left_semi")
+    answers = edges.toDF("page_id", "main_source").withColumn("is_captive", F.lit(True))
+    dominated = F.col("main_weight") >= _CAPTIVE_DEPENDENCE * F.col("in_weight")
+    answered = support.join(answers, ["page_id", "main_source"], "left")
+    return answered.withColumn("is_captive", dominated & F.col("is_captive").isNotNull())
 
 
 def find_link_farms(
@@ -47,7 +57,8 @@ def find_link_farms(
     """
     edges = scratch_table(simple_links(links), "edges")
     skew = Skew.measure(edges, "src", "dst")
-    captives = materialize(captive_pages(edges))
+    captives = page_support(edges).where("is_captive")
+    captives = materialize(captives.select("page_id", F.col("main_source").alias("target_id")))
     sources = edges.groupBy(F.col("dst").alias("target_id")).agg(F.count("*").alias("sources"))
     farms = materialize(
         captives.groupBy("target_id")

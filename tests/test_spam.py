@@ -66,7 +66,8 @@ def test_a_planted_farm_is_found_and_a_popular_index_is_spared(spark, hot_keys):
     index = [link for page in range(300, 305) for link in ((0, page), (page, 0))]
     farm = [(page, dst) for page in range(101, 108) for dst in (100, 5, 6, 7)]
     farm += [(100, page) for page in range(101, 106)] + [(20, 100), (101, 101), (101, 100)]
-    found = find_link_farms(frame(spark, honest + index + farm, "page_links"))
+    directory = [(999, page) for page in range(400)]
+    found = find_link_farms(frame(spark, honest + index + farm + directory, "page_links"))
     assert tuples(found.select("target_id", "farm_size").distinct()) == [(100, 8)]
     assert by_key(found.select("page_id", "role")) == {
         100: "target",
