@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import repeatable_sum
-from linkloom.operators.adjacency import link_transitions, simple_links
+from linkloom.operators.adjacency import degrees, link_transitions, simple_links
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import Skew, balanced_join, many_to_many_join
 from linkloom.runtime import materialize, scratch_table
@@ -19,6 +19,9 @@ from linkloom.runtime import materialize, scratch_table
 _CAPTIVE_DEPENDENCE = 0.9
 _MIN_TEMPLATE_SIZE = 3
 
+# A directory links to every template by chance, but the template is then a tiny part of its list.
+_MIN_SHARE_OF_OWN_LIST = 0.1
+
 
 def page_support(edges: DataFrame) -> DataFrame:
     """Where each linked page's support comes from, given distinct links between different pages.
@@ -101,5 +104,8 @@ def _template_copiers(
         .groupBy("target_id", "src", "template_size")
         .count()
         .where(F.col("count") >= share * F.col("template_size"))
-        .select("target_id", F.col("src").alias("page_id"))
+        .withColumnRenamed("src", "page_id")
+        .join(degrees(edges), "page_id")
+        .where(F.col("count") >= _MIN_SHARE_OF_OWN_LIST * F.col("out_links"))
+        .select("target_id", "page_id")
     )

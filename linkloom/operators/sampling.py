@@ -1,10 +1,11 @@
 """A small graph that ranks, and reacts to link bombs, like a large one.
 
 Keeping a random tenth of the pages would lose nine in ten of their links and most top pages.
-Instead the ranking is cut into strata: single pages at the top, then groups that grow slowly enough
-for their total rank to keep falling. One page stands for each stratum: the one whose number of
-targets is most ordinary, since a page with very few would trap the rank of the whole group. It
-keeps all its links, and a link to a page that was left out goes to that page's stand-in.
+Instead the ranking is cut into strata: single pages at the top, then ever larger groups. One page
+stands for each stratum: the one whose number of targets is most ordinary, since a page with very
+few would trap the rank of the whole group. It keeps all its links, and a link to a page that was
+left out goes to that page's stand-in. The leaders keep their share of the rank; further down, only
+the rough order is kept.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform_draw
@@ -23,21 +24,28 @@ from linkloom.operators.skew import Skew, describe_end
 from linkloom.operators.titles import attach_titles
 from linkloom.runtime import materialize
 
+_HEAD_SHARE_OF_SAMPLE = 0.2
+
+
+def _stratum(place: Column, page_count: int, fraction: float) -> Column:
+    """Number the strata: one per place in the head, then evenly in the square root of the place."""
+    strata = fraction * page_count
+    head = round(_HEAD_SHARE_OF_SAMPLE * strata)
+    progress = (F.sqrt(place) - math.sqrt(head)) / (math.sqrt(page_count) - math.sqrt(head))
+    return F.when(place <= head, place).otherwise(F.ceil(head + (strata - head) * progress))
+
 
 def stand_ins(
     links: DataFrame, fraction: float, keep: Sequence[int] = (), seed: int = 0
 ) -> DataFrame:
     """``(page_id, stand_in)``: the page of similar rank that represents each page in the sample."""
-    if not 0 < fraction <= 1:
-        raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
+    if not 0 < fraction <= 0.5:
+        raise ValueError(f"fraction must be above 0 and at most 0.5, not {fraction}")
     targets = degrees(simple_links(links)).select("page_id", F.col("out_links").alias("targets"))
     pages = with_places(rank_links(links).join(targets, "page_id", "left").fillna({"targets": 0}))
     page_count, usual_targets = pages.agg(F.count("*"), F.avg("targets")).first()
-    # After the head, place p falls in stratum 2 sqrt(head p) - head, which ends at fraction * N.
-    head = page_count * (1 - math.sqrt(1 - fraction)) ** 2
-    place, wanted = F.col("place"), F.col("page_id").isin(list(keep))
-    stratum = F.when(place <= head, place).otherwise(F.ceil(2 * F.sqrt(head * place) - head))
-    strata = pages.withColumn("stratum", stratum)
+    strata = pages.withColumn("stratum", _stratum(F.col("place"), max(page_count, 1), fraction))
+    wanted = F.col("page_id").isin(list(keep))
     oddness = F.abs(F.col("targets") - F.lit(usual_targets))
     lot = F.struct(~wanted, oddness, uniform_draw(F.lit(seed), "page_id"), "page_id")
     drawn = strata.groupBy("stratum").agg(F.min_by("page_id", lot).alias("drawn"))

@@ -22,7 +22,7 @@ SHARD = "_shard"
 HOT_TASK_LOAD = 1.0
 MIN_HOT_ROWS = 64_000
 
-_SHARDS_AT_THRESHOLD = 8
+_SHARDS_PER_TASK = 8
 _PROBES_AT_THRESHOLD = 200
 
 
@@ -31,6 +31,11 @@ def _hot_threshold(rows: float, partitions: int) -> float:
     return max(MIN_HOT_ROWS, HOT_TASK_LOAD * rows / partitions)
 
 
+def _shard_count(share: Column, partitions: int) -> Column:
+    """Shards for a key with this ``share`` of all rows: small enough for hashing to even out."""
+    return F.ceil(share * partitions * _SHARDS_PER_TASK).alias("_shards")
+
+
 def _row_hash(rows: DataFrame) -> Column:
     """A hash that is the same when a lost task runs again, or rows would be lost or doubled.
 
@@ -65,15 +70,15 @@ class Skew:
         if total <= threshold:
             return cls(total, partitions)
         fraction = min(1.0, _PROBES_AT_THRESHOLD / threshold)
-        load = F.col("count") / (fraction * threshold)
+        size = F.col("count") / fraction
         hot = (
             rows.select(*columns)
             .sample(fraction=fraction, seed=0)
             .select(F.explode(F.array(*columns)).alias("_key"))
             .groupBy("_key")
             .count()
-            .where(F.col("_key").isNotNull() & (load > 1))
-            .select("_key", F.ceil(load * _SHARDS_AT_THRESHOLD).alias("_shards"))
+            .where(F.col("_key").isNotNull() & (size > threshold))
+            .select("_key", _shard_count(size / total, partitions))
             .toArrow()
         )
         return cls(total, partitions, spark.createDataFrame(hot) if hot.num_rows else None)
@@ -151,12 +156,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         .groupBy(key)
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
     )
-    total = sizes.agg(F.sum(work)).first()[0] or 0
+    total = sizes.agg(F.sum(work)).first()[0] or 1
     partitions = task_count(spark, total)
     threshold = _hot_threshold(total, partitions)
     hot = sizes.where(work > threshold).select(
         key,
-        F.ceil(work / threshold * _SHARDS_AT_THRESHOLD).alias("_shards"),
+        _shard_count(work / total, partitions),
         (F.col("_left") >= F.col("_right")).alias("_divide_left"),
     )
 
