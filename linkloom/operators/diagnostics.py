@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import total
+from linkloom.operators.adjacency import link_transitions, reverse_links
 from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import by_rank, first_per_group, with_places
 from linkloom.operators.pagerank import IDEALIZED_AND_TAXED, UNDAMPED, rank_links, uniform_iteration
-from linkloom.operators.power import DAMPING, STEPS
+from linkloom.operators.power import DAMPING, STEPS, PowerIteration, equal_share, surfer
 from linkloom.operators.skew import Skew, attach_ends
 from linkloom.runtime import materialize
 
@@ -92,6 +93,18 @@ def top_contributors(links: DataFrame, count: int = 3) -> DataFrame:
     return explained.select("page_id", "place", "src", "contribution", share)
 
 
+def rank_origins(links: DataFrame, target_id: int) -> DataFrame:
+    """``(page_id, contribution)``: the target's taxed rank, split by where its surfers set out.
+
+    Unlike :func:`top_contributors` this sees through intermediate pages. It runs the iteration
+    backwards from the target, so one run covers all origins.
+    """
+    backward = reverse_links(link_transitions(links))
+    with LinkGraph(backward, Skew.measure(links, "dst")) as graph:
+        home = equal_share(graph.pages.count(), F.col("page_id") == target_id)
+        return PowerIteration(graph, {"contribution": surfer(home)}).run().drop("has_links")
+
+
 def topic_flow(links: DataFrame, page_topics: DataFrame) -> DataFrame:
     """The links and taxed rank that go from each topic's pages to each topic's pages."""
     tags = page_topics.select("page_id", "topic").dropna().distinct()

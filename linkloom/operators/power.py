@@ -29,7 +29,7 @@ VECTORS_PER_PASS = 12
 class Recurrence:
     """The rule ``value = base + damping * sum(weight * source's value)``, starting at ``start``.
 
-    ``start`` and ``base`` are constants or use columns given to :meth:`LinkGraph.with_pages`.
+    ``start`` and ``base`` may use ``page_id`` and columns given to :meth:`LinkGraph.with_pages`.
     ``weight`` may also use those of the edges; where it is null, an edge carries nothing.
     """
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import bomb, campaigns, exposure, farms, focused
-from linkloom.operators.titles import attach_titles
+from linkloom.operators import bomb, campaigns, diagnostics, exposure, farms, focused
+from linkloom.operators.frames import empty_frame
+from linkloom.operators.titles import attach_titles, find_page
 from linkloom.sources.tables import DataFolder
 
 
@@ -65,6 +66,21 @@ def trust_and_spam_mass(spark: SparkSession, data_dir: str) -> DataFrame:
     return focused.trust_and_spam_mass(data.links(), data.table("page_reviews"))
 
 
+def distrust_from_spam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread suspicion backwards from known spam, to find the pages worth checking next."""
+    data = DataFolder(spark, data_dir)
+    return focused.distrust(data.links(), data.table("page_reviews"))
+
+
+def target_rank_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the taxed rank of the standard bomb's target back to the pages where it starts."""
+    data = DataFolder(spark, data_dir)
+    target_id = find_page(data.titles(), bomb.TARGET)
+    if target_id is None:
+        return empty_frame(spark, "page_id bigint, contribution double")
+    return diagnostics.rank_origins(data.links(), target_id)
+
+
 def rank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the links of known spam pages, rank again, and show who had profited."""
     data = DataFolder(spark, data_dir)

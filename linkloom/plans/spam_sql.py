@@ -119,6 +119,37 @@ SELECT page_id, r.rank, t.rank AS trust,
 FROM taxed r JOIN trusting t USING (page_id)""",
 )
 
+DISTRUST_FROM_SPAM = query(
+    LINKS,
+    PAGES,
+    """
+judged AS (
+  SELECT page_id, is_spam IS TRUE AS flagged FROM pages LEFT JOIN page_reviews USING (page_id))""",
+    iterated(
+        "suspected",
+        "SELECT 0, dst, src, 1 / count(*) OVER (PARTITION BY dst) FROM links",
+        """
+  SELECT 0, page_id, flagged::INT / greatest(sum(flagged::INT) OVER (), 1), 0.85, 0.15
+  FROM judged""",
+    ),
+    "SELECT page_id, flagged, rank AS distrust FROM judged JOIN suspected USING (page_id)",
+)
+
+TARGET_RANK_ORIGINS = query(
+    LINKS,
+    PAGES,
+    EDGES,
+    bomb_lists("page_titles"),
+    iterated(
+        "traced",
+        "SELECT 0, dst, src, weight FROM edges",
+        """
+  SELECT 0, page_id, (page_id = target_id)::INT / count(*) OVER (), 0.85, 0.15
+  FROM pages, target""",
+    ),
+    "SELECT page_id, rank AS contribution FROM traced",
+)
+
 RANK_WITHOUT_SPAM = query(
     TAXED,
     "spam AS (SELECT page_id FROM page_reviews WHERE is_spam)",

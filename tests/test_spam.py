@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from linkloom.operators.exposure import smallest_bomb_plans
 from linkloom.operators.farms import find_link_farms
 from linkloom.plans import spam, spam_sql, structure
@@ -12,6 +14,7 @@ from tests.support import (
     by_key,
     frame,
     sql_rows,
+    stored_links,
     stored_rows,
     tuples,
     write_tables,
@@ -55,9 +58,17 @@ def test_campaigns_beyond_one_pass_are_swept_too(spark, awkward_dir, monkeypatch
     assert_same_table(swept, sql_rows(spam_sql.CAMPAIGN_SWEEP, awkward_dir))
 
 
+def test_the_origins_of_a_rank_add_up_to_it(spark, awkward_dir):
+    links = stored_links(awkward_dir)
+    origins = by_key(spam.target_rank_origins(spark, awkward_dir))
+    assert sum(origins.values()) == pytest.approx(brute_force.ranks(links)[5])
+    assert origins[65] == pytest.approx(brute_force.ranks(links, home=65)[5] / len(origins))
+
+
 def test_without_a_target_there_is_nothing_to_report(spark, tmp_path):
     folder = write_tables(tmp_path, {"page_links": [(1, 2)], "page_titles": [(1, "surfing")]})
-    for query in (spam.bomb_impact, spam.bomb_under_taxation, structure.hops_to_target):
+    queries = [spam.bomb_impact, spam.bomb_under_taxation, spam.target_rank_origins]
+    for query in [*queries, structure.hops_to_target]:
         assert query(spark, folder).isEmpty()
 
 
