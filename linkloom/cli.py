@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import ranking
@@ -115,7 +116,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("linkloom").setLevel(logging.INFO)
     try:
         options.pop("run")(SparkSession.getActiveSession() or build_session(), **options)
-    except _USER_ERRORS as error:
+    except (*_USER_ERRORS, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"linkloom: {error}", file=sys.stderr)
         return 1
     return 0

@@ -53,6 +53,7 @@ def run_resumable(
     if save_every < 1:
         raise ValueError(f"save_every must be at least 1, not {save_every}")
     require_unused(spark, output)
+    # An earlier sitting may already have set the malformed lines aside.
     if quarantine and exists(spark, f"{quarantine}/_SUCCESS"):
         quarantine = None
     adjacency = read_adjacency(spark, links, on_malformed, quarantine)

@@ -1,4 +1,4 @@
-"""Row numbers, places and look-backs over a total order, without a single-partition window.
+"""Row numbers, places and look-backs over a total order that no single task has to hold.
 
 A table is range-sorted and stored. One summary row per partition is then enough to continue a
 count, or carry a value, across partition borders.
@@ -84,6 +84,7 @@ def number_within(rows: DataFrame, key: str, order: Order, skew: Skew | None = N
     # A range sort cannot divide equal rows, so they are first made different.
     unique = materialize(hot.withColumn("_copy", F.monotonically_increasing_id()))
     counted = number_rows(unique, [key, *order, "_copy"], "position")
+    # One row per hot key.
     groups = counted.groupBy(key).agg(
         F.min("position").alias("_first"), F.count("*").alias("group_size")
     )
