@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.frames import named
-from linkloom.runtime import materialize, task_count
+from linkloom.runtime import materialize, shuffle_partitions, task_count
 
 SHARD = "_shard"
 
@@ -83,6 +83,21 @@ class Skew:
         )
         return cls(total, partitions, spark.createDataFrame(hot) if hot.num_rows else None)
 
+    @classmethod
+    def from_loads(cls, loads: DataFrame, key: str, load: str) -> Skew:
+        """Plan shards from a stored table of each ``key`` and its exact ``load``, in any unit.
+
+        No shard gets over an eighth of an average shuffle partition's load, so fewer than eight
+        keys per partition are hot.
+        """
+        total = loads.agg(F.sum(load)).first()[0]
+        if not total:
+            return cls(0, 1)
+        partitions = shuffle_partitions(loads.sparkSession)
+        shards = _shard_count(F.col(load) / total, partitions)
+        hot = loads.select(F.col(key).alias("_key"), shards).where(F.col("_shards") > 1)
+        return cls(total, partitions, hot)
+
     @property
     def shard_columns(self) -> list[str]:
         """The join columns that :meth:`scatter` and :meth:`replicate` add."""

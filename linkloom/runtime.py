@@ -106,6 +106,11 @@ def task_count(spark: SparkSession, rows: float) -> int:
     return max(1, worthwhile, needed)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives an ordinary shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def parameter_batches(parameters: DataFrame, size: int) -> Iterator[list[Row]]:
     """Yield a table of job parameters, such as topics or months, ``size`` rows at a time.
 

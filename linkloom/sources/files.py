@@ -29,3 +29,10 @@ def require_unused(spark: SparkSession, *paths: str | None) -> None:
     for path in filter(None, paths):
         if exists(spark, path):
             raise FileExistsError(f"output folder {path} already exists")
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full address, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
