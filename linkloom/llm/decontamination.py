@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import covered_positions, gram_hashes, indexes, maximal_spans, span
+from linkloom.llm.bloom import with_maybe
 from linkloom.llm.documents import (
     count_matches,
     document_key,
@@ -30,9 +31,6 @@ from linkloom.runtime import scratch_table
 # ASCII letters and digits, and everything outside ASCII. Spelled as ranges, it is ten times slower.
 WORD = r"[\p{Alnum}\P{ASCII}]+"
 
-# The Bloom filter is a table of at most this many 64-bit words, however large the benchmark is.
-_FILTER_SLOTS = 1 << 20
-
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
@@ -48,7 +46,8 @@ def find_leaks(
     windows = scratch_table(_benchmark_windows(benchmark, window, gram), "benchmark")
     tiers = [row.tier for row in windows.select("tier").distinct().collect()] or [window]
     words = documents.select(document_key(), _folded_words().alias("words"))
-    hits = _surroundings(_screen(_winnow(words, sorted(tiers), gram), windows), window)
+    screened = with_maybe(_winnow(words, sorted(tiers), gram), windows, F.col("fingerprint"))
+    hits = _surroundings(screened.where("maybe"), window)
     found = scratch_table(_extend(scratch_table(hits, "hits"), windows), "passages")
     items = balanced_join(
         found.select("doc", "passage").distinct(), windows.select("passage", "item_id"), "passage"
@@ -87,9 +86,14 @@ def report_contamination(
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5
 ) -> DataFrame:
-    """The rows in which :func:`report_contamination` finds no hit, unchanged."""
+    """The rows in which :func:`report_contamination` finds no hit, unchanged.
+
+    Leaks are rare, so only the texts that a Bloom filter suspects are shuffled.
+    """
     leaks = scratch_table(find_leaks(documents, benchmark, window, gram).select("doc"), "leaks")
-    return unpacked(packed(documents).join(leaks, "doc", "left_anti"))
+    rows = with_maybe(packed(documents), leaks, F.col("doc.text_hash"))
+    cleared = rows.where("maybe").join(leaks.hint("shuffle_hash"), "doc", "left_anti")
+    return unpacked(rows.where("NOT maybe").unionByName(cleared))
 
 
 def _folded_words() -> Column:
@@ -150,16 +154,6 @@ def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFram
     )
 
 
-def _screen(fingerprints: DataFrame, windows: DataFrame) -> DataFrame:
-    """Keep the fingerprints that a Bloom filter of the benchmark's cannot rule out."""
-    slot = F.pmod("fingerprint", F.lit(_FILTER_SLOTS)).alias("slot")
-    bits = [f"shiftleft(1L, int((fingerprint >> {shift}) & 63))" for shift in (20, 26, 32)]
-    mask = F.expr(" | ".join(bits))
-    bloom = windows.groupBy(slot).agg(F.bit_or(mask).alias("bits"))
-    probed = fingerprints.select("*", slot).join(F.broadcast(bloom), "slot")
-    return probed.where(F.col("bits").bitwiseAND(mask) == mask)
-
-
 def _surroundings(fingerprints: DataFrame, window: int) -> DataFrame:
     """Replace a document's words by the ``context`` that a hit can extend into, from ``first``."""
     first = F.greatest(F.col("position") - (window - 1), F.lit(0))

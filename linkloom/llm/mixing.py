@@ -88,7 +88,7 @@ def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recip
     """Each row as often as :func:`plan_mix` takes it, with the copy's 0-based ``epoch``."""
     copies = _plan(documents, weights, recipe).select("doc", "origin", "copies")
     stored = scratch_table(copies.where(F.col("copies") > 0), "copies")
-    rows = packed(documents, _origin()).join(stored, ["doc", "origin"])
+    rows = packed(documents, _origin()).join(stored.hint("shuffle_hash"), ["doc", "origin"])
     repeated = rows.select("row", F.explode(indexes(F.col("copies"))).alias("epoch"))
     return unpacked(repeated, epoch=F.col("epoch"))
 

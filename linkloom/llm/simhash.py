@@ -74,7 +74,7 @@ def drop_near_duplicates(
     """
     members = _components(documents, shingle_words, max_distance)
     keepers = scratch_table(members.where(F.col("doc") == F.col("keeper")).select("doc"), "keepers")
-    rows = packed(documents).join(keepers, "doc", "left_semi")
+    rows = packed(documents).join(keepers.hint("merge"), "doc", "left_semi")
     details = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
     place = F.row_number().over(Window.partitionBy("doc").orderBy(details))
     return unpacked(rows.withColumn("place", place).where(F.col("place") == 1))
