@@ -102,7 +102,8 @@ def drop_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> D
 
 def _with_repeats(documents: DataFrame, long_run: LongRun) -> DataFrame:
     repeats = scratch_table(find_repeated_runs(documents, long_run), "repeats")
-    return packed(documents).join(repeats, "doc", "left")
+    # The repeats grow with the corpus, so they are never broadcast, and texts need no sorting.
+    return packed(documents).join(repeats.hint("shuffle_hash"), "doc", "left")
 
 
 def _remaining_text() -> Column:
