@@ -39,14 +39,19 @@ class LongRun:
         if self.lines < 1 or self.words < 1:
             raise ValueError("a run needs at least one line and one word")
 
+    @property
+    def reach(self) -> int:
+        """The most lines compared at once: enough for a long run, and for two runs to overlap."""
+        return max(self.lines, 2)
+
     def starting_at(self, lines: Column, start: Column) -> Column:
-        """The long runs of at most ``self.lines`` lines that begin at ``start``, shortest first."""
-        lasts = F.sequence(start, F.least(start + self.lines, F.size(lines)) - 1)
+        """The long runs within :attr:`reach` that begin at ``start``, shortest first."""
+        lasts = F.sequence(start, F.least(start + self.reach, F.size(lines)) - 1)
         runs = F.transform(
             lasts, lambda last: F.transform(F.sequence(start, last), lambda at: lines[at])
         )
         return F.filter(
-            runs, lambda run: (F.size(run) == self.lines) | (array_sum(run["words"]) >= self.words)
+            runs, lambda run: (F.size(run) >= self.lines) | (array_sum(run["words"]) >= self.words)
         )
 
 
@@ -151,11 +156,11 @@ def _winnow(table: DataFrame, long_run: LongRun) -> DataFrame:
 def _extend(anchored: DataFrame, long_run: LongRun) -> DataFrame:
     """Grow each anchor backwards and forwards into the long runs around it.
 
-    These need at most ``long_run.lines`` lines. A longer repeat has an anchor in each of its
+    These need at most ``long_run.reach`` lines. A longer repeat has an anchor in each of its
     windows, and their extensions overlap to cover it from end to end.
     """
     reach = F.transform(
-        "anchors", lambda at: F.sequence(F.greatest(at - (long_run.lines - 1), F.lit(0)), at)
+        "anchors", lambda at: F.sequence(F.greatest(at - (long_run.reach - 1), F.lit(0)), at)
     )
     starts = F.array_distinct(F.flatten(reach))
     runs = F.flatten(F.transform(starts, lambda at: long_run.starting_at(F.col("lines"), at)))
