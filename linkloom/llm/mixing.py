@@ -135,10 +135,23 @@ def _plan(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
 def _fractional_epoch(sizes: Column, fraction: Column) -> Column:
     """Flag whole documents of a shuffled lot that hold about ``fraction`` of its words.
 
-    Each is taken if it still fits. The smallest one left over is added if that comes nearer.
-    Independent draws would miss the target by far when a source has a few very long documents.
+    Filling up the part that is taken ends below the quota, and filling up the part that is left out
+    ends above it. The nearer of the two is used. Independent draws would miss by far when a source
+    has a few very long documents.
     """
 
+    def nearer(fills: Column) -> Column:
+        taken, left_out = fills[0], fills[1]
+        complement = F.transform(left_out["flags"], lambda flag: ~flag)
+        return F.when(taken["gap"] <= left_out["gap"], taken["flags"]).otherwise(complement)
+
+    quotas = F.array(array_sum(sizes) * fraction, array_sum(sizes) * (1 - fraction))
+    return let(F.transform(quotas, lambda quota: _first_fit(sizes, quota)), nearer)
+
+
+def _first_fit(sizes: Column, quota: Column) -> Column:
+    """The ``flags`` of the sizes that still fit into ``quota`` in turn, and the ``gap`` left."""
+
     def state(gap: Column, flags: Column) -> Column:
         return F.struct(gap.alias("gap"), flags.alias("flags"))
 
@@ -147,13 +160,4 @@ def _fractional_epoch(sizes: Column, fraction: Column) -> Column:
         gap = before["gap"] - F.when(fits, size).otherwise(0)
         return state(gap, F.array_append(before["flags"], fits))
 
-    def top_up(end: Column) -> Column:
-        left_over = F.zip_with(sizes, end["flags"], lambda size, taken: F.when(~taken, size))
-        smallest = F.array_min(left_over)
-        place = F.when(smallest < 2 * end["gap"], F.array_position(left_over, smallest) - 1)
-        return let(
-            place, lambda at: F.transform(end["flags"], lambda taken, i: taken | i.eqNullSafe(at))
-        )
-
-    start = state(array_sum(sizes) * fraction, F.array().cast("array<boolean>"))
-    return F.aggregate(sizes, start, offer, top_up)
+    return F.aggregate(sizes, state(quota, F.array().cast("array<boolean>")), offer)
