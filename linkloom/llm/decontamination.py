@@ -122,14 +122,15 @@ def _winnow(texts: DataFrame, tiers: Sequence[int], gram: int) -> DataFrame:
     ]
     hashed = texts.select("*", F.inline(F.array(*hashings)))
     slid = hashed.select("*", F.explode(indexes(F.size(words) - tier + 1)).alias("start"))
-    last = F.greatest(tier - gram, F.lit(0))
-    places = [start + F.least(F.lit(i), last) for i in range(max(max(tiers) - gram, 1), -1, -1)]
-    least = F.least(*[grams[place] for place in places])
-    position = F.coalesce(*[F.when(grams[place] == least, place) for place in places])
-    is_new = (start == 0) | (grams[start + last] == least) | (F.get(grams, start - 1) < least)
-    return slid.where(is_new).select(
-        *texts.columns, "tier", "start", least.alias("fingerprint"), position.alias("position")
-    )
+    last, least = start + F.greatest(tier - gram, F.lit(0)), F.col("fingerprint")
+    in_window = F.slice(grams, start + 1, last - start + 1)
+    # Behind a generator the minimum is taken once. Copied into every later filter, it would make
+    # the generated loop too large for the JVM to compile.
+    minima = slid.select("*", F.explode(F.array(F.array_min(in_window))).alias("fingerprint"))
+    is_new = (start == 0) | (grams[last] == least) | (F.get(grams, start - 1) < least)
+    position = last + 1 - F.array_position(F.reverse(in_window), least).cast("int")
+    selected = minima.where(is_new)
+    return selected.select(*texts.columns, tier, start, least, position.alias("position"))
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int, gram: int) -> DataFrame:
