@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.adjacency import link_transitions, list_transitions
@@ -17,8 +18,8 @@ from linkloom.runtime import materialize, sql_settings
 _EDGES_FOR_LARGE_TABLE = 150_000
 
 
-def _step_settings(skew: Skew) -> dict[str, int | bool]:
-    """The SQL settings under which steps are planned and run."""
+def fixed_layout(spark: SparkSession, skew: Skew) -> AbstractContextManager[None]:
+    """A ``with`` block in which each action is one job, with as many tasks as ``skew`` asks for."""
     settings = {
         "spark.sql.shuffle.partitions": skew.partitions,
         # The layout is fixed. Planning again after every shuffle only costs time, and coalesced
@@ -32,7 +33,7 @@ def _step_settings(skew: Skew) -> dict[str, int | bool]:
     }
     if skew.rows / skew.partitions > _EDGES_FOR_LARGE_TABLE:
         settings["spark.sql.codegen.aggregate.fastHashMap.capacityBit"] = 20
-    return settings
+    return sql_settings(spark, settings)
 
 
 class LinkGraph:
@@ -52,7 +53,6 @@ class LinkGraph:
         self.skew = skew or Skew.measure(edges, "src")
         self.scope = list(scope)
         self.keys = [*scope, "page_id"]
-        self._settings = _step_settings(self.skew)
         self._edge_keys = self.keys + self.skew.shard_columns
         self._receiver = [*map(F.col, scope), F.col("dst").alias("page_id")]
         self._cached: list[DataFrame] = []
@@ -114,12 +114,12 @@ class LinkGraph:
 
     def checkpoint(self, state: DataFrame) -> DataFrame:
         """Run the steps behind ``state`` as one job and store the result with its partitioning."""
-        with sql_settings(state.sparkSession, self._settings):
+        with fixed_layout(state.sparkSession, self.skew):
             return materialize(state)
 
     def _cache(self, rows: DataFrame, keys: Sequence[str], order: str | None = None) -> DataFrame:
         placed = rows.repartition(self.skew.partitions, *keys)
-        with sql_settings(rows.sparkSession, self._settings):
+        with fixed_layout(rows.sparkSession, self.skew):
             cached = (placed.sortWithinPartitions(order) if order else placed).persist()
         self._cached.append(cached)
         return cached

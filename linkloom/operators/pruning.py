@@ -5,107 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.adjacency import degrees, link_transitions, reverse_links
-from linkloom.operators.components import strong_components
+from linkloom.functions.numbers import total
+from linkloom.operators.adjacency import link_transitions
 from linkloom.operators.frames import union_all
-from linkloom.operators.graph import LinkGraph
 from linkloom.operators.pagerank import rank_links
-from linkloom.operators.skew import Skew, balanced_join, describe_end
-from linkloom.operators.traversal import spread_minimum
+from linkloom.operators.peeling import in_dependency_order, peel_dead_ends
+from linkloom.operators.skew import Skew, describe_end
+from linkloom.operators.waves import settle
 from linkloom.runtime import scratch_table
 
-# Peeling costs a job per layer. Beyond this many, searches that skip along chains are cheaper.
-LAYERS_PEELED_SINGLY = 100
-
 
 def rank_with_dead_ends_pruned(links: DataFrame) -> DataFrame:
     """``(page_id, rank, pruned_round)``. The taxed ranks of the remaining pages sum to 1.
 
     A peeled page gets what its sources would send it along their original links.
     """
-    edges = scratch_table(link_transitions(links), "edges")
+    skew = Skew.measure(links, "src", "dst")
+    edges = scratch_table(link_transitions(links, skew), "edges")
     peeled = scratch_table(peel_dead_ends(edges.select("src", "dst")), "peeled")
     # A page that links to a remaining page remains too, so its target decides for a link.
-    marked = balanced_join(edges, describe_end(peeled, "dst"), "dst", "left")
-    marked = scratch_table(marked, "edges")
+    marked = scratch_table(skew.join(edges, describe_end(peeled, "dst"), "dst", "left"), "edges")
     is_kept = F.col("dst_pruned_round").isNull()
     ranks = rank_links(marked.where(is_kept).select("src", "dst", "link_count"))
-    return union_all([ranks, _score_peeled(marked.where(~is_kept), ranks, peeled)])
-
+    draining = skew.join(marked.where(~is_kept), describe_end(ranks, "src"), "src", "left")
+    return union_all([ranks, _score_peeled(scratch_table(draining, "edges"), peeled)])
 
-def peel_dead_ends(pairs: DataFrame) -> DataFrame:
-    """``(page_id, pruned_round)`` for the pages from which every path ends, given distinct links.
 
-    Layer 1 is the pages without links. A page follows one layer after the last of its targets.
-    """
-    layer, left = F.col("pruned_round"), F.col("links_left")
-    loss = [(-F.count("*")).alias("links_left"), F.max(layer + 1).alias("pruned_round")]
-    balance = [F.sum(left).alias("links_left"), F.max(layer).alias("pruned_round")]
-    state = degrees(pairs).select(
-        "page_id", F.col("out_links").alias("links_left"), F.lit(1).alias("pruned_round")
+def _score_peeled(draining: DataFrame, peeled: DataFrame) -> DataFrame:
+    """Add ``rank`` to the peeled pages, from the transitions into them and any ``src_rank``."""
+    from_peeled, weight = F.col("src_rank").isNull(), F.col("weight")
+    received = draining.groupBy(F.col("dst").alias("page_id")).agg(
+        F.count_if(from_peeled).alias("waiting"), total(F.col("src_rank") * weight).alias("value")
     )
-    layers = []
-    with LinkGraph(reverse_links(pairs)) as graph:
-        for _ in range(LAYERS_PEELED_SINGLY):
-            state = graph.checkpoint(state)
-            layers.append(state.where(left == 0).drop("links_left"))
-            if layers[-1].isEmpty():
-                return union_all(layers).coalesce(graph.skew.partitions)
-            losses = graph.gather(layers[-1], *loss)
-            state = state.where(left > 0).unionByName(losses).groupBy("page_id").agg(*balance)
-    return _layers_by_search(pairs)
-
-
-def _layers_by_search(pairs: DataFrame) -> DataFrame:
-    """The same layers, as the longest paths of the pages that reach no cycle."""
-    is_loop, zero = F.col("src") == F.col("dst"), F.lit(0).cast("bigint").alias("label")
-    backward = reverse_links(pairs.where(~is_loop))
-    on_cycles = (
-        strong_components(pairs)
-        .where(F.col("component_size") > 1)
-        .select("page_id", zero)
-        .union(pairs.where(is_loop).select("src", zero))
-        .distinct()
-    )
-    remaining = describe_end(spread_minimum(backward, on_cycles), "dst")
-    acyclic = scratch_table(balanced_join(backward, remaining, "dst", "left_anti"), "edges")
-    dead_ends = degrees(pairs).where(F.col("out_links") == 0).select("page_id", zero)
-    depths = spread_minimum(acyclic, dead_ends, hop_cost=-1)
-    return depths.select("page_id", (1 - F.col("label")).cast("int").alias("pruned_round"))
-
-
-def _score_peeled(draining: DataFrame, ranks: DataFrame, peeled: DataFrame) -> DataFrame:
-    """Add ``rank`` to the peeled pages, given the transitions that lead into them.
-
-    The rank of ``dst`` is a sum of terms: ``weight`` times the rank of a peeled ``src``, or a plain
-    ``weight`` where ``src`` is null. Terms are substituted until only plain ones are left.
-    """
-    known = F.col("src_rank")
-    terms = balanced_join(draining, describe_end(ranks, "src"), "src", "left").select(
-        F.when(known.isNull(), F.col("src")).alias("src"),
-        "dst",
-        (F.col("weight") * F.coalesce(known, F.lit(1.0))).alias("weight"),
+    start = peeled.select("page_id").join(received, "page_id", "left").fillna(0)
+    wave = in_dependency_order(
+        F.sum(F.col("value") * F.coalesce(weight, F.lit(1.0))),
+        lambda rank, source, edge: rank + source * edge["weight"],
     )
-    terms = terms.union(peeled.select(F.lit(None), "page_id", F.lit(0.0)))
-    while True:
-        summed = terms.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        terms = scratch_table(summed, "terms")
-        if terms.where(F.col("src").isNotNull()).isEmpty():
-            return terms.select("dst", "weight").toDF("page_id", "rank").join(peeled, "page_id")
-        terms = _substitute(terms)
-
-
-def _substitute(terms: DataFrame) -> DataFrame:
-    """Replace each page that depends on at most one other by its own terms.
-
-    That settles one more layer and halves every chain, without adding dependencies.
-    """
-    is_open, factor = F.col("src").isNotNull(), F.col("factor")
-    skew = Skew.measure(terms, "src", "dst")
-    simple = terms.groupBy("dst").agg(F.count("src").alias("sources")).where(F.col("sources") <= 1)
-    their_terms = skew.join(terms, simple, "dst", "left_semi")
-    meanings = their_terms.select("dst", "src", "weight").toDF("src", "origin", "factor")
-    joined = skew.join(terms.where(is_open), meanings, "src", "left")
-    source = F.when(factor.isNull(), F.col("src")).otherwise(F.col("origin"))
-    replaced = joined.select(source, "dst", F.col("weight") * F.coalesce(factor, F.lit(1.0)))
-    return terms.where(~is_open).union(replaced)
+    onward = draining.where(from_peeled).select("src", "dst", weight)
+    scored = settle(onward, scratch_table(start, "state"), wave)
+    return scored.select("page_id", F.col("value").alias("rank")).join(peeled, "page_id")

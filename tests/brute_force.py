@@ -65,6 +65,12 @@ def distances(targets: dict[int, set[int]], starts: Iterable[int]) -> dict[int,
     return found
 
 
+def hops_and_next_pages(links: list[Link], target: int) -> dict[int, tuple]:
+    hops = distances(targets_of(flipped(links)), [target])
+    closer = targets_of((a, b) for a, b in links if b in hops and hops[b] == hops[a] - 1)
+    return {page: (hops.get(page), min(closer[page], default=None)) for page in pages_of(links)}
+
+
 def strong_components(links: list[Link]) -> dict[int, frozenset[int]]:
     forward, backward = targets_of(links), targets_of(flipped(links))
     components = {}
