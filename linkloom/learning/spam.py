@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import repeatable_sum
-from linkloom.learning.quality import area_under_curve
+from linkloom.learning.quality import UNLIMITED, area_under_curve
 from linkloom.operators.adjacency import simple_links
 from linkloom.operators.frames import named
 from linkloom.operators.profile import link_counts
@@ -66,8 +66,10 @@ def spam_features(links: DataFrame) -> DataFrame:
     return materialize(features.join(company, "page_id", "left").fillna(0.0))
 
 
-def train_spam_model(features: DataFrame, verdicts: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to ``(page_id, is_spam)``.
+def train_spam_model(
+    features: DataFrame, verdicts: DataFrame, tolerance: float = 1e-5
+) -> PipelineModel:
+    """Fit a logistic regression to ``(page_id, is_spam)``, until it converges to ``tolerance``.
 
     Unless both verdicts occur there is nothing to learn, and the model scores all pages alike.
     """
@@ -75,7 +77,7 @@ def train_spam_model(features: DataFrame, verdicts: DataFrame) -> PipelineModel:
     examples = materialize(examples.withColumn("label", F.col("is_spam").cast("double")))
     stages = [VectorAssembler(inputCols=features.drop("page_id").columns, outputCol="features")]
     if examples.select("label").distinct().count() == 2:
-        stages.append(LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5))
+        stages.append(LogisticRegression(regParam=0.01, maxIter=UNLIMITED, tol=tolerance))
     return Pipeline(stages=stages).fit(examples)
 
 

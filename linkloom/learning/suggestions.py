@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.learning.quality import UNLIMITED
 from linkloom.learning.vectors import page_vectors
 from linkloom.operators.adjacency import degrees, endpoints, reverse_links, simple_links
 from linkloom.operators.edits import additions
@@ -27,11 +28,16 @@ _VECTORS_PER_PARTITION = 500_000
 _MIN_PARTITIONS = 8
 
 
-def page_groups(links: DataFrame, groups: int = 12, seed: int = 0) -> DataFrame:
-    """``(page_id, group)`` for every endpoint, by k-means over its page vector."""
+def page_groups(
+    links: DataFrame, groups: int = 12, seed: int = 0, tolerance: float = 0.01
+) -> DataFrame:
+    """``(page_id, group)`` for every endpoint, by k-means over its unit page vector.
+
+    There are at most ``groups``, and no more than different vectors. The fit goes on until no
+    centre moves by more than ``tolerance``.
+    """
     pages = materialize(endpoints(links))
-    page_count = pages.count()
-    if page_count <= groups:
+    if not (page_count := pages.count()):
         return pages.withColumn("group", F.lit(0))
     # K-means draws its first centres by position, so the layout must depend on the data alone.
     partitions = max(_MIN_PARTITIONS, math.ceil(page_count / _VECTORS_PER_PARTITION))
@@ -39,8 +45,8 @@ def page_groups(links: DataFrame, groups: int = 12, seed: int = 0) -> DataFrame:
     points = materialize(vectors.sortWithinPartitions("page_id")).select(
         "page_id", array_to_vector(F.col("embedding")).alias("features")
     )
-    model = KMeans(k=groups, seed=seed, maxIter=8, predictionCol="group").fit(points)
-    return materialize(model.transform(points).select("page_id", "group"))
+    means = KMeans(k=groups, seed=seed, tol=tolerance, maxIter=UNLIMITED, predictionCol="group")
+    return materialize(means.fit(points).transform(points).select("page_id", "group"))
 
 
 def suggest_links(links: DataFrame, groups: DataFrame, count: int = 10) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, islice
+from itertools import combinations, islice, pairwise
 
 import numpy as np
 import pytest
@@ -79,12 +79,34 @@ def test_pages_that_no_tag_reaches_get_the_commonest_topic(spark, monkeypatch):
     monkeypatch.setattr(topics, "VECTORS_PER_PASS", 1)
     links = frame(spark, [(1, 2), (2, 3), (4, 5), (6, 6)], "page_links")
     tags = frame(spark, [(1, "a"), (2, "a"), (4, "b"), (4, "b"), (4, "b"), (9, "c")], "page_topics")
-    predicted = topics.predict_topics(links, tags, steps=2).drop("confidence")
+    predicted = topics.predict_topics(links, tags).drop("confidence")
     assert by_key(predicted) == {1: "a", 2: "a", 3: "a", 4: "b", 5: "b", 6: "a"}
     untaught = topics.predict_topics(links, tags.limit(0))
     assert by_key(untaught) == dict.fromkeys(range(1, 7), (None, None))
 
 
+def test_a_tag_reaches_the_far_end_of_its_island(spark):
+    links = frame(spark, [*pairwise(range(70)), (100, 101), (101, 102)], "page_links")
+    tags = frame(spark, [(0, "b"), (100, "a"), (101, "a"), (102, "a")], "page_topics")
+    found = by_key(topics.predict_topics(links, tags))
+    assert {found[page] for page in range(70)} == {("b", 1.0)}
+
+
+def test_held_out_tags_change_no_topic(spark, tmp_path_factory):
+    links, results = list(pairwise(range(12))), []
+    for held_out in ([(5, "a"), (10, "a")], [(0, "b"), (5, "b"), (10, "c")]):
+        tables = {"page_links": links, "page_topics": [(1, "a"), (11, "b"), *held_out]}
+        folder = write_tables(tmp_path_factory.mktemp("tags"), tables)
+        results.append(by_key(models.learn_page_topics(spark, folder)))
+    assert results[0] == results[1]
+
+
+def test_a_graph_with_fewer_pages_than_groups_is_still_clustered(spark):
+    links = frame(spark, [*combinations(range(3), 2), *combinations(range(5, 8), 2)], "page_links")
+    groups = by_key(suggestions.page_groups(links))
+    assert {groups[page] for page in range(3)}.isdisjoint(groups[page] for page in range(5, 8))
+
+
 def test_vectors_bring_the_ends_of_held_out_links_together(spark, sample_dir):
     links = stored_links(sample_dir)
     result = models.learn_page_vectors(spark, sample_dir)
@@ -110,6 +132,12 @@ def test_communities_have_the_modularity_that_they_report(spark, sample_dir):
     reached = brute_force.modularity(stored_links(sample_dir), community)
     assert quality(result, "community_id") == pytest.approx(reached)
     assert reached >= 0.3
+    # It has converged: merging any two of the larger communities gains next to nothing.
+    larger = [name for name, _ in Counter(community.values()).most_common(12)]
+    links = stored_links(sample_dir)
+    for kept, absorbed in combinations(larger, 2):
+        merged = {page: kept if name == absorbed else name for page, name in community.items()}
+        assert brute_force.modularity(links, merged) <= reached + 2e-3
 
 
 def test_cliques_become_communities_and_a_page_without_edges_stays_alone(spark, hot_keys):
