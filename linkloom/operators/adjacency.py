@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.link_lines import line_entries, line_source, malformed_reason
-from linkloom.operators.frames import fan_out
+from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.ordering import number_within
 from linkloom.operators.skew import Skew
 
@@ -144,30 +144,41 @@ def count_pages(adjacency: DataFrame, universe: Universe = "endpoints") -> DataF
     return counted_pages(adjacency, universe).agg(F.count("*").alias("n_pages"))
 
 
-def whole_lists(counted: DataFrame, skew: Skew | None = None) -> DataFrame:
-    """Turn counted links into one adjacency row per source, in ascending order with repeats.
+def list_chunks(counted: DataFrame, skew: Skew | None = None) -> DataFrame:
+    """Counted links as ascending lists in bounded rows: ``(src, chunk_no, dsts, link_counts)``.
 
-    Only for outputs that are defined as one row per page; ranking never needs it. The list of a
-    hot source is sorted by many tasks, and a single task only joins the finished runs.
+    The list of a hot source is sorted and cut by many tasks.
     """
-    skew = skew or Skew.measure(counted, "src")
-    ordinary, hot = skew.split(counted, "src")
-    repeats = F.col("link_count").cast("int").alias("n")
-    pairs = F.sort_array(F.collect_list(F.struct("dst", repeats)))
-    entries = F.flatten(F.transform(pairs, lambda pair: F.array_repeat(pair["dst"], pair["n"])))
-    lists = ordinary.groupBy("src").agg(entries.alias("dsts"))
-    if hot is None:
-        return lists
-    run_no = F.ceil(F.col("position") / _ENTRIES_PER_SORTED_RUN).alias("run_no")
-    runs = number_within(hot, "src", ["dst"], skew).groupBy("src", run_no).agg(entries.alias("run"))
-    joined = F.flatten(F.sort_array(F.collect_list(F.struct("run_no", "run")))["run"])
-    return lists.unionByName(runs.groupBy("src").agg(joined.alias("dsts")))
+    chunk_no = F.ceil(F.col("position") / _ENTRIES_PER_SORTED_RUN).alias("chunk_no")
+    pairs = F.sort_array(F.collect_list(F.struct("dst", "link_count")))
+    chunks = number_within(counted, "src", ["dst"], skew).groupBy("src", chunk_no)
+    return chunks.agg(pairs["dst"].alias("dsts"), pairs["link_count"].alias("link_counts"))
+
+
+def whole_lists(
+    counted: DataFrame, skew: Skew | None = None, details: DataFrame | None = None
+) -> DataFrame:
+    """Join :func:`list_chunks` into one adjacency row per source, with repeats spelled out.
+
+    Only for outputs that are defined as one row per page; ranking never needs it. ``details`` may
+    give further columns per ``src``, so that the finished rows need not be shuffled for a join. A
+    source that only it has gets an empty list.
+    """
+    extras = [] if details is None else [details]
+    repeats = F.zip_with("dsts", "link_counts", lambda dst, n: F.array_repeat(dst, n.cast("int")))
+    runs = list_chunks(counted, skew).select(
+        "src", F.struct("chunk_no", F.flatten(repeats).alias("entries")).alias("run")
+    )
+    entries = F.flatten(F.sort_array(F.collect_list("run"))["entries"]).alias("dsts")
+    carried = [F.max(name).alias(name) for rows in extras for name in rows.drop("src").columns]
+    return union_all([runs, *extras]).groupBy("src").agg(entries, *carried)
 
 
 def add_links(adjacency: DataFrame, extra: DataFrame, mode: AddMode = "append") -> DataFrame:
     """Combine two adjacency tables.
 
-    ``append`` keeps every list as it is. ``merge`` leaves one sorted list per source.
+    ``append`` keeps every list as it is. ``merge`` leaves one sorted list per source; for
+    sources too large for a row, use :func:`list_chunks` or rank with ``merge_lists``.
     """
     combined = adjacency.select("src", "dsts").unionByName(extra.select("src", "dsts"))
     if mode == "append":

@@ -4,6 +4,9 @@ Every source counts and the result is exact, but only the entries of short lists
 a link yields a bounded number of pairs. For the long lists, pages are put in classes by the set of
 long lists that they are on. What two classes share is added to the count from the short lists.
 Among pages related through long lists alone, only the lowest ids of a class can win a place.
+
+Classes are not all compared either. The short lists already give each page a count that a newcomer
+has to reach, and a class that needs k lists in common does not search its k - 1 longest ones.
 """
 
 from __future__ import annotations
@@ -11,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import total
 from linkloom.operators.adjacency import simple_links
 from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.ordering import first_per_group
-from linkloom.operators.sets import class_items, count_shared, equal_set_classes, sharing_an_item
-from linkloom.operators.skew import Skew, balanced_join
-from linkloom.runtime import materialize, scratch_table, task_count
+from linkloom.operators.sets import class_items, equal_set_classes
+from linkloom.operators.skew import SHARD, Skew, balanced_join, many_to_many_join
+from linkloom.runtime import materialize, scratch_table
 
 SHORT_LIST = 256
 
@@ -40,7 +42,9 @@ def related_by_cocitation(
 
     classes = equal_set_classes(on_long_lists)
     pairs = _short_list_pairs(on_short_lists, classes, skew, min_shared)
-    overlaps = _class_overlaps(class_items(on_long_lists, classes, skew), pairs, min_shared)
+    bars = _class_bars(pairs, classes, count, min_shared)
+    items = skew.join(class_items(on_long_lists, classes, skew), bars, "owner")
+    overlaps = _class_overlaps(materialize(items), pairs, count, min_shared)
     related_classes = overlaps.where(F.col("shared") >= min_shared)
     related = (
         _with_long_lists(pairs, overlaps)
@@ -68,36 +72,75 @@ def _short_list_pairs(
         .groupBy("item")
         .agg(entries["owner"].alias("pages"), entries["class_id"].alias("classes"))
     )
-    pair_count = lists.agg(total(F.pow(F.size("pages"), 2) / 2)).first()[0]
+    placed = lists.select("*", F.posexplode("pages").alias("index", "low"))
+    later = F.sum(F.size("pages") - F.col("index") - 1).alias("pairs")
+    work = Skew.from_work(materialize(placed.groupBy("low").agg(later)), "low", "pairs")
 
     # Each page gets the rest of its lists as arrays and counts them in place, which is several
-    # times cheaper than shuffling the pairs. Only hot pages need their pairs shuffled.
+    # times cheaper than shuffling the pairs. A page with too many pairs is counted in shards.
     own_class, following = F.get("classes", "index"), (F.col("index") + 2, F.size("pages"))
-    rests = lists.select("*", F.posexplode("pages").alias("index", "low")).select(
+    rests = placed.select(
         "low",
+        "item",
         own_class.alias("a"),
         F.slice("pages", *following).alias("pages"),
         F.when(own_class.isNotNull(), F.slice("classes", *following)).alias("classes"),
     )
-    ordinary, hot = skew.split(rests, "low")
-    gathered = ordinary.repartition(task_count(lists.sparkSession, pair_count), "low")
+    ordinary, hot = work.split(rests, "low")
+    parts = [ordinary.repartition(work.partitions, "low")]
+    if hot is not None:
+        parts.append(work.scatter(hot, "low").repartition(work.partitions, "low", SHARD))
     pairs = union_all(
         part.select("low", "a", "classes", F.posexplode("pages").alias("index", "high"))
         .groupBy("low", "high", "a", F.get("classes", "index").alias("b"))
         .agg(F.count("*").alias("shared_sources"))
-        for part in (gathered, hot)
-        if part is not None
+        for part in parts
     )
     may_qualify = (F.col("shared_sources") >= min_shared) | F.col("a").isNotNull()
     return materialize(pairs.where(may_qualify))
 
 
-def _class_overlaps(items: DataFrame, pairs: DataFrame, min_shared: int) -> DataFrame:
-    """``(a, b, shared)`` for the classes of ``pairs``, and for all that may share enough alone."""
-    prefixes = items.where(F.col("rest") >= min_shared)
-    candidates = sharing_an_item(prefixes, prefixes).select("a", "b")
-    needed = candidates.union(pairs.select("a", "b").dropna()).distinct()
-    return materialize(count_shared(needed, items))
+def _class_bars(pairs: DataFrame, classes: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """``(owner, bar)``: the least count that could still win a place at some page of a class."""
+    ends = pairs.where(F.col("shared_sources") > min_shared).select(
+        F.explode(F.array("low", "high")).alias("owner"), "shared_sources"
+    )
+    leaders = first_per_group(ends, ["owner"], [F.desc("shared_sources")], count)
+    bar = F.min(F.coalesce("shared_sources", F.lit(min_shared))).alias("bar")
+    pages = classes.join(leaders.where(F.col("place") == count), "owner", "left")
+    return pages.groupBy(F.col("class_id").alias("owner")).agg(bar)
+
+
+def _class_overlaps(items: DataFrame, pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Exact ``(a, b, shared)`` for the classes of ``pairs``, and wherever b may win a place at a.
+
+    A class counts its partners on the lists that it has to search. Its other, longest lists are
+    only looked up, for the partners that they could still lift to a place.
+    """
+    rest, bar, found = F.col("rest"), F.col("bar"), F.col("found")
+    own = items.select(F.col("owner").alias("a"), "item", bar, rest)
+    postings = items.select(F.col("owner").alias("b"), "item", rest)
+    searches = own.where(rest >= bar).drop("rest")
+    met = many_to_many_join(searches, postings, "item")
+    wanted = pairs.select("a", "b", F.lit(True).alias("wanted")).dropna()
+    tallies = materialize(
+        union_all([met.select("a", "b", bar), wanted])
+        .groupBy("a", "b")
+        .agg(F.count(bar).alias("found"), F.max(bar).alias("bar"), F.max("wanted").alias("wanted"))
+    )
+    # Every class has a page, and one of the best classes may hold nothing but the page itself.
+    leaders = first_per_group(tallies.select("a", found), ["a"], [found.desc()], count + 1)
+    floors = leaders.where(F.col("place") == count + 1).select("a", found.alias("floor"))
+    hopeful = materialize(
+        balanced_join(tallies, floors, "a", "left")
+        .where(F.col("wanted") | (found + bar - 1 >= F.coalesce("floor", F.lit(min_shared))))
+        .select("a", "b", found)
+    )
+    unsearched = own.where(rest < bar).select("a", "item")
+    looked_up = many_to_many_join(hopeful.drop("found"), unsearched, "a")
+    further = balanced_join(looked_up, postings, ["b", "item"], "left_semi")
+    counts = hopeful.union(further.select("a", "b", F.lit(1)))
+    return materialize(counts.groupBy("a", "b").agg(F.sum(found).alias("shared")))
 
 
 def _with_long_lists(pairs: DataFrame, overlaps: DataFrame) -> DataFrame:
@@ -116,11 +159,9 @@ def _with_long_lists(pairs: DataFrame, overlaps: DataFrame) -> DataFrame:
 
 def _best_through_long_lists(related: DataFrame, classes: DataFrame, count: int) -> DataFrame:
     """Each page's best partners by long lists alone. One spare allows for the page itself."""
-    a, b = F.col("a"), F.col("b")
-    directed = related.select(fan_out({"a": a, "b": b}, {"a": b, "b": a}), "shared")
     members = classes.select("class_id", "owner")
     lowest = first_per_group(members, ["class_id"], ["owner"], count + 1).drop("place")
-    partners = balanced_join(directed, lowest.toDF("b", "related_id"), "b").distinct()
+    partners = balanced_join(related, lowest.toDF("b", "related_id"), "b")
     best = first_per_group(partners, ["a"], [F.desc("shared"), "related_id"], count + 1)
     return (
         balanced_join(members.toDF("a", "page_id"), best, "a")

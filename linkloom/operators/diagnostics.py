@@ -43,34 +43,33 @@ def damping_sweep(
 
 
 def mass_trace(links: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Per model and step: total rank, rank on dead ends, the top rank and the total change."""
+    """Per model and step: total rank, rank on dead ends, the top rank and the total change.
+
+    Each step is summed up against the one before, which is partitioned alike and then let go.
+    """
     dampings = {"idealized": UNDAMPED, "taxed": DAMPING}
-    with LinkGraph.of_links(links) as graph:
-        iteration = uniform_iteration(graph, dampings)
-        history = [iteration.run(0)]
-        for _ in range(steps):
-            history.append(iteration.advance(history[-1], 1))
-    states = union_all(ranks.withColumn("step", F.lit(step)) for step, ranks in enumerate(history))
-    over_time = Window.partitionBy("page_id").orderBy("step")
-    changes = {
-        f"{name}_change": F.abs(F.col(name) - F.lag(name).over(over_time)) for name in dampings
-    }
+    earlier = [F.col(name).alias(f"{name}_before") for name in dampings]
     records = [
-        {"model": name, "rank": F.col(name), "change": F.col(f"{name}_change")} for name in dampings
+        {"model": name, "rank": F.col(name), "before": F.col(f"{name}_before")} for name in dampings
     ]
-    change = F.sum("change")
-    return (
-        states.withColumns(changes)
-        .where(F.col("step") > 0)
-        .select("step", "has_links", fan_out(*records))
-        .groupBy("model", "step")
-        .agg(
-            F.sum("rank").alias("total_mass"),
-            total("rank", where=~F.col("has_links")).alias("dead_end_mass"),
-            F.max("rank").alias("max_rank"),
-            F.when(change >= _NEGLIGIBLE_CHANGE, change).otherwise(0.0).alias("l1_change"),
-        )
-    )
+    change = F.sum(F.abs(F.col("rank") - F.col("before")))
+    measures = [
+        F.sum("rank").alias("total_mass"),
+        total("rank", where=~F.col("has_links")).alias("dead_end_mass"),
+        F.max("rank").alias("max_rank"),
+        F.when(change >= _NEGLIGIBLE_CHANGE, change).otherwise(0.0).alias("l1_change"),
+    ]
+    summaries = []
+    with LinkGraph.of_links(links) as graph:
+        iteration = uniform_iteration(graph, dampings)
+        ranks = iteration.run(0)
+        for step in range(1, steps + 1):
+            before, ranks = ranks.select("page_id", *earlier), iteration.advance(ranks, 1)
+            stacked = ranks.join(before, "page_id").select("has_links", fan_out(*records))
+            summary = graph.checkpoint(stacked.groupBy("model").agg(*measures).repartition(1))
+            columns = ["model", F.lit(step).alias("step"), *summary.columns[1:]]
+            summaries.append(summary.select(columns))
+    return union_all(summaries)
 
 
 def _final_flows(graph: LinkGraph) -> DataFrame:

@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.link_lines import link_line
-from linkloom.operators.adjacency import count_links, list_entries, out_degrees, whole_lists
+from linkloom.functions.numbers import total
+from linkloom.operators.adjacency import (
+    count_links,
+    endpoints,
+    list_chunks,
+    list_entries,
+    out_degrees,
+    whole_lists,
+)
 from linkloom.operators.frames import union_all
-from linkloom.operators.ordering import number_rows
+from linkloom.operators.ordering import number_rows, number_within
 from linkloom.operators.skew import Skew, attach_ends, with_group_totals
-from linkloom.runtime import materialize
+from linkloom.operators.titles import attach_titles
+from linkloom.runtime import materialize, scratch_table
 
 
 def _usable_titles(dump_titles: DataFrame, titles: DataFrame) -> DataFrame:
@@ -83,22 +92,89 @@ def export_pages(links: DataFrame, titles: DataFrame) -> DataFrame:
     new_ids = pages.select("page_id", "dump_id")
     renumbered = attach_ends(count_links(links), new_ids, skew=Skew.measure(links, "src", "dst"))
     counted = renumbered.select("src_dump_id", "dst_dump_id", "link_count")
-    lists = whole_lists(materialize(counted.toDF("src", "dst", "link_count")))
-    lines = lists.select(
-        F.col("src").alias("dump_id"), link_line(F.col("src"), F.col("dsts")).alias("line")
-    )
-    return pages.join(lines, "dump_id", "left").select("page_id", "dump_id", "title", "line")
+    details = pages.select(F.col("dump_id").alias("src"), "page_id", "title")
+    lists = whole_lists(materialize(counted.toDF("src", "dst", "link_count")), details=details)
+    line = F.when(F.size("dsts") > 0, link_line(F.col("src"), F.col("dsts")))
+    return lists.select("page_id", F.col("src").alias("dump_id"), "title", line.alias("line"))
+
+
+def _usable_fetches(fetches: DataFrame) -> DataFrame:
+    """The fetched lists that have a resolved entry. A fetch counts once however often it came."""
+    lists = fetches.select("fetch_id", "src", F.array_compact("dsts").alias("dsts"))
+    return materialize(lists.where(F.size("dsts") > 0).distinct().drop("fetch_id"))
 
 
 def merge_link_lists(links: DataFrame, fetches: DataFrame) -> DataFrame:
     """Join each page's stored links and all its fetched lists into one sorted list.
 
-    Returns ``(src, dsts, out_degree, lists_merged)``. A fetch counts once however often it came.
+    Returns ``(src, dsts, out_degree, lists_merged)``.
     """
-    lists = fetches.select("fetch_id", "src", F.array_compact("dsts").alias("dsts"))
-    lists = materialize(lists.where(F.size("dsts") > 0).distinct().drop("fetch_id"))
+    lists = _usable_fetches(fetches)
     entries = links.unionByName(list_entries(lists))
     owners = links.select("src").distinct().union(lists.select("src"))
-    merged = whole_lists(count_links(entries), Skew.measure(entries, "src"))
     list_counts = owners.groupBy("src").agg(F.count("*").alias("lists_merged"))
-    return out_degrees(merged).join(list_counts, "src")
+    merged = whole_lists(count_links(entries), Skew.measure(entries, "src"), list_counts)
+    return out_degrees(merged).select("src", "dsts", "out_degree", "lists_merged")
+
+
+def merge_link_chunks(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The lists of :func:`merge_link_lists` as :func:`~.adjacency.list_chunks`, for any length."""
+    entries = links.unionByName(list_entries(_usable_fetches(fetches)))
+    return list_chunks(count_links(entries), Skew.measure(entries, "src"))
+
+
+def assign_ids(dump_titles: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
+    """``(page_id, status, dump_id, title)`` for the pages of a dump and of the store it renews.
+
+    A title's kth dump page is ``kept`` under the title's kth stored id. Other dump pages are
+    ``new``, and are numbered on from the highest stored id. The remaining ids are ``gone``.
+    """
+    in_dump, page_id = F.col("in_dump"), F.col("page_id")
+    keyed = _usable_titles(dump_titles, titles).withColumn("twins", F.struct("title", in_dump))
+    matched = materialize(
+        number_within(keyed, "twins", [page_id])
+        .groupBy("title", "position")
+        .agg(
+            F.min(F.when(in_dump, page_id)).alias("dump_id"),
+            F.min(F.when(~in_dump, page_id)).alias("page_id"),
+        )
+        .dropna(subset=["dump_id"])
+    )
+    stored_ids = materialize(endpoints(links).union(titles.select(page_id)).dropna().distinct())
+    highest = stored_ids.agg(F.max(page_id)).first()[0] or 0
+    kept = matched.where(page_id.isNotNull())
+    new = number_rows(matched.where(page_id.isNull()), ["dump_id"], "page_id")
+    groups = {
+        "kept": kept,
+        "new": new.withColumn("page_id", page_id + highest),
+        "gone": attach_titles(stored_ids.join(kept, "page_id", "left_anti"), titles),
+    }
+    pages = union_all(rows.withColumn("status", F.lit(status)) for status, rows in groups.items())
+    return pages.select(page_id, "status", "dump_id", "title")
+
+
+def translate_links(dump_links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Counted links under the ids of :func:`assign_ids`, and those with an end that is no page."""
+    new_ids = pages.select("dump_id", "page_id").dropna().toDF("page_id", "id")
+    skew = Skew.measure(dump_links, "src", "dst")
+    both = scratch_table(attach_ends(count_links(dump_links), new_ids, "left", skew), "links")
+    whole = F.col("src_id").isNotNull() & F.col("dst_id").isNotNull()
+    names = ["src", "dst", "link_count"]
+    translated = both.where(whole).select("src_id", "dst_id", "link_count").toDF(*names)
+    return translated, both.where(~whole).select(names)
+
+
+def target_changes(old_links: DataFrame, counted: DataFrame) -> DataFrame:
+    """Per source ``page_id``: its new ``out_links``, and the distinct targets gained and lost."""
+    was_linked, count = F.col("was_linked"), F.col("link_count")
+    return (
+        union_all([old_links.withColumn("was_linked", F.lit(True)), counted])
+        .groupBy("src", "dst")
+        .agg(F.max(was_linked).alias("was_linked"), F.sum(count).alias("link_count"))
+        .groupBy(F.col("src").alias("page_id"))
+        .agg(
+            total(count).alias("out_links"),
+            F.count_if(was_linked.isNull()).alias("targets_gained"),
+            F.count_if(count.isNull()).alias("targets_lost"),
+        )
+    )

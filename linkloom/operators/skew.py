@@ -98,6 +98,19 @@ class Skew:
         hot = loads.select(F.col(key).alias("_key"), shards).where(F.col("_shards") > 1)
         return cls(total, partitions, hot)
 
+    @classmethod
+    def from_work(cls, loads: DataFrame, key: str, work: str) -> Skew:
+        """Like :meth:`measure`, from a stored table of the rows of ``work`` that a key causes."""
+        total = loads.agg(F.sum(work)).first()[0] or 0
+        partitions = task_count(loads.sparkSession, total)
+        hot = (
+            loads.where(F.col(work) > _hot_threshold(total, partitions))
+            .select(F.col(key).alias("_key"), _shard_count(F.col(work) / total, partitions))
+            .toArrow()
+        )
+        stored = loads.sparkSession.createDataFrame(hot) if hot.num_rows else None
+        return cls(total, partitions, stored)
+
     @property
     def shard_columns(self) -> list[str]:
         """The join columns that :meth:`scatter` and :meth:`replicate` add."""

@@ -3,6 +3,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise, permutations
 
+import numpy as np
 import pytest
 
 from linkloom.operators import components
@@ -82,27 +83,16 @@ def test_spider_traps(spark, awkward_dir):
     assert_same_rows(tuples(structure.spider_traps(spark, awkward_dir)), expected)
 
 
-def expected_hops(links, target):
-    hops = brute_force.distances(brute_force.targets_of(brute_force.flipped(links)), [target])
-    closer = brute_force.targets_of(
-        (src, dst) for src, dst in links if dst in hops and hops[dst] == hops[src] - 1
-    )
-    return {
-        page: (hops.get(page), min(closer[page], default=None))
-        for page in brute_force.pages_of(links)
-    }
-
-
 def test_hops_to_target(spark, awkward_dir, hot_keys):
     found = structure.hops_to_target(spark, awkward_dir)
-    assert by_key(found) == expected_hops(stored_links(awkward_dir), 5)
+    assert by_key(found) == brute_force.hops_and_next_pages(stored_links(awkward_dir), 5)
 
 
 def test_hops_along_long_one_way_and_two_way_chains(spark):
     pages, links = shuffled_chain(900)
     links += brute_force.flipped(links[300:]) + [(pages[100], pages[500])]
     found = hops_to_page(frame(spark, links, "page_links"), pages[700])
-    assert by_key(found) == expected_hops(links, pages[700])
+    assert by_key(found) == brute_force.hops_and_next_pages(links, pages[700])
 
 
 @pytest.mark.parametrize("short_list", [0, 4])
@@ -121,6 +111,25 @@ def test_cocitation_is_exact_wherever_lists_count_as_long(spark, hot_keys, short
     assert_same_rows(tuples(related_by_cocitation(table, short_list=short_list)), expected)
 
 
+@pytest.mark.parametrize(
+    "pages, lists, short_list",
+    [(40, 150, 8), pytest.param(330, 2000, 256, marks=pytest.mark.thorough)],
+)
+def test_cocitation_is_exact_where_many_long_lists_overlap(spark, pages, lists, short_list):
+    draw, cites = np.random.default_rng(4), np.zeros((2 * lists, pages), int)
+    for source, row in enumerate(cites):
+        among, size = (pages, short_list + 1 + source % 9) if source % 2 else (pages // 2, 5)
+        row[draw.choice(among, size, replace=False)] = 1
+    shared = cites.T @ cites * (1 - np.eye(pages, dtype=int))
+    expected = [
+        (page, place, other, int(shared[page, other]))
+        for page in range(pages)
+        for place, other in enumerate(np.argsort(-shared[page], kind="stable")[:5].tolist(), 1)
+    ]
+    links = frame(spark, (np.argwhere(cites) + [pages, 0]).tolist(), "page_links")
+    assert_same_rows(tuples(related_by_cocitation(links, short_list=short_list)), expected)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_no_pair_of_similar_lists_is_missed(spark, threshold):
     draw = random.Random(3)
