@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import ranking
+from linkloom.jobs.maintenance import import_dump
 from linkloom.jobs.resumable import ForeignProgressError, run_resumable
 from linkloom.operators.bomb import KEYWORD, TARGET, TargetNotFoundError
 from linkloom.operators.power import DAMPING, STEPS
@@ -19,20 +20,26 @@ from linkloom.plans import all_queries
 from linkloom.runtime import build_session
 from linkloom.sources.dump import MalformedLineError
 from linkloom.sources.files import require_unused
+from linkloom.sources.report import read_report_head
 
-_USER_ERRORS = (FileExistsError, ForeignProgressError, MalformedLineError, TargetNotFoundError)
+_USER_ERRORS = (
+    FileExistsError,
+    FileNotFoundError,
+    ForeignProgressError,
+    MalformedLineError,
+    TargetNotFoundError,
+)
 
 
 def _run_all_reports(spark: SparkSession, output: str, **options) -> None:
-    """Write all three reports under one folder and show the top ten of each."""
+    """Publish all three reports under one folder and show the top ten of each."""
     heads = ranking.run_all_reports(spark, output_root=output, **options)
     _show(heads.orderBy("report", "place"), 10 * len(ranking.REPORT_NAMES))
 
 
 def _show_top(spark: SparkSession, report: str, count: int) -> None:
     """Show the first lines of a written report."""
-    head = ranking.report_heads(spark, {report: report}, count)
-    _show(head.orderBy("place").select("place", "title", "rank"), count)
+    _show(read_report_head(spark, report, count).select("place", "line"), count)
 
 
 def _run_query(
@@ -53,17 +60,23 @@ def _show(rows: DataFrame, count: int) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser. Each job's arguments are named like those of the function that runs it."""
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument("links", help="file or folder of 'source: entry entry ...' lines")
-    files.add_argument("titles", help="file or folder of titles; line n is page n")
-    files.add_argument("output", help="new folder for the report")
+    dump = argparse.ArgumentParser(add_help=False)
+    dump.add_argument("links", help="file or folder of 'source: entry entry ...' lines")
+    dump.add_argument("titles", help="file or folder of titles; line n is page n")
+
+    files = argparse.ArgumentParser(add_help=False, parents=[dump])
+    files.add_argument("output", help="folder for the report")
     files.add_argument("--steps", type=int, default=STEPS)
     files.add_argument("--on-malformed", choices=["fail", "drop"], default="fail")
-    files.add_argument("--quarantine", help="new folder for malformed link lines")
+    files.add_argument("--quarantine", help="folder for malformed link lines")
 
-    counting = argparse.ArgumentParser(add_help=False)
-    counting.add_argument("--universe", choices=["endpoints", "sources"], default="endpoints")
-    counting.add_argument("--only-linked", dest="keep_unlinked", action="store_false")
+    single = argparse.ArgumentParser(add_help=False, parents=[files])
+    single.add_argument("--universe", choices=["endpoints", "sources"], default="endpoints")
+    single.add_argument("--only-linked", dest="keep_unlinked", action="store_false")
+    single.add_argument("--republish", action="store_true", help="supersede an earlier report")
+    single.add_argument(
+        "--relabel", nargs=2, metavar=("TEXT", "TITLE"), help="show titles with TEXT as TITLE"
+    )
 
     damped = argparse.ArgumentParser(add_help=False)
     damped.add_argument("--damping", type=float, default=DAMPING)
@@ -81,12 +94,12 @@ def build_parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         return job
 
-    add_job("idealized", ranking.run_idealized, files, counting)
+    add_job("idealized", ranking.run_idealized, single)
 
-    job = add_job("taxed", ranking.run_taxed, files, counting, damped)
+    job = add_job("taxed", ranking.run_taxed, single, damped)
     job.add_argument("--no-teleport", dest="teleport", action="store_false")
 
-    job = add_job("link-bomb", ranking.run_link_bomb, files, counting, bombed)
+    job = add_job("link-bomb", ranking.run_link_bomb, single, bombed)
     job.add_argument("--mode", choices=["append", "merge"], default="append")
     job.add_argument("--source-offset", type=int, default=0)
 
@@ -97,6 +110,8 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--save-every", type=int, default=argparse.SUPPRESS)
     job.add_argument("--stop-after", type=int)
 
+    add_job("import-dump", import_dump, dump).add_argument("store", help="the store's folder")
+
     job = add_job("top", _show_top)
     job.add_argument("report")
     job.add_argument("--count", type=int, default=10)

@@ -1,32 +1,36 @@
 """The ranking jobs: link and title files in, a sorted ``(title,rank)`` report out.
 
-All jobs refuse an output folder that exists and return the rows that they wrote. They share these
-keyword arguments:
+The three single jobs return the rows that they wrote, and share these keyword arguments:
 
 * ``on_malformed``: ``fail`` stops at a malformed link line and ``drop`` skips it.
-* ``quarantine``: a new folder for the malformed lines and their reasons.
+* ``quarantine``: a folder for the malformed lines and their reasons.
+* ``republish``: add a new edition to the two folders. Otherwise they must not exist yet.
+* ``relabel``: a text, and the title to show in place of every title that contains it.
+* ``sink``: writes the report's lines to a new folder, for example compressed.
 * the options of :func:`linkloom.operators.pagerank.rank_lists`, such as ``steps``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.report_lines import line_score, line_title
+from linkloom.functions.report_lines import line_title
 from linkloom.operators.adjacency import list_transitions, transitions
-from linkloom.operators.bomb import KEYWORD, TARGET, bomb_links, link_bomb
+from linkloom.operators.bomb import KEYWORD, TARGET, bomb_links, rank_with_bomb
 from linkloom.operators.frames import union_all
 from linkloom.operators.pagerank import UNDAMPED, pagerank_idealized, pagerank_taxed
 from linkloom.operators.power import DAMPING, STEPS
-from linkloom.operators.titles import attach_titles
+from linkloom.operators.titles import attach_titles, relabel_titles
 from linkloom.operators.variants import rank_variants
 from linkloom.sources.dump import OnMalformed, read_adjacency, read_titles
 from linkloom.sources.files import require_unused
-from linkloom.sources.report import read_report_lines, write_ranking
-from linkloom.sources.text import TextSink, save_lines
+from linkloom.sources.report import current_edition, editions, read_report_head, write_ranking
+from linkloom.sources.text import TextSink, read_lines, save_lines
+from linkloom.sources.versions import completed_together
 
 REPORT_NAMES = ("idealized", "taxed", "link_bomb")
 
@@ -35,31 +39,35 @@ def run_idealized(
     spark: SparkSession, links: str, titles: str, output: str, **options
 ) -> DataFrame:
     """Rank every page without damping and write the report."""
-
-    def rank(adjacency: DataFrame, _titles: DataFrame, **settings) -> DataFrame:
-        return pagerank_idealized(adjacency, **settings)
-
-    return _run(spark, links, titles, output, rank, **options)
+    return _run(spark, links, titles, output, lambda _: pagerank_idealized, **options)
 
 
 def run_taxed(spark: SparkSession, links: str, titles: str, output: str, **options) -> DataFrame:
     """Rank every page with ``damping``, 0.85 by default, and write the report."""
-
-    def rank(adjacency: DataFrame, _titles: DataFrame, **settings) -> DataFrame:
-        return pagerank_taxed(adjacency, **settings)
-
-    return _run(spark, links, titles, output, rank, **options)
+    return _run(spark, links, titles, output, lambda _: pagerank_taxed, **options)
 
 
 def run_link_bomb(
-    spark: SparkSession, links: str, titles: str, output: str, **options
+    spark: SparkSession,
+    links: str,
+    titles: str,
+    output: str,
+    *,
+    keyword: str = KEYWORD,
+    target: str = TARGET,
+    source_offset: int = 0,
+    **options,
 ) -> DataFrame:
     """Inject a link bomb, rank without damping and write the report.
 
-    Also takes ``keyword``, ``target``, ``mode`` and ``source_offset``, as
-    :func:`linkloom.operators.bomb.link_bomb` does. Writes no report if no title matches the target.
+    The bomb's arguments, and ``mode``, are those of :func:`linkloom.operators.bomb.link_bomb`. If
+    no title matches the target, the job stops before it reads a link or writes anything.
     """
-    return _run(spark, links, titles, output, link_bomb, **options)
+
+    def aim(page_titles: DataFrame) -> Callable[..., DataFrame]:
+        return partial(rank_with_bomb, bomb=bomb_links(page_titles, keyword, target, source_offset))
+
+    return _run(spark, links, titles, output, aim, **options)
 
 
 def _run(
@@ -67,15 +75,28 @@ def _run(
     links: str,
     titles: str,
     output: str,
-    rank: Callable[..., DataFrame],
+    choose_ranking: Callable[[DataFrame], Callable[..., DataFrame]],
     on_malformed: OnMalformed = "fail",
     quarantine: str | None = None,
+    republish: bool = False,
+    relabel: tuple[str, str] | None = None,
+    sink: TextSink = save_lines,
     **options,
 ) -> DataFrame:
+    if republish:
+        output, quarantine = _next_edition(spark, output), _next_edition(spark, quarantine)
     require_unused(spark, output, quarantine)
     page_titles = read_titles(spark, titles)
-    ranks = rank(read_adjacency(spark, links, on_malformed, quarantine), page_titles, **options)
-    return write_ranking(attach_titles(ranks, page_titles), output)
+    rank = choose_ranking(page_titles)
+    ranks = rank(read_adjacency(spark, links, on_malformed, quarantine), **options)
+    ranking = attach_titles(ranks, page_titles)
+    shown = relabel_titles(ranking, *relabel) if relabel else ranking
+    with completed_together(spark, output):
+        return write_ranking(shown, output, sink)
+
+
+def _next_edition(spark: SparkSession, folder: str | None) -> str | None:
+    return folder and editions(spark, folder).new_path()
 
 
 def run_all_reports(
@@ -90,19 +111,17 @@ def run_all_reports(
     steps: int = STEPS,
     on_malformed: OnMalformed = "fail",
     quarantine: str | None = None,
-    sink: TextSink | None = None,
+    sink: TextSink = save_lines,
 ) -> DataFrame:
-    """Write the idealized, taxed and link-bomb reports from one load and one iteration.
+    """Publish the idealized, taxed and link-bomb reports from one load and one iteration.
 
-    They go to the folders :data:`REPORT_NAMES` under ``output_root``. The library deletes nothing,
-    so these must be new unless the caller passes a ``sink`` that replaces a folder. The sink is
-    first called when all ranking is done. Returns :func:`report_heads` of the three.
+    They become new editions of the folders :data:`REPORT_NAMES` under ``output_root``. Readers get
+    the earlier reports until all three are written. Returns :func:`report_heads` of the new ones.
     """
-    folders = {name: f"{output_root}/{name}" for name in REPORT_NAMES}
-    require_unused(spark, quarantine, *(() if sink else folders.values()))
     page_titles = read_titles(spark, titles)
     bomb = transitions(bomb_links(page_titles, keyword, target))
-    own, skew = list_transitions(read_adjacency(spark, links, on_malformed, quarantine))
+    adjacency = read_adjacency(spark, links, on_malformed, _next_edition(spark, quarantine))
+    own, skew = list_transitions(adjacency)
     edges = union_all([own, bomb.withColumn("injected", F.lit(True))])
     unbombed = F.when(F.col("injected").isNull(), F.col("weight"))
     ranks = rank_variants(
@@ -113,9 +132,11 @@ def run_all_reports(
         steps=steps,
     )
     titled = attach_titles(ranks, page_titles)
-    for name, folder in folders.items():
-        ranking = titled.withColumn("rank", F.col(name)).dropna(subset=["rank"])
-        write_ranking(ranking, folder, sink or save_lines)
+    folders = {name: _next_edition(spark, f"{output_root}/{name}") for name in REPORT_NAMES}
+    with completed_together(spark, *folders.values()):
+        for name, folder in folders.items():
+            ranking = titled.withColumn("rank", F.col(name)).dropna(subset=["rank"])
+            write_ranking(ranking, folder, sink)
     return report_heads(spark, folders)
 
 
@@ -123,14 +144,14 @@ def report_heads(spark: SparkSession, folders: Mapping[str, str], count: int = 1
     """The first lines of written reports: ``(report, place, title, rank, total_lines)``."""
     heads = []
     for name, folder in folders.items():
-        lines = read_report_lines(spark, folder)
+        edition = current_edition(spark, folder)
         heads.append(
-            lines.where(F.col("place") <= count).select(
+            read_report_head(spark, edition, count).select(
                 F.lit(name).alias("report"),
                 "place",
                 line_title(F.col("line")).alias("title"),
-                line_score(F.col("line")).alias("rank"),
-                F.lit(lines.count()).cast("bigint").alias("total_lines"),
+                F.col("score").alias("rank"),
+                F.lit(read_lines(spark, edition).count()).cast("bigint").alias("total_lines"),
             )
         )
     return union_all(heads)

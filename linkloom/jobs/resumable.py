@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.adjacency import malformed, well_formed
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.pagerank import uniform_iteration
 from linkloom.operators.power import DAMPING, STEPS
 from linkloom.operators.titles import attach_titles
-from linkloom.sources.dump import OnMalformed, read_adjacency, read_titles
-from linkloom.sources.files import exists, require_unused
-from linkloom.sources.report import write_ranking
-from linkloom.sources.versions import VersionedTable
+from linkloom.sources.dump import OnMalformed, accepted_lists, read_parsed_lines, read_titles
+from linkloom.sources.files import is_complete
+from linkloom.sources.report import report_rows
+from linkloom.sources.text import save_lines
+from linkloom.sources.versions import ResumableFolder, VersionedTable
 
 
 class ForeignProgressError(ValueError):
@@ -48,25 +51,26 @@ def run_resumable(
 
     Ranks are saved every ``save_every`` steps. ``stop_after`` ends this run early at that step, for
     example to fit a time slot. Saves carry a digest of the inputs' content and of the parameters,
-    and :class:`ForeignProgressError` is raised if it differs.
+    and :class:`ForeignProgressError` is raised if it differs. A report or quarantine whose writing
+    was stopped is finished. A complete report, or a folder with other files, is refused.
     """
     if save_every < 1:
         raise ValueError(f"save_every must be at least 1, not {save_every}")
-    require_unused(spark, output)
-    # An earlier sitting may already have set the malformed lines aside.
-    if quarantine and exists(spark, f"{quarantine}/_SUCCESS"):
-        quarantine = None
-    adjacency = read_adjacency(spark, links, on_malformed, quarantine)
-    page_titles = read_titles(spark, titles)
-    digest = _digest(adjacency, page_titles, damping=damping, steps=steps)
-
+    parsed, page_titles = read_parsed_lines(spark, links), read_titles(spark, titles)
+    digest = _digest(well_formed(parsed), page_titles, damping=damping, steps=steps)
+    report_folder = ResumableFolder(spark, output, digest)
+    report_folder.require_available()
     saves = VersionedTable(spark, progress, "page_id bigint, rank double")
     latest = saves.latest()
     if latest and latest.tag != digest:
         raise ForeignProgressError(f"{progress} was saved for other inputs or parameters")
+    # An earlier sitting may already have set the malformed lines aside.
+    if quarantine and not is_complete(spark, quarantine):
+        ResumableFolder(spark, quarantine, digest).fill(malformed(parsed).write.parquet)
+
     resumed_from = step = latest.number if latest else 0
     last_step = steps if stop_after is None else min(steps, stop_after)
-    with LinkGraph.of_lists(adjacency) as graph:
+    with LinkGraph.of_lists(accepted_lists(parsed, on_malformed)) as graph:
         iteration = uniform_iteration(graph, {"rank": damping})
         ranks = saves.read() if latest else iteration.start()
         while step < last_step:
@@ -75,7 +79,9 @@ def run_resumable(
             saves.write(ranks.select("page_id", "rank"), step, digest)
     if step < steps:
         return RunOutcome(resumed_from, step, None)
-    return RunOutcome(resumed_from, step, write_ranking(attach_titles(ranks, page_titles), output))
+    report = report_rows(attach_titles(ranks, page_titles))
+    report_folder.fill(partial(save_lines, report.select("line")))
+    return RunOutcome(resumed_from, step, report)
 
 
 def _digest(*inputs: DataFrame, **parameters: float) -> str:

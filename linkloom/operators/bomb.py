@@ -65,10 +65,17 @@ def link_bomb(
     one, so total rank grows. With ``merge`` it has one list and no rank is created. ``options``
     are those of :func:`~linkloom.operators.pagerank.rank_lists`.
     """
+    bomb = bomb_links(titles, keyword, target, source_offset)
+    return rank_with_bomb(adjacency, bomb, mode, **options)
+
+
+def rank_with_bomb(
+    adjacency: DataFrame, bomb: DataFrame, mode: AddMode = "append", **options
+) -> DataFrame:
+    """:func:`link_bomb` for lists that have already been worked out."""
     if mode not in ("append", "merge"):
         raise ValueError(f"mode must be 'append' or 'merge', not {mode!r}")
-    bombed = add_links(adjacency, bomb_links(titles, keyword, target, source_offset))
-    return pagerank_idealized(bombed, merge_lists=mode == "merge", **options)
+    return pagerank_idealized(add_links(adjacency, bomb), merge_lists=mode == "merge", **options)
 
 
 def bomb_transitions(titles: DataFrame, keyword: str, target_id: int) -> DataFrame:

@@ -7,15 +7,25 @@ Events are ``(event_id, event_time, logged_at, src, dst, edit_kind, editor_id)``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.clock import DAY, SECOND, micros, micros_between, period_start, utc_month
+from linkloom.functions.clock import (
+    DAY,
+    HOUR,
+    SECOND,
+    micros,
+    micros_between,
+    period_start,
+    shifted,
+    utc_month,
+)
 from linkloom.operators.adjacency import count_links, list_entries
 from linkloom.operators.frames import fan_out, named, union_all
-from linkloom.operators.ordering import first_per_group, with_previous
+from linkloom.operators.ordering import first_per_group, number_within, with_previous
 from linkloom.operators.power import DAMPING
 from linkloom.operators.skew import Skew, balanced_join
 from linkloom.operators.variants import equal_split, rank_variants
@@ -83,6 +93,79 @@ def links_after_events(links: DataFrame, events: DataFrame) -> DataFrame:
     return untouched.union(present_links(edited).select("src", "dst"))
 
 
+def link_lifetimes(links: DataFrame, events: DataFrame) -> DataFrame:
+    """``(src, dst, period_no, valid_from, valid_to)``: the periods in which each link existed.
+
+    A stored link's first period has no start, and a period that is still open has no end. Adding
+    a present link or removing an absent one changes nothing, so neither does a repeated event.
+    """
+    pair, link = ["src", "dst"], F.struct("src", "dst").alias("link")
+    valid, stored = valid_events(events), links.select(pair).distinct()
+    edited = valid.select(pair).distinct()
+    # Without a time, the row that stands for a stored link sorts before all its events.
+    origins = stored.join(edited, pair, "left_semi").select(link, F.lit(True).alias("is_present"))
+    history = union_all([valid.select(link, F.inline(F.array(edit()))).distinct(), origins])
+    in_time, present = ["event_time", "event_id"], F.col("is_present")
+    compared = with_previous(history, ["link", *in_time], F.struct("link", present), "before")
+    was_present = F.col("before.link").eqNullSafe(F.col("link")) & F.col("before.is_present")
+    turns = materialize(compared.where(present != was_present).drop("before"))
+    periods = (
+        number_within(turns, "link", in_time)
+        .groupBy("link.src", "link.dst", F.ceil(F.col("position") / 2).alias("period_no"))
+        .agg(
+            F.max(F.when(present, F.col("event_time"))).alias("valid_from"),
+            F.max(F.when(~present, F.col("event_time"))).alias("valid_to"),
+        )
+    )
+    untouched = stored.join(edited, pair, "left_anti").withColumn("period_no", F.lit(1))
+    return union_all([periods, untouched])
+
+
+@dataclass(frozen=True)
+class Burst:
+    """The mark of a link bomb: within a UTC hour, many pages suddenly link to the same page.
+
+    That takes ``min_sources`` distinct sources, and ``growth`` times those of the hour before.
+    """
+
+    min_sources: int = 10
+    growth: int = 5
+
+    def is_large(self) -> Column:
+        """Whether a row of :func:`hourly_sources` has enough sources."""
+        return F.col("sources") >= self.min_sources
+
+    def is_sudden(self) -> Column:
+        """Whether a row of :func:`hourly_sources` has grown enough."""
+        return F.col("sources") >= self.growth * F.col("sources_before")
+
+
+def hourly_additions(events: DataFrame) -> DataFrame:
+    """The additions of links between different pages, each with its UTC ``hour_start``."""
+    adds = additions(events).where(F.col("src") != F.col("dst"))
+    return adds.withColumn("hour_start", period_start(F.col("event_time"), HOUR))
+
+
+def hourly_sources(sightings: DataFrame) -> DataFrame:
+    """Count distinct ``(dst, hour_start, src)`` rows as ``sources`` and ``sources_before``."""
+    hour = F.col("hour_start")
+    this_and_next = fan_out(
+        {"hour_start": hour, "sources": 1, "sources_before": 0},
+        {"hour_start": shifted(hour, HOUR), "sources": 0, "sources_before": 1},
+    )
+    hours = sightings.select("dst", this_and_next).groupBy("dst", "hour_start")
+    return hours.agg(*[F.sum(name).alias(name) for name in ("sources", "sources_before")])
+
+
+def bomb_events(events: DataFrame, burst: Burst = Burst()) -> DataFrame:
+    """The distinct events that are part of a ``burst``."""
+    adds, keys = hourly_additions(events), ["dst", "hour_start"]
+    hours = hourly_sources(adds.select(*keys, "src").distinct())
+    bursts = hours.where(burst.is_large() & burst.is_sudden())
+    found = Skew.measure(adds, "dst").join(adds.distinct(), bursts, keys, "left_semi")
+    return found.select(events.columns)
+
+
 def event_months(events: DataFrame) -> DataFrame:
     """The distinct UTC ``month_start`` values of the valid events."""
     month = utc_month(F.col("event_time")).alias("month_start")

@@ -94,7 +94,11 @@ def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     This suits large tables that are scanned many times, and loops that join a table to itself: a
     checkpoint would inherit its plan's size estimate, which grows until planning grinds to a halt.
     """
-    path = scratch_path(rows.sparkSession, label)
+    return save_table(rows, scratch_path(rows.sparkSession, label))
+
+
+def save_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, and read them back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -30,22 +30,16 @@ class DumpPaths(NamedTuple):
     titles: str
 
 
-def load_link_lines(
-    lines: DataFrame, on_malformed: OnMalformed = "fail", quarantine: str | None = None
-) -> DataFrame:
-    """Parse rows with a ``line`` into a stored adjacency table, keeping their other columns.
+def read_parsed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Parse and store link files. Only malformed lines keep their ``line``, beside a ``reason``."""
+    damaged_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return materialize(parse_link_lines(read_lines(spark, path)).withColumn("line", damaged_text))
 
-    Args:
-        lines: The raw lines.
-        on_malformed: ``fail`` raises :class:`MalformedLineError`; ``drop`` skips such lines.
-        quarantine: A new folder that receives the malformed lines and their reasons as Parquet.
-    """
+
+def accepted_lists(parsed: DataFrame, on_malformed: OnMalformed) -> DataFrame:
+    """The well-formed lines. With ``fail``, any other raises :class:`MalformedLineError`."""
     if on_malformed not in ("fail", "drop"):
         raise ValueError(f"on_malformed must be 'fail' or 'drop', not {on_malformed!r}")
-    damaged_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-    parsed = materialize(parse_link_lines(lines).withColumn("line", damaged_text))
-    if quarantine:
-        malformed(parsed).write.parquet(quarantine)
     if on_malformed == "fail" and (bad := malformed(parsed).first()):
         raise MalformedLineError(f"malformed link line ({bad.reason}): {bad.line!r}")
     return well_formed(parsed)
@@ -57,8 +51,18 @@ def read_adjacency(
     on_malformed: OnMalformed = "fail",
     quarantine: str | None = None,
 ) -> DataFrame:
-    """Read link files as ``(src, dsts)``, one row per line. See :func:`load_link_lines`."""
-    return load_link_lines(read_lines(spark, path), on_malformed, quarantine)
+    """Read link files as a stored table ``(src, dsts)`` with one row per line.
+
+    Args:
+        spark: The session.
+        path: A file or a folder of files.
+        on_malformed: ``fail`` raises :class:`MalformedLineError`; ``drop`` skips such lines.
+        quarantine: A new folder that receives the malformed lines and their reasons as Parquet.
+    """
+    parsed = read_parsed_lines(spark, path)
+    if quarantine:
+        malformed(parsed).write.parquet(quarantine)
+    return accepted_lists(parsed, on_malformed)
 
 
 def read_titles(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,14 @@
-"""Looking at folders through the file system that Spark itself uses for a path."""
+"""Working with folders through the file system that Spark itself uses for a path."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+# The file by which Spark's writers mark a folder as complete.
+COMPLETE_MARK = "_SUCCESS"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +29,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """:func:`list_names` without markers and hidden entries, which readers skip."""
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The non-empty files that Spark would read from ``path``, found one by one in name order."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isFile():
+        yield from [path] if status.getLen() else []
+        return
+    for name in visible_names(spark, path):
+        if "=" in name or file_system.isFile(_locate(spark, f"{path}/{name}")[1]):
+            yield from data_files(spark, f"{path}/{name}")
+
+
 def require_unused(spark: SparkSession, *paths: str | None) -> None:
     """Raise :class:`FileExistsError` if an output path is taken, before any work is spent."""
     for path in filter(None, paths):
@@ -36,3 +58,22 @@ def make_folder(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     return file_system.makeQualified(location).toString()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder is marked as completely written."""
+    return exists(spark, f"{folder}/{COMPLETE_MARK}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written."""
+    file_system, location = _locate(spark, f"{folder}/{COMPLETE_MARK}")
+    file_system.createNewFile(location)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new path that is not yet taken."""
+    require_unused(spark, target)
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")

@@ -1,27 +1,62 @@
-"""Report folders: ``(title,rank)`` lines, best page first when the files are taken by name."""
+"""Report folders: ``(title,rank)`` lines, best page first when the files are taken by name.
+
+A report that is published again goes to a new subfolder of ``editions``. Readers get the newest
+complete edition, or the folder's own files if there is none.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.report_lines import report_line
+from linkloom.functions.report_lines import NO_TITLE, line_score, line_title, report_line
 from linkloom.operators.report import sort_ranking
-from linkloom.sources.text import TextSink, ordered_file_limit, read_numbered_lines, save_lines
+from linkloom.sources.text import (
+    TextSink,
+    ordered_file_limit,
+    read_first_lines,
+    read_numbered_lines,
+    save_lines,
+)
+from linkloom.sources.versions import VersionedFolder
+
+
+def report_rows(ranking: DataFrame) -> DataFrame:
+    """Sort ``(page_id, title, rank)`` and any ``relabelled``, adding ``place`` and ``line``."""
+    shown = [name for name in ("page_id", "title", "relabelled", "rank") if name in ranking.columns]
+    with ordered_file_limit(ranking.sparkSession):
+        report = sort_ranking(ranking.select(shown))
+    return report.withColumn("line", report_line(F.col("title"), F.col("rank")))
 
 
 def write_ranking(ranking: DataFrame, path: str, sink: TextSink = save_lines) -> DataFrame:
-    """Write ``(page_id, title, rank)`` as a report. The default sink fails if ``path`` exists.
-
-    Returns the rows that were written, each with its ``place`` and ``line``.
-    """
-    with ordered_file_limit(ranking.sparkSession):
-        report = sort_ranking(ranking.select("page_id", "title", "rank"))
-    report = report.withColumn("line", report_line(F.col("title"), F.col("rank")))
+    """Write and return :func:`report_rows`. The default sink fails if ``path`` exists."""
+    report = report_rows(ranking)
     sink(report.select("line"), path)
     return report
 
 
+def editions(spark: SparkSession, folder: str) -> VersionedFolder:
+    """The successive contents of a folder that is published to more than once."""
+    return VersionedFolder(spark, f"{folder}/editions")
+
+
+def current_edition(spark: SparkSession, folder: str) -> str:
+    """Where the files lie that a reader of ``folder`` should get."""
+    latest = editions(spark, folder).latest()
+    return latest.path if latest else folder
+
+
 def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a report as ``(place, line)``."""
-    return read_numbered_lines(spark, path, "place")
+    return read_numbered_lines(spark, current_edition(spark, path), "place")
+
+
+def read_report_head(spark: SparkSession, path: str, count: int = 10) -> DataFrame:
+    """``(place, line, title, score)`` of the first lines, opening only the files that hold them.
+
+    Title and score are null for a damaged line, and the title also for a page without one.
+    """
+    line = F.col("line")
+    parts = {"title": F.nullif(line_title(line), F.lit(NO_TITLE)), "score": line_score(line)}
+    return read_first_lines(spark, current_edition(spark, path), count, "place").withColumns(parts)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_usable_score
+from linkloom.operators.adjacency import parse_link_lines, well_formed
 from linkloom.operators.ordering import number_rows
-from linkloom.runtime import scratch_path
-from linkloom.sources.dump import DumpPaths, load_link_lines
-from linkloom.sources.text import save_lines, save_ordered_lines
+from linkloom.runtime import materialize, scratch_path
+from linkloom.sources.dump import DumpPaths
+from linkloom.sources.text import save_lines, save_named_files
 
 SCHEMAS = {
     "link_lines": "line_no bigint, line string",
@@ -56,9 +57,13 @@ class DataFolder:
         """The store's titles."""
         return self.table("page_titles")
 
+    def dump_lists(self) -> DataFrame:
+        """The archived dump's well-formed link lines as ``(line_no, src, dsts)``, for one pass."""
+        return well_formed(parse_link_lines(self.table("link_lines")))
+
     def dump_adjacency(self) -> DataFrame:
-        """The archived dump's well-formed link lines as ``(line_no, src, dsts)``."""
-        return load_link_lines(self.table("link_lines"), on_malformed="drop")
+        """:meth:`dump_lists`, parsed once and stored for several passes."""
+        return materialize(self.dump_lists())
 
     def dump_titles(self) -> DataFrame:
         """The archived dump's titles with their line numbers as ``page_id``."""
@@ -73,12 +78,12 @@ class DataFolder:
     def restore(self, name: str) -> str:
         """Write an archived ``*_lines`` table out as text in a new scratch folder, and return that.
 
-        Lines that have a file order keep it, though a large file comes out in several parts.
+        Lines keep their files and order, though a large file comes out as a run of parts.
         """
         lines, folder = self.table(name), scratch_path(self.spark, name)
         text = lines.columns[-1]
         if set(FILE_ORDER) <= set(lines.columns):
-            save_ordered_lines(lines, text, FILE_ORDER, folder)
+            save_named_files(lines, text, FILE_ORDER[0], FILE_ORDER[1:], folder)
         else:
             save_lines(lines.select(text), folder)
         return folder

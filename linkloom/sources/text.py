@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from urllib.parse import unquote_to_bytes
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.ordering import Order, number_blocks
 from linkloom.runtime import sql_settings
+from linkloom.sources.files import data_files, exists
 
 # Writes a one-column table of lines to a folder, one file per partition.
 TextSink = Callable[[DataFrame, str], None]
@@ -19,11 +22,12 @@ MAX_ORDERED_FILES = 100_000
 
 _BYTE_ORDER_MARK = "\ufeff"
 _IDS_PER_PARTITION = 2**33
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` values of a text file or folder. LF and CRLF both end a line."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return spark.read.text(path).select(F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -> DataFrame:
@@ -32,25 +36,41 @@ def read_numbered_lines(spark: SparkSession, path: str, name: str = "line_no") -
     Spark packs file splits into tasks by size, so task order is not file order. Lines are
     counted per split instead, which keeps the read parallel and shuffles none of them.
     """
-    split = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-    )
+    file_path = F.col("_metadata.file_path")
+    # One row per file, like the listing that Spark keeps itself. No content is read for it.
+    listing = spark.read.format("binaryFile").load(path).select(F.xxhash64(file_path), file_path)
+    files = {file_id: unquote_to_bytes(address) for file_id, address in listing.collect()}
+    split = F.struct(F.xxhash64(file_path).alias("file"), "_metadata.file_block_start")
     numbered = number_blocks(
-        spark.read.text(path),
+        spark.read.text(path).select("value"),
         split,
         name,
-        block_order=lambda block: (unquote_to_bytes(block["file"]), block["start"]),
+        block_order=lambda block: (files[block["file"]], block["file_block_start"]),
     )
     return numbered.select(name, F.col("value").alias("line"))
 
 
+def read_first_lines(spark: SparkSession, path: str, count: int, name: str) -> DataFrame:
+    """The first ``count`` rows of :func:`read_numbered_lines`, from the leading files alone."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    lines, files = [], data_files(spark, path)
+    while len(lines) < count and (file := next(files, None)):
+        literal = _GLOB_CHARACTER.sub(r"\\\g<0>", file)
+        lines += [row.line for row in read_lines(spark, literal).take(count - len(lines))]
+    numbers = pa.array(range(1, len(lines) + 1), pa.int64())
+    return spark.createDataFrame(pa.table({name: numbers, "line": pa.array(lines, pa.string())}))
+
+
 def keep_leading_mark(lines: DataFrame) -> DataFrame:
     """Double a byte order mark that would open a file, because readers drop the first one."""
-    line = F.col(lines.columns[0])
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
-    mark = F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
-    return lines.select(F.concat(mark, line).alias(lines.columns[0]))
+    return lines.select(_with_spare_mark(F.col(lines.columns[0])).alias(lines.columns[0]))
+
+
+def _with_spare_mark(line: Column, opens_file: Column | bool = False) -> Column:
+    opens_task = F.monotonically_increasing_id() % _IDS_PER_PARTITION == 0
+    at_risk = (opens_task | opens_file) & line.startswith(_BYTE_ORDER_MARK)
+    return F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), line)
 
 
 def save_lines(lines: DataFrame, path: str) -> None:
@@ -68,3 +88,20 @@ def save_ordered_lines(rows: DataFrame, line: str, order: Order, path: str) -> N
     """Write the column ``line`` so that the files, taken by name, run in ``order``."""
     with ordered_file_limit(rows.sparkSession):
         save_lines(rows.orderBy(*order).select(line), path)
+
+
+def save_named_files(rows: DataFrame, line: str, file_name: str, order: Order, path: str) -> None:
+    """Write the column ``line`` as one run of ordered parts per ``file_name``.
+
+    Each run gets a subfolder with the name in hexadecimal, which is safe in a path and sorts like
+    the name. Many tasks share a large file, and no part holds lines of two files.
+    """
+    placed = rows.withColumn("file", F.concat(F.lit("x"), F.hex(file_name)))
+    firsts = placed.groupBy("file").agg(F.min(F.struct(*order, line)).alias("first"))
+    # Hardly any file begins with a byte order mark, and there is at most one row for each.
+    marked = firsts.where(F.col("first")[line].startswith(_BYTE_ORDER_MARK))
+    ordered = placed.join(F.broadcast(marked), "file", "left").orderBy("file", *order)
+    opens_run = F.struct(*order, line).eqNullSafe(F.col("first"))
+    with ordered_file_limit(rows.sparkSession):
+        lines = ordered.select(_with_spare_mark(F.col(line), opens_run).alias(line), "file")
+        lines.write.partitionBy("file").text(path)

@@ -1,4 +1,4 @@
-"""Parquet tables that can be updated safely without a transactional table format.
+"""Folders and tables that can be updated safely without a transactional table format.
 
 Every write goes to a new subfolder and counts only once Spark has put ``_SUCCESS`` there. A
 stopped write is therefore invisible, and nothing is ever overwritten or deleted. Each table
@@ -10,16 +10,19 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom.operators.frames import empty_frame
-from linkloom.sources.files import exists, list_names
+from linkloom.runtime import sql_settings
+from linkloom.sources.files import is_complete, list_names, mark_complete, move_file, visible_names
 
 Fold = Callable[[DataFrame], DataFrame]
 
 _FULL, _CHANGES = "full", "changes"
+_MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(\d{12})-(\w+)-[0-9a-f]{32}")
 
 # A merged table is written out whole when this many versions would have to be folded to read it.
@@ -27,45 +30,101 @@ VERSIONS_PER_COMPACTION = 16
 
 
 class Version(NamedTuple):
-    """One completely written subfolder of a table."""
+    """One numbered subfolder."""
 
     number: int
     tag: str
     path: str
 
 
-class VersionedTable:
-    """A table whose content is its latest complete version."""
+class VersionedFolder:
+    """A folder of numbered subfolders, of which only the complete ones count."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.schema = schema
+
+    def attempts(self) -> list[Version]:
+        """All versions that were begun, newest first."""
+        names = map(_FOLDER_NAME.fullmatch, reversed(list_names(self.spark, self.path)))
+        return [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
 
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        for name in reversed(list_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield Version(int(match[1]), match[2], f"{self.path}/{name}")
+        return (version for version in self.attempts() if is_complete(self.spark, version.path))
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
         return next(self.versions(), None)
 
-    def write(self, rows: DataFrame, number: int | None = None, tag: str = _FULL) -> None:
-        """Add ``rows`` as version ``number``, by default the next one.
+    def next_number(self) -> int:
+        """The lowest number that no complete version has reached."""
+        latest = self.latest()
+        return 0 if latest is None else latest.number + 1
+
+    def new_path(self, number: int | None = None, tag: str = _FULL) -> str:
+        """An unused path for version ``number``, by default the next one."""
+        number = self.next_number() if number is None else number
+        return f"{self.path}/{number:012d}-{tag}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def completed_together(spark: SparkSession, *folders: str) -> Iterator[None]:
+    """Hold back the completion marks of folders written in the block until all are written."""
+    with sql_settings(spark, {_MARK_SETTING: "false"}):
+        yield
+    for folder in folders:
+        mark_complete(spark, folder)
+
+
+class ResumableFolder:
+    """An ordinary output folder that a later run can finish, wherever its writing was stopped.
+
+    Files are written to a hidden draft, and moved up only when the draft is complete. ``tag``
+    identifies their content, so that a run takes over no draft but its own.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, tag: str):
+        self._spark, self._path, self._tag = spark, path, tag
+        self._drafts = VersionedFolder(spark, f"{path}/_drafts")
+
+    def require_available(self) -> None:
+        """Raise :class:`FileExistsError` if the folder is finished or holds anyone else's files."""
+        foreign = visible_names(self._spark, self._path) and not self._own_draft()
+        if foreign or is_complete(self._spark, self._path):
+            raise FileExistsError(f"output folder {self._path} already exists")
+
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Finish the folder. ``write`` gets a new path, unless a complete draft is there."""
+        self.require_available()
+        if not (draft := self._own_draft()):
+            write(draft := self._drafts.new_path(tag=self._tag))
+            mark_complete(self._spark, draft)
+        for name in visible_names(self._spark, draft):
+            move_file(self._spark, f"{draft}/{name}", f"{self._path}/{name}")
+        mark_complete(self._spark, self._path)
+
+    def _own_draft(self) -> str | None:
+        latest = self._drafts.latest()
+        return latest.path if latest and latest.tag == self._tag else None
+
+
+class VersionedTable(VersionedFolder):
+    """A table whose content is its latest complete version."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path)
+        self.schema = schema
+
+    def write(
+        self, rows: DataFrame, number: int | None = None, tag: str = _FULL, **options
+    ) -> None:
+        """Add ``rows`` as version ``number``, by default the next one. ``options`` go to Spark.
 
         A number that the table has already reached is skipped, so a replayed batch counts once.
         """
-        latest = self.latest()
-        following = 0 if latest is None else latest.number + 1
-        number = following if number is None else number
-        if number < following:
-            return
-        folder = f"{self.path}/{number:012d}-{tag}-{uuid.uuid4().hex}"
-        marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-        rows.write.option(marker, "true").parquet(folder)
+        if number is None or number >= self.next_number():
+            rows.write.option(_MARK_SETTING, "true").parquet(self.new_path(number, tag), **options)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
@@ -87,16 +146,16 @@ class MergedTable:
         path: The table's folder.
         schema: The columns of the table and of its changes.
         fold: Reduces any number of changes to one row per key, under the same schema. Folding
-            in several goes must equal folding at once. Without it, changes are appended rows.
+            in several goes must equal folding at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold):
         self._files = VersionedTable(spark, path, schema)
         self._fold = fold
 
     def merge(self, changes: DataFrame, number: int | None = None) -> None:
         """Record ``changes`` as version ``number``, unless the table has already reached it."""
-        live = self._live_versions() if self._fold else []
+        live = self._live_versions()
         if len(live) < VERSIONS_PER_COMPACTION:
             self._files.write(changes, number, _CHANGES)
         else:
@@ -110,8 +169,7 @@ class MergedTable:
         hold for all that the fold needs.
         """
         rows = self._files.read_versions(self._live_versions())
-        rows = rows if among is None else rows.where(among)
-        return self._fold(rows) if self._fold else rows
+        return self._fold(rows if among is None else rows.where(among))
 
     def _live_versions(self) -> list[Version]:
         live = []

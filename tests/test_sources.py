@@ -15,7 +15,15 @@ from linkloom.sources.report import read_report_lines, write_ranking
 from linkloom.sources.tables import DataFolder
 from linkloom.sources.text import save_ordered_lines
 from linkloom.streaming.tables import totals
-from tests.support import by_key, frame, stored_links, stored_rows, tuples, written_lines
+from tests.support import (
+    by_key,
+    frame,
+    stored_links,
+    stored_rows,
+    tuples,
+    write_tables,
+    written_lines,
+)
 
 
 def test_titles_are_numbered_across_files_and_splits(spark, tmp_path):
@@ -128,3 +136,12 @@ def test_compaction_keeps_the_content_and_bounds_what_is_read(spark, tmp_path, m
         table.merge(frame(spark, [(0, 1), (batch + 1, 1)], schema).coalesce(1), batch)
     assert by_key(table.read()) == {0: 5, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
     assert len(table.read().inputFiles()) <= 2
+
+
+def test_archived_files_are_restored_with_their_borders(spark, tmp_path):
+    files = {"": ["\ufeffA"], "a": ["", "B"], "a b/é": ["\ufeffC", "\ufeffD"], "b": ["E"]}
+    rows = [(name, 9 * n, line) for name, lines in files.items() for n, line in enumerate(lines)]
+    data = DataFolder(spark, write_tables(tmp_path, {"title_lines": rows[::-1]}))
+    folder = data.restore("title_lines")
+    assert len(spark.read.text(folder).inputFiles()) == len(files)
+    assert by_key(read_titles(spark, folder)) == {n: row[2] for n, row in enumerate(rows, 1)}
