@@ -1,23 +1,22 @@
 """Feed jobs that look for the traces of link spam.
 
-A late event can overturn an earlier finding here. Each job keeps a history table and works out
-again only the part of its result that a batch can have changed, reading the history from the
-earliest affected time on.
+A late event can overturn an earlier finding here. Each job works out again only the part of its
+result that a batch can have changed, and reads only the days of its history that this needs.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+import math
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.clock import HOUR, period_start, shifted
+from linkloom.functions.clock import DAY, shifted, utc_date
 from linkloom.operators import edits
-from linkloom.operators.frames import fan_out
 from linkloom.operators.skew import balanced_join
 from linkloom.runtime import materialize
-from linkloom.streaming.base import FeedJob, first_sightings
+from linkloom.streaming.base import EventJob
 from linkloom.streaming.tables import UpsertTable, totals
 
 _EVENT_COLUMNS = "event_id bigint, event_time timestamp, src bigint, dst bigint"
@@ -29,55 +28,39 @@ def _earliest(rows: DataFrame, time: str) -> Column:
     return F.timestamp_micros(F.lit(least).cast("bigint"))
 
 
-def _events_since(history: DataFrame, touched: DataFrame, keys: list[str]) -> DataFrame:
-    """The events of the ``touched`` keys from each key's ``since`` on."""
-    recent = history.where(F.col("event_time") >= _earliest(touched, "since"))
-    joined = balanced_join(recent, touched, keys)
-    return joined.where(F.col("event_time") >= F.col("since")).drop("since")
+def _each_day(start: Column, end: Column) -> Column:
+    """A generator of one row per UTC ``day`` from ``start`` to ``end``."""
+    return F.explode(F.sequence(utc_date(start), utc_date(end))).alias("day")
 
 
-class BombAlerts(FeedJob):
-    """Alerts when, within a UTC hour, many pages suddenly start linking to the same page.
+def _widened(days: set[date], offsets: range) -> set[date]:
+    return {day + offset * DAY for day in days for offset in offsets}
 
-    An hour needs ``min_sources`` distinct sources and ``growth`` times those of the hour before.
-    """
+
+class BombAlerts(EventJob):
+    """Alerts on every :class:`linkloom.operators.edits.Burst`, whose arguments it takes."""
 
     _SCHEMA = "dst bigint, hour_start timestamp, sources bigint, sources_before bigint"
+    _SIGHTING = ("dst", "hour_start", "src")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        titles: DataFrame,
-        min_sources: int = 10,
-        growth: int = 5,
-    ):
-        super().__init__(spark, folder)
-        self._titles, self._min_sources, self._growth = titles, min_sources, growth
+    def __init__(self, spark: SparkSession, folder: str, titles: DataFrame, **burst: int):
+        history = "dst bigint, hour_start timestamp, src bigint"
+        super().__init__(spark, folder, history, key=self._SIGHTING, time="hour_start")
+        self._titles, self._burst = titles, edits.Burst(**burst)
         self._alerts = UpsertTable(spark, f"{folder}/alerts", self._SCHEMA, ["dst", "hour_start"])
-        self._fold = totals(*self._alerts.keys)
-        self._hours = self._table("hours", self._SCHEMA, self._fold)
+        self._hours = self._table("hours", self._SCHEMA, totals(*self._alerts.keys))
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        adds = edits.additions(feed).where(F.col("src") != F.col("dst"))
-        hour = period_start(F.col("event_time"), HOUR).alias("hour_start")
-        return first_sightings(adds.select("dst", hour, "src"))
+        return edits.hourly_additions(feed).select(*self._SIGHTING)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        hour = F.col("hour_start")
-        this_and_next = fan_out(
-            {"hour_start": hour, "sources": 1, "sources_before": 0},
-            {"hour_start": shifted(hour, HOUR), "sources": 0, "sources_before": 1},
-        )
-        changes = self._fold(batch.select("dst", this_and_next))
+        changes = edits.hourly_sources(batch)
         self._hours.merge(changes, batch_id)
         # Counts only grow, so an hour below the minimum has never had an alert to withdraw.
-        busy = self._hours.read().where(
-            (hour >= _earliest(batch, "hour_start")) & (F.col("sources") >= self._min_sources)
-        )
-        steady = F.col("sources") < self._growth * F.col("sources_before")
+        recent = F.col("hour_start") >= _earliest(batch, "hour_start")
+        busy = self._hours.read().where(recent & self._burst.is_large())
         changed = busy.join(changes, self._alerts.keys, "left_semi")
-        self._alerts.upsert(changed, batch_id, deleted=steady)
+        self._alerts.upsert(changed, batch_id, deleted=~self._burst.is_sudden())
 
     def result(self) -> DataFrame:
         """The standing alerts: ``(dst, hour_start, title, sources, sources_before)``."""
@@ -86,7 +69,7 @@ class BombAlerts(FeedJob):
         return titled.select("dst", "hour_start", "title", "sources", "sources_before")
 
 
-class RevertedLinks(FeedJob):
+class RevertedLinks(EventJob):
     """Pairs each added link with its removal, if that follows ``within`` the given time."""
 
     _SCHEMA = (
@@ -94,27 +77,30 @@ class RevertedLinks(FeedJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = edits.REVERT_WINDOW):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, f"{_EVENT_COLUMNS}, edit_kind string")
         self._within = within
-        self._history = self._table("history", f"{_EVENT_COLUMNS}, edit_kind string")
         self._reverts = UpsertTable(spark, f"{folder}/reverts", self._SCHEMA, ["add_event_id"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(edits.valid_events(feed).drop("logged_at", "editor_id"))
+        return edits.valid_events(feed).drop("logged_at", "editor_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.merge(batch, batch_id)
-        since = shifted(F.min("event_time"), -self._within).alias("since")
-        touched = batch.groupBy("src", "dst").agg(since)
-        events = _events_since(self._history.read(), touched, ["src", "dst"])
-        self._reverts.upsert(edits.reverted_links(events, self._within), batch_id)
+        reach, pair = math.ceil(self._within / DAY), ["src", "dst"]
+        add_days = _widened(self.history.days_of(batch), range(-reach, 1))
+        nearby = self.history.read_days(_widened(add_days, range(reach + 1)))
+        # Additions of the other days are unaffected, and not all their removals have been read.
+        affected = utc_date(F.col("event_time")).isin(sorted(add_days))
+        relevant = nearby.where(affected | (F.col("edit_kind") == "remove"))
+        earlier = balanced_join(relevant, batch.select(pair).distinct(), pair, "left_semi")
+        reverts = edits.reverted_links(batch.unionByName(earlier), self._within)
+        self._reverts.upsert(reverts, batch_id)
 
     def result(self) -> DataFrame:
         """One row per reverted addition, with its removal and its ``seconds_alive``."""
         return self._reverts.read()
 
 
-class EditorSprees(FeedJob):
+class EditorSprees(EventJob):
     """Groups each editor's additions into sprees. A late event may join two sprees into one."""
 
     _SCHEMA = (
@@ -123,29 +109,45 @@ class EditorSprees(FeedJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = edits.SPREE_GAP):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, f"{_EVENT_COLUMNS}, editor_id bigint")
         self._gap = gap
-        self._history = self._table("history", f"{_EVENT_COLUMNS}, editor_id bigint")
         keys = ["editor_id", "spree_start"]
         self._sprees = UpsertTable(spark, f"{folder}/sprees", self._SCHEMA, keys)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         signed = edits.additions(feed).where(F.col("editor_id").isNotNull())
-        return first_sightings(signed.drop("logged_at", "edit_kind"))
+        return signed.drop("logged_at", "edit_kind")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._history.merge(batch, batch_id)
-        keys, end = self._sprees.keys, F.col("spree_end")
-        news = batch.groupBy("editor_id").agg(F.min("event_time").alias("since"))
-        recent = self._sprees.read(where=end >= shifted(_earliest(batch, "event_time"), -self._gap))
-        within_reach = end >= shifted(F.col("since"), -self._gap)
-        reopened = materialize(recent.join(news, "editor_id").where(within_reach).select(keys))
-        touched = news.union(reopened).groupBy("editor_id").agg(F.min("since").alias("since"))
-        events = materialize(_events_since(self._history.read(), touched, ["editor_id"]))
+        keys, reopened = self._sprees.keys, self._within_reach(batch)
+        events = materialize(batch.unionByName(self._events_of(reopened)))
         # A reopened spree that does not come out again was absorbed by another.
-        sprees = edits.editor_sprees(events, self._gap).join(reopened, keys, "full")
+        sprees = edits.editor_sprees(events, self._gap).join(reopened.select(keys), keys, "full")
         self._sprees.upsert(sprees, batch_id, deleted=F.col("adds").isNull())
 
     def result(self) -> DataFrame:
         """One row per spree, open ones included."""
         return self._sprees.read()
+
+    def _within_reach(self, batch: DataFrame) -> DataFrame:
+        """The stored sprees that an editor's new events of some day could extend or join."""
+        time, end = F.col("event_time"), F.col("spree_end")
+        news = batch.groupBy("editor_id", utc_date(time).alias("day"))
+        news = news.agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        recent = self._sprees.read(where=end >= shifted(_earliest(batch, "event_time"), -self._gap))
+        since, until = shifted(F.col("spree_start"), -self._gap), shifted(end, self._gap)
+        return materialize(
+            news.join(recent.select("*", _each_day(since, until)), ["editor_id", "day"])
+            .where((F.col("last") >= since) & (F.col("first") <= until))
+            .select(*self._sprees.keys, end)
+            .distinct()
+        )
+
+    def _events_of(self, sprees: DataFrame) -> DataFrame:
+        time, start, end = F.col("event_time"), F.col("spree_start"), F.col("spree_end")
+        by_day = sprees.select("*", _each_day(start, end))
+        days = [row.day for row in by_day.select("day").distinct().collect()]
+        events = self.history.read_days(days)
+        dated = events.withColumn("day", utc_date(time))
+        joined = balanced_join(dated, by_day, ["editor_id", "day"])
+        return joined.where(time.between(start, end)).select(events.columns)

@@ -1,104 +1,105 @@
-"""Feed jobs that count link edits.
-
-Exact distinct counts are kept as sums: besides itself, an event yields a row without its id, and
-that row passes :func:`first_sightings` only for the first event of its kind.
-"""
+"""Feed jobs that count link edits."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.clock import DAY, micros, micros_between, utc_date
 from linkloom.operators.edits import additions, valid_events
+from linkloom.operators.frames import union_all
 from linkloom.operators.skew import balanced_join
 from linkloom.operators.titles import keyword_pages
-from linkloom.runtime import materialize
 from linkloom.sources.tables import SCHEMAS
-from linkloom.streaming.base import FeedJob, first_sightings
+from linkloom.sources.versions import VersionedTable
+from linkloom.streaming.base import EventJob
+from linkloom.streaming.logs import Log
 from linkloom.streaming.tables import totals
 
 
-def _event_and_marker(event: Column) -> Column:
-    """A generator of two rows: one with ``event`` and one with null in its place."""
-    return F.explode(F.array(event, F.lit(None))).alias("event")
-
-
-class DailyActivity(FeedJob):
+class DailyActivity(EventJob):
     """Totals per UTC day. Events logged more than ``patience`` late go to ``late_events``."""
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = DAY):
-        super().__init__(spark, folder)
-        self._patience = patience
-        self.late_events = self._table("late_events", SCHEMAS["link_events"])
+        history = "event_id bigint, event_time timestamp, event_day date, src bigint, late boolean"
+        super().__init__(spark, folder, history)
+        self._patience, self._fold = patience, totals("event_day")
+        self.late_events = Log(spark, f"{folder}/late_events", SCHEMAS["link_events"])
         self._days = self._table(
             "days",
             "event_day date, adds bigint, removes bigint, net_links bigint,"
             " pages_edited bigint, late_events bigint",
-            totals("event_day"),
+            self._fold,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        delay = micros_between(F.col("event_time"), F.col("logged_at"))
-        return first_sightings(
-            valid_events(feed).select(
-                utc_date(F.col("event_time")).alias("event_day"),
-                "src",
-                (delay > micros(self._patience)).alias("late"),
-                _event_and_marker(F.struct(*feed.columns)),
-            )
-        )
+        time = F.col("event_time")
+        late = micros_between(time, F.col("logged_at")) > micros(self._patience)
+        return valid_events(feed).withColumns({"event_day": utc_date(time), "late": late})
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        on_time, is_marker = ~F.col("late"), F.col("event").isNull()
-        adds = F.count_if(on_time & (F.col("event.edit_kind") == "add"))
-        removes = F.count_if(on_time & (F.col("event.edit_kind") == "remove"))
-        days = batch.groupBy("event_day").agg(
+        on_time, page_day = ~F.col("late"), ["event_day", "src"]
+        adds = F.count_if(on_time & (F.col("edit_kind") == "add"))
+        removes = F.count_if(on_time & (F.col("edit_kind") == "remove"))
+        events = batch.groupBy("event_day").agg(
             adds.alias("adds"),
             removes.alias("removes"),
             (adds - removes).alias("net_links"),
-            F.count_if(on_time & is_marker).alias("pages_edited"),
-            F.count_if(~on_time & ~is_marker).alias("late_events"),
+            F.count_if("late").alias("late_events"),
         )
-        self.late_events.merge(batch.where(~on_time & ~is_marker).select("event.*"), batch_id)
-        self._days.merge(days, batch_id)
+        earlier = self.history.read_days(self.history.days_of(batch))
+        known = earlier.where(on_time).select(page_day).distinct()
+        edited = batch.where(on_time).select(page_day).distinct()
+        pages = edited.join(known, page_day, "left_anti").groupBy("event_day").count()
+        changes = union_all([events, pages.withColumnRenamed("count", "pages_edited")]).fillna(0)
+        self.late_events.append(batch.where("late"), batch_id)
+        self._days.merge(self._fold(changes), batch_id)
 
     def result(self) -> DataFrame:
         """Per ``event_day``: additions, removals, their balance, pages edited and late events."""
         return self._days.read()
 
 
-class KeywordWatch(FeedJob):
-    """Shows where the pages whose titles contain one of ``keywords`` are adding links."""
+class KeywordWatch(EventJob):
+    """Shows where the pages whose titles contain one of ``keywords`` are adding links.
+
+    The titles are searched once, when the job first starts, and other pages' events are not kept.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, titles: DataFrame, keywords: DataFrame):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "event_id bigint, event_time timestamp")
         self._titles, self._keywords = titles, keywords
-        self._fold = totals("keyword", "dst", first_time=F.min, last_time=F.max)
-        self._watch = self._table(
-            "watch",
-            "keyword string, dst bigint, adds bigint, sources bigint,"
+        self._watched = VersionedTable(spark, f"{folder}/watched", "keyword string, src bigint")
+        self._fold = totals("keyword", "dst", "src", first_time=F.min, last_time=F.max)
+        self._links = self._table(
+            "links",
+            "keyword string, dst bigint, src bigint, adds bigint,"
             " first_time timestamp, last_time timestamp",
             self._fold,
         )
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        event = _event_and_marker(F.struct("event_id", "event_time"))
-        return first_sightings(additions(feed).select("src", "dst", event))
+        if self._watched.latest() is None:
+            pages = keyword_pages(self._titles, self._keywords)
+            self._watched.write(pages.select("keyword", F.col("page_id").alias("src")))
+        return additions(feed).join(self._watched.read(), "src", "left_semi")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         links = batch.groupBy("src", "dst").agg(
-            F.count("event").alias("adds"),
-            F.count_if(F.col("event").isNull()).alias("sources"),
-            F.min("event.event_time").alias("first_time"),
-            F.max("event.event_time").alias("last_time"),
+            F.count("*").alias("adds"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
         )
-        watched = keyword_pages(self._titles, self._keywords).select("keyword", "page_id")
-        matched = balanced_join(materialize(links), watched.toDF("keyword", "src"), "src")
-        self._watch.merge(self._fold(matched.drop("src")), batch_id)
+        self._links.merge(balanced_join(links, self._watched.read(), "src"), batch_id)
 
     def result(self) -> DataFrame:
         """Per keyword and ``dst``: additions, distinct sources, and the first and last time."""
-        return self._watch.read()
+        targets = self._links.read().groupBy("keyword", "dst")
+        return targets.agg(
+            F.sum("adds").alias("adds"),
+            F.count("*").alias("sources"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+        )

@@ -3,36 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.runtime import materialize, sql_settings
+from linkloom.runtime import materialize, scratch_table, sql_settings
 from linkloom.sources.versions import Fold, MergedTable
-
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-}
-
-
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass on each distinct row of a stream once, in the batch in which it first appears.
-
-    This is ``dropDuplicates`` written as an aggregate in update mode, so that copies are combined
-    before the shuffle and a flood of equal rows cannot pile up in one task.
-    """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+from linkloom.streaming.logs import DatedLog
 
 
 class FeedJob(ABC):
@@ -61,16 +39,15 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start following ``feed``. ``trigger`` goes to Spark, as in ``processingTime=...``.
 
-        The state keeps the number of ``partitions`` of the first start, by default the session's.
+        A batch is shuffled into so many ``partitions``, by default the session's.
         """
         sizing = {"spark.sql.shuffle.partitions": partitions} if partitions else {}
         writer = (
             self.prepare(feed)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.update(materialize(batch), batch_id))
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+            .foreachBatch(self._take)
         )
-        with sql_settings(self.spark, _STATE_SETTINGS | sizing):
+        with sql_settings(self.spark, sizing):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame, partitions: int | None = None) -> None:
@@ -81,5 +58,45 @@ class FeedJob(ABC):
         finally:
             query.stop()
 
-    def _table(self, name: str, schema: str, fold: Fold | None = None) -> MergedTable:
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        self.update(materialize(batch), batch_id)
+
+    def _table(self, name: str, schema: str, fold: Fold) -> MergedTable:
         return MergedTable(self.spark, f"{self.folder}/{name}", schema, fold)
+
+
+class EventJob(FeedJob):
+    """A feed job that counts each event once, however often and however late it comes.
+
+    Events that were taken are kept in a ``history`` on disk, and not in the stream's state. A
+    repeat has the time of its original, so a batch is checked against its own days alone.
+
+    Args:
+        spark: The session.
+        folder: The job's folder.
+        schema: The columns of the prepared events that the history keeps.
+        key: The columns that identify an event.
+        time: The column that dates an event.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str] = ("event_id",),
+        time: str = "event_time",
+    ):
+        super().__init__(spark, folder)
+        self.history = DatedLog(spark, f"{folder}/history", schema, time)
+        self._key = list(key)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        # The history is written last, so a batch that it holds has reached every other table.
+        if self.history.holds(batch_id):
+            return
+        events = materialize(batch.distinct())
+        seen = self.history.read_days(self.history.days_of(events))
+        news = scratch_table(events.join(seen, self._key, "left_anti"), "events")
+        self.update(news, batch_id)
+        self.history.append(news, batch_id)

@@ -13,7 +13,8 @@ from linkloom.operators.pagerank import rank_links
 from linkloom.operators.report import top_pages
 from linkloom.runtime import materialize
 from linkloom.sources.versions import VersionedTable
-from linkloom.streaming.base import FeedJob, first_sightings
+from linkloom.streaming.base import EventJob, FeedJob
+from linkloom.streaming.logs import Log
 from linkloom.streaming.tables import totals
 
 
@@ -22,8 +23,8 @@ class LinkFileIngest(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.adjacency = self._table("adjacency", "src bigint, dsts array<bigint>")
-        self.quarantine = self._table("quarantine", "line string, reason string")
+        self.adjacency = Log(spark, f"{folder}/adjacency", "src bigint, dsts array<bigint>")
+        self.quarantine = Log(spark, f"{folder}/quarantine", "line string, reason string")
         self._fold = totals("page_id")
         self._counts = self._table(
             "counts",
@@ -40,8 +41,8 @@ class LinkFileIngest(FeedJob):
         sent = lists.select("src", one, F.size("dsts")).toDF("page_id", "source_lines", "out_links")
         received = transitions(lists).select("dst", one, "weight")
         counts = union_all([sent, received.toDF("page_id", "in_links", "in_weight")]).fillna(0)
-        self.adjacency.merge(lists, batch_id)
-        self.quarantine.merge(malformed(batch), batch_id)
+        self.adjacency.append(lists, batch_id)
+        self.quarantine.append(malformed(batch), batch_id)
         self._counts.merge(self._fold(counts), batch_id)
 
     def result(self) -> DataFrame:
@@ -49,17 +50,17 @@ class LinkFileIngest(FeedJob):
         return self._counts.read()
 
 
-class LinkState(FeedJob):
+class LinkState(EventJob):
     """Tracks whether each edited link is present. A late event never overrides a later one."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, "event_id bigint, event_time timestamp")
         self._fold = totals("src", "dst", last_edit=F.max)
         schema = f"src bigint, dst bigint, last_edit {EDIT_TYPE}, edits bigint"
         self._states = self._table("states", schema, self._fold)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return first_sightings(valid_events(feed).drop("logged_at", "editor_id"))
+        return valid_events(feed).drop("logged_at", "editor_id")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         changes = batch.select("src", "dst", edit().alias("last_edit"), F.lit(1).alias("edits"))

@@ -1,0 +1,89 @@
+"""Tables that only ever gain rows, one batch at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linkloom.functions.clock import utc_date
+from linkloom.operators.frames import empty_frame
+from linkloom.sources.files import is_complete, visible_names
+from linkloom.sources.versions import Version, VersionedTable
+
+# So many segments of one size are compacted into one of the next size.
+SEGMENTS_PER_COMPACTION = 8
+
+
+class Log:
+    """Rows in segments, each of which covers a range of batches.
+
+    Segments are compacted like the digits of a counter. Both their number, and how often a row is
+    rewritten, then grow only with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark = spark
+        self._files = VersionedTable(spark, path, schema)
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether this batch has been appended."""
+        return batch_id < self._files.next_number()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the log's columns of ``rows``, unless it already holds this batch."""
+        span = 1
+        while (batch_id + 1) % (span * SEGMENTS_PER_COMPACTION) == 0:
+            span *= SEGMENTS_PER_COMPACTION
+        first = batch_id + 1 - span
+        absorbed = self._read(part.path for part in self.segments() if part.number >= first)
+        self._write(absorbed.union(rows.select(absorbed.columns)), batch_id, str(first))
+
+    def segments(self) -> list[Version]:
+        """The segments in use, newest first. Each runs from batch ``tag`` to batch ``number``."""
+        live = []
+        for attempt in self._files.attempts():
+            absorbed = live and attempt.number >= int(live[-1].tag)
+            if not absorbed and is_complete(self._spark, attempt.path):
+                live.append(attempt)
+        return live
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._read(segment.path for segment in self.segments())
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
+            return empty_frame(self._spark, self._files.schema)
+        reader = self._spark.read.schema(self._files.schema)
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, number: int, tag: str) -> None:
+        self._files.write(rows, number, tag)
+
+
+class DatedLog(Log):
+    """A log whose segments are partitioned by the UTC day of the column ``time``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+        super().__init__(spark, path, schema)
+        self._day = utc_date(F.col(time)).alias("day")
+
+    def days_of(self, rows: DataFrame) -> set[date]:
+        """The days that ``rows`` fall on."""
+        return {row.day for row in rows.select(self._day).distinct().collect()}
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days. The files of other days are not even listed."""
+        wanted = {f"day={day.isoformat()}" for day in days}
+        return self._read(
+            f"{segment.path}/{name}"
+            for segment in self.segments()
+            for name in wanted.intersection(visible_names(self._spark, segment.path))
+        )
+
+    def _write(self, rows: DataFrame, number: int, tag: str) -> None:
+        dated = rows.select("*", self._day).hint("rebalance", "day")
+        self._files.write(dated, number, tag, partitionBy="day")

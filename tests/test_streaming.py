@@ -3,15 +3,26 @@
 import random
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from linkloom.plans import streams_sql
-from linkloom.sources.tables import DataFolder
+from linkloom.sources.tables import SCHEMAS, DataFolder
+from linkloom.streaming import logs
 from linkloom.streaming.abuse import BombAlerts, EditorSprees, RevertedLinks
 from linkloom.streaming.activity import DailyActivity, KeywordWatch
 from linkloom.streaming.feeds import EVENT_FEED, LINE_FEED
 from linkloom.streaming.links import LinkFileIngest, LinkState
-from tests.support import assert_same_table, at, by_key, frame, sql_rows, stored_rows, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    at,
+    by_key,
+    frame,
+    sql_rows,
+    stored_rows,
+    tuples,
+)
 
 # Each job with the SQL of its final result and the tables that it looks things up in.
 JOBS = {
@@ -56,6 +67,40 @@ def test_order_repeats_and_a_crash_change_nothing(spark, awkward_dir, tmp_path,
     assert_same_table(result.toArrow(), sql_rows(sql, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "job_type",
+    [pytest.param(job, marks=() if job is LinkState else pytest.mark.thorough) for job in JOBS],
+)
+def test_many_batches_with_very_late_events(spark, awkward_dir, tmp_path, job_type):
+    sql, lookups = JOBS[job_type]
+    events = stored_rows(awkward_dir, "link_events")
+    random.Random(1).shuffle(events)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for batch in range(18):
+        arrivals = arrow_table(events[batch::18] + events[:3], SCHEMAS["link_events"])
+        pq.write_table(arrivals, feed / f"{batch}.parquet")
+    tables = [DataFolder(spark, awkward_dir).table(name) for name in lookups]
+    job = job_type(spark, str(tmp_path / "job"), *tables)
+    job.catch_up(EVENT_FEED.read(spark, str(feed), maxFilesPerTrigger=1), partitions=1)
+    assert_same_table(job.result().toArrow(), sql_rows(sql, awkward_dir))
+    batches = [(int(segment.tag), segment.number) for segment in job.history.segments()]
+    assert batches == [(17, 17), (16, 16), (8, 15), (0, 7)]
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+def test_a_log_is_compacted_and_reads_only_the_days_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "SEGMENTS_PER_COMPACTION", 2)
+    schema = "number bigint, time timestamp"
+    log = logs.DatedLog(spark, str(tmp_path), schema, "time")
+    for batch in (0, 1, 1, 2, 3, 4):
+        log.append(frame(spark, [(batch, at(days=batch % 2))], schema), batch)
+    assert [segment.tag for segment in log.segments()] == ["4", "0"]
+    assert sorted(by_key(log.read())) == [0, 1, 2, 3, 4]
+    one_day = log.read_days([at(days=1).date(), at(days=9).date()])
+    assert sorted(by_key(one_day)) == [1, 3] and len(one_day.inputFiles()) == 1
+
+
 def test_late_events_withdraw_an_alert_and_more_sources_raise_it_again(spark, tmp_path, deliver):
     titles = frame(spark, [(99, "Target")], "page_titles")
     job = BombAlerts(spark, str(tmp_path / "job"), titles, min_sources=2, growth=3)
