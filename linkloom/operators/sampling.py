@@ -1,87 +1,184 @@
 """A small graph that ranks, and reacts to link bombs, like a large one.
 
 Keeping a random tenth of the pages would lose nine in ten of their links and most top pages.
-Instead the ranking is cut into strata: single pages at the top, then ever larger groups. One page
-stands for each stratum: the one whose number of targets is most ordinary, since a page with very
-few would trap the rank of the whole group. It keeps all its links, and a link to a page that was
-left out goes to that page's stand-in. The leaders keep their share of the rank; further down, only
-the rough order is kept.
+Instead the ranking is cut into strata: single pages at the top, then groups of similar rank. One
+page stands for each stratum and takes over the links that leave it, so a drawn page keeps all its
+sources. The sample is then ranked, and the links into each page are weighted up or down until the
+drawn pages receive in the same proportions as in the whole graph.
+
+A bomb multiplies its target's rank by about the recruits' rank over the target's. Enough recruits
+are drawn for the restarts to keep that ratio, and the target's links are weighted so that it also
+holds without restarts. The target's *place* after a bomb is better than in the whole graph, because
+no page of a small graph can have as low a rank to begin with.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform_draw
-from linkloom.operators.adjacency import count_links, degrees, simple_links
-from linkloom.operators.ordering import with_places
-from linkloom.operators.pagerank import rank_links
-from linkloom.operators.skew import Skew, describe_end
+from linkloom.operators.adjacency import degrees, link_transitions
+from linkloom.operators.ordering import number_within, with_places
+from linkloom.operators.pagerank import UNDAMPED, rank_links
+from linkloom.operators.power import DAMPING
+from linkloom.operators.skew import (
+    Skew,
+    attach_ends,
+    balanced_join,
+    describe_end,
+    with_group_totals,
+)
 from linkloom.operators.titles import attach_titles
-from linkloom.runtime import materialize
+from linkloom.runtime import materialize, scratch_table
+
+_BOMB_KINDS = ["target", "recruit"]
 
-_HEAD_SHARE_OF_SAMPLE = 0.2
+# The parts of the sample that the best pages fill, and that the recruits may fill at most.
+_HEAD_SHARE = 0.25
+_RECRUIT_SHARE = 0.25
 
+# A link to a page that was left out goes to its stand-in, and counts for this much.
+_REDIRECT_WEIGHT = 0.1
 
-def _stratum(place: Column, page_count: int, fraction: float) -> Column:
-    """Number the strata: one per place in the head, then evenly in the square root of the place."""
-    strata = fraction * page_count
-    head = round(_HEAD_SHARE_OF_SAMPLE * strata)
-    progress = (F.sqrt(place) - math.sqrt(head)) / (math.sqrt(page_count) - math.sqrt(head))
-    return F.when(place <= head, place).otherwise(F.ceil(head + (strata - head) * progress))
+# A page that needs more than this has sources with nothing to give, and would only starve others.
+_MAX_GAIN = 100.0
 
 
 def stand_ins(
-    links: DataFrame, fraction: float, keep: Sequence[int] = (), seed: int = 0
+    links: DataFrame, recruits: DataFrame, targets: Sequence[int], fraction: float
 ) -> DataFrame:
-    """``(page_id, stand_in)``: the page of similar rank that represents each page in the sample."""
+    """Each page's taxed ``rank``, ``undamped`` rank, ``kind``, and drawn ``stand_in``."""
     if not 0 < fraction <= 0.5:
         raise ValueError(f"fraction must be above 0 and at most 0.5, not {fraction}")
-    targets = degrees(simple_links(links)).select("page_id", F.col("out_links").alias("targets"))
-    pages = with_places(rank_links(links).join(targets, "page_id", "left").fillna({"targets": 0}))
-    page_count, usual_targets = pages.agg(F.count("*"), F.avg("targets")).first()
-    strata = pages.withColumn("stratum", _stratum(F.col("place"), max(page_count, 1), fraction))
-    wanted = F.col("page_id").isin(list(keep))
-    oddness = F.abs(F.col("targets") - F.lit(usual_targets))
-    lot = F.struct(~wanted, oddness, uniform_draw(F.lit(seed), "page_id"), "page_id")
-    drawn = strata.groupBy("stratum").agg(F.min_by("page_id", lot).alias("drawn"))
-    stand_in = F.when(wanted, F.col("page_id")).otherwise(F.col("drawn"))
-    return strata.join(drawn, "stratum").select("page_id", stand_in.alias("stand_in"))
+    ranks = with_places(rank_links(links, {"rank": DAMPING, "undamped": UNDAMPED}))
+    page_count = ranks.count()
+    kind = (
+        F.when(F.col("page_id").isin(list(targets)), "target")
+        .when(F.col("recruited"), "recruit")
+        .when(F.col("place") <= _HEAD_SHARE * fraction * page_count, "head")
+        .when(F.col("out_links") > 0, "linking")
+        .otherwise("dead_end")
+    )
+    pages = materialize(
+        ranks.join(degrees(links), "page_id")
+        .join(recruits.select("page_id", F.lit(True).alias("recruited")), "page_id", "left")
+        .select("page_id", "rank", "undamped", "place", kind.alias("kind"))
+    )
+    kinds = pages.groupBy("kind").agg(F.count("*").alias("pages"), F.sum("rank").alias("rank"))
+    quotas = _quotas({row.kind: row for row in kinds.collect()}, page_count, fraction)
+    strata = F.coalesce(*[F.when(F.col("kind") == name, n) for name, n in quotas.items()], F.lit(1))
+    stratum = F.struct("kind", F.ceil(F.col("position") * strata / F.col("group_size")))
+    numbered = materialize(number_within(pages, "kind", ["place"]).withColumn("stratum", stratum))
+    drawn = F.min_by("page_id", F.xxhash64("page_id"))
+    represented = with_group_totals(numbered, "stratum", {"stand_in": drawn})
+    return represented.select("page_id", "rank", "undamped", "kind", "stand_in")
+
+
+def _quotas(kinds: dict[str, Row], page_count: int, fraction: float) -> dict[str, int]:
+    """How many pages of each kind are drawn, given each kind's ``pages`` and total ``rank``."""
+    size = fraction * page_count
+    quotas = {name: kinds[name].pages for name in ("target", "head") if name in kinds}
+    if recruits := kinds.get("recruit"):
+        wanted = fraction * recruits.pages
+        if targets := kinds.get("target"):
+            wanted += (1 - fraction) * targets.pages * recruits.rank / targets.rank
+        quotas["recruit"] = max(1, round(min(wanted, recruits.pages, _RECRUIT_SHARE * size)))
+    others = {name: kind.pages for name, kind in kinds.items() if name not in quotas}
+    rate = (size - sum(quotas.values())) / max(sum(others.values()), 1)
+    return quotas | {name: max(1, round(rate * pages)) for name, pages in others.items()}
 
 
 def sample_graph(
     links: DataFrame,
     titles: DataFrame,
+    recruits: DataFrame,
+    targets: Sequence[int] = (),
     fraction: float = 0.1,
-    keep: Sequence[int] = (),
-    seed: int = 0,
+    fits: int = 2,
 ) -> DataFrame:
-    """Draw ``fraction`` of the pages, always including those in ``keep``, such as bomb targets.
+    """Draw ``fraction`` of the pages, for trying bombs from ``recruits`` on the ``targets``.
 
-    Returns counted links ``(src, src_title, dst, dst_title, link_count, redirected_links)``, where
-    the last is how many of them led to another page of the stratum in the full graph. A drawn
-    page without links has one row with a null ``dst``.
+    Returns counted links ``(src, src_title, dst, dst_title, link_count)``. A row stands for about
+    ``link_count`` links that leave its source's stratum. A drawn page without links has one row
+    with a null ``dst``. Each of the ``fits`` costs a ranking of the sample and refines its order.
     """
-    mapping = materialize(stand_ins(links, fraction, keep, seed))
-    drawn = mapping.where(F.col("page_id") == F.col("stand_in")).select("page_id")
-    drawn = materialize(attach_titles(drawn, titles))
-    skew = Skew.measure(links, "src", "dst")
-    leaving = skew.join(count_links(links), describe_end(drawn, "src"), "src")
-    redirected = F.when(F.col("dst") != F.col("stand_in"), F.col("link_count")).otherwise(0)
-    sample = materialize(
-        skew.join(leaving, mapping.toDF("dst", "stand_in"), "dst")
-        .groupBy("src", "src_title", F.col("stand_in").alias("dst"))
-        .agg(F.sum("link_count").alias("link_count"), F.sum(redirected).alias("redirected_links"))
-    )
-    linking = sample.select("src").distinct()
-    without_links = describe_end(drawn, "src").join(linking, "src", "left_anti")
+    mapping = materialize(stand_ins(links, recruits, targets, fraction))
+    drawn = materialize(attach_titles(mapping.where("page_id = stand_in"), titles))
+    sample = scratch_table(_thinned(_merged_links(links, mapping)), "sample")
+    for _ in range(fits):
+        sample = _reweighted(sample, _order_gains(sample, drawn, mapping.count()))
+    sample = _reweighted(sample, _target_gains(sample, mapping))
+    without_links = describe_end(drawn, "src").join(sample.select("src").distinct(), "src", "anti")
     return (
-        skew.join(sample, describe_end(drawn, "dst"), "dst")
+        attach_ends(sample, drawn)
         .unionByName(without_links, allowMissingColumns=True)
-        .fillna({"link_count": 0, "redirected_links": 0})
-        .select("src", "src_title", "dst", "dst_title", "link_count", "redirected_links")
+        .fillna({"link_count": 0})
+        .select("src", "src_title", "dst", "dst_title", "link_count")
+    )
+
+
+def _merged_links(links: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per pair of drawn pages, the ``expected`` links out of all that leave so many ``members``."""
+    skew = Skew.measure(links, "src", "dst")
+    flow, in_bomb = F.col("src_rank") * F.col("weight"), F.col("dst_kind").isin(_BOMB_KINDS)
+    pull = flow * F.when(F.col("dst") == F.col("dst_stand_in"), 1).otherwise(_REDIRECT_WEIGHT)
+    pairs = materialize(
+        attach_ends(link_transitions(links, skew), mapping, skew=skew)
+        .groupBy(F.col("src_stand_in").alias("src"), F.col("dst_stand_in").alias("dst"), "dst_kind")
+        .agg(
+            F.sum(flow).alias("flow"),
+            F.sum(pull).alias("pull"),
+            F.sum("link_count").alias("link_count"),
+            F.sum("weight").alias("weight"),
+        )
     )
+    totals = {
+        "links": F.sum("link_count"),
+        "members": F.sum("weight"),
+        "all_flow": F.sum("flow"),
+        "free_flow": F.sum(F.when(~in_bomb, F.col("flow"))),
+        "free_pull": F.sum(F.when(~in_bomb, F.col("pull"))),
+    }
+    spread = F.col("free_flow") * F.col("pull") / F.col("free_pull")
+    share = F.when(in_bomb, F.col("flow")).otherwise(spread) / F.col("all_flow")
+    return with_group_totals(pairs, "src", totals).withColumn("expected", share * F.col("links"))
+
+
+def _thinned(pairs: DataFrame) -> DataFrame:
+    """Keep light pairs by chance and count them up in return, so a page has the usual few rows."""
+    expected = F.round("expected", 6)
+    usual = F.when(F.col("dst_kind").isin(_BOMB_KINDS), expected).otherwise(F.round("members"))
+    count = F.round(F.greatest(expected, usual, F.lit(1))).cast("bigint").alias("link_count")
+    return pairs.where(uniform_draw("src", "dst") * usual <= expected).select("src", "dst", count)
+
+
+def _order_gains(sample: DataFrame, drawn: DataFrame, page_count: int) -> DataFrame:
+    """Per ordinary page, its share of what all drawn pages receive, over that in the sample."""
+    ranks = rank_links(sample, {"sampled": DAMPING})
+    wanted = F.col("rank") - (1 - DAMPING) / max(page_count, 1)
+    found = F.col("sampled") - (1 - DAMPING) / max(ranks.count(), 1)
+    linked = sample.select(F.col("dst").alias("page_id")).distinct()
+    pages = drawn.join(ranks, "page_id").join(linked, "page_id")
+    scale = pages.agg(F.try_divide(F.sum(found), F.sum(wanted))).first()[0] or 1.0
+    gain = F.try_divide(wanted * scale, found)
+    return pages.where(~F.col("kind").isin(_BOMB_KINDS)).select("page_id", gain)
+
+
+def _target_gains(sample: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per target, its undamped rank relative to the recruits', over that in the sample."""
+    pages = mapping.join(rank_links(sample, {"sampled": UNDAMPED}), "page_id", "left")
+    recruits = pages.where("kind = 'recruit'")
+    scale = recruits.agg(F.try_divide(F.sum("sampled"), F.sum("undamped"))).first()[0] or 1.0
+    gain = F.try_divide(F.col("undamped") * scale, "sampled")
+    return pages.where("kind = 'target'").select("page_id", gain)
+
+
+def _reweighted(sample: DataFrame, gains: DataFrame) -> DataFrame:
+    """Multiply the links into each page by its gain, if it has one. Every pair keeps a link."""
+    gained = balanced_join(sample, gains.toDF("dst", "gain"), "dst", "left")
+    gain = F.least(F.coalesce(F.round("gain", 6), F.lit(1.0)), F.lit(_MAX_GAIN))
+    count = F.greatest(F.round(F.col("link_count") * gain).cast("bigint"), F.lit(1))
+    return scratch_table(gained.select("src", "dst", count.alias("link_count")), "sample")

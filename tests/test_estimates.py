@@ -1,8 +1,9 @@
 """Each estimate keeps the accuracy that it states."""
 
 import math
+import os
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.operators import sketches, walks
 from linkloom.plans import estimates
 from linkloom.sources.tables import DataFolder
-from tests import brute_force
+from tests import brute_force, plain_queries
 from tests.support import by_key, frame, stored_links, stored_rows, tuples
 
 
@@ -109,24 +110,33 @@ def test_personal_ranks_from_traps_dead_ends_and_crowded_pages(spark, awkward_di
     assert_personal_ranks(found, stored_links(awkward_dir), starts, damping=0.6)
 
 
-def test_a_sample_ranks_and_reacts_to_a_bomb_like_the_whole(spark, sample_dir):
-    links = stored_links(sample_dir)
-    titles = dict(stored_rows(sample_dir, "page_titles"))
-    rows = tuples(estimates.sample_rank_preserving_graph(spark, sample_dir))
-    sampled = [(src, dst) for src, _, dst, _, count, _ in rows for _ in range(count)]
-    pages = {row[0] for row in rows}
-    whole, small = brute_force.ranks(links), brute_force.ranks(sampled)
-    assert len(pages) == pytest.approx(len(whole) / 10, abs=2)
+def test_no_surfer_is_cut_off_in_a_trap(spark):
+    links, start = frame(spark, [(1, 1)], "page_links"), frame(spark, [(1,)], "page_id bigint")
+    found = walks.personal_ranks(links, start, surfers_per_start=1_000_000, damping=0.5)
+    assert tuples(found) == [(1, 1, pytest.approx(1, abs=1e-4))]
+
+
+def test_a_sample_ranks_and_reacts_to_the_keyword_bomb_like_the_whole(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    links, titles = stored_links(data_dir), dict(stored_rows(data_dir, "page_titles"))
+    rows = tuples(estimates.sample_rank_preserving_graph(spark, data_dir))
+    sampled = [(src, dst) for src, _, dst, _, count in rows for _ in range(count)]
+    whole, small = (brute_force.places(brute_force.ranks(graph)) for graph in (links, sampled))
+    assert len({row[0] for row in rows}) == pytest.approx(len(whole) / 10, abs=2)
+    assert len(rows) < len(links) / 5
     assert all(row[1] == titles.get(row[0]) and row[3] == titles.get(row[2]) for row in rows)
-    assert Counter(src for src, _ in sampled) == Counter(src for src, _ in links if src in pages)
-
-    assert max(small, key=small.get) == max(whole, key=whole.get)
-    before = brute_force.places({page: whole[page] for page in small})
-    after = brute_force.places(small)
-    assert np.corrcoef([(before[page], after[page]) for page in small], rowvar=False)[0, 1] > 0.7
-
-    target = min(page for page in titles if titles[page] == "Rocky_Mountain_National_Park")
-    assert target in pages
-    for graph, ranks in ((links, whole), (sampled, small)):
-        bomb = [(page, target) for page in list(ranks)[::2]]
-        assert brute_force.places(brute_force.ranks(graph + bomb))[target] <= 3
+    for count, overlap in ((1, 1), (10, 9), (100, 80)):
+        assert len(set(list(whole)[:count]) & set(list(small)[:count])) >= overlap
+    among_drawn = {page: place for place, page in enumerate(sorted(small, key=whole.get))}
+    assert np.corrcoef([among_drawn[page] for page in small], list(small.values()))[0, 1] > 0.7
+
+    target = min(page for page in titles if titles[page] == plain_queries.TARGET)
+
+    def lift(graph, damping):
+        pages, lists = brute_force.pages_of(graph), plain_queries.as_lists(graph)
+        bomb = [(page, [page, target]) for page in pages if "surfing" in (titles.get(page) or "")]
+        before, after = (plain_queries.rank(each, damping) for each in (lists, lists + bomb))
+        return after[target] / before[target]
+
+    for damping in (0.85, 1.0):
+        assert 0.5 <= lift(sampled, damping) / lift(links, damping) <= 2

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -25,30 +26,33 @@ def test_a_plan_reaches_the_goal_and_needs_all_its_recruits(spark):
     draw = random.Random(0)
     links = [(src, int(40 * draw.random() ** 2)) for src in range(60) for _ in range(4)]
     before = brute_force.places(brute_force.ranks(links))
-    targets = {1: 55, 2: 0, 3: 99, 4: 55}
-    titles = frame(spark, [(page, f"P{page}") for page in (*range(60), 99)], "page_titles")
-    campaigns = [(campaign, "", f"P{page}") for campaign, page in targets.items()]
-    campaigns.append((5, "", "No_such_page"))
+    aims = {1: ("P1", 55), 2: ("P1", 0), 3: ("P1", 99), 4: ("P59", 55), 5: ("P1", "No_such_page")}
+    titles = {page: f"P{page}" for page in (*range(60), 99)}
+    campaigns = [(campaign, keyword, f"P{page}") for campaign, (keyword, page) in aims.items()]
+    tables = {"page_links": links, "page_titles": titles.items(), "campaigns": campaigns}
+    found = smallest_bomb_plans(*[frame(spark, tables[name], name) for name in tables], goal=3)
     plans = defaultdict(list)
-    found = smallest_bomb_plans(
-        frame(spark, links, "page_links"), titles, frame(spark, campaigns, "campaigns"), goal=3
-    )
     for row in found.orderBy("strength_place").collect():
-        plans[row.campaign_id].append(row)
+        plans[row.campaign_id, row.drawn_from].append(row)
 
     def place_with(recruits, target):
         bombed = links + [(page, target) for page in recruits]
         return brute_force.places(brute_force.ranks(bombed)).get(target, len(before) + 1)
 
-    assert plans.keys() == targets.keys()
-    for campaign, target in targets.items():
-        plan = plans[campaign][0]
-        recruits = [row.page_id for row in plans[campaign] if row.page_id is not None]
+    assert set(plans) == set(product([1, 2, 3, 4], ["all_pages", "keyword_pages"]))
+    for (campaign, drawn_from), rows in plans.items():
+        plan, (keyword, target) = rows[0], aims[campaign]
+        pool = {page for page in titles if drawn_from == "all_pages" or keyword in titles[page]}
+        recruits = [row.page_id for row in rows if row.page_id is not None]
         assert (plan.plan_size, plan.place_before) == (len(recruits), before.get(target))
-        assert plan.place_after == place_with(recruits, target) <= 3
-        assert not recruits or place_with(recruits[:-1], target) > 3
-    assert plans[1][0].plan_size > 1
-    assert plans[2][0].plan_size == 0
+        if plan.outcome == "not_enough":
+            assert not recruits and place_with(pool, target) > 3
+        else:
+            assert set(recruits) <= pool and plan.place_after == place_with(recruits, target) <= 3
+            assert not recruits or place_with(recruits[:-1], target) > 3
+    assert plans[1, "all_pages"][0].plan_size > 1
+    outcomes = [plans[campaign, "keyword_pages"][0].outcome for campaign in (1, 2, 4)]
+    assert outcomes == ["lifted", "already_there", "not_enough"]
 
 
 def test_campaigns_beyond_one_pass_are_swept_too(spark, awkward_dir, monkeypatch):
