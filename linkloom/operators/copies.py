@@ -7,8 +7,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import weak_components
 from linkloom.operators.sets import class_items, count_shared, equal_set_classes, sharing_an_item
-from linkloom.operators.skew import Skew, many_to_many_join, with_group_totals
+from linkloom.operators.skew import Skew, balanced_join, many_to_many_join, with_group_totals
 from linkloom.runtime import materialize, scratch_table
 
 
@@ -33,8 +34,37 @@ def copied_link_lists(
     """All pairs of pages whose sets of targets have at least the Jaccard similarity ``threshold``.
 
     Returns ``(page_a, page_b, shared, similarity)`` with ``page_a < page_b``. A group of k copies
-    is compared once but yields k (k - 1) / 2 rows; :func:`copied_list_groups` describes it in k.
+    is compared once but yields k (k - 1) / 2 rows; :func:`near_list_groups` describes it in k.
     """
+    classes, near = _near_classes(links, threshold, min_size)
+    repeated = classes.where(F.col("owner") != F.col("class_id"))
+    equal = repeated.select("class_id", "class_id", "size", F.lit(1.0)).distinct()
+    return _page_pairs(materialize(near.union(equal)), classes)
+
+
+def near_list_groups(
+    links: DataFrame, threshold: Fraction = Fraction(4, 5), min_size: int = 5
+) -> DataFrame:
+    """``(page_id, set_size, group_id, group_size)``: pages that chains of similar sets connect.
+
+    These are the components of :func:`copied_link_lists`, found without listing pairs of pages.
+    """
+    classes, near = _near_classes(links, threshold, min_size)
+    heads = classes.where(F.col("owner") == F.col("class_id")).select("owner").toDF("page_id")
+    groups = weak_components(near.select("a", "b").toDF("src", "dst"), heads, "group")
+    leaders = groups.select("page_id", "group_id").toDF("class_id", "group_id")
+    pages = materialize(balanced_join(classes, leaders, "class_id"))
+    return (
+        with_group_totals(pages, "group_id", {"group_size": F.count("*")})
+        .select("owner", "size", "group_id", "group_size")
+        .toDF("page_id", "set_size", "group_id", "group_size")
+    )
+
+
+def _near_classes(
+    links: DataFrame, threshold: Fraction, min_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The classes of equal sets, and ``(a, b, shared, similarity)`` for the similar ones."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
 
@@ -63,9 +93,7 @@ def copied_link_lists(
         .where(similar(shared, sizes))
         .select("a", "b", shared, (shared / (sizes - shared)).alias("similarity"))
     )
-    repeated = classes.where(F.col("owner") != F.col("class_id"))
-    equal = repeated.select("class_id", "class_id", size, F.lit(1.0)).distinct()
-    return _page_pairs(materialize(near.union(equal)), classes)
+    return classes, near
 
 
 def _page_pairs(class_pairs: DataFrame, classes: DataFrame) -> DataFrame:

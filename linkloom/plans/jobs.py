@@ -1,4 +1,4 @@
-"""The file-to-file ranking jobs, run on the archived dump."""
+"""The folder-to-folder jobs, run on the archived dump and the store."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.jobs.maintenance import import_dump, undo_link_bombs
 from linkloom.jobs.ranking import run_idealized, run_link_bomb, run_taxed
 from linkloom.jobs.resumable import run_resumable
+from linkloom.jobs.stores import GraphStore
 from linkloom.runtime import scratch_path
 from linkloom.sources.tables import DataFolder
 
@@ -45,3 +47,16 @@ def job_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = run_resumable(spark, *paths, **options)
     resumed_from = F.lit(outcome.resumed_from).alias("resumed_from")
     return outcome.report.select("page_id", "title", "rank", resumed_from)
+
+
+def job_import_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the dump into a copy of the store, keeping known ids; every page with its changes."""
+    data, store = DataFolder(spark, data_dir), scratch_path(spark, "store")
+    GraphStore(spark, store).publish(data.titles(), data.table("page_links"))
+    return import_dump(spark, *data.restore_dump(), store)
+
+
+def job_undo_link_bombs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the edited graph without its link bombs, and show how far each target falls back."""
+    data, output = DataFolder(spark, data_dir), scratch_path(spark, "cleaned")
+    return undo_link_bombs(data.links(), data.table("link_events"), data.titles(), output)

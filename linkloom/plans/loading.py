@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.operators import adjacency, editions, profile, report, titles
 from linkloom.runtime import materialize, scratch_path, scratch_table
 from linkloom.sources.dump import read_titles, write_dump
-from linkloom.sources.report import read_report_lines, write_ranking
+from linkloom.sources.report import read_report_head, read_report_lines, write_ranking
 from linkloom.sources.tables import DataFolder
 
 DRAFT_MARK = "_(draft)"
@@ -16,7 +16,7 @@ WITHHELD_TITLE = "Withheld_page"
 
 def load_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the well-formed link lines as a typed adjacency table."""
-    lists = adjacency.out_degrees(DataFolder(spark, data_dir).dump_adjacency())
+    lists = adjacency.out_degrees(DataFolder(spark, data_dir).dump_lists())
     return scratch_table(lists, "adjacency")
 
 
@@ -34,7 +34,7 @@ def load_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transition_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump's weighted edges, one per linked pair, for other graph jobs."""
-    edges = adjacency.transitions(DataFolder(spark, data_dir).dump_adjacency())
+    edges = adjacency.transitions(DataFolder(spark, data_dir).dump_lists())
     return scratch_table(adjacency.sum_transitions(edges), "transitions")
 
 
@@ -59,6 +59,11 @@ def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scratch_table(audited, "report")
 
 
+def report_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first ten lines of the old report's files, without reading the rest."""
+    return read_report_head(spark, DataFolder(spark, data_dir).restore("report_lines"))
+
+
 def export_link_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store as link and title files, with pages renumbered in title order."""
     data = DataFolder(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import diagnostics, focused, hubs, pagerank, pruning, report
+from linkloom.operators import agreement, diagnostics, focused, hubs, pagerank, pruning, report
 from linkloom.operators.convergence import settled_ranks
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.titles import attach_titles
@@ -108,3 +108,9 @@ def rank_movers_since_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     old = report.parse_report(number_rows(data.table("report_lines"), FILE_ORDER, "place"))
     return report.movers_since_report(pagerank.rank_links(data.links()), data.titles(), old)
+
+
+def ranking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the two ranks, link counts and outside scores agree on the order of pages."""
+    data = DataFolder(spark, data_dir)
+    return agreement.ranking_agreement(data.links(), data.table("page_scores"))

@@ -50,7 +50,7 @@ def campaign_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def smallest_bomb_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and verify a few pages whose new links put each campaign's target in the top ten."""
+    """Per campaign, verified few pages and few keyword pages that put its target in the top ten."""
     data = DataFolder(spark, data_dir)
     return exposure.smallest_bomb_plans(data.links(), data.titles(), data.table("campaigns"))
 
@@ -81,6 +81,12 @@ def target_rank_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.rank_origins(data.links(), target_id)
 
 
+def campaign_target_rank_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every campaign target's taxed rank back to its origins, before and after the bomb."""
+    data = DataFolder(spark, data_dir)
+    return campaigns.campaign_rank_origins(data.links(), data.titles(), data.table("campaigns"))
+
+
 def rank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the links of known spam pages, rank again, and show who had profited."""
     data = DataFolder(spark, data_dir)

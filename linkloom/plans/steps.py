@@ -26,12 +26,12 @@ def read_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of entries on each link line."""
-    return adjacency.out_degrees(DataFolder(spark, data_dir).dump_adjacency()).drop("dsts")
+    return adjacency.out_degrees(DataFolder(spark, data_dir).dump_lists()).drop("dsts")
 
 
 def transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the dump with the share of rank that it carries."""
-    return adjacency.transitions(DataFolder(spark, data_dir).dump_adjacency())
+    return adjacency.transitions(DataFolder(spark, data_dir).dump_lists())
 
 
 def count_pages(spark: SparkSession, data_dir: str) -> DataFrame:
