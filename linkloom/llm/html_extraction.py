@@ -8,6 +8,9 @@ headings and short paragraphs.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from linkloom.llm.documents import whole_text
 from linkloom.llm.html_lines import Element, Line, split_lines
 
-# The share of the regions' text that an element must hold to be the article's container.
-_CONTAINER_SHARE = 0.6
+# Text under the page's headline counts so many times as much as text elsewhere.
+_HEADLINE_BONUS = 6
+_LONE_BLOCK_SHARE = 0.8
 
 # Elements that can hold a whole article, as opposed to a paragraph, list or quotation in it.
 _CONTAINERS = frozenset(["", "article", "body", "div", "form", "html", "main", "section", "td"])
@@ -51,26 +55,29 @@ def _article(lines: list[Line], kernel: np.ndarray) -> list[str]:
     ratios = np.log1p(prose / np.array([max(line.tags, 1) for line in lines]))
     smoothed = _smooth(ratios, kernel)
     in_region = (prose > 0) & (smoothed >= min(_threshold(smoothed), smoothed[prose > 0].max()))
-    chosen = np.zeros(len(lines), bool)
-    for container in _containers(lines, prose * in_region):
-        for index in range(container.first_line, container.end_line):
-            chosen[index] = _belongs(lines[index], container)
-    return [line.text for line, kept in zip(lines, chosen) if kept]
+    weights = prose * in_region
+    main = _main_container(lines, prose, weights)
+    held = [at for part in _parts(lines, main, weights) for at in _lines_of(lines, part)]
+    headline = _headline_above(lines, held[0]) if held and main.tag != "article" else []
+    return [lines[at].text for at in headline + held]
 
 
 def _prose_chars(lines: list[Line]) -> np.ndarray:
     """Each line's characters outside links, where they can be part of the article.
 
-    If the page marks its article, nothing else counts. Forms count only if they wrap everything.
+    A suspect element counts only if it has the headline, or is a form around everything. If the
+    page marks its article, nothing else counts.
     """
     prose = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
-    for preferred in (
-        [line.block.in_article for line in lines],
-        [not line.block.in_form for line in lines],
-    ):
-        if (prose * preferred).any():
-            prose = prose * preferred
-    return prose
+    amounts: Counter[Element | None] = Counter()
+    for line, chars in zip(lines, prose.tolist()):
+        amounts[line.block.suspect] += chars
+    titled = [line.block.suspect for line in lines if line.block.tag == "h1"]
+    forms = [each for each in amounts if each and each.tag == "form" and not amounts[None]]
+    wrapper = max([None, *titled, *forms], key=amounts.__getitem__)
+    prose = prose * [line.block.suspect is wrapper for line in lines]
+    marked = prose * [line.block.in_article for line in lines]
+    return marked if marked.any() else prose
 
 
 def _smooth(ratios: np.ndarray, kernel: np.ndarray) -> np.ndarray:
@@ -86,57 +93,69 @@ def _threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _containers(lines: list[Line], weights: np.ndarray) -> list[Element]:
-    """The element that holds most of the regions' text, and its like-named siblings."""
-    before = np.concatenate([[0], np.cumsum(weights)])
-
-    def held(element: Element) -> int:
-        return before[element.end_line] - before[element.first_line]
-
-    # An element with over half of the weight holds the line at its middle.
-    main = lines[np.searchsorted(before, before[-1] / 2) - 1].block
-    while main.tag not in _CONTAINERS or held(main) < _CONTAINER_SHARE * before[-1]:
-        main = main.parent
-    main = _with_title(lines, _marked_article(main))
-    if not main.names:
-        return [main]
-    return [
-        sibling
-        for sibling in _children(lines, main.parent)
-        if (sibling.tag, sibling.names) == (main.tag, main.names) and held(sibling)
-    ]
-
-
-def _marked_article(element: Element) -> Element:
-    """The nearest ``article`` around an element, else the outermost element marked as content."""
-    while element.tag != "article" and element.parent and element.parent.in_article:
+def _container(line: Line) -> Element:
+    """The element of which a line is a paragraph."""
+    element = line.block
+    while element.parent and element.tag != "article" and element is not element.suspect:
+        is_paragraph = element is line.block and element.end_line - element.first_line == 1
+        if element.tag in _CONTAINERS and not is_paragraph:
+            break
         element = element.parent
     return element
 
 
-def _with_title(lines: list[Line], body: Element) -> Element:
-    """The parent of an unmarked article body if that begins with the headline, else the body."""
-    parent = body.parent
-    if body.in_article or parent is None or parent.tag in ("", "html", "body"):
-        return body
-    titled = parent.first_line < body.first_line and lines[parent.first_line].block.tag == "h1"
-    return parent if titled else body
-
-
-def _children(lines: list[Line], parent: Element) -> list[Element]:
-    """The child elements of ``parent`` that hold lines."""
-    children, index = [], parent.first_line
-    while index < parent.end_line:
-        child = lines[index].block
-        while child is not None and child.parent is not parent:
-            child = child.parent
-        if child is not None:
-            children.append(child)
-        index = max(index + 1, child.end_line if child else 0)
-    return children
-
-
-def _belongs(line: Line, container: Element) -> bool:
-    """Whether a line in the article's container is neither a form nor an entry of a link list."""
-    linked = 2 * line.link_chars > len(line.text) and line.block.tag in ("div", "li", "td")
-    return not linked and line.block.in_form == container.in_form
+def _main_container(lines: list[Line], prose: np.ndarray, weights: np.ndarray) -> Element:
+    """The container with the most region text of its own, or the ``article`` around that.
+
+    A thread of comments may outweigh the article, but it is spread over many containers.
+    """
+    scores: Counter[Element] = Counter()
+    for at in np.flatnonzero(weights):
+        scores[_container(lines[at])] += weights[at]
+    below_headline = [at for at in np.flatnonzero(prose) if at and lines[at - 1].block.tag == "h1"]
+    for container in {_container(lines[at]) for at in below_headline}:
+        scores[container] *= _HEADLINE_BONUS
+    article = best = max(scores, key=lambda element: (scores[element], -element.first_line))
+    while article.in_article and article.tag != "article":
+        article = article.parent
+    if article.tag == "article" and article.suspect is best.suspect:
+        return article
+    # A container without a headline that is nearly all one block is the page around that block.
+    heaviest = lines[weights.argmax()]
+    alone = _container(heaviest) is best and weights.max() > _LONE_BLOCK_SHARE * scores[best]
+    return heaviest.block if alone and heaviest.block.tag in _CONTAINERS else best
+
+
+def _parts(lines: list[Line], main: Element, weights: np.ndarray) -> list[Element]:
+    """The main container, and its siblings of the same kind that hold a region."""
+    if main.parent is None or not (main.names or main.tag == "section"):
+        return [main]
+    parts, at = [], main.parent.first_line
+    while at < main.parent.end_line:
+        sibling = lines[at].block
+        while sibling is not None and sibling.parent is not main.parent:
+            sibling = sibling.parent
+        end = max(at + 1, sibling.end_line if sibling else 0)
+        alike = sibling and (sibling.tag, sibling.names) == (main.tag, main.names)
+        if alike and weights[at:end].any():
+            parts.append(sibling)
+        at = end
+    return parts
+
+
+def _lines_of(lines: list[Line], container: Element) -> Iterator[int]:
+    """A container's lines up to any comments, without suspect elements and lists of links."""
+    for at in range(container.first_line, container.end_line):
+        line = lines[at]
+        if line.opens_discussion and at > container.first_line:
+            return
+        linked = 2 * line.link_chars > len(line.text) and line.block.tag in ("div", "li", "td")
+        if not linked and line.block.suspect is container.suspect:
+            yield at
+
+
+def _headline_above(lines: list[Line], first: int) -> list[int]:
+    """The line just before an article that lacks its headline, if it is one."""
+    above, own = lines[first - 1].block, lines[first].block
+    is_headline = first and above.tag == "h1" != own.tag and above.suspect is own.suspect
+    return [first - 1] if is_headline else []

@@ -29,7 +29,7 @@ _ENDED_BY = {
     **dict.fromkeys(_HEADINGS, _HEADINGS),
 }
 
-# Elements, roles and words in a class or id that mark page furniture, as opposed to content.
+# Elements and roles that are page furniture, as opposed to content.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer iframe menu nav noscript object script select style"
     " svg template textarea title video".split()
@@ -38,6 +38,8 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
     " search".split()
 )
+
+# Words in a class or id that suggest furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent"
     " cookie cookies foot footer gdpr masthead menu modal nav navbar navigation newsletter notice"
@@ -48,19 +50,27 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset("has no with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DISCUSSION_HEADING = re.compile(
+    r"(\d+ |reader |user )?(comments?|responses|replies)( \(?\d+\)?)?|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, which holds the page's lines from ``first_line`` up to ``end_line``."""
+    """An element, which holds the page's lines from ``first_line`` up to ``end_line``.
+
+    ``suspect`` is the nearest element around it that is a form or is named like furniture. That is
+    only a hint, since some sites wrap a whole page in one.
+    """
 
     tag: str
     parent: Element | None = None
     names: str = ""
     furniture: bool = False
     in_article: bool = False
-    in_form: bool = False
+    suspect: Element | None = None
     block: Element | None = None
     first_line: int = 0
     end_line: int = 0
@@ -75,6 +85,11 @@ class Line:
     link_chars: int
     block: Element
 
+    @property
+    def opens_discussion(self) -> bool:
+        """Whether this is the heading of the readers' comments."""
+        return self.block.tag in _HEADINGS and bool(_DISCUSSION_HEADING.fullmatch(self.text))
+
 
 def split_lines(html: str) -> list[Line]:
     """The lines of a page in order. Furniture gives no line, but its tags count for the next."""
@@ -114,7 +129,8 @@ class _LineParser(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self._stack[-1].furniture:
+        element = self._stack[-1]
+        if not element.furniture and element.suspect is element.block.suspect:
             self._pieces.append(data)
             if self._open["a"]:
                 self._link_chars += len(data.strip())
@@ -132,21 +148,17 @@ class _LineParser(HTMLParser):
     def _element(self, tag: str, attrs: dict[str, str | None]) -> Element:
         parent = self._stack[-1]
         content = tag in ("article", "main") or attrs.get("role") in ("article", "main")
+        described = bool(attrs) and tag not in ("html", "body")
         furniture = (
             parent.furniture
             or tag in _FURNITURE_TAGS
             or (tag == "header" and not parent.in_article)
-            or (bool(attrs) and tag not in ("html", "body") and _marks_furniture(attrs, parent))
-        )
-        element = Element(
-            tag,
-            parent,
-            attrs.get("class") or "",
-            furniture,
-            content or parent.in_article,
-            tag == "form" or parent.in_form,
-            first_line=len(self.lines),
+            or (described and _is_declared_furniture(attrs))
         )
+        names, in_article = attrs.get("class") or "", content or parent.in_article
+        element = Element(tag, parent, names, furniture, in_article, first_line=len(self.lines))
+        suspected = tag == "form" or (described and _is_named_like_furniture(attrs, in_article))
+        element.suspect = element if suspected else parent.suspect
         element.block = element if tag in _BLOCKS else parent.block
         return element
 
@@ -176,14 +188,15 @@ class _LineParser(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
-def _marks_furniture(attrs: dict[str, str | None], parent: Element) -> bool:
-    if "hidden" in attrs or attrs.get("aria-hidden") == "true":
-        return True
-    if attrs.get("role") in _FURNITURE_ROLES or _HIDDEN_STYLE.search(attrs.get("style") or ""):
-        return True
+def _is_declared_furniture(attrs: dict[str, str | None]) -> bool:
+    hidden = "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
+    return hidden or attrs.get("aria-hidden") == "true" or attrs.get("role") in _FURNITURE_ROLES
+
+
+def _is_named_like_furniture(attrs: dict[str, str | None], in_article: bool) -> bool:
     for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
-        site_header = not parent.in_article and words - {"site", "page"} == {"header"}
+        site_header = not in_article and words - {"site", "page"} == {"header"}
         if (site_header or words & _FURNITURE_WORDS) and not words & _LAYOUT_WORDS:
             return True
     return False
