@@ -153,3 +153,20 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_rules,
+        line_dedup,
+        html_extraction,
+        simhash_near_dedup,
+        secret_scan,
+        warc_round_trip,
+        source_mixing,
+        quality_classifier,
+        language_id,
+        decontamination,
+    )
+}

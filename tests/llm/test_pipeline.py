@@ -1,22 +1,15 @@
 """The stages together, and every query on odd and empty tables. All texts are made up."""
 
-import inspect
-
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from linkloom.llm import queries
+from linkloom.llm.__main__ import main
+from linkloom.llm.queries import QUERIES
 from linkloom.runtime import scratch_table
 from tests.llm.support import prose, records, write_corpus
 
-QUERIES = {
-    name: function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__
-}
-
 # Names that the operators use for results or along the way.
 CLASHING = "doc row score Words size rows lines fingerprint origin copies epoch place a.b _shard"
 
@@ -50,6 +43,13 @@ def test_every_odd_row_gets_a_result(spark, odd_dir, name):
     assert sorted(ids, key=str) == [0, 1, 10, 10, 10, 2, 3, 4, 5, None, None]
 
 
+def test_the_command_line_writes_to_a_new_folder_only(spark, odd_dir, tmp_path):
+    command = ["html_extraction", odd_dir, str(tmp_path / "result")]
+    main(command)
+    assert pq.read_table(command[-1]).num_rows == 11
+    pytest.raises(FileExistsError, main, command)
+
+
 @pytest.mark.parametrize("query", [*QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, {})).collect() == []
