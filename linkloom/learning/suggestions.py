@@ -37,14 +37,16 @@ def page_groups(
     centre moves by more than ``tolerance``.
     """
     pages = materialize(endpoints(links))
-    if not (page_count := pages.count()):
-        return pages.withColumn("group", F.lit(0))
+    page_count = pages.count()
     # K-means draws its first centres by position, so the layout must depend on the data alone.
     partitions = max(_MIN_PARTITIONS, math.ceil(page_count / _VECTORS_PER_PARTITION))
     vectors = page_vectors(links, pages, seed=seed).repartition(partitions, "page_id")
     points = materialize(vectors.sortWithinPartitions("page_id")).select(
         "page_id", array_to_vector(F.col("embedding")).alias("features")
     )
+    # Spark's estimator does not take the one-group case, whose answer is plain.
+    if (groups := min(groups, points.select("features").distinct().count())) < 2:
+        return pages.withColumn("group", F.lit(0))
     means = KMeans(k=groups, seed=seed, tol=tolerance, maxIter=UNLIMITED, predictionCol="group")
     return materialize(means.fit(points).transform(points).select("page_id", "group"))
 

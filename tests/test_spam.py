@@ -26,7 +26,7 @@ def test_a_plan_reaches_the_goal_and_needs_all_its_recruits(spark):
     draw = random.Random(0)
     links = [(src, int(40 * draw.random() ** 2)) for src in range(60) for _ in range(4)]
     before = brute_force.places(brute_force.ranks(links))
-    aims = {1: ("P1", 55), 2: ("P1", 0), 3: ("P1", 99), 4: ("P59", 55), 5: ("P1", "No_such_page")}
+    aims = {1: ("1", 55), 2: ("P1", 0), 3: ("P1", 99), 4: ("P59", 55), 5: ("P1", "No_such_page")}
     titles = {page: f"P{page}" for page in (*range(60), 99)}
     campaigns = [(campaign, keyword, f"P{page}") for campaign, (keyword, page) in aims.items()]
     tables = {"page_links": links, "page_titles": titles.items(), "campaigns": campaigns}
