@@ -21,6 +21,8 @@ from linkloom.operators.skew import Skew, attach_ends, with_group_totals
 from linkloom.operators.titles import attach_titles
 from linkloom.runtime import materialize, scratch_table
 
+_HIGHEST_ID = 2**63 - 1
+
 
 def _usable_titles(dump_titles: DataFrame, titles: DataFrame) -> DataFrame:
     """``(page_id, title, in_dump)`` for the pages of both editions that have a non-empty title."""
@@ -144,6 +146,8 @@ def assign_ids(dump_titles: DataFrame, titles: DataFrame, links: DataFrame) -> D
     highest = stored_ids.agg(F.max(page_id)).first()[0] or 0
     kept = matched.where(page_id.isNotNull())
     new = number_rows(matched.where(page_id.isNull()), ["dump_id"], "page_id")
+    if highest + new.count() > _HIGHEST_ID:
+        raise OverflowError(f"the store's id {highest} leaves no room for the new pages")
     groups = {
         "kept": kept,
         "new": new.withColumn("page_id", page_id + highest),

@@ -4,14 +4,13 @@ import pytest
 
 from linkloom.plans import all_queries
 from tests.plain_queries import PlainQueries
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, tuples, write_tables
 
 NAMES = [name for name in vars(PlainQueries) if not name.startswith("_")]
 
 # These have no SQL, so nothing else runs them on the corner cases.
 WITHOUT_SQL = [
     "report_top_ten",
-    "job_import_dump",
     "job_undo_link_bombs",
     "ranking_agreement",
     "approx_copied_list_groups",
@@ -36,3 +35,20 @@ def test_on_the_sample(spark, sample_dir, plain, name):
 def test_on_corner_cases_with_hot_keys(spark, awkward_dir, hot_keys, name):
     expected = getattr(PlainQueries(awkward_dir), name)()
     assert_same_rows(tuples(all_queries()[name](spark, awkward_dir)), expected)
+
+
+def test_an_import_pairs_repeated_titles_in_order(spark, tmp_path, hot_keys):
+    tables = {
+        "title_lines": [("titles", n, title) for n, title in enumerate(["", "B", *"AAAAAA", "C"])],
+        "link_lines": [(0, "3: 4 4 9 1 77"), (1, "1: 2"), (2, "8: 8 2")],
+        "page_titles": [*[(2 * n, "A") for n in range(4)], (1, "B"), (3, "B"), (5, ""), (7, None)],
+        "page_links": [(0, 2), (0, 3), (3, 0), (40, None)],
+    }
+    folder = write_tables(tmp_path, tables)
+    found = all_queries()["job_import_dump"](spark, folder)
+    assert_same_rows(tuples(found), PlainQueries(folder).job_import_dump())
+
+
+def test_an_import_stops_if_no_ids_are_left(spark, awkward_dir):
+    with pytest.raises(OverflowError):
+        all_queries()["job_import_dump"](spark, awkward_dir)
