@@ -33,7 +33,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, separator: str = " "
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. Character references are decoded and white space in a block becomes one space.
     ``sigma`` is the width of the smoothing, in lines. Broken markup is read leniently. A page that
-    is null or has no article gives an empty text. Each row is read alone, repeated or not.
+    is null or has no article gives an empty text. Each row is read alone, repeated or not, so an
+    empty table stays empty. Other columns pass through, but an earlier ``text`` is replaced.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")

@@ -69,7 +69,8 @@ def identify_languages(
     - ``language`` is the best one, or ``und`` if the margin is under ``min_margin``.
 
     If a text is null or has no letter, or there is no dictionary, both names are ``und`` and both
-    numbers are zero.
+    numbers are zero. Each row is judged alone, repeated or not, so an empty table stays empty.
+    Other columns pass through unless a result has their name.
     """
     names = np.array([*dictionaries, UNDETERMINED])
     contents = list(dictionaries.values())

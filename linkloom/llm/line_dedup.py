@@ -84,7 +84,8 @@ def remove_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
     A row that is repeated whole is one document, not a copy of itself.
 
     Adds ``n_removed_lines``, ``removed_runs`` (0-based line spans, end exclusive) and
-    ``origin_doc_ids``. Every row is returned.
+    ``origin_doc_ids``, replacing columns of those names. Every row is returned, however long, so an
+    empty table stays empty. A null id is the earliest, and is not listed as an origin.
     """
     removed = F.coalesce("removed", F.array())
     return unpacked(

@@ -70,7 +70,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
 
     A null source is a source of its own. One that ``weights`` lacks, or gives a null or negative
     weight, is left out; the weights of one listed twice add up. Documents without words get no
-    copy. Repeated rows each add to the size and get equal copies.
+    copy. Repeated rows each add to the size and get equal copies. A long text is never cut, a null
+    id is an id like any other, other columns are ignored, and an empty table gives no rows.
     """
     plan = _plan(documents, weights, recipe)
     return plan.select("*", F.explode(indexes(F.col("rows")))).select(

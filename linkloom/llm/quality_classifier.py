@@ -87,7 +87,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: Forest) -> DataFrame:
     """Add ``score``, the chance that a text is good. It depends on nothing but the whole text.
 
-    Null texts score as empty ones, and equal texts score alike.
+    Null texts score as empty ones, and equal texts score alike, whatever their ids. An empty table
+    stays empty. Other columns pass through, but an earlier ``score`` is replaced.
     """
     return documents.withColumn("score", _score(model))
 

@@ -72,7 +72,8 @@ def clean_lines(
 
     Adds ``clean_text``, ``n_<rule>_lines`` for each rule, ``lost_share`` (of the characters in
     lines with a word) and ``accepted``. A loss of exactly ``max_lost_share`` is accepted. A null,
-    empty or blank text has ``lost_share`` 1. Each row is judged alone, repeated or not.
+    empty or blank text has ``lost_share`` 1. Each row is judged alone and whole, repeated or not,
+    so an empty table stays empty. Other columns pass through unless a result has their name.
     """
 
     def judge(line: Column) -> Column:

@@ -108,7 +108,8 @@ def scan_secrets(documents: DataFrame, model: FormatModel, min_log_odds: float =
     Every match of :data:`PATTERNS` is a span of that ``kind``; kinds may overlap, and tie in the
     order listed. Any other token of 16 or more characters is a span of kind ``inferred`` if a
     ``format`` explains it better than ordinary text does, by ``log_odds`` of ``min_log_odds`` or
-    more. A null or empty text has no spans. Each row is scanned alone, repeated or not.
+    more. A null or empty text has no spans. Each row is scanned alone, repeated or not, so an empty
+    table stays empty. Other columns pass through, but an earlier ``secrets`` is replaced.
     """
 
     def judged(text: str, spans: list[_Span]) -> Iterator[_Span]:

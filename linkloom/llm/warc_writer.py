@@ -28,7 +28,8 @@ def write_archives(
     The payload is the html in UTF-8, empty if null. Of equal payloads with ``min_revisit_bytes`` or
     more, the largest ``page_id`` is the ``response`` and the others are ``revisit`` records. Rows
     that tie for it are all responses, and a null id counts as the smallest. A null url is written
-    as ``about:blank``. Other columns are ignored.
+    as ``about:blank``. Long payloads are kept whole, other columns are ignored, and an empty table
+    gives an archive without records.
     """
     records = _with_originals(pages, min_revisit_bytes).select(_record(captured_at))
     # These streams are rewritten record by record, so harder compression would be wasted.
