@@ -2,6 +2,10 @@
 
 Every stage takes ``(spark, docs, sf_dir)``. Its result is stored as Parquet under
 ``spark.checkpoint.dir`` and read back, so a lost executor never repeats an earlier stage.
+
+Stages read whole texts, pass further columns through under any name, and turn an empty table into
+an empty one. A null id is an id like any other. Repeated rows share every decision, until the
+near-duplicate stage keeps one of them.
 """
 
 from __future__ import annotations
