@@ -30,10 +30,14 @@ class DumpPaths(NamedTuple):
     titles: str
 
 
+def _stored_parse(lines: DataFrame) -> DataFrame:
+    damaged_text = F.when(F.col("reason").isNotNull(), F.col("line"))
+    return materialize(parse_link_lines(lines).withColumn("line", damaged_text))
+
+
 def read_parsed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parse and store link files. Only malformed lines keep their ``line``, beside a ``reason``."""
-    damaged_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-    return materialize(parse_link_lines(read_lines(spark, path)).withColumn("line", damaged_text))
+    return _stored_parse(read_lines(spark, path))
 
 
 def accepted_lists(parsed: DataFrame, on_malformed: OnMalformed) -> DataFrame:
@@ -45,26 +49,32 @@ def accepted_lists(parsed: DataFrame, on_malformed: OnMalformed) -> DataFrame:
     return well_formed(parsed)
 
 
-def read_adjacency(
-    spark: SparkSession,
-    path: str,
-    on_malformed: OnMalformed = "fail",
-    quarantine: str | None = None,
+def load_link_lines(
+    lines: DataFrame, on_malformed: OnMalformed = "fail", quarantine: str | None = None
 ) -> DataFrame:
-    """Read link files as a stored table ``(src, dsts)`` with one row per line.
+    """Parse rows with a ``line`` into a stored adjacency table, keeping their other columns.
 
     Args:
-        spark: The session.
-        path: A file or a folder of files.
+        lines: The raw lines.
         on_malformed: ``fail`` raises :class:`MalformedLineError`; ``drop`` skips such lines.
         quarantine: A new folder that receives the malformed lines and their reasons as Parquet.
     """
-    parsed = read_parsed_lines(spark, path)
+    parsed = _stored_parse(lines)
     if quarantine:
         malformed(parsed).write.parquet(quarantine)
     return accepted_lists(parsed, on_malformed)
 
 
+def read_adjacency(
+    spark: SparkSession,
+    path: str,
+    on_malformed: OnMalformed = "fail",
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Read link files as ``(src, dsts)``, one row per line. See :func:`load_link_lines`."""
+    return load_link_lines(read_lines(spark, path), on_malformed, quarantine)
+
+
 def read_titles(spark: SparkSession, path: str) -> DataFrame:
     """Read title files as ``(page_id, title)``. Blank lines keep their number."""
     return read_numbered_lines(spark, path, "page_id").withColumnRenamed("line", "title")
