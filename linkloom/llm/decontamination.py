@@ -69,7 +69,9 @@ def report_contamination(
 
     ``spans`` are the maximal stretches of hit words, 0-based and end exclusive. Null and empty
     texts have no words on either side, and an empty benchmark hits nothing. Repeated items count
-    once. An item with a null id hits words but is not listed. See :func:`find_leaks`.
+    once. An item with a null id hits words but is not listed. Rows with null or repeated ids each
+    get their result, other columns are ignored, and no documents give no rows. Texts of any length
+    are searched whole; see :func:`find_leaks`.
     """
     leaks = scratch_table(find_leaks(documents, benchmark, window, gram), "leaks")
     sized = documents.select(document_key(), count_matches(whole_text(), WORD).alias("n_words"))
@@ -92,7 +94,9 @@ def drop_contaminated(
     """
     leaks = scratch_table(find_leaks(documents, benchmark, window, gram).select("doc"), "leaks")
     rows = with_maybe(packed(documents), leaks, F.col("doc.text_hash"))
-    cleared = rows.where("maybe").join(leaks.hint("shuffle_hash"), "doc", "left_anti")
+    # An anti join would be moved below the filter, and shuffle every text after all.
+    marks = leaks.withColumn("leaked", F.lit(True)).hint("shuffle_hash")
+    cleared = rows.where("maybe").join(marks, "doc", "left").where("leaked IS NULL").drop("leaked")
     return unpacked(rows.where("NOT maybe").unionByName(cleared))
 
 
