@@ -46,7 +46,7 @@ def test_a_plan_reaches_the_goal_and_needs_all_its_recruits(spark):
         recruits = [row.page_id for row in rows if row.page_id is not None]
         assert (plan.plan_size, plan.place_before) == (len(recruits), before.get(target))
         if plan.outcome == "not_enough":
-            assert not recruits and place_with(pool, target) > 3
+            assert not recruits and plan.place_after == place_with(pool, target) > 3
         else:
             assert set(recruits) <= pool and plan.place_after == place_with(recruits, target) <= 3
             assert not recruits or place_with(recruits[:-1], target) > 3
