@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from linkloom.functions.numbers import uniform_draw
 from linkloom.llm.credential_formats import ORDINARY, FormatModel
 from linkloom.llm.documents import whole_text
-from linkloom.runtime import shuffle_partitions
+from linkloom.runtime import scratch_table
 
 # Kind, pattern and least length of the secret, which is the pattern's last group.
 PATTERNS = (
@@ -85,20 +88,17 @@ def learn_formats(
     Each kind learns from at most ``per_kind`` distinct values of up to ``max_length`` characters,
     picked by hash. Nulls are ignored, and over ``max_kinds`` kinds raise :class:`ValueError`.
     """
-    draw = F.xxhash64("value")
-    sample = examples.select("kind", "value").dropna().where(F.length("value") <= max_length)
-    sample = sample.distinct()
-    # Thinning within shards first keeps a kind with most of the values out of a single task.
-    shards = int(shuffle_partitions(examples.sparkSession) ** 0.5)
-    for group in (["kind", F.pmod(draw, F.lit(shards))], ["kind"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(draw))
-        sample = sample.withColumn("place", place).where(F.col("place") <= per_kind)
-    values = {kind: list(found) for kind, found in (known or {}).items()}
-    rows = sample.take(per_kind * max_kinds + 1)
-    if len({row.kind for row in rows}) > max_kinds:
+    usable = examples.select("kind", "value").dropna().where(F.length("value") <= max_length)
+    distinct = scratch_table(usable.distinct().withColumn("draw", uniform_draw("value")), "tokens")
+    sizes = scratch_table(distinct.groupBy("kind").count(), "kinds")
+    if sizes.count() > max_kinds:
         raise ValueError(f"the examples have more than {max_kinds} kinds")
-    for row in rows:
-        values.setdefault(row.kind, []).append(row.value)
+    # A generous rate per kind finds its lowest draws without bringing the kind to one task.
+    is_low = F.col("draw") * F.col("count") < 2 * per_kind + 20
+    rows = distinct.join(F.broadcast(sizes), "kind").where(is_low).select("kind", "draw", "value")
+    values = {kind: list(found) for kind, found in (known or {}).items()}
+    for kind, drawn in groupby(sorted(rows.collect()), itemgetter("kind")):
+        values.setdefault(kind, []).extend(row.value for row in islice(drawn, per_kind))
     return FormatModel.infer(values)
 
 
