@@ -56,6 +56,9 @@ _DISCUSSION_HEADING = re.compile(
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to convert thousands of digits. Eight significant ones are out of range already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -94,7 +97,7 @@ class Line:
 def split_lines(html: str) -> list[Line]:
     """The lines of a page in order. Furniture gives no line, but its tags count for the next."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.lines
 
