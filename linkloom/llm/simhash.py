@@ -73,10 +73,11 @@ def drop_near_duplicates(
     Among rows that tie, such as repeated ones, a hash of their contents picks one.
     """
     members = _components(documents, shingle_words, max_distance)
-    keepers = scratch_table(members.where(F.col("doc") == F.col("keeper")).select("doc"), "keepers")
-    rows = packed(documents).join(keepers.hint("merge"), "doc", "left_semi")
+    keepers = scratch_table(members.where("doc = keeper").select("keeper").distinct(), "keepers")
+    # The window below reuses this join's partitioning, so the texts are shuffled once.
+    rows = packed(documents).join(keepers.hint("shuffle_hash"), F.col("doc") == F.col("keeper"))
     details = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    place = F.row_number().over(Window.partitionBy("doc").orderBy(details))
+    place = F.row_number().over(Window.partitionBy("keeper").orderBy(details))
     return unpacked(rows.withColumn("place", place).where(F.col("place") == 1))
 
 
