@@ -31,6 +31,10 @@ def _stored_in_blocks(rows: DataFrame, block: Column) -> DataFrame:
     return materialize(rows.withColumns({"_block": block, "_row": F.monotonically_increasing_id()}))
 
 
+def _block_sizes(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("_block").agg(F.max("_row").alias("last"), F.count("*").alias("rows"))
+
+
 def number_blocks(
     rows: DataFrame, block: Column, name: str, block_order: Callable[[Any], Any] = int
 ) -> DataFrame:
@@ -40,9 +44,7 @@ def number_blocks(
     that Spark schedules anyway. ``block_order`` maps a block's value to its sort key.
     """
     stored = _stored_in_blocks(rows, block)
-    blocks = (
-        stored.groupBy("_block").agg(F.max("_row").alias("last"), F.count("*").alias("rows"))
-    ).toArrow()
+    blocks = _block_sizes(stored).toArrow()
     keys = [block_order(value) for value in blocks["_block"].to_pylist()]
     blocks = blocks.take(pa.array(sorted(range(len(keys)), key=keys.__getitem__), pa.int64()))
     offset = pc.subtract(pc.cumulative_sum(blocks["rows"]), blocks["last"])
@@ -56,7 +58,15 @@ def number_blocks(
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position from 1. The result's partitions and rows lie in that order."""
-    return number_blocks(rows.orderBy(*order), F.spark_partition_id(), name)
+    stored = _stored_in_blocks(rows.orderBy(*order), F.spark_partition_id())
+    offsets, counted = {}, 0
+    for partition, last, size in sorted(_block_sizes(stored).collect()):
+        counted += size
+        offsets[partition] = counted - last
+    # One literal that Spark folds into an array; a list would cost a call to the JVM per partition.
+    listed = ",".join(str(offsets.get(at, 0)) for at in range(max(offsets, default=0) + 1))
+    offset = F.split(F.lit(listed), ",").cast("array<bigint>")[F.col("_block")]
+    return stored.withColumn(name, F.col("_row") + offset).drop("_block", "_row")
 
 
 def with_places(ranks: DataFrame, rank: str = "rank", name: str = "place") -> DataFrame:
