@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.frames import named
-from linkloom.runtime import materialize, shuffle_partitions, task_count
+from linkloom.runtime import materialize, scratch_table, shuffle_partitions, task_count
 
 SHARD = "_shard"
 
@@ -165,6 +165,15 @@ def balanced_join(
     return Skew.measure(rows, key).join(rows, lookup, on, how)
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`balanced_join`, from exact counts that stay in Spark: one plan at every size."""
+    key = on if isinstance(on, str) else on[0]
+    loads = scratch_table(rows.groupBy(key).agg(F.count("*").alias("_rows")), "loads")
+    return Skew.from_loads(loads, key, "_rows").join(rows, lookup, on, how)
+
+
 def with_group_totals(rows: DataFrame, key: str, totals: Mapping[str, Column]) -> DataFrame:
     """Add group aggregates to every row, as a window over ``key`` would, but safe for hot keys."""
     return Skew.measure(rows, key).with_totals(rows, key, totals)
