@@ -116,7 +116,8 @@ def run_all_reports(
     """Publish the idealized, taxed and link-bomb reports from one load and one iteration.
 
     They become new editions of the folders :data:`REPORT_NAMES` under ``output_root``. Readers get
-    the earlier reports until all three are written. Returns :func:`report_heads` of the new ones.
+    all three earlier reports or all three new ones, wherever the job is stopped. Returns
+    :func:`report_heads` of the new ones.
     """
     page_titles = read_titles(spark, titles)
     bomb = transitions(bomb_links(page_titles, keyword, target))

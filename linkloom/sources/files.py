@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 # The file by which Spark's writers mark a folder as complete.
 COMPLETE_MARK = "_SUCCESS"
 
+# A file that names another folder, whose mark then counts for this one as well.
+LEADER_NOTE = "_COMPLETE_WITH"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -61,8 +65,23 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder is marked as completely written."""
-    return exists(spark, f"{folder}/{COMPLETE_MARK}")
+    """Whether a folder is marked as completely written, itself or through its leader."""
+    if exists(spark, f"{folder}/{COMPLETE_MARK}"):
+        return True
+    file_system, note = _locate(spark, f"{folder}/{LEADER_NOTE}")
+    if not file_system.exists(note):
+        return False
+    with closing(file_system.open(note)) as stream:
+        return exists(spark, f"{stream.readUTF()}/{COMPLETE_MARK}")
+
+
+def complete_with(spark: SparkSession, folder: str, leader: str) -> None:
+    """Let ``folder`` count as complete from the moment that ``leader`` is marked."""
+    draft = f"{folder}/{LEADER_NOTE}.draft"
+    file_system, location = _locate(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.writeUTF(make_folder(spark, leader))
+    move_file(spark, draft, f"{folder}/{LEADER_NOTE}")
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom.operators.frames import empty_frame
 from linkloom.runtime import sql_settings
-from linkloom.sources.files import is_complete, list_names, mark_complete, move_file, visible_names
+from linkloom.sources.files import (
+    complete_with,
+    is_complete,
+    list_names,
+    mark_complete,
+    move_file,
+    visible_names,
+)
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -69,11 +76,13 @@ class VersionedFolder:
 
 
 @contextmanager
-def completed_together(spark: SparkSession, *folders: str) -> Iterator[None]:
-    """Hold back the completion marks of folders written in the block until all are written."""
+def completed_together(spark: SparkSession, leader: str, *others: str) -> Iterator[None]:
+    """Let the folders written in the block become complete at one stroke, by the leader's mark."""
     with sql_settings(spark, {_MARK_SETTING: "false"}):
         yield
-    for folder in folders:
+    for folder in others:
+        complete_with(spark, folder, leader)
+    for folder in (leader, *others):
         mark_complete(spark, folder)
 
 
