@@ -25,7 +25,7 @@ from linkloom.llm.documents import (
     unpacked,
     whole_text,
 )
-from linkloom.operators.skew import balanced_join
+from linkloom.operators.skew import counted_join
 from linkloom.runtime import scratch_table
 
 # ASCII letters and digits, and everything outside ASCII. Spelled as ranges, it is ten times slower.
@@ -49,7 +49,7 @@ def find_leaks(
     screened = with_maybe(_winnow(words, sorted(tiers), gram), windows, F.col("fingerprint"))
     hits = _surroundings(screened.where("maybe"), window)
     found = scratch_table(_extend(scratch_table(hits, "hits"), windows), "passages")
-    items = balanced_join(
+    items = counted_join(
         found.select("doc", "passage").distinct(), windows.select("passage", "item_id"), "passage"
     )
     return (
@@ -179,7 +179,7 @@ def _extend(hits: DataFrame, windows: DataFrame) -> DataFrame:
     start = F.col("position") - F.col("offset")
     words = F.slice("context", F.greatest(start - F.col("first"), F.lit(0)) + 1, F.col("length"))
     extended = (
-        balanced_join(hits, scratch_table(shapes, "shapes"), keys)
+        counted_join(hits, scratch_table(shapes, "shapes"), keys)
         .select("*", F.inline("shapes"))
         .where((start >= 0) & (F.size(words) == F.col("length")))
         .select(
@@ -189,4 +189,4 @@ def _extend(hits: DataFrame, windows: DataFrame) -> DataFrame:
         )
     )
     stored = scratch_table(extended, "extended")
-    return balanced_join(stored, windows.select("passage"), "passage", "left_semi")
+    return counted_join(stored, windows.select("passage"), "passage", "left_semi")

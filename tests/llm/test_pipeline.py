@@ -1,13 +1,16 @@
 """The stages together, and every query on odd and empty tables. All texts are made up."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from linkloom import runtime
 from linkloom.llm.__main__ import main
 from linkloom.llm.queries import QUERIES
-from linkloom.runtime import scratch_table
+from linkloom.runtime import save_table, scratch_table
 from tests.llm.support import prose, records, write_corpus
 
 # Names that the operators use for results or along the way.
@@ -43,6 +46,23 @@ def test_every_odd_row_gets_a_result(spark, odd_dir, name):
     assert sorted(ids, key=str) == [0, 1, 10, 10, 10, 2, 3, 4, 5, None, None]
 
 
+@pytest.mark.parametrize(
+    "name", ["quality_rules", "line_dedup", "source_mixing", "decontamination"]
+)
+def test_column_only_operators_use_no_python_data_path(spark, odd_dir, hot_keys, monkeypatch, name):
+    rows, plans = spark.range(0), []
+
+    def note_plan(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    monkeypatch.setattr(runtime, "save_table", lambda table, to: save_table(note_plan(table), to))
+    for owner, method in [(rows, "toArrow"), (rows, "toPandas"), (spark, "createDataFrame")]:
+        monkeypatch.setattr(type(owner), method, None)
+    note_plan(QUERIES[name](spark, odd_dir))
+    assert not re.search("EvalPython|InArrow|InPandas", "".join(plans))
+
+
 def test_the_command_line_writes_to_a_new_folder_only(spark, odd_dir, tmp_path):
     command = ["html_extraction", odd_dir, str(tmp_path / "result")]
     main(command)
