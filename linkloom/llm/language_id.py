@@ -24,6 +24,10 @@ _BLOCK_BYTES = 2048
 _COMPRESSION_LEVEL = 5
 _TEXTS_AT_ONCE = 256
 
+# Zstandard stores a block raw unless compression saves some bytes, so all languages would tie on a
+# few words. This filler always saves enough, and as much under one dictionary as under another.
+_FILLER = bytes(64)
+
 
 def train_dictionaries(
     documents: DataFrame, passages: int = 1000, max_languages: int = 500
@@ -121,5 +125,7 @@ def _compare(
 
 
 def _sizes(text: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
-    blocks = [text[start : start + _BLOCK_BYTES] for start in range(0, len(text), _BLOCK_BYTES)]
+    spaced = b" " + text + b" "
+    starts = range(0, len(spaced), _BLOCK_BYTES)
+    blocks = [spaced[start : start + _BLOCK_BYTES] + _FILLER for start in starts]
     return [sum(map(len, map(compressor.compress, blocks))) for compressor in compressors]

@@ -38,6 +38,12 @@ def test_the_whole_text_decides(spark, dictionaries):
         assert 0.9 < row["confidence"] <= 1
 
 
+def test_two_words_are_enough_to_tell_languages_apart(spark, dictionaries):
+    cases = {prose(200 + n, 2, lang): lang for lang in SYLLABLES for n in range(50)}
+    rows = records(identify_languages(texts_frame(spark, cases), dictionaries))
+    assert sum(row["best_language"] == cases[row["text"]] for row in rows) >= 0.95 * len(cases)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, dictionaries):
     texts = texts_frame(spark, [None, "", " ", "12 + 3 😀"])
     rows = records(identify_languages(texts, dictionaries))
