@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.stores import GraphStore
 from linkloom.operators import editions, edits
-from linkloom.operators.adjacency import list_entries, malformed, well_formed
+from linkloom.operators.adjacency import list_entries, malformed, repeat_links, well_formed
 from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import with_places
 from linkloom.operators.pagerank import rank_links
@@ -28,10 +28,9 @@ def import_dump(spark: SparkSession, links: str, titles: str, store: str) -> Dat
     pages = editions.assign_ids(read_titles(spark, titles), old_titles, old_links)
     pages, parsed = scratch_table(pages, "pages"), read_parsed_lines(spark, links)
     counted, dangling = editions.translate_links(list_entries(well_formed(parsed)), pages)
-    repeated = counted.select("src", "dst", F.explode(F.sequence(F.lit(1), "link_count")))
     graph.publish(
         titles=pages.where(F.col("status") != "gone").select("page_id", "title"),
-        links=repeated.select("src", "dst"),
+        links=repeat_links(counted),
         quarantine=union_all([malformed(parsed), dangling.withColumn("reason", F.lit("no_page"))]),
     )
     changes = editions.target_changes(old_links.dropna(), counted)

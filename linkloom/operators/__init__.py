@@ -4,7 +4,8 @@ They share a few table shapes:
 
 * links ``(src, dst)``: one row per link, without nulls; repeats and self-links count.
 * counted links ``(src, dst, link_count)``: one row per linked pair.
-* adjacency ``(src, dsts)``: one row per link list; a source may have several.
+* adjacency ``(src, dsts)``: one row per link list; a source may have several. A long list may
+  be cut into several rows, which then carry its whole length as ``list_size``.
 * transitions ``(src, dst, weight)``: the share of the source's rank that a link carries.
 * titles ``(page_id, title)`` and ranks ``(page_id, rank)``: one row per page.
 """

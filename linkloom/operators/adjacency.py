@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.link_lines import line_entries, line_source, malformed_reason
-from linkloom.operators.frames import fan_out, union_all
-from linkloom.operators.ordering import number_within
+from linkloom.operators.frames import expand_ranges, fan_out, union_all
+from linkloom.operators.ordering import number_within, total_within
 from linkloom.operators.skew import Skew
+from linkloom.runtime import materialize
 
 Universe = Literal["endpoints", "sources"]
 AddMode = Literal["append", "merge"]
 
-_ENTRIES_PER_SORTED_RUN = 10_000
+ENTRIES_PER_CHUNK = 10_000
 
 
 def parse_link_lines(lines: DataFrame) -> DataFrame:
@@ -36,9 +37,20 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("src", "dsts")
 
 
+def bare_lists(adjacency: DataFrame) -> DataFrame:
+    """An adjacency table without the columns that ranking does not read."""
+    return adjacency.select("src", "dsts", *{"list_size"}.intersection(adjacency.columns))
+
+
+def _list_size(adjacency: DataFrame) -> Column:
+    """The number of entries of the list that a row holds, or holds a chunk of."""
+    own = F.size("dsts").cast("bigint")
+    return F.coalesce("list_size", own) if "list_size" in adjacency.columns else own
+
+
 def out_degrees(adjacency: DataFrame) -> DataFrame:
     """Add ``out_degree``, the number of entries of each list, repeats included."""
-    return adjacency.withColumn("out_degree", F.size("dsts").cast("bigint"))
+    return adjacency.withColumn("out_degree", _list_size(adjacency))
 
 
 def list_entries(adjacency: DataFrame) -> DataFrame:
@@ -52,7 +64,7 @@ def transitions(adjacency: DataFrame) -> DataFrame:
 
     Weights are per list, not per source: a page with two lists sends its whole rank twice.
     """
-    weight = F.try_divide(F.lit(1.0), F.size("dsts"))
+    weight = F.try_divide(F.lit(1.0), _list_size(adjacency))
     weighted = adjacency.select("src", "dsts", weight.alias("weight"))
     return list_entries(weighted).select("src", "dst", "weight")
 
@@ -77,6 +89,13 @@ def count_links(links: DataFrame) -> DataFrame:
     return links.groupBy(*links.drop("link_count").columns).agg(count.alias("link_count"))
 
 
+def repeat_links(counted: DataFrame) -> DataFrame:
+    """Undo :func:`count_links`. Many tasks share the copies of a much repeated link."""
+    count = F.col("link_count")
+    copies = expand_ranges(counted, F.lit(2), count, "_copy").drop("_copy")
+    return counted.unionByName(copies).drop("link_count")
+
+
 def link_transitions(links: DataFrame, skew: Skew | None = None) -> DataFrame:
     """Transitions that split each page's rank equally over all its links, with ``link_count``."""
     skew = skew or Skew.measure(links, "src")
@@ -149,7 +168,7 @@ def list_chunks(counted: DataFrame, skew: Skew | None = None) -> DataFrame:
 
     The list of a hot source is sorted and cut by many tasks.
     """
-    chunk_no = F.ceil(F.col("position") / _ENTRIES_PER_SORTED_RUN).alias("chunk_no")
+    chunk_no = F.ceil(F.col("position") / ENTRIES_PER_CHUNK).alias("chunk_no")
     pairs = F.sort_array(F.collect_list(F.struct("dst", "link_count")))
     chunks = number_within(counted, "src", ["dst"], skew).groupBy("src", chunk_no)
     return chunks.agg(pairs["dst"].alias("dsts"), pairs["link_count"].alias("link_counts"))
@@ -174,19 +193,47 @@ def whole_lists(
     return union_all([runs, *extras]).groupBy("src").agg(entries, *carried)
 
 
-def add_links(adjacency: DataFrame, extra: DataFrame, mode: AddMode = "append") -> DataFrame:
-    """Combine two adjacency tables.
+def merge_lists(adjacency: DataFrame, chunk_size: int = ENTRIES_PER_CHUNK) -> DataFrame:
+    """One ascending list per source, cut into rows ``(src, dsts, chunk_no, list_size)``.
+
+    Every chunk but a source's last has exactly ``chunk_size`` entries, repeats spelled out, so no
+    row or task holds the whole of a long list. By ``list_size`` the chunks rank as one list.
+    """
+    if chunk_size < 1:
+        raise ValueError(f"a chunk needs room for an entry, not {chunk_size}")
+    links = list_entries(adjacency.select("src", "dsts"))
+    skew = Skew.measure(links, "src")
+    runs = materialize(total_within(count_links(links), "src", ["dst"], "link_count", skew))
+    start, end = F.col("earlier"), F.col("earlier") + F.col("link_count")
+    first, last = F.floor(start / chunk_size) + 1, F.ceil(end / chunk_size)
+    overflow = expand_ranges(runs, first + 1, last, "chunk_no")
+    border = F.col("chunk_no") * chunk_size
+    copies = (F.least(end, border) - F.greatest(start, border - chunk_size)).cast("int")
+    entries = F.sort_array(F.flatten(F.collect_list(F.array_repeat("dst", copies))))
+    return (
+        runs.withColumn("chunk_no", first)
+        .unionByName(overflow)
+        .groupBy("src", "chunk_no", F.col("group_total").alias("list_size"))
+        .agg(entries.alias("dsts"))
+        .select("src", "dsts", "chunk_no", "list_size")
+    )
+
+
+def add_links(
+    adjacency: DataFrame,
+    extra: DataFrame,
+    mode: AddMode = "append",
+    chunk_size: int = ENTRIES_PER_CHUNK,
+) -> DataFrame:
+    """Combine two adjacency tables, either of which may itself be in chunks.
 
-    ``append`` keeps every list as it is. ``merge`` leaves one sorted list per source; for
-    sources too large for a row, use :func:`list_chunks` or rank with ``merge_lists``.
+    ``append`` keeps every list as it is, so a source with two sends its rank twice. ``merge``
+    leaves one list per source, in the bounded chunks of :func:`merge_lists`.
     """
-    combined = adjacency.select("src", "dsts").unionByName(extra.select("src", "dsts"))
-    if mode == "append":
-        return combined
-    if mode == "merge":
-        links = list_entries(combined)
-        return whole_lists(count_links(links), Skew.measure(links, "src"))
-    raise ValueError(f"mode must be 'append' or 'merge', not {mode!r}")
+    if mode not in ("append", "merge"):
+        raise ValueError(f"mode must be 'append' or 'merge', not {mode!r}")
+    combined = union_all([bare_lists(adjacency), bare_lists(extra)])
+    return combined if mode == "append" else merge_lists(combined, chunk_size)
 
 
 def backlink_index(links: DataFrame, chunk_size: int = 1000) -> DataFrame:

@@ -9,6 +9,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.runtime import shuffle_partitions
+
+# The most rows that one input row of a task is expanded into.
+ROWS_PER_PIECE = 10_000
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer removes from any plan that uses it."""
@@ -35,3 +40,17 @@ def fan_out(*records: Mapping[str, Any]) -> Column:
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Alias each column with its key."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def expand_ranges(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row with every integer from ``first`` to ``last``, if any, as ``name``.
+
+    Ranges are cut into pieces that are dealt over the tasks, so one may be of any length.
+    """
+    start, end = F.col("_start"), F.col("_end")
+    bounded = rows.withColumns({"_start": first.cast("bigint"), "_end": last.cast("bigint")})
+    starts = F.explode(F.sequence(start, end, F.lit(ROWS_PER_PIECE)))
+    pieces = bounded.where(start <= end).withColumn("_start", starts)
+    dealt = pieces.repartition(shuffle_partitions(rows.sparkSession))
+    values = F.sequence(start, F.least(end, start + (ROWS_PER_PIECE - 1)))
+    return dealt.select(*rows.columns, F.explode(values).alias(name))

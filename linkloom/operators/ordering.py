@@ -105,6 +105,37 @@ def number_within(rows: DataFrame, key: str, order: Order, skew: Skew | None = N
     )
 
 
+def total_within(
+    rows: DataFrame, key: str, order: Order, value: str, skew: Skew | None = None
+) -> DataFrame:
+    """Add the sum of ``value`` over a key's ``earlier`` rows, and over all as ``group_total``.
+
+    ``order`` must tell the rows of a key apart. Hot groups are range-sorted over many tasks.
+    """
+
+    def summed(table: DataFrame, group: list[str], by: Order) -> DataFrame:
+        ordered = Window.partitionBy(*group).orderBy(*by)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier = F.sum(value).over(so_far) - F.col(value)
+        return table.withColumns({"earlier": earlier, "group_total": F.sum(value).over(whole)})
+
+    ordinary, hot = (skew or Skew.measure(rows, key)).split(rows, key)
+    if hot is None:
+        return summed(ordinary, [key], order)
+    stored, part = _stored_in_blocks(hot.orderBy(key, *order), F.spark_partition_id()), "_block"
+    # One row per partition and hot key in it.
+    parts = summed(stored.groupBy(key, part).agg(F.sum(value).alias(value)), [key], [part])
+    carried = parts.select(key, part, F.col("earlier").alias("_carried"), "group_total")
+    return summed(ordinary, [key], order).unionByName(
+        summed(stored, [key, part], ["_row"])
+        .drop("group_total")
+        .join(F.broadcast(carried), [key, part])
+        .withColumn("earlier", F.col("earlier") + F.col("_carried"))
+        .drop(part, "_row", "_carried")
+    )
+
+
 def with_previous(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """Add the nearest earlier non-null ``value`` in ``order``, however far back it lies."""
 

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import is_usable_score
-from linkloom.operators.adjacency import Universe, counted_pages, list_entries, transitions
+from linkloom.operators.adjacency import (
+    Universe,
+    bare_lists,
+    count_links,
+    counted_pages,
+    list_entries,
+    repeat_links,
+    transitions,
+)
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.power import (
     DAMPING,
@@ -18,7 +26,7 @@ from linkloom.operators.power import (
     iterate_pages,
     surfer,
 )
-from linkloom.operators.skew import balanced_join
+from linkloom.operators.skew import Skew
 from linkloom.runtime import materialize
 
 UNDAMPED = 1.0
@@ -70,7 +78,7 @@ def rank_lists(
     """
     if universe not in ("endpoints", "sources"):
         raise ValueError(f"universe must be 'endpoints' or 'sources', not {universe!r}")
-    lists = adjacency.select("src", "dsts")
+    lists = bare_lists(adjacency)
     graph = LinkGraph.of_links(list_entries(lists)) if merge_lists else LinkGraph.of_lists(lists)
     with graph:
         if universe == "sources":
@@ -105,9 +113,14 @@ def contributions(adjacency: DataFrame, ranks: DataFrame) -> DataFrame:
     """What each list entry carries: ``(src, dst, contribution)``, 0 if its source has no rank."""
     sources = ranks.select(F.col("page_id").alias("src"), "rank")
     carried = F.coalesce("rank", F.lit(0.0)) * F.col("weight")
-    return balanced_join(transitions(adjacency), sources, "src", "left").select(
-        "src", "dst", carried.alias("contribution")
-    )
+    entries = transitions(adjacency)
+    skew = Skew.measure(entries, "src")
+    if skew.hot is None:
+        joined = entries.join(sources, "src", "left")
+    else:
+        # Equal rows would share a shard, so a repeated link is joined once and spelled out again.
+        joined = repeat_links(materialize(skew.join(count_links(entries), sources, "src", "left")))
+    return joined.select("src", "dst", carried.alias("contribution"))
 
 
 def sum_contributions(carried: DataFrame) -> DataFrame:

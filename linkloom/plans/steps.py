@@ -107,6 +107,12 @@ def add_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjacency.add_links(data.dump_adjacency(), bomb.bomb_links(data.dump_titles()))
 
 
+def add_links_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dump's lists and the standard bomb's as one list per source, in bounded chunks."""
+    data = DataFolder(spark, data_dir)
+    return adjacency.add_links(data.dump_adjacency(), bomb.bomb_links(data.dump_titles()), "merge")
+
+
 def link_bomb(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's undamped ranks with the standard bomb appended."""
     data = DataFolder(spark, data_dir)

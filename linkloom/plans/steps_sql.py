@@ -64,6 +64,17 @@ ADD_LINKS = query(
     "SELECT src, dsts FROM lists UNION ALL SELECT page_id, [page_id, target_id] FROM recruits",
 )
 
+ADD_LINKS_MERGED = query(
+    PARSED_LINES,
+    _BOMB,
+    """
+placed AS (
+  SELECT src, dst, (row_number() OVER (PARTITION BY src ORDER BY dst) + 9999) // 10000 AS chunk_no,
+         count(*) OVER (PARTITION BY src) AS list_size
+  FROM (FROM entries UNION ALL FROM bomb))""",
+    "SELECT src, list(dst ORDER BY dst) AS dsts, chunk_no, list_size FROM placed GROUP BY ALL",
+)
+
 LINK_BOMB = query(
     PARSED_LINES,
     _BOMB,

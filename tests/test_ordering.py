@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators import ordering
-from linkloom.operators.adjacency import add_links, backlink_index
+from linkloom.operators.adjacency import (
+    add_links,
+    backlink_index,
+    count_links,
+    list_entries,
+    whole_lists,
+)
 from linkloom.runtime import sql_settings
 from tests.support import by_key, frame, tuples
 
@@ -57,12 +63,24 @@ def test_backlinks_come_in_full_sorted_chunks(spark, hot_keys):
     ]
 
 
+def test_running_totals_continue_across_the_tasks_of_a_hot_group(spark, hot_keys):
+    rows = [(0, n, n % 7) for n in range(300)] + [(n // 2, n, n) for n in range(2, 40)]
+    table = frame(spark, rows, "key bigint, n bigint, amount bigint")
+    expected = []
+    for key, n, amount in rows:
+        group = {other: size for same, other, size in rows if same == key}
+        earlier = sum(size for other, size in group.items() if other < n)
+        expected.append((key, n, amount, earlier, sum(group.values())))
+    assert sorted(tuples(ordering.total_within(table, "key", ["n"], "amount"))) == expected
+
+
 def test_merged_lists_are_sorted_and_keep_repeats(spark, hot_keys, monkeypatch):
-    monkeypatch.setattr("linkloom.operators.adjacency._ENTRIES_PER_SORTED_RUN", 16)
+    monkeypatch.setattr("linkloom.operators.adjacency.ENTRIES_PER_CHUNK", 16)
     long_list = random.Random(0).choices(range(100), k=150)
     schema = "src bigint, dsts array<bigint>"
     first = frame(spark, [(1, long_list), (2, [3, 1])], schema)
     second = frame(spark, [(1, [5]), (2, [3]), (4, [4])], schema)
-    merged = by_key(add_links(first, second, "merge"))
-    assert merged == {1: sorted([*long_list, 5]), 2: [1, 3, 3], 4: [4]}
-    assert add_links(first, second).count() == 5
+    expected, both = {1: sorted([*long_list, 5]), 2: [1, 3, 3], 4: [4]}, add_links(first, second)
+    assert by_key(add_links(first, second, "merge").select("src", "dsts")) == expected
+    assert by_key(whole_lists(count_links(list_entries(both)))) == expected
+    assert both.count() == 5
