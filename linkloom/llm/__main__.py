@@ -16,7 +16,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query over a corpus folder and write its result as Parquet."""
     parser = argparse.ArgumentParser(prog="linkloom.llm", description=main.__doc__)
     parser.add_argument("query", choices=list(QUERIES))
-    parser.add_argument("data_dir", help="folder of documents, pages, benchmark and labels")
+    parser.add_argument("data_dir", help="folder of the corpus tables")
     parser.add_argument("output", help="new folder for the result")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()

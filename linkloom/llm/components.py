@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.llm.documents import packed, unpacked
 from linkloom.operators.frames import empty_frame
-from linkloom.operators.skew import balanced_join
+from linkloom.operators.skew import Skew, balanced_join
 from linkloom.runtime import scratch_table
 
 
@@ -28,6 +29,45 @@ def component_roots(links: DataFrame) -> DataFrame:
     return roots
 
 
+def class_summary() -> tuple[Column, Column]:
+    """Aggregates over a class of exact copies: its ``senior`` document and count of ``rows``."""
+    seniority = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
+    return F.min(seniority).alias("senior"), F.count("*").alias("rows")
+
+
+def with_components(rows: DataFrame, classes: DataFrame, roots: DataFrame, key: str) -> DataFrame:
+    """Add the ``keeper`` and ``component_size`` of each ``doc``, whose class is told by ``key``.
+
+    ``classes`` has the key, the ``node`` that ``roots`` knows it by, and a :func:`class_summary`.
+    """
+    root = F.coalesce("root", "node").alias("root")
+    rooted = classes.join(roots, "node", "left").select(key, root, "senior", "rows")
+    rooted = scratch_table(rooted, "rooted")
+    components = rooted.groupBy("root").agg(
+        F.min("senior")["doc"].alias("keeper"),
+        F.sum("rows").alias("component_size"),
+        F.count("*").alias("classes"),
+    )
+    components = scratch_table(components.where(F.col("component_size") > 1), "components")
+    named = Skew.from_loads(components, "root", "classes").join(rooted, components, "root")
+    copies = Skew.from_loads(classes, key, "rows")
+    return copies.join(rows, named, key, "left").select(
+        *rows.columns,
+        F.coalesce("keeper", "doc").alias("keeper"),
+        F.coalesce("component_size", F.lit(1)).alias("component_size"),
+    )
+
+
+def keep_one_per_component(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """One unchanged row of ``documents`` for each keeper that :func:`with_components` names."""
+    keepers = scratch_table(members.where("doc = keeper").select("keeper").distinct(), "keepers")
+    # The window below reuses this join's partitioning, so the texts are shuffled once.
+    rows = packed(documents).join(keepers.hint("shuffle_hash"), F.col("doc") == F.col("keeper"))
+    details = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    place = F.row_number().over(Window.partitionBy("keeper").orderBy(details))
+    return unpacked(rows.withColumn("place", place).where(F.col("place") == 1))
+
+
 def _between_distinct_nodes(links: DataFrame) -> DataFrame:
     ends = F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
     return links.where(F.col("low") != F.col("high")).select(*ends).distinct()

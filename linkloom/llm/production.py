@@ -16,6 +16,7 @@ MIN_QUALITY = 0.3
 LONG_RUN = LongRun(lines=3, words=50)
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+SHARED_PERCENT = 80
 LEAK_WORDS = 10
 WEIGHT_CYCLE = (3, 1, 2)
 RECIPE = Recipe(volume=1.5, max_epochs=2.0)

@@ -1,21 +1,27 @@
 """Each operator applied with production settings to a whole table of a corpus folder.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as ``<name>.parquet``. Every
-query takes ``(spark, data_dir)`` and returns one row per document or page.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``conversations`` as
+``<name>.parquet``. Every query takes ``(spark, data_dir)`` and returns one row per document, page
+or conversation.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm import production
+from linkloom.llm.conversation_repair import COUNTS, repair_conversations
 from linkloom.llm.credential_formats import specimens
 from linkloom.llm.decontamination import report_contamination
 from linkloom.llm.documents import is_held_out
 from linkloom.llm.html_extraction import extract_main_text
 from linkloom.llm.language_id import UNDETERMINED, identify_languages, train_dictionaries
 from linkloom.llm.line_dedup import remove_repeated_runs
+from linkloom.llm.merkle import prove_documents
+from linkloom.llm.minhash import group_similar_documents
 from linkloom.llm.mixing import cyclic_weights, plan_mix
 from linkloom.llm.production import read_table
 from linkloom.llm.quality_classifier import score_quality
@@ -155,6 +161,41 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts with nearly the same shingles, and whether it stays."""
+    documents = read_table(spark, data_dir, "documents")
+    groups = group_similar_documents(documents, production.SHINGLE_WORDS, production.SHARED_PERCENT)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return groups.select("doc_id", "n_shingles", "component_id", kept, "component_size")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the Merkle manifest of the corpus, with a digest of its proof."""
+    return manifest_report(read_table(spark, data_dir, "documents"))
+
+
+def manifest_report(documents: DataFrame, presented: Column | None = None) -> DataFrame:
+    """:func:`prove_documents`, with each proof shortened to the SHA-256 of its siblings."""
+    siblings = F.array_join(F.zip_with("before", "after", lambda a, b: F.concat(a, b)), "")
+    proof = F.sha2(siblings, 256).alias("proof_sha256")
+    proofs = prove_documents(documents, presented)
+    return proofs.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, its cheapest repair, and a digest of the repaired text."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).report()
+
+
+def repair_report(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """The repair report for each ``conv_id`` of ``expected``. One without turns is empty."""
+    report = repair_conversations(turns).report().withColumnRenamed("conv_id", "found")
+    ids = expected.select("conv_id").distinct()
+    empty = {**dict.fromkeys(COUNTS, 0), "audit": "", "repaired_sha256": sha256().hexdigest()}
+    listed = ids.join(report, F.col("conv_id").eqNullSafe(F.col("found")), "left")
+    return listed.drop("found").fillna(empty)
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -168,5 +209,8 @@ QUERIES = {
         quality_classifier,
         language_id,
         decontamination,
+        minhash_near_dedup,
+        dataset_manifest,
+        conversation_repair,
     )
 }

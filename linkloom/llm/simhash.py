@@ -7,13 +7,17 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.components import component_roots
-from linkloom.llm.documents import document_key, packed, unpacked, whole_text
+from linkloom.llm.components import (
+    class_summary,
+    component_roots,
+    keep_one_per_component,
+    with_components,
+)
+from linkloom.llm.documents import document_key, whole_text
 from linkloom.llm.pivot_search import spanning_links
-from linkloom.operators.skew import Skew
 from linkloom.runtime import scratch_table
 
 HASH_SEED = 42
@@ -72,36 +76,14 @@ def drop_near_duplicates(
 
     Among rows that tie, such as repeated ones, a hash of their contents picks one.
     """
-    members = _components(documents, shingle_words, max_distance)
-    keepers = scratch_table(members.where("doc = keeper").select("keeper").distinct(), "keepers")
-    # The window below reuses this join's partitioning, so the texts are shuffled once.
-    rows = packed(documents).join(keepers.hint("shuffle_hash"), F.col("doc") == F.col("keeper"))
-    details = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
-    place = F.row_number().over(Window.partitionBy("keeper").orderBy(details))
-    return unpacked(rows.withColumn("place", place).where(F.col("place") == 1))
+    return keep_one_per_component(documents, _components(documents, shingle_words, max_distance))
 
 
 def _components(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Per row: ``doc``, ``fingerprint``, and its component's ``keeper`` and ``component_size``."""
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     rows = scratch_table(documents.select(document_key(), fingerprint), "fingerprints")
-    seniority = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc")
-    summary = F.min(seniority).alias("senior"), F.count("*").alias("rows")
-    classes = scratch_table(rows.groupBy("fingerprint").agg(*summary), "classes")
+    classes = scratch_table(rows.groupBy("fingerprint").agg(*class_summary()), "classes")
     roots = component_roots(spanning_links(classes.select("fingerprint"), max_distance))
-    rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = scratch_table(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted")
-    components = rooted.groupBy("root").agg(
-        F.min("senior")["doc"].alias("keeper"),
-        F.sum("rows").alias("component_size"),
-        F.count("*").alias("classes"),
-    )
-    components = scratch_table(components.where(F.col("component_size") > 1), "components")
-    named = Skew.from_loads(components, "root", "classes").join(rooted, components, "root")
-    copies = Skew.from_loads(classes, "fingerprint", "rows")
-    return copies.join(rows, named, "fingerprint", "left").select(
-        "doc",
-        "fingerprint",
-        F.coalesce("keeper", "doc").alias("keeper"),
-        F.coalesce("component_size", F.lit(1)).alias("component_size"),
-    )
+    nodes = classes.withColumn("node", F.col("fingerprint"))
+    return with_components(rows, nodes, roots, "fingerprint")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 
 import xxhash
 
@@ -142,3 +144,98 @@ def water_filling(sizes: Mapping, weights: Mapping, volume: float, max_epochs: f
             return clamped | targets
         clamped |= {source: max_epochs * sizes[source] for source in over}
     return clamped
+
+
+def shingles(text: str | None, width: int = 4) -> set[tuple[str, ...]]:
+    words = words_of(ascii_lower(text))
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+
+
+def jaccard_components(sets: Mapping[int, set], percent: int = 80) -> dict[int, int]:
+    """The smallest id that each id reaches, comparing all pairs."""
+    component = {}
+    for first in sorted(sets):
+        queue = [first] if component.setdefault(first, first) == first else []
+        for member in queue:
+            for other in sets.keys() - component.keys():
+                shared = len(sets[member] & sets[other])
+                union = len(sets[member]) + len(sets[other]) - shared
+                if shared and 100 * shared >= percent * union:
+                    component[other] = first
+                    queue.append(other)
+    return component
+
+
+def hex_digest(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(document: Mapping) -> str:
+    values = [document[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return hex_digest(*["-" if v is None else f"{len(str(v).encode())}:{v}" for v in values])
+
+
+def manifest(documents: Sequence[Mapping], presented: Sequence[Mapping], fanout: int = 16) -> list:
+    """Per document: id, leaf, subroot, root, proof digest, folded root and verdict."""
+
+    def tree(nodes: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
+        proofs, span = [[] for _ in nodes], 1
+        while len(nodes) > 1:
+            runs = [nodes[at : at + fanout] for at in range(0, len(nodes), fanout)]
+            for leaf, proof in enumerate(proofs):
+                run, own = divmod(leaf // span, fanout)
+                proof.append(("".join(runs[run][:own]), "".join(runs[run][own + 1 :])))
+            nodes, span = [hex_digest(*run) for run in runs], span * fanout
+        return nodes[0], proofs
+
+    by_source = defaultdict(list)
+    for document, shown in zip(documents, presented):
+        doc_id, source = document["doc_id"], document["source"]
+        entry = (doc_id is not None, doc_id, merkle_leaf(document), merkle_leaf(shown))
+        by_source[source is not None, (source or "").encode()].append(entry)
+    groups = [sorted(by_source[source]) for source in sorted(by_source)]
+    lower = [tree([entry[2] for entry in group]) for group in groups]
+    (root, upper), rows = tree([subroot for subroot, _ in lower]), []
+    for group, (subroot, proofs), above in zip(groups, lower, upper):
+        for (_, doc_id, leaf, node), proof in zip(group, proofs):
+            for left, right in proof + above:
+                node = hex_digest(left, node, right)
+            siblings = hex_digest(*[left + right for left, right in proof + above])
+            rows.append((doc_id, leaf, subroot, root, siblings, node, node == root))
+    return rows
+
+
+def repaired_conversation(rows: Iterable[tuple]) -> tuple[tuple, list[tuple[str, str]]]:
+    """The report and the turns for rows ``(turn, role, text)``, by a best-first search of edits."""
+    filled = [(turn, *[" " if value is None else value for value in rest]) for turn, *rest in rows]
+    ordered = sorted(filled, key=lambda row: (row[0] is not None, row))
+    said, faults, seen = [row[1:] for row in ordered], [], set()
+    for role, text in said:
+        end = "".join(words_of(text))[-1:]
+        found = {"blank": not end, "duplicate": (role, text) in seen, "truncated": end not in ".!?"}
+        faults.append(next((name for name in found if found[name]), None))
+        seen.add((role, text))
+    queue, visited = [(0, "", 0, "", [])], set()
+    while True:
+        cost, audit, at, initials, turns = heapq.heappop(queue)
+        if at == len(said) and re.fullmatch("(s?(ua)+)?", initials):
+            break
+        if re.fullmatch("s?(ua)*u?", initials) and (at, initials[-1:]) not in visited:
+            visited.add((at, initials[-1:]))
+            options = [(2, "I", [(role, "")]) for role in ("user", "assistant")]
+            if at < len(said):
+                options.append((3, "D", []))
+                if faults[at] in (None, "truncated"):
+                    extra, text = bool(faults[at]), said[at][1]
+                    options.append((extra, "K", [said[at]]))
+                    options += [(2 + extra, "R", [(role, text)]) for role in ("user", "assistant")]
+            for price, edit, new in options:
+                spelled = initials + "".join(role[:1] or "?" for role, _ in new)
+                step = (cost + price, audit + edit, at + (edit != "I"), spelled, turns + new)
+                heapq.heappush(queue, step)
+    numbers = {turn for turn, _, _ in ordered} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(said))
+    counts = [faults.count(name) for name in ("blank", "duplicate", "truncated")]
+    digest = hex_digest("\n".join(map(":".join, turns)))
+    return (gaps, *counts, illegal, cost, audit, digest), turns

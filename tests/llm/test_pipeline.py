@@ -14,7 +14,10 @@ from linkloom.runtime import save_table, scratch_table
 from tests.llm.support import prose, records, write_corpus
 
 # Names that the operators use for results or along the way.
-CLASHING = "doc row score Words size rows lines fingerprint origin copies epoch place a.b _shard"
+CLASHING = (
+    "doc row score Words size rows lines fingerprint origin copies epoch place a.b _shard"
+    " digest node maybe leaf root tree position conversation segment cost"
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,7 @@ def odd_dir(tmp_path_factory):
     tables = {
         "documents": rows,
         "pages": [(row[0], row[2], row[1]) for row in rows],
+        "conversations": [(row[0], row[4], row[3], row[1]) for row in rows],
         "labels": [(n, 1) for n in (1, 2, 3, 4, 5, 10, 10, None)] + [(0, None)],
         "benchmark": [(None, None), (1, ""), (2, prose(6000, 12)), (2, prose(6000, 12))],
     }
@@ -43,7 +47,9 @@ def odd_dir(tmp_path_factory):
 @pytest.mark.parametrize("name", QUERIES)
 def test_every_odd_row_gets_a_result(spark, odd_dir, name):
     ids = QUERIES[name](spark, odd_dir).toArrow().column(0).to_pylist()
-    assert sorted(ids, key=str) == [0, 1, 10, 10, 10, 2, 3, 4, 5, None, None]
+    expected = [0, 1, 10, 10, 10, 2, 3, 4, 5, None, None]
+    once_per_id = name == "conversation_repair"
+    assert sorted(ids, key=str) == (list(dict.fromkeys(expected)) if once_per_id else expected)
 
 
 @pytest.mark.parametrize(
