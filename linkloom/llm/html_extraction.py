@@ -1,15 +1,14 @@
 """Extract the main text of web pages by their text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
 Content has much text per tag, and comes in stretches. So the ratio of each line is smoothed with a
-Gaussian, clustering finds the threshold between high and low, and the lines above it form the
-content regions. These then grow to the edges of the element that holds them, which brings back
-headings and short paragraphs.
+Gaussian, clustering finds the threshold between high and low, and every region above it is kept.
+Class names and layout are only evidence: they lower a line's score, and dense text can overrule
+them. Within the element that holds the article, regions then grow over headings and short blocks.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.documents import whole_text
-from linkloom.llm.html_lines import Element, Line, split_lines
+from linkloom.llm.html_layout import article_lines, unsuspected_lines
+from linkloom.llm.html_lines import Line, split_lines
 
-# Text under the page's headline counts so many times as much as text elsewhere.
-_HEADLINE_BONUS = 6
-_LONE_BLOCK_SHARE = 0.8
+# What a line's score is multiplied by for each piece of evidence against it.
+DOUBT = 0.25
 
-# Elements that can hold a whole article, as opposed to a paragraph, list or quotation in it.
-_CONTAINERS = frozenset(["", "article", "body", "div", "form", "html", "main", "section", "td"])
+# A run of links is a menu if the smoothed ratio falls to this share of the page's highest in it.
+TROUGH = 0.05
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0, separator: str = " ") -> DataFrame:
@@ -32,131 +31,66 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0, separator: str = " "
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. Character references are decoded and white space in a block becomes one space.
-    ``sigma`` is the width of the smoothing, in lines. Broken markup is read leniently. A page that
-    is null or has no article gives an empty text. Each row is read alone, repeated or not, so an
-    empty table stays empty. Other columns pass through, but an earlier ``text`` is replaced.
+    ``sigma`` is the width of the smoothing, in lines. Broken markup is read leniently, and of two
+    unrelated containers with equally much content the first is the article. A page that is null or
+    has no article gives an empty text. Each row is read alone, repeated or not, so an empty table
+    stays empty. Other columns pass through, but an earlier ``text`` is replaced.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
-    reach = int(np.ceil(3 * sigma))
-    kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
 
     @F.arrow_udf("string")
     def main_text(sources: pa.Array) -> pa.Array:
-        articles = (_article(split_lines(source.as_py()), kernel) for source in sources)
+        articles = (article_blocks(source.as_py(), sigma) for source in sources)
         return pa.array([separator.join(blocks) for blocks in articles], pa.string())
 
     return pages.withColumn("text", main_text(whole_text("html")))
 
 
-def _article(lines: list[Line], kernel: np.ndarray) -> list[str]:
-    prose = _prose_chars(lines)
-    if not prose.any():
+def article_blocks(html: str, sigma: float = 1.0) -> list[str]:
+    """The blocks of one page's article, in order."""
+    lines = split_lines(html)
+    prose, trusted = np.array([line.prose_chars for line in lines]), unsuspected_lines(lines)
+    if not prose[trusted].any():
         return []
-    ratios = np.log1p(prose / np.array([max(line.tags, 1) for line in lines]))
-    smoothed = _smooth(ratios, kernel)
-    in_region = (prose > 0) & (smoothed >= min(_threshold(smoothed), smoothed[prose > 0].max()))
-    weights = prose * in_region
-    main = _main_container(lines, prose, weights)
-    held = [at for part in _parts(lines, main, weights) for at in _lines_of(lines, part)]
-    headline = _headline_above(lines, held[0]) if held and main.tag != "article" else []
-    return [lines[at].text for at in headline + held]
+    smoothed = smooth(np.log1p(prose / [max(line.tags, 1) for line in lines]), sigma)
+    scores = smoothed * np.where(trusted, 1, DOUBT)
 
+    def regions(favoured: np.ndarray) -> np.ndarray:
+        weighed = scores * np.where(favoured, 1, DOUBT)
+        return (prose > 0) & (weighed >= threshold(weighed[prose > 0]))
 
-def _prose_chars(lines: list[Line]) -> np.ndarray:
-    """Each line's characters outside links, where they can be part of the article.
+    marked = np.array([line.block.in_article for line in lines])
+    inside = article_lines(lines, prose * regions(marked), trusted)
+    grown = inside & trusted & ~_menus(lines, smoothed, inside & trusted)
+    return [lines[at].text for at in np.flatnonzero(regions(inside) | grown)]
 
-    A suspect element counts only if it has the headline, or is a form around everything. If the
-    page marks its article, nothing else counts.
-    """
-    prose = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
-    amounts: Counter[Element | None] = Counter()
-    for line, chars in zip(lines, prose.tolist()):
-        amounts[line.block.suspect] += chars
-    titled = [line.block.suspect for line in lines if line.block.tag == "h1"]
-    forms = [each for each in amounts if each and each.tag == "form" and not amounts[None]]
-    wrapper = max([None, *titled, *forms], key=amounts.__getitem__)
-    prose = prose * [line.block.suspect is wrapper for line in lines]
-    marked = prose * [line.block.in_article for line in lines]
-    return marked if marked.any() else prose
-
-
-def _smooth(ratios: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    middle = slice(len(kernel) // 2, len(kernel) // 2 + len(ratios))
-    return np.convolve(ratios, kernel)[middle] / np.convolve(np.ones(len(ratios)), kernel)[middle]
-
-
-def _threshold(values: np.ndarray) -> float:
-    """The border between two clusters, the lower one centred on zero: no text at all."""
-    threshold = values.max() / 2
-    while (lowered := values[values >= threshold].mean() / 2) < threshold:
-        threshold = lowered
-    return threshold
-
-
-def _container(line: Line) -> Element:
-    """The element of which a line is a paragraph."""
-    element = line.block
-    while element.parent and element.tag != "article" and element is not element.suspect:
-        is_paragraph = element is line.block and element.end_line - element.first_line == 1
-        if element.tag in _CONTAINERS and not is_paragraph:
-            break
-        element = element.parent
-    return element
-
-
-def _main_container(lines: list[Line], prose: np.ndarray, weights: np.ndarray) -> Element:
-    """The container with the most region text of its own, or the ``article`` around that.
-
-    A thread of comments may outweigh the article, but it is spread over many containers.
+
+def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
+    """Each line's mean ratio under a Gaussian that reaches three ``sigma`` to either side."""
+    reach = int(np.ceil(3 * sigma))
+    kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
+    return (np.convolve(ratios, kernel) / np.convolve(np.ones(len(ratios)), kernel))[reach:-reach]
+
+
+def threshold(scores: np.ndarray) -> float:
+    """The least score of the upper cluster, under the best division into two by squared error.
+
+    A zero joins the scores, so that the lower cluster need not take a line from a page of content.
     """
-    scores: Counter[Element] = Counter()
-    for at in np.flatnonzero(weights):
-        scores[_container(lines[at])] += weights[at]
-    below_headline = [at for at in np.flatnonzero(prose) if at and lines[at - 1].block.tag == "h1"]
-    for container in {_container(lines[at]) for at in below_headline}:
-        scores[container] *= _HEADLINE_BONUS
-    article = best = max(scores, key=lambda element: (scores[element], -element.first_line))
-    while article.in_article and article.tag != "article":
-        article = article.parent
-    if article.tag == "article" and article.suspect is best.suspect:
-        return article
-    # A container without a headline that is nearly all one block is the page around that block.
-    heaviest = lines[weights.argmax()]
-    alone = _container(heaviest) is best and weights.max() > _LONE_BLOCK_SHARE * scores[best]
-    return heaviest.block if alone and heaviest.block.tag in _CONTAINERS else best
-
-
-def _parts(lines: list[Line], main: Element, weights: np.ndarray) -> list[Element]:
-    """The main container, and its siblings of the same kind that hold a region."""
-    if main.parent is None or not (main.names or main.tag == "section"):
-        return [main]
-    parts, at = [], main.parent.first_line
-    while at < main.parent.end_line:
-        sibling = lines[at].block
-        while sibling is not None and sibling.parent is not main.parent:
-            sibling = sibling.parent
-        end = max(at + 1, sibling.end_line if sibling else 0)
-        alike = sibling and (sibling.tag, sibling.names) == (main.tag, main.names)
-        if alike and weights[at:end].any():
-            parts.append(sibling)
-        at = end
-    return parts
-
-
-def _lines_of(lines: list[Line], container: Element) -> Iterator[int]:
-    """A container's lines up to any comments, without suspect elements and lists of links."""
-    for at in range(container.first_line, container.end_line):
-        line = lines[at]
-        if line.opens_discussion and at > container.first_line:
-            return
-        linked = 2 * line.link_chars > len(line.text) and line.block.tag in ("div", "li", "td")
-        if not linked and line.block.suspect is container.suspect:
-            yield at
-
-
-def _headline_above(lines: list[Line], first: int) -> list[int]:
-    """The line just before an article that lacks its headline, if it is one."""
-    above, own = lines[first - 1].block, lines[first].block
-    is_headline = first and above.tag == "h1" != own.tag and above.suspect is own.suspect
-    return [first - 1] if is_headline else []
+    ordered = np.sort(scores)
+    lower_sizes, lower_sums = np.arange(1, len(ordered) + 1), ordered.cumsum() - ordered
+    explained = lower_sums**2 / lower_sizes + (ordered.sum() - lower_sums) ** 2 / lower_sizes[::-1]
+    return ordered[explained.argmax()]
+
+
+def _menus(lines: list[Line], smoothed: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The runs of links that make a trough before or after all of the article's ``own`` prose."""
+    menus = np.zeros(len(lines), bool)
+    body = [at for at in np.flatnonzero(own) if not (lines[at].is_link or lines[at].is_heading)]
+    for is_link, group in groupby(range(len(lines)), lambda at: lines[at].is_link):
+        run = list(group)
+        if is_link and not (body and body[0] < run[0] < body[-1]):
+            lowest = smoothed[run].min(initial=np.inf, where=own[run])
+            menus[run] = lowest < TROUGH * smoothed.max()
+    return menus

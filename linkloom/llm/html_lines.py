@@ -39,19 +39,32 @@ _FURNITURE_ROLES = frozenset(
     " search".split()
 )
 
-# Words in a class or id that suggest furniture.
+# Words that suggest furniture wherever a class has them.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies foot footer gdpr masthead menu modal nav navbar navigation newsletter notice"
-    " pagination popup promo related replies reply share sidebar signup social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments consent cookie"
+    " cookies footer gdpr masthead nav navbar newsletter pagination popup promo sidebar signup"
+    " sponsored subscribe toolbar topbar".split()
 )
-# Words that turn a name into a description of the layout, as in "has-sidebar".
-_LAYOUT_WORDS = frozenset("has no with without".split())
+# Words that do so only as the greater part of a name: "related-posts", but not "related-work".
+_AMBIGUOUS_WORDS = frozenset(
+    "banner foot menu modal navigation notice related replies reply share social sponsor"
+    " widget".split()
+)
+# Words that say nothing about what an element holds.
+_NEUTRAL_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content icons inner item items"
+    " left links list main page panel post posts primary right section site stories top wrap"
+    " wrapper".split()
+)
+# Words that make a name describe the layout or the topic, as in "has-sidebar" and "tag-cookies".
+_DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+# Without a count or a word about readers, such a heading may open a section of the article.
+_REMARKS = "(comments?|responses?|replies)"
 _DISCUSSION_HEADING = re.compile(
-    r"(\d+ |reader |user )?(comments?|responses|replies)( \(?\d+\)?)?|leave a (comment|reply)",
+    rf"(\d{{1,3}}|no|readers?'?|user) {_REMARKS}|{_REMARKS} \(\d+\)|leave a (comment|reply)",
     re.IGNORECASE,
 )
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -88,10 +101,25 @@ class Line:
     link_chars: int
     block: Element
 
+    @property
+    def prose_chars(self) -> int:
+        """The characters outside links."""
+        return max(len(self.text) - self.link_chars, 0)
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether this is a heading of any rank."""
+        return self.block.tag in _HEADINGS
+
+    @property
+    def is_link(self) -> bool:
+        """Whether this could be an entry of a menu: mostly a link, in a block that menus use."""
+        return 2 * self.link_chars > len(self.text) and self.block.tag in ("div", "li")
+
     @property
     def opens_discussion(self) -> bool:
         """Whether this is the heading of the readers' comments."""
-        return self.block.tag in _HEADINGS and bool(_DISCUSSION_HEADING.fullmatch(self.text))
+        return self.is_heading and bool(_DISCUSSION_HEADING.fullmatch(self.text))
 
 
 def split_lines(html: str) -> list[Line]:
@@ -197,9 +225,13 @@ def _is_declared_furniture(attrs: dict[str, str | None]) -> bool:
 
 
 def _is_named_like_furniture(attrs: dict[str, str | None], in_article: bool) -> bool:
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        site_header = not in_article and words - {"site", "page"} == {"header"}
-        if (site_header or words & _FURNITURE_WORDS) and not words & _LAYOUT_WORDS:
-            return True
+    # An id is often made from a heading, so any word in it is ambiguous.
+    for attribute, telling in (("class", _FURNITURE_WORDS), ("id", frozenset())):
+        for name in (attrs.get(attribute) or "").split():
+            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            site_header = not in_article and words - {"site", "page"} == {"header"}
+            hints = len(words & _FURNITURE_WORDS) + len(words & _AMBIGUOUS_WORDS)
+            mostly = 2 * hints > len(words - _NEUTRAL_WORDS)
+            if (site_header or mostly or words & telling) and not words & _DESCRIBING_WORDS:
+                return True
     return False
