@@ -5,15 +5,21 @@ from __future__ import annotations
 import math
 import random
 import string
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from os.path import commonprefix
+from typing import NamedTuple
 
-from linkloom.llm.automata import Automaton, infer_automaton
+import numpy as np
+
+from linkloom.llm.automata import END, Automaton, infer_automaton
 
 # The kind of the examples that are not credentials.
 ORDINARY = "ordinary"
 
+# A byte that UTF-8 never uses. It follows every text, and no candidate reaches across it.
+BARRIER = b"\xff"
+
 _BASE62 = string.ascii_letters + string.digits
 
 # Publicly documented token layouts: prefix, alphabet and length of the random part.
@@ -27,9 +33,12 @@ KNOWN_LAYOUTS = {
     "upper_hex": ("", "0123456789ABCDEF", 40),
 }
 
-# Automata read classes of characters, since no sample shows every character in every state.
+# Automata read classes of bytes, since no sample shows every character in every state.
 _CLASSES = ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ")
-_CLASS_OF = {character: members for members in _CLASSES for character in members}
+_SYMBOLS = [next((run for run in _CLASSES if chr(byte) in run), chr(byte)) for byte in range(255)]
+
+# A candidate begins and ends anywhere but next to one of these.
+_IN_WORD = np.isin(np.arange(256), list(f"{_BASE62}_+-".encode()))
 
 # What ordinary text pays for a symbol that it never showed in that state.
 _UNSEEN = math.log(1e-3)
@@ -37,9 +46,69 @@ _UNSEEN = math.log(1e-3)
 # How much less likely than its least likely example a credential may be, in nats per character.
 _SLACK = 0.25
 
+# An example of ordinary text is taken for an unannounced credential from these log odds on.
+_SUSPICIOUS_ODDS = 4.0
+
 
-def _symbols(value: str) -> list[str]:
-    return [_CLASS_OF.get(character, character) for character in value]
+def _symbols(value: bytes) -> list[str]:
+    return [_SYMBOLS[byte] for byte in value]
+
+
+class _Tables(NamedTuple):
+    """An automaton as arrays by state and byte, which many candidates step through together."""
+
+    step: np.ndarray
+    onward: np.ndarray
+    end: np.ndarray
+
+    @classmethod
+    def of(cls, automaton: Automaton, unseen: float = -math.inf) -> _Tables:
+        states, symbols = enumerate(automaton.states), (*_SYMBOLS, END)
+        moves = [[state.get(symbol, (unseen, n)) for symbol in symbols] for n, state in states]
+        step, onward = np.moveaxis(np.array(moves), 2, 0).copy()
+        end, step[:, BARRIER[0]] = step[:, -1].copy(), -math.inf
+        return cls(step, onward.astype(np.intp), end)
+
+    def run(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> Iterator[tuple]:
+        """For each length from 0: the starts that get so far, and their likelihood as that long."""
+        alive = np.arange(len(starts))
+        state, total, length = np.zeros_like(alive), np.zeros(len(alive)), 0
+        while len(alive):
+            yield length, alive, total + self.end[state]
+            cell = state << 8 | data[starts[alive] + length]
+            total, length = total + self.step.take(cell), length + 1
+            going = np.flatnonzero((total > -math.inf) & (length <= limits[alive]))
+            alive, total, state = alive[going], total[going], self.onward.take(cell[going])
+
+    def score(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The log likelihood of each span."""
+        scores, lengths = np.full(len(starts), -math.inf), ends - starts
+        for length, alive, likelihood in self.run(data, starts, lengths):
+            scores[alive] = np.where(lengths[alive] == length, likelihood, -math.inf)
+        return scores
+
+
+def _words_and_numbers() -> Automaton:
+    """Ordinary text before any example: runs of one case or of digits, between single marks."""
+    mark, lower, upper, digit = groups = range(4)
+    members = {
+        mark: dict.fromkeys("-_./+=:@", 1 / 8),
+        lower: {run: len(run) / 26 for run in _CLASSES if run.islower()},
+        upper: {run: len(run) / 26 for run in _CLASSES if run.isupper()},
+        digit: {string.digits: 1.0},
+    }
+    states = []
+    for last in groups:
+        odds = {group: 0.3 if last == mark else 0.005 for group in groups}
+        odds |= {last: 0.8, mark: 0.05} | ({lower: 0.5} if last == upper else {})
+        scale = 0.9 / sum(odds.values())
+        moves = {
+            symbol: (math.log(scale * odds[group] * share), group)
+            for group in groups
+            for symbol, share in members[group].items()
+        }
+        states.append(moves | {END: (math.log(0.1), last)})
+    return Automaton(states)
 
 
 @dataclass(frozen=True)
@@ -51,51 +120,107 @@ class CredentialFormat:
     lengths: range
     min_variety: int
     body: Automaton
-    min_likelihood_per_char: float
+    min_likelihood_per_byte: float
 
     @classmethod
     def infer(cls, kind: str, examples: Sequence[str]) -> CredentialFormat:
         """Generalise from one or more values."""
-        prefix = commonprefix(examples)
-        bodies = [_symbols(example[len(prefix) :]) for example in examples]
-        body = infer_automaton(bodies)
-        lengths = list(map(len, examples))
+        prefix, values = commonprefix(examples), [example.encode() for example in examples]
+        bodies = [_symbols(value[len(prefix.encode()) :]) for value in values]
+        body, lengths = infer_automaton(bodies), list(map(len, values))
         least = min(body.log_likelihood(symbols) / size for symbols, size in zip(bodies, lengths))
-        variety = min(len(set(example)) for example in examples) * 2 // 3
+        variety = min(len(set(value)) for value in values) * 2 // 3
         allowed = range(min(lengths), max(lengths) + 1)
         return cls(kind, prefix, allowed, variety, body, least - _SLACK)
 
-    def log_likelihood(self, value: str) -> float:
-        """Minus infinity for a value that is unlike every example, such as a placeholder."""
-        fits = len(value) in self.lengths and value.startswith(self.prefix)
-        if fits and len(set(value)) >= self.min_variety:
-            likelihood = self.body.log_likelihood(_symbols(value[len(self.prefix) :]))
-            if likelihood >= self.min_likelihood_per_char * len(value):
-                return likelihood
-        return -math.inf
+
+class Finding(NamedTuple):
+    """The bytes from ``start`` up to ``end``, with their log odds against ordinary text."""
+
+    start: int
+    end: int
+    format: str
+    log_odds: float
 
 
-@dataclass(frozen=True)
 class FormatModel:
-    """The formats of credentials, and an automaton for the long tokens of ordinary text."""
+    """The formats of credentials, and the automata of ordinary text that they compete with.
+
+    With a finite ``unseen``, a format tolerates symbols that its examples lack, at that price.
+    """
 
-    formats: list[CredentialFormat]
-    ordinary: Automaton
+    def __init__(
+        self, formats: list[CredentialFormat], *ordinary: Automaton, unseen: float = -math.inf
+    ):
+        self.formats = formats
+        self._bodies = [_Tables.of(layout.body, unseen) for layout in formats]
+        self._tolerance = unseen if math.isfinite(unseen) else 0.0
+        self._rivals = [_Tables.of(each, _UNSEEN) for each in (_words_and_numbers(), *ordinary)]
 
     @classmethod
     def infer(cls, examples: Mapping[str, Iterable[str]]) -> FormatModel:
-        """Learn from values by kind. Those of kind :data:`ORDINARY` are the counterexamples."""
+        """Learn from values by kind. Those of kind :data:`ORDINARY` are the counterexamples.
+
+        Counterexamples that nearly fit a format are left out. Otherwise, the more often a format
+        leaked unannounced, the more ordinary it would look.
+        """
         values = {kind: sorted(set(found) - {""}) for kind, found in sorted(examples.items())}
-        ordinary = infer_automaton(map(_symbols, values.pop(ORDINARY, [])))
-        return cls([CredentialFormat.infer(*item) for item in values.items() if item[1]], ordinary)
+        tokens = [token.encode() + BARRIER for token in values.pop(ORDINARY, [])]
+        formats = [CredentialFormat.infer(*item) for item in values.items() if item[1]]
+        found = cls(formats, unseen=_UNSEEN).find(b"".join(tokens), _SUSPICIOUS_ODDS)
+        ends = np.cumsum(list(map(len, tokens)))
+        suspects = set(np.searchsorted(ends, [finding.end for finding in found]))
+        harmless = [_symbols(token[:-1]) for n, token in enumerate(tokens) if n not in suspects]
+        return cls(formats, infer_automaton(harmless))
+
+    def find(self, text: bytes, min_log_odds: float) -> list[Finding]:
+        """Score every span between word borders of a ``text`` that ends in :data:`BARRIER`.
+
+        The findings may overlap. They come by start, then longest first, then likeliest first.
+        """
+        data, found = np.frombuffer(text, np.uint8), []
+        outside_word, opens_character = ~_IN_WORD[data], data >> 6 != 2
+        is_border = outside_word & opens_character
+        starts = np.flatnonzero(np.roll(outside_word, 1) & opens_character)
+        firsts = data[starts]
+        for layout, body in zip(self.formats, self._bodies):
+            prefix = layout.prefix.encode()
+            opens = firsts == prefix[0] if prefix else (body.step[0] > -math.inf)[firsts]
+            begin, end, likelihood = self._fitting(layout, body, data, starts[opens], is_border)
+            # Ordinary text has to hit the prefix's very characters, and not just their classes.
+            spelled = sum(math.log(len(symbol)) for symbol in _symbols(prefix))
+            rival = np.max([tables.score(data, begin, end) for tables in self._rivals], axis=0)
+            odds = likelihood + spelled - rival
+            for at in np.flatnonzero(odds >= min_log_odds):
+                if len(set(text[begin[at] : end[at]])) >= layout.min_variety:
+                    found.append(Finding(int(begin[at]), int(end[at]), layout.kind, odds[at]))
+        return sorted(found, key=lambda each: (each.start, -each.end, -each.log_odds))
 
     def best_format(self, value: str) -> tuple[str | None, float]:
         """The likeliest kind of ``value``, if any fits, and its log odds against ordinary text."""
-        scores = ((layout.log_likelihood(value), layout.kind) for layout in self.formats)
-        likelihood, kind = max(scores, default=(-math.inf, None))
-        if likelihood == -math.inf:
-            return None, -math.inf
-        return kind, likelihood - self.ordinary.log_likelihood(_symbols(value), _UNSEEN)
+        whole = (0, len(text := value.encode()))
+        fitting = [each[2:] for each in self.find(text + BARRIER, -math.inf) if each[:2] == whole]
+        return fitting[0] if fitting else (None, -math.inf)
+
+    def _fitting(
+        self,
+        layout: CredentialFormat,
+        body: _Tables,
+        data: np.ndarray,
+        starts: np.ndarray,
+        is_border: np.ndarray,
+    ) -> Iterator[np.ndarray]:
+        """The starts, ends and log likelihoods of the spans that a format accepts."""
+        for offset, byte in enumerate(prefix := layout.prefix.encode()):
+            starts = starts[data[starts + offset] == byte]
+        limits = np.broadcast_to(layout.lengths[-1] - len(prefix), len(starts))
+        spans = [(starts[:0], starts[:0], np.empty(0))]
+        for steps, alive, likelihood in body.run(data, starts + len(prefix), limits):
+            if (length := len(prefix) + steps) in layout.lengths:
+                floor, ends = layout.min_likelihood_per_byte * length, starts[alive] + length
+                accepted = is_border[ends] & (likelihood >= floor + self._tolerance)
+                spans.append((ends[accepted] - length, ends[accepted], likelihood[accepted]))
+        return map(np.concatenate, zip(*spans))
 
 
 def specimens(per_kind: int = 200, seed: int = 0) -> dict[str, list[str]]:

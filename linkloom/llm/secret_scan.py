@@ -7,20 +7,23 @@ labelled examples, so that the same formats are then found where nothing announc
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from linkloom.functions.numbers import uniform_draw
-from linkloom.llm.credential_formats import ORDINARY, FormatModel
+from linkloom.llm.credential_formats import BARRIER, ORDINARY, FormatModel
 from linkloom.llm.documents import whole_text
+from linkloom.operators.ordering import first_per_group
+from linkloom.operators.skew import Skew
 from linkloom.runtime import scratch_table
 
 # Kind, pattern and least length of the secret, which is the pattern's last group.
@@ -37,8 +40,10 @@ PATTERNS = (
 # The kind of the spans that an inferred format adds.
 INFERRED = "inferred"
 
-_CANDIDATE = r"([A-Za-z0-9+/_-]{16,}={0,2})"
-_PATH_SEGMENT = re.compile(r"[^/]{16,}")
+# The tokens from which ordinary text is learned. Shorter ones pass for words and numbers anyway.
+_COUNTEREXAMPLES = (ORDINARY, r"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{14,}[A-Za-z0-9+/_-]={0,2})", 0)
+
+_BYTES_AT_ONCE = 1 << 20
 
 _SPANS = pa.list_(
     pa.struct(
@@ -68,8 +73,8 @@ def labelled_tokens(documents: DataFrame) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_EXAMPLES))
     def tokens(texts: pa.Array) -> pa.Array:
         found = [
-            list({(span.kind, text[span.start : span.end]) for span in spans})
-            for text, spans in _matches(texts)
+            list({(span.kind, text[span.start : span.end].decode()) for span in spans})
+            for text, spans in _matches(texts, _COUNTEREXAMPLES)
         ]
         return pa.array(found, _EXAMPLES)
 
@@ -80,25 +85,26 @@ def learn_formats(
     examples: DataFrame,
     known: Mapping[str, Sequence[str]] | None = None,
     per_kind: int = 500,
-    max_length: int = 256,
-    max_kinds: int = 200,
+    chars_per_kind: int = 250_000,
 ) -> FormatModel:
     """Infer formats from ``(kind, value)`` rows, and from the ``known`` values of further kinds.
 
-    Each kind learns from at most ``per_kind`` distinct values of up to ``max_length`` characters,
-    picked by hash. Nulls are ignored, and over ``max_kinds`` kinds raise :class:`ValueError`.
+    Each kind learns from at most ``per_kind`` distinct values, picked by hash. They are taken from
+    the shortest up until they have ``chars_per_kind`` characters, so a format of any length is
+    learned, from fewer examples if it is very long. Nulls are ignored.
     """
-    usable = examples.select("kind", "value").dropna().where(F.length("value") <= max_length)
+    usable = examples.select("kind", "value").dropna()
     distinct = scratch_table(usable.distinct().withColumn("draw", uniform_draw("value")), "tokens")
     sizes = scratch_table(distinct.groupBy("kind").count(), "kinds")
-    if sizes.count() > max_kinds:
-        raise ValueError(f"the examples have more than {max_kinds} kinds")
     # A generous rate per kind finds its lowest draws without bringing the kind to one task.
     is_low = F.col("draw") * F.col("count") < 2 * per_kind + 20
-    rows = distinct.join(F.broadcast(sizes), "kind").where(is_low).select("kind", "draw", "value")
+    low = Skew.from_loads(sizes, "kind", "count").join(distinct, sizes, "kind").where(is_low)
+    length = F.length("value")
+    spent = F.sum(length).over(Window.partitionBy("kind").orderBy(length, "place")) - length
+    drawn = first_per_group(low, ["kind"], ["draw", "value"], per_kind).withColumn("spent", spent)
     values = {kind: list(found) for kind, found in (known or {}).items()}
-    for kind, drawn in groupby(sorted(rows.collect()), itemgetter("kind")):
-        values.setdefault(kind, []).extend(row.value for row in islice(drawn, per_kind))
+    for row in drawn.where(F.col("spent") < chars_per_kind).collect():
+        values.setdefault(row.kind, []).append(row.value)
     return FormatModel.infer(values)
 
 
@@ -106,42 +112,60 @@ def scan_secrets(documents: DataFrame, model: FormatModel, min_log_odds: float =
     """Add ``secrets``: each whole text's spans by start, in code points with the end exclusive.
 
     Every match of :data:`PATTERNS` is a span of that ``kind``; kinds may overlap, and tie in the
-    order listed. Any other token of 16 or more characters is a span of kind ``inferred`` if a
-    ``format`` explains it better than ordinary text does, by ``log_odds`` of ``min_log_odds`` or
-    more. A null or empty text has no spans. Each row is scanned alone, repeated or not, so an empty
-    table stays empty. Other columns pass through, but an earlier ``secrets`` is replaced.
+    order listed. Every other stretch between word borders is scored, whatever its length and
+    characters. It is a span of kind ``inferred`` if a ``format`` explains it better than ordinary
+    text does, by ``log_odds`` of ``min_log_odds`` or more; of overlapping ones, the leftmost and
+    longest. A null or empty text has no spans. Each row is scanned alone, repeated or not, so an
+    empty table stays empty. Other columns pass through, but an earlier ``secrets`` is replaced.
     """
 
-    def judged(text: str, spans: list[_Span]) -> Iterator[_Span]:
-        for span in spans:
-            if span.kind != ORDINARY:
-                yield span
-            elif (best := model.best_format(text[span.start : span.end]))[1] >= min_log_odds:
-                yield _Span(INFERRED, span.start, span.end, *best)
-            elif "/" in text[span.start : span.end]:
-                segments = _PATH_SEGMENT.finditer(text, span.start, span.end)
-                yield from judged(text, [_Span(ORDINARY, *found.span()) for found in segments])
+    def scanned(texts: list[bytes], spans: list[list[_Span]]) -> Iterator[list[_Span]]:
+        offsets = list(accumulate((len(text) + 1 for text in texts), initial=0))
+        inferred = [[] for _ in texts]
+        for start, end, *verdict in model.find(BARRIER.join([*texts, b""]), min_log_odds):
+            offset = offsets[row := bisect_right(offsets, start) - 1]
+            inferred[row].append(_Span(INFERRED, start - offset, end - offset, *verdict))
+        for text, announced, more in zip(texts, spans, inferred):
+            yield _in_code_points(text, _with_unclaimed(text, announced, more))
 
     @F.arrow_udf(from_arrow_type(_SPANS))
     def secrets(texts: pa.Array) -> pa.Array:
-        return pa.array([list(judged(*found)) for found in _matches(texts)], _SPANS)
+        portions = pc.binary_length(texts).to_numpy().cumsum() // _BYTES_AT_ONCE
+        _, starts, sizes = np.unique(portions, return_index=True, return_counts=True)
+        parts = (zip(*_matches(texts.slice(*extent))) for extent in zip(starts, sizes))
+        return pa.array([spans for part in parts for spans in scanned(*part)], _SPANS)
 
     return documents.withColumn("secrets", secrets(whole_text()))
 
 
-def _matches(texts: pa.Array) -> Iterator[tuple[str, list[_Span]]]:
-    """Each text with its pattern matches and, as ordinary, the long tokens that overlap none."""
+def _matches(texts: pa.Array, *fillers: tuple) -> Iterator[tuple[bytes, list[_Span]]]:
+    """Each text in UTF-8 with its pattern matches, and those of ``fillers`` that overlap none."""
     searches = [
-        (kind, re.compile(pattern, re.ASCII), least, pc.match_substring_regex(texts, pattern))
-        for kind, pattern, least in (*PATTERNS, (ORDINARY, _CANDIDATE, 0))
+        (kind, re.compile(pattern.encode()), least, pc.match_substring_regex(texts, pattern))
+        for kind, pattern, least in (*PATTERNS, *fillers)
     ]
-    for row, scalar in enumerate(texts):
-        text, spans = scalar.as_py(), []
-        claimed = bytearray(len(text))
+    for row, scalar in enumerate(texts.cast(pa.large_binary())):
+        text, announced, others = scalar.as_py(), [], []
         for kind, pattern, least, occurs in searches:
             for found in pattern.finditer(text) if occurs[row].as_py() else ():
                 start, end = found.span(pattern.groups)
-                if end - start >= least and not (kind == ORDINARY and any(claimed[start:end])):
-                    spans.append(_Span(kind, start, end))
-                    claimed[start:end] = b"\1" * (end - start)
-        yield text, sorted(spans, key=lambda span: span.start)
+                if end - start >= least:
+                    (others if kind == ORDINARY else announced).append(_Span(kind, start, end))
+        yield text, _with_unclaimed(text, announced, others)
+
+
+def _with_unclaimed(text: bytes, spans: list[_Span], others: list[_Span]) -> list[_Span]:
+    """All ``spans`` and, in turn, those ``others`` that overlap nothing so far, by start."""
+    claimed, kept = bytearray(len(text)), []
+    for number, span in enumerate(spans + others):
+        if number < len(spans) or claimed.find(1, span.start, span.end) < 0:
+            claimed[span.start : span.end] = b"\1" * (span.end - span.start)
+            kept.append(span)
+    return sorted(kept, key=lambda span: span.start)
+
+
+def _in_code_points(text: bytes, spans: list[_Span]) -> list[_Span]:
+    borders = sorted({0, *[border for span in spans for border in (span.start, span.end)]})
+    steps = (len(text[start:end].decode()) for start, end in pairwise(borders))
+    place = dict(zip(borders, accumulate(steps, initial=0)))
+    return [span._replace(start=place[span.start], end=place[span.end]) for span in spans]

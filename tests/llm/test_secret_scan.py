@@ -2,12 +2,14 @@
 
 import math
 import random
+import string
+from itertools import product
 
 import pytest
 
 from linkloom.llm import queries
 from linkloom.llm.automata import infer_automaton
-from linkloom.llm.credential_formats import ORDINARY, FormatModel, specimens
+from linkloom.llm.credential_formats import BARRIER, ORDINARY, FormatModel, specimens
 from linkloom.llm.secret_scan import labelled_tokens, learn_formats, scan_secrets
 from tests.llm import brute_force
 from tests.llm.support import prose, records, stored, texts_frame, write_corpus
@@ -60,8 +62,52 @@ def test_the_sample_of_examples_is_bounded(spark):
     examples = frame(spark, [*rows, ("other", None), ("other", "a")], "kind string, value string")
     house, _ = learn_formats(examples, per_kind=1).formats
     assert house.prefix in [house_token(n) for n in range(50)]
-    with pytest.raises(ValueError, match="more than 1 kinds"):
-        learn_formats(examples, max_kinds=1)
+    assert learn_formats(examples).formats[0].lengths == range(26, 301)
+    assert learn_formats(examples, chars_per_kind=1000).formats[0].lengths == range(26, 27)
+
+
+@pytest.mark.parametrize("layout", ["tk_{:.10}", "{:.300}", "SG.{:.8}.{:.12}", "{:.32}"])
+def test_the_query_finds_a_format_of_any_shape_however_often_it_leaks(spark, tmp_path, layout):
+    draw, alphabet = random.Random(layout), string.ascii_letters + string.digits
+    parts = [["".join(draw.choices(alphabet, k=300)) for _ in range(2)] for _ in range(300)]
+    tokens = [layout.format(*pair) for pair in parts]
+    harmless = [*LONG_WORDS, *map(str.title, LONG_WORDS), prose(0, 5000), "2024-01-15T10:30:00"]
+    harmless += ["AbstractSingletonProxyFactoryBuilder"[:size] for size in range(10, 37)]
+    harmless += ["tk_settings.1", "1234567890123", "www.example.org/some/long/path/index.html"]
+    texts = [f"é {token}." for token in tokens[:100]] + harmless
+    texts += [f"token = {token}" for token in tokens[100:]]
+    documents = [(n, text, None, None, None) for n, text in enumerate(texts)]
+    rows = records(queries.secret_scan(spark, write_corpus(tmp_path, {"documents": documents})))
+    assert sum(row["spans"] == f"inferred:2:{2 + len(tokens[0])}" for row in rows[:100]) >= 90
+    assert not any(row["n_inferred"] for row in rows[100:])
+
+
+def test_a_labelled_format_may_have_any_characters(spark):
+    keys = [f"ключ:{house_token(n)[5:]}~ü" for n in range(101)]
+    model = FormatModel.infer({"local": keys[:100]})
+    [row] = records(scan_secrets(texts_frame(spark, [f"см.{keys[100]}же"]), model))
+    assert [row["text"][span["start"] : span["end"]] for span in row["secrets"]] == [keys[100]]
+
+
+def test_the_scan_equals_trying_every_span_in_turn():
+    draw = random.Random(2)
+    values = ["".join(draw.choices("az09.=", k=draw.randint(3, 12))) for _ in range(300)]
+    model = FormatModel.infer({"loose": values, "keyed": [f"k/{value[:4]}" for value in values]})
+    text = "".join(draw.choices([*"az09.= ", "k/"], k=400))
+    starts = [at for at in range(len(text)) if not text[at - 1 : at].isalnum()]
+    ends = [at for at in range(len(text) + 1) if not text[at : at + 1].isalnum()]
+    symbols = {"a": "abcdef", "z": string.ascii_lowercase[6:], "k": string.ascii_lowercase[6:]}
+    expected = set()
+    for start, end, layout in product(starts, ends, model.formats):
+        value = text[start:end]
+        if len(value) in layout.lengths and value.startswith(layout.prefix):
+            body = value.removeprefix(layout.prefix)
+            classes = [string.digits if c.isdigit() else symbols.get(c, c) for c in body]
+            likely = layout.body.log_likelihood(classes) / len(value)
+            if likely >= layout.min_likelihood_per_byte and len(set(value)) >= layout.min_variety:
+                expected.add((start, end, layout.kind))
+    assert {each[:3] for each in model.find(text.encode() + BARRIER, -math.inf)} == expected
+    assert {kind for _, _, kind in expected} == {"loose", "keyed"}
 
 
 def assert_patterns_match_brute_force(spark, data_dir):
