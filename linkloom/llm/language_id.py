@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.documents import whole_text, with_fields
+from linkloom.operators.skew import Skew
 from linkloom.runtime import scratch_table
 
 UNDETERMINED = "und"
@@ -30,24 +31,24 @@ _FILLER = bytes(64)
 
 
 def train_dictionaries(
-    documents: DataFrame, passages: int = 1000, max_languages: int = 500
+    documents: DataFrame, passages: int = 1000, total_passages: int = 200_000
 ) -> dict[str, bytes]:
     """A raw-content dictionary of so many ``passages`` per non-null ``lang``, commonest first.
 
-    A passage has at most 200 characters, so these two parameters bound what is collected. More
-    languages than ``max_languages`` raise :class:`ValueError`. Passages are drawn by hash from
-    anywhere in the texts that have a letter, and a repeated one counts once.
+    Very many languages share ``total_passages`` equally, with at least one each. A passage has at
+    most 200 characters, so this bounds what is collected. Passages are drawn by hash from anywhere
+    in the texts that have a letter, and a repeated one counts once.
     """
     usable = documents.select("lang", "text").where(F.col("text").rlike(r"\p{L}"))
     different = usable.select("lang", F.xxhash64("text")).dropna().distinct()
     sizes = scratch_table(different.groupBy("lang").count(), "languages")
-    if sizes.count() > max_languages:
-        raise ValueError(f"the documents have more than {max_languages} languages")
+    passages = max(1, min(passages, total_passages // max(sizes.count(), 1)))
     draw = F.pmod(F.xxhash64("text"), F.col("count"))
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage")))
     sample = (
-        usable.join(F.broadcast(sizes), "lang")
+        Skew.from_loads(sizes, "lang", "count")
+        .join(usable, sizes, "lang")
         .where(draw < passages)
         .select("lang", passage)
         .distinct()

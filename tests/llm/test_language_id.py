@@ -1,6 +1,9 @@
 """Language identification, on three languages made up for the tests."""
 
+import re
+
 import pytest
+import zstandard
 
 from linkloom.llm import queries
 from linkloom.llm.language_id import identify_languages, train_dictionaries
@@ -25,8 +28,36 @@ def test_dictionaries_are_bounded_and_repeatable(training, dictionaries):
     assert list(dictionaries) == ["north", "east", "south"]
     assert all(5_000 < len(content.decode()) <= 100 * 201 for content in dictionaries.values())
     assert train_dictionaries(training.union(training).repartition(3), passages=100) == dictionaries
-    with pytest.raises(ValueError, match="more than 2 languages"):
-        train_dictionaries(training, max_languages=2)
+    shared = train_dictionaries(training, total_passages=30)
+    assert all(0 < len(shared[lang].decode()) <= 10 * 201 for lang in dictionaries)
+
+
+def test_six_hundred_languages_are_all_learned(spark):
+    rows = [(prose(n, 30), f"language {n}") for n in range(600)]
+    documents = frame(spark, rows, "text string, lang string").coalesce(1)
+    found = identify_languages(documents, train_dictionaries(documents))
+    assert found.where("best_language = lang").count() == 600
+
+
+def test_predictions_equal_compressing_each_text_in_turn(spark, dictionaries):
+    def size(text, content):
+        letters = f" {re.sub(r'[.][ .]*', ' ', text.lower())} ".encode()
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=5)
+        compress = zstandard.ZstdCompressor(5, dictionary, write_content_size=False).compress
+        starts = range(0, len(letters), 2048)
+        return sum(len(compress(letters[at : at + 2048] + bytes(64))) for at in starts)
+
+    texts = [f"{prose(n, 1 + n * n, 'north')} {prose(n, 1 + 20 * n, 'south')}" for n in range(40)]
+    rows = records(identify_languages(texts_frame(spark, texts), dictionaries))
+    for row in rows:
+        sizes = {lang: size(row["text"], content) for lang, content in dictionaries.items()}
+        best, second, _ = sorted(sizes, key=sizes.get)
+        margin = 1 - sizes[best] / sizes[second]
+        confidence = 1 / sum(2.0 ** (sizes[best] - other) for other in sizes.values())
+        expected = ("und" if margin < 0.02 else best, best, margin, confidence)
+        assert tuple(row.values())[2:] == pytest.approx(expected)
+    assert {row["language"] for row in rows} == {"north", "south", "und"}
 
 
 def test_the_whole_text_decides(spark, dictionaries):
