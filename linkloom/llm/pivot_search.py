@@ -1,11 +1,8 @@
 """Link 64-bit fingerprints within a Hamming distance, using pivot distance tables.
 
-A fingerprint's row of the table holds its distances to fixed reference fingerprints, the pivots.
-By the triangle inequality, two fingerprints are at least as far apart as the largest difference
-between their rows. That discards almost every pair, and the survivors are verified bit by bit.
-
-A table alone would have to look at all pairs, so fingerprints are first dealt into bounded cells,
-in a way that puts every close pair into some cell together.
+A table alone would have to look at all pairs, so fingerprints are first dealt into cells that fit
+in a task, in a way that puts every close pair into some cell together. There, a
+:class:`~linkloom.llm.pivot_table.PivotTable` finds the components, and returns a forest of them.
 """
 
 from __future__ import annotations
@@ -18,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.llm.pivot_table import PivotTable
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import Skew
 from linkloom.runtime import scratch_table
@@ -26,7 +24,7 @@ _FINGERPRINTS_AT_ONCE = 1 << 15
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int = 4, pivots: int = 32, max_cell: int = 1024
+    fingerprints: DataFrame, max_distance: int = 4, pivots: int = 32, max_cell: int = 1 << 17
 ) -> DataFrame:
     """Links ``(low, high)`` that connect exactly what pairs within ``max_distance`` bits connect.
 
@@ -38,11 +36,13 @@ def spanning_links(
         raise ValueError("need a pivot, 0 <= max_distance < 64 and max_cell >= 2 ** max_distance")
     references = np.random.default_rng(0).integers(1 << 64, size=pivots, dtype=np.uint64)
     link = partial(_link_cells, pivots=references, max_distance=max_distance)
-    return _cells(fingerprints, max_distance, max_cell).mapInArrow(link, "low bigint, high bigint")
+    cells = _cells(fingerprints, max_distance, max_cell).withColumn("cell", F.xxhash64("cell"))
+    ordered = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")
+    return ordered.mapInArrow(link, "low bigint, high bigint")
 
 
 def _cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFrame:
-    """Arrays of 2 to ``max_cell`` ``members``.
+    """``(cell, fingerprint)``, with at most ``max_cell`` rows per cell.
 
     The bits that vary in a cell are dealt into ``max_distance + 1`` blocks. A close pair agrees on
     one whole block, so it stays together in that block's sub-cell. Each division fixes more bits,
@@ -74,8 +74,7 @@ def _cells(fingerprints: DataFrame, max_distance: int, max_cell: int) -> DataFra
         has_room = F.col("size").isNull()
         finished.append(marked.where(has_room).select("cell", "fingerprint"))
         crowded = marked.where(~has_room).select("fingerprint", "cell.fixed", "blocks")
-    cells = union_all(finished).groupBy("cell").agg(F.collect_set("fingerprint").alias("members"))
-    return cells.where(F.size("members") > 1).select("members")
+    return union_all(finished)
 
 
 def _blocks(bits: Column, count: int) -> Column:
@@ -93,38 +92,20 @@ def _blocks(bits: Column, count: int) -> Column:
 def _link_cells(
     batches: Iterator[pa.RecordBatch], pivots: np.ndarray, max_distance: int
 ) -> Iterator[pa.RecordBatch]:
-    """Search cells of similar size together, a bounded number of fingerprints at a time."""
+    for cells, fingerprints in _whole_cells(batches):
+        values, members = np.unique(fingerprints, return_inverse=True)
+        table = PivotTable(values.view(np.uint64), pivots, max_distance)
+        table.connect(members, cells)
+        linked = np.flatnonzero(table.roots != np.arange(len(values)))
+        yield pa.record_batch({"low": values[table.roots[linked]], "high": values[linked]})
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Regroup rows that are sorted by cell into portions of bounded size that split no cell."""
+    held = np.empty((2, 0), np.int64)
     for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy()
-        largest_first = np.argsort(-sizes)
-        portion = np.cumsum(sizes[largest_first]) // _FINGERPRINTS_AT_ONCE
-        for cells in np.split(largest_first, np.flatnonzero(np.diff(portion)) + 1):
-            values = batch["members"].take(cells).flatten().to_numpy()
-            roots = _local_roots(values.view(np.uint64), sizes[cells], pivots, max_distance)
-            linked = np.flatnonzero(roots != np.arange(len(values)))
-            yield pa.record_batch({"low": values[roots[linked]], "high": values[linked]})
-
-
-def _local_roots(
-    values: np.ndarray, sizes: np.ndarray, pivots: np.ndarray, max_distance: int
-) -> np.ndarray:
-    """For consecutive cells of falling ``sizes``, the first member that each is connected to."""
-    table = np.bitwise_count(pivots[:, None] ^ values).astype(np.int8)
-    cell = np.repeat(np.arange(len(sizes)), sizes)
-    roots = np.arange(len(values))
-    for gap in range(1, sizes.max(initial=0)):
-        end = sizes[sizes > gap].sum()
-        lower_bound = np.abs(table[:, gap:end] - table[:, : end - gap]).max(axis=0)
-        left = np.flatnonzero((lower_bound <= max_distance) & (cell[gap:end] == cell[: end - gap]))
-        left = left[np.bitwise_count(values[left] ^ values[left + gap]) <= max_distance]
-        roots = _unite(roots, left, left + gap)
-    return roots
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    while (apart := roots[left] != roots[right]).any():
-        ends = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while not np.array_equal(onward := roots[roots], roots):
-            roots = onward
-    return roots
+        held = np.hstack([held, [batch["cell"].to_numpy(), batch["fingerprint"].to_numpy()]])
+        if held.size and (last := np.searchsorted(held[0], held[0, -1])) >= _FINGERPRINTS_AT_ONCE:
+            yield held[:, :last]
+            held = held[:, last:]
+    yield held

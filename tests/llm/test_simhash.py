@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+
 from linkloom.llm import queries
 from linkloom.llm.components import component_roots
 from linkloom.llm.pivot_search import spanning_links
+from linkloom.llm.pivot_table import PivotTable
 from linkloom.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.support import prose, records, stored, texts_frame
@@ -47,6 +50,32 @@ def test_a_dense_cloud_gives_links_in_proportion_to_its_size(spark):
     assert len(values) - 1 <= links.count() < 5 * len(values)
 
 
+def template_cloud(size):
+    """Distinct fingerprints like those of one template with a few words changed in each copy."""
+    draw = np.random.default_rng(4)
+    votes = draw.normal(0, 17, 64) + draw.normal(0, 6, (size, 64))
+    return np.unique(np.packbits(votes > 0).view(np.uint64))
+
+
+def connected(values):
+    table = PivotTable(values, np.random.default_rng(0).integers(1 << 64, size=32, dtype="u8"), 4)
+    table.connect(np.arange(len(values)), np.zeros(len(values)))
+    return table
+
+
+def test_the_components_of_a_cloud_match_brute_force():
+    values = template_cloud(2500)
+    expected = brute_force.hamming_components(dict(enumerate(values.tolist())), 4)
+    assert dict(enumerate(connected(values).roots)) == expected and len(set(expected.values())) > 50
+
+
+def test_the_work_per_variant_of_a_template_stays_level(spark):
+    small, large = template_cloud(5_000), template_cloud(60_000)
+    assert connected(large).lookups / len(large) < 2 * connected(small).lookups / len(small)
+    fingerprints = frame(spark, zip(large.view(np.int64).tolist()), "fingerprint bigint")
+    assert spanning_links(fingerprints).count() < 5 * len(large)
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(3).sample(range(60), 60)
     links = frame(spark, zip(nodes, nodes[1:]), "low bigint, high bigint")
