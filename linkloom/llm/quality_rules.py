@@ -20,18 +20,19 @@ _SENTENCE_END = r"""[.!?…؟।]["'”’»)\]]?(?!\S)|[。！？]"""
 _LOUD_MARKS = r"[!?#*$%&<>=~^]{2,}"
 _MENU_SEPARATOR = r"[|¦]| [>»›·•/] "
 _FOUR_EQUAL_WORDS = r"(?<!\S)(\S++)(?: \1){3}(?!\S)"
+_DECORATION = r"[^\p{L}\p{N}]*"
 
-# Lines that are nothing but the label of a link or button.
-_MENU_LABEL = (
-    r"(?i)^\W*(home|menu|search|about( us)?|contact( us)?|(log|sign) ?(in|out|up)|register|share"
-    r"|(next|previous)( page)?|back to top|read more|skip to (main )?content|page \d+ of \d+)\W*$"
+# The usual English labels of links and buttons.
+MENU_LABELS = (
+    r"home|menu|search|about( us)?|contact( us)?|(log|sign) ?(in|out|up)|register|share",
+    r"(next|previous)( page)?|back to top|read more|skip to (main )?content|page \d+ of \d+",
 )
 
-# Phrases of legal notices, consent banners and placeholders.
-_NOTICE = (
-    r"(?i)all rights reserved|©|copyright (\(c\)|\d{4})|licen[sc]ed under|spdx-license-identifier"
-    r"|(privacy|cookie) policy|terms of (use|service)|uses? cookies|enable javascript"
-    r"|subscribe to our|lorem ipsum"
+# The usual English phrases of legal notices, consent banners and placeholders.
+NOTICES = (
+    r"all rights reserved|©|copyright (\(c\)|\d{4})|licen[sc]ed under|spdx-license-identifier",
+    r"(privacy|cookie) policy|terms of (use|service)|uses? cookies|enable javascript",
+    r"subscribe to our|lorem ipsum",
 )
 
 
@@ -39,16 +40,21 @@ _NOTICE = (
 class LineRules:
     """Why a line is removed. Rates are per word of the line.
 
-    - ``navigation``: it is a menu label, or has several separators at over ``separator_rate``.
-    - ``boilerplate``: it is a notice of up to ``notice_words`` words, or filler in which over
-      ``filler_rate`` of the words come four times in a row.
+    - ``navigation``: it is nothing but one of the ``menu_labels``, or has several separators at
+      over ``separator_rate``.
+    - ``boilerplate``: it has one of the ``notices`` in up to ``notice_words`` words, or is filler
+      in which over ``filler_rate`` of the words come four times in a row.
     - ``punctuation``: no sentence ends in it, or runs such as ``!!`` exceed ``loud_rate``.
+
+    Labels and notices are Java patterns, matched in either case. Extend them for other languages.
     """
 
     separator_rate: float = 0.15
     notice_words: int = 30
     filler_rate: float = 0.4
     loud_rate: float = 0.3
+    menu_labels: tuple[str, ...] = MENU_LABELS
+    notices: tuple[str, ...] = NOTICES
 
     def failure(self, line: Column, words: Column) -> Column:
         """The first rule that a line of so many ``words`` fails; null if it is sound or blank."""
@@ -57,14 +63,19 @@ class LineRules:
         short = words <= self.notice_words
         filler = 4 * count_matches(line, _FOUR_EQUAL_WORDS) > words * self.filler_rate
         loud = count_matches(line, _LOUD_MARKS) > words * self.loud_rate
+        label = line.rlike(f"^{_DECORATION}{_any_of(self.menu_labels)}{_DECORATION}$")
         return (
             F.when(words == 0, None)
-            .when(menu | (short & line.rlike(_MENU_LABEL)), "navigation")
-            .when((short & line.rlike(_NOTICE)) | filler, "boilerplate")
+            .when(menu | (short & label), "navigation")
+            .when((short & line.rlike(_any_of(self.notices))) | filler, "boilerplate")
             .when(~line.rlike(_SENTENCE_END) | loud, "punctuation")
         )
 
 
+def _any_of(patterns: tuple[str, ...]) -> str:
+    return f"(?iu:{'|'.join(patterns) or '(?!)'})"
+
+
 def clean_lines(
     documents: DataFrame, rules: LineRules = LineRules(), max_lost_share: float = 0.5
 ) -> DataFrame:

@@ -9,10 +9,12 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import xxhash
 
+from linkloom.llm.quality_rules import MENU_LABELS, NOTICES
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -49,6 +51,28 @@ def text_counts(text: str | None) -> dict[str, int]:
     }
 
 
+def cleaned(text: str | None) -> tuple[str, bool]:
+    """The lines that pass the default rules, and whether they are at least half the text."""
+
+    def is_sound(line: str) -> bool:
+        words, core = len(words_of(line)), re.sub(r"^[\W_]+|[\W_]+$", "", line.lower())
+        separators = len(re.findall("[|¦]| [>»›·•/] ", line))
+        stock = re.search("|".join(NOTICES), line.lower())
+        stock = stock or re.fullmatch("|".join(MENU_LABELS), core)
+        runs = [len(list(run)) for word, run in groupby(line.split(" ")) if word.strip()]
+        filler = sum(run // 4 * 4 for run in runs)
+        loud = len(re.findall("[!?#*$%&<>=~^]{2,}", line))
+        stems = [word[:-1] if word[-1] in "\"'”’»)]" else word for word in words_of(line)]
+        ends = any(stem.endswith(tuple(".!?…؟।")) for stem in stems) or set(line) & set("。！？")
+        noisy = separators > max(0.15 * words, 1) or filler > 0.4 * words or loud > 0.3 * words
+        return not words or (ends and not noisy and not (stock and words <= 30))
+
+    lines = (text or "").split("\n")
+    sound = list(filter(is_sound, lines))
+    before, after = (sum(map(len, filter(words_of, some))) for some in (lines, sound))
+    return "\n".join(sound), 2 * after >= before > 0
+
+
 def without_repeated_runs(
     texts: Sequence[str | None], min_lines: int, min_words: int
 ) -> list[str | None]:

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from linkloom.llm import queries
-from linkloom.llm.quality_rules import RULE_NAMES, clean_lines, measure_texts
+from linkloom.llm.quality_rules import RULE_NAMES, LineRules, clean_lines, measure_texts
 from tests.llm import brute_force
 from tests.llm.support import prose, records, stored, texts_frame
 from tests.support import operators_of
@@ -23,6 +23,9 @@ VERDICTS = {
     "The pipe | is one character among many here.": None,
     'They said "it works." Then they left': None,
     "これは文です。": None,
+    "Нажмите клавишу Home, чтобы вернуться.": None,
+    "请点击 Share 按钮。": None,
+    "« Home »": "navigation",
     " \t": None,
 }
 
@@ -36,6 +39,20 @@ def test_each_rule_removes_its_kind_of_line(spark):
         assert row["accepted"]
 
 
+def test_labels_and_notices_can_be_replaced(spark):
+    text = texts_frame(spark, ["ГЛАВНАЯ.\nHome.\nAll rights reserved."])
+    [row] = records(clean_lines(text, LineRules(menu_labels=("главная",), notices=())))
+    assert row["clean_text"] == "Home.\nAll rights reserved."
+
+
+def test_cleaning_matches_brute_force_on_mixed_lines(spark):
+    draw = random.Random(0)
+    pieces = [*VERDICTS, *[prose(n, 4 * n) for n in range(1, 9)], *["\n"] * 20]
+    texts = [" ".join(draw.choices(pieces, k=1 + n % 12)) for n in range(400)]
+    for row in records(clean_lines(texts_frame(spark, texts))):
+        assert (row["clean_text"], row["accepted"]) == brute_force.cleaned(row["text"])
+
+
 def test_documents_are_rejected_for_losing_more_than_the_limit(spark):
     texts = ["Fine.\nheads", "Fine.\nheader", "Fine.\n\n\n", "", " \n ", None]
     rows = records(clean_lines(texts_frame(spark, texts)))
@@ -61,5 +78,6 @@ def test_the_query_keeps_good_documents_without_python_or_a_shuffle(spark, sampl
         counts = brute_force.text_counts(document["text"])
         failed = counts["n_words"] < 20 or 100 * counts["n_repeat_words"] > 30 * counts["n_words"]
         assert counts.items() <= row.items() and row["base_failed"] == failed
+        assert row["kept"] == (not failed and brute_force.cleaned(document["text"])[1])
         if failed or row["doc_id"] in quality:
             assert row["kept"] == (not failed and quality[row["doc_id"]] == 1)
