@@ -63,14 +63,16 @@ def train_quality_model(
     document are averaged. With no label at all, the model scores everything one half.
     """
     draw = F.xxhash64(F.lit(boosting.seed), "doc_id")
-    sample = (
+    labelled = scratch_table(
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id")
-        .orderBy(draw)
-        .limit(max_training_rows)
+        .join(documents.select("doc_id").distinct(), "doc_id"),
+        "labels",
     )
+    # A generous rate finds the lowest draws without every partition sending its own to one task.
+    is_low = (draw / 2.0**64 + 0.5) * labelled.count() < 2 * max_training_rows + 20
+    sample = labelled.where(is_low).orderBy(draw).limit(max_training_rows)
     examples = (
         documents.select("doc_id", "text")
         .join(F.broadcast(scratch_table(sample, "sample")), "doc_id")
