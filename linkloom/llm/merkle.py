@@ -86,7 +86,7 @@ def prove_documents(
     """Build the manifest of ``documents``, and check against it the record ``presented`` for each.
 
     Returns per row ``doc_id``, ``source``, ``leaf``, its source's ``subroot`` and the ``root``. The
-    proof is ``before`` and ``after``: per level, the siblings on either side, as joined hex digests.
+    proof is ``before`` and ``after``: per level, the joined digests of the siblings on each side.
     ``folded_root`` is where it leads from the presented record, by default the row's own, and
     ``verified`` says whether that is the root.
 

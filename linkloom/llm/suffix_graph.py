@@ -2,9 +2,9 @@
 
 A well-formed conversation is empty, or an optional system turn and then one or more pairs of a user
 and an assistant turn. Its repair depends only on its *signature*, one symbol per turn: the role's
-initial ``s``, ``u`` or ``a``, else ``x``; in upper case if the turn is cut short; or ``-`` if it has
-to go. Signatures that end alike lead into the same nodes of a directed acyclic word graph. Each node
-is solved once per state of the grammar, from the node that follows it.
+initial ``s``, ``u`` or ``a``, else ``x``; in upper case if the turn is cut short; or ``-`` if it
+must go. Signatures that end alike lead into the same nodes of a directed acyclic word graph. Each
+node is solved once per state of the grammar, from the node that follows it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 
 DOOMED = "-"
 
-# Keep, give another role, delete, and insert an empty turn. A cut-short turn that stays costs extra.
+# Keep, give another role, delete, and insert an empty turn. A cut turn that stays costs extra.
 EDIT_COSTS = {"K": 0, "R": 2, "D": 3, "I": 2}
 TRUNCATION_COST = 1
 

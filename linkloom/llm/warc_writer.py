@@ -29,7 +29,8 @@ def write_archives(
     more, the largest ``page_id`` is the ``response`` and the others are ``revisit`` records. Rows
     that tie for it are all responses, and a null id counts as the smallest. A null url is written
     as ``about:blank``. Long payloads are kept whole, other columns are ignored, and an empty table
-    gives an archive without records.
+    gives an archive without records. A record's id is made from its page's id, url and payload, so
+    rows that are repeated whole share one.
     """
     records = _with_originals(pages, min_revisit_bytes).select(_record(captured_at))
     # These streams are rewritten record by record, so harder compression would be wasted.

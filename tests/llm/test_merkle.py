@@ -1,6 +1,5 @@
 """Merkle manifests. The altered documents are made up for the tests."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from linkloom.llm import queries

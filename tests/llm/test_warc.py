@@ -48,6 +48,7 @@ def test_pages_come_back_exactly(spark, tmp_path, min_bytes):
         assert row["payload_bytes"] == len(payload)
         assert row["payload_digest"] == brute_force.payload_digest(payload)
     assert rows[0]["url"] == "about:blank"
+    assert len({row["record_id"] for row in rows}) == len(set(pages)) < len(pages)
     assert rows[1]["url"] == "http://example.org/a%20b%0D%0AX:%20y"
 
 
