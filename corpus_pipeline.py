@@ -23,16 +23,19 @@ from linkloom.runtime import scratch_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without any label it rejects nothing."""
+    """Drop what the quality classifier rejects. Without any label it rejects nothing.
+
+    Null, empty and blank texts all get the score of a text without words, and stay or go by it.
+    """
     return drop_low_quality(docs, production.quality_model(docs, sf_dir), production.MIN_QUALITY)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of long runs of lines, and the documents that consist of nothing else.
+    """Delete later copies of long runs of lines, and the documents that are nearly all such.
 
     ``n_chars`` is counted anew; it is null for a null text.
     """
-    shortened = drop_repeated_runs(docs, production.LONG_RUN)
+    shortened = drop_repeated_runs(docs, production.LONG_RUN, production.SHARED_PERCENT)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -52,9 +55,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or skip documents until the sources have their weights: a row per copy and ``epoch``.
 
-    A null source weighs in last, and documents without words are not taken.
+    A null source weighs in last, and documents without words are not taken. If the documents have
+    an ``epoch`` of their own, the new column's name gets underscores until it is free.
     """
-    return mix_sources(docs, cyclic_weights(docs, production.WEIGHT_CYCLE), production.RECIPE)
+    epoch, taken = "epoch", {name.lower() for name in docs.columns}
+    while epoch in taken:
+        epoch += "_"
+    weights = cyclic_weights(docs, production.WEIGHT_CYCLE)
+    return mix_sources(docs, weights, production.RECIPE, epoch)
 
 
 STAGES = [

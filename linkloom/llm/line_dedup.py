@@ -97,12 +97,20 @@ def remove_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) ->
     )
 
 
-def drop_repeated_runs(documents: DataFrame, long_run: LongRun = LongRun()) -> DataFrame:
-    """:func:`remove_repeated_runs` without its report, and without rows that lose every word."""
+def drop_repeated_runs(
+    documents: DataFrame, long_run: LongRun = LongRun(), fatal_percent: int = 100
+) -> DataFrame:
+    """:func:`remove_repeated_runs` without its report, and without the rows that are mostly copies.
+
+    Those lose ``fatal_percent`` of their words or more. Left in, the few edited lines of a near
+    copy would no longer resemble its original, and so pass any later search for duplicates.
+    """
     remains = F.array(F.struct(_remaining_text().alias("remaining")))
     # A generator keeps the filter below from rebuilding each text a second time.
     rows = _with_repeats(documents, long_run).select("row", "removed", F.inline(remains))
-    survivors = rows.where(F.col("removed").isNull() | F.col("remaining").rlike(WORD))
+    before, after = (count_matches(F.col(name), WORD) for name in ("row.text", "remaining"))
+    is_own = 100 * after > (100 - fatal_percent) * before
+    survivors = rows.where(F.col("removed").isNull() | is_own)
     return unpacked(survivors, text=F.col("remaining"))
 
 

@@ -66,7 +66,8 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     Returns ``doc_id``, ``source``, ``size`` (its words), ``source_size``, ``target`` (its
     source's), ``copies`` and ``taken`` (words, repeats counted). Every document gets its source's
     whole epochs, and a seeded sample gets one more copy for the fraction. The sample depends on
-    neither row order nor partitioning.
+    neither row order nor partitioning. Documents are taken whole, so each lot of a source misses
+    its part of the target by less than its longest document, which shows in a tiny source.
 
     A null source is a source of its own. One that ``weights`` lacks, or gives a null or negative
     weight, is left out; the weights of one listed twice add up. Documents without words get no
@@ -85,13 +86,15 @@ def plan_mix(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()
     )
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Each row as often as :func:`plan_mix` takes it, with the copy's 0-based ``epoch``."""
+def mix_sources(
+    documents: DataFrame, weights: DataFrame, recipe: Recipe = Recipe(), epoch: str = "epoch"
+) -> DataFrame:
+    """Each row as often as :func:`plan_mix` takes it, numbered from 0 in the column ``epoch``."""
     copies = _plan(documents, weights, recipe).select("doc", "origin", "copies")
     stored = scratch_table(copies.where(F.col("copies") > 0), "copies")
     rows = packed(documents, _origin()).join(stored.hint("shuffle_hash"), ["doc", "origin"])
     repeated = rows.select("row", F.explode(indexes(F.col("copies"))).alias("epoch"))
-    return unpacked(repeated, epoch=F.col("epoch"))
+    return unpacked(repeated, **{epoch: F.col("epoch")})
 
 
 def _origin() -> Column:

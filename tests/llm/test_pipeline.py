@@ -19,6 +19,23 @@ CLASHING = (
     " digest node maybe leaf root tree position conversation segment cost"
 )
 
+# One column of each query, for the null, empty, blank, two-symbol, one-word and book-long text.
+ODD_RESULTS = {
+    "quality_rules": ("kept", [False] * 5 + [True]),
+    "line_dedup": ("text", [None, "", " \n\t", "\x00😀", "x" * 500_000]),
+    "html_extraction": ("n_chars", [0, 0, 0, 2, 500_000]),
+    "simhash_near_dedup": ("component_id", [0, 0, 0, 3, 4, 5]),
+    "secret_scan": ("spans", [""] * 6),
+    "warc_round_trip": ("payload_bytes", [0, 0, 3, 5, 500_000]),
+    "source_mixing": ("size", [0, 0, 0, 1, 1, 80_000]),
+    "quality_classifier": ("predicted", [1] * 6),
+    "language_id": ("lang_pred", ["und"] * 4 + ["north"] * 2),
+    "decontamination": ("n_words", [0, 0, 0, 1, 1, 80_000]),
+    "minhash_near_dedup": ("n_shingles", [0, 0, 0, 1, 1, 79_997]),
+    "dataset_manifest": ("verified", [True] * 6),
+    "conversation_repair": ("audit", ["D"] * 3 + ["IK"] * 3),
+}
+
 
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory):
@@ -46,7 +63,10 @@ def odd_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_every_odd_row_gets_a_result(spark, odd_dir, name):
-    ids = QUERIES[name](spark, odd_dir).toArrow().column(0).to_pylist()
+    result = QUERIES[name](spark, odd_dir).toArrow()
+    ids, (column, values) = result.column(0).to_pylist(), ODD_RESULTS[name]
+    found = dict(zip(ids, result[column].to_pylist()))
+    assert [found[doc_id] for doc_id in range(len(values))] == values
     expected = [0, 1, 10, 10, 10, 2, 3, 4, 5, None, None]
     once_per_id = name == "conversation_repair"
     assert sorted(ids, key=str) == (list(dict.fromkeys(expected)) if once_per_id else expected)
@@ -85,10 +105,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
 def test_each_stage_passes_odd_rows_and_columns_through(spark, odd_dir, name):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, odd_dir)
-    assert result.columns == docs.columns
+    assert result.columns == docs.columns + ["epoch_"] * (name == "source_mixing")
     rows = records(result)
-    replaced = {"epoch"} if name == "source_mixing" else set()
-    assert {row[column] for row in rows for column in set(CLASHING.split()) - replaced} == {"mine"}
+    assert {row[column] for row in rows for column in CLASHING.split()} == {"mine"}
     ids = [row["doc_id"] for row in rows]
     if name == "simhash_near_dedup":
         assert ids == [None, 0, 3, 4, 5, 10, 10]
@@ -101,6 +120,7 @@ def test_each_stage_passes_odd_rows_and_columns_through(spark, odd_dir, name):
 def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp_path):
     clean = {n: "\n".join(prose(10 * n + line, 25) for line in range(4)) for n in range(60)}
     clean[60] = prose(7000, 4000)
+    clean[61] = "\n".join(prose(7001 + line, 25) for line in range(12))
     junk = {100 + n: prose(8000 + n, 60).replace(" ", " | ") for n in range(20)}
     item, own = prose(9000, 15), prose(9001, 40)
     planted = {
@@ -108,6 +128,7 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
         201: clean[1],
         202: clean[60].replace(" ", " edited ", 1),
         203: f"{prose(9002, 50)} {item}",
+        204: clean[61].replace(" ", " edited ", 1),
     }
     texts = clean | junk | planted
     tables = {
@@ -118,7 +139,8 @@ def test_each_stage_catches_its_case_and_leaves_clean_documents_alone(spark, tmp
     folder = write_corpus(tmp_path, tables)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     remaining = set(texts)
-    for (name, stage), dropped in zip(corpus_pipeline.STAGES, [set(junk), {201}, {202}, {203}]):
+    caught = [set(junk), {201, 204}, {202}, {203}]
+    for (name, stage), dropped in zip(corpus_pipeline.STAGES, caught):
         docs, remaining = scratch_table(stage(spark, docs, folder), name), remaining - dropped
         assert {row["doc_id"] for row in records(docs)} == remaining, name
     expected = {n: (text, len(text)) for n, text in (clean | {200: own}).items()}
