@@ -1,11 +1,11 @@
-"""Tables that only ever gain rows, one batch at a time."""
+"""Tables that are written one batch at a time, and compacted in tiers."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.clock import utc_date
@@ -13,6 +13,8 @@ from linkloom.operators.frames import empty_frame
 from linkloom.sources.files import is_complete, visible_names
 from linkloom.sources.versions import Version, VersionedTable
 
+Fold = Callable[[DataFrame], DataFrame]
+
 # So many segments of one size are compacted into one of the next size.
 SEGMENTS_PER_COMPACTION = 8
 
@@ -87,3 +89,35 @@ class DatedLog(Log):
     def _write(self, rows: DataFrame, number: int, tag: str) -> None:
         dated = rows.select("*", self._day).hint("rebalance", "day")
         self._files.write(dated, number, tag, partitionBy="day")
+
+
+class MergedTable(Log):
+    """A table that is updated by writing only what changed: a log whose compactions fold.
+
+    Args:
+        spark: The session.
+        path: The table's folder.
+        schema: The columns of the table and of its changes.
+        fold: Reduces the changes of any run of batches to one row per key, under the same schema.
+            Folding in several goes must equal folding at once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold):
+        super().__init__(spark, path, schema)
+        self._fold = fold
+
+    def merge(self, changes: DataFrame, number: int | None = None) -> None:
+        """Record ``changes`` as batch ``number``, by default the next, unless the table has it."""
+        self.append(changes, self._files.next_number() if number is None else number)
+
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The current rows. Filters on key columns reach the Parquet scan.
+
+        ``among`` picks changes before they are folded. If it holds for one change of a key, it must
+        hold for all that the fold needs.
+        """
+        rows = super().read()
+        return self._fold(rows if among is None else rows.where(among))
+
+    def _write(self, rows: DataFrame, number: int, tag: str) -> None:
+        super()._write(self._fold(rows) if int(tag) < number else rows, number, tag)

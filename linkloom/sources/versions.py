@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.frames import empty_frame
 from linkloom.runtime import sql_settings
@@ -26,15 +26,10 @@ from linkloom.sources.files import (
     visible_names,
 )
 
-Fold = Callable[[DataFrame], DataFrame]
-
-_FULL, _CHANGES = "full", "changes"
+_FULL = "full"
 _MARK_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(r"(\d{12})-(\w+)-[0-9a-f]{32}")
 
-# A merged table is written out whole when this many versions would have to be folded to read it.
-VERSIONS_PER_COMPACTION = 16
-
 
 class Version(NamedTuple):
     """One numbered subfolder."""
@@ -145,45 +140,3 @@ class VersionedTable(VersionedFolder):
         if not versions:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*[version.path for version in versions])
-
-
-class MergedTable:
-    """A table that is updated by writing only what changed.
-
-    Args:
-        spark: The session.
-        path: The table's folder.
-        schema: The columns of the table and of its changes.
-        fold: Reduces any number of changes to one row per key, under the same schema. Folding
-            in several goes must equal folding at once.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold):
-        self._files = VersionedTable(spark, path, schema)
-        self._fold = fold
-
-    def merge(self, changes: DataFrame, number: int | None = None) -> None:
-        """Record ``changes`` as version ``number``, unless the table has already reached it."""
-        live = self._live_versions()
-        if len(live) < VERSIONS_PER_COMPACTION:
-            self._files.write(changes, number, _CHANGES)
-        else:
-            everything = self._files.read_versions(live).unionByName(changes)
-            self._files.write(self._fold(everything), number, _FULL)
-
-    def read(self, among: Column | None = None) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet scan.
-
-        ``among`` picks changes before they are folded. If it holds for one change of a key, it must
-        hold for all that the fold needs.
-        """
-        rows = self._files.read_versions(self._live_versions())
-        return self._fold(rows if among is None else rows.where(among))
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self._files.versions():
-            live.append(version)
-            if version.tag == _FULL:
-                break
-        return live

@@ -12,10 +12,10 @@ from linkloom.operators.edits import additions, valid_events
 from linkloom.operators.frames import union_all
 from linkloom.operators.skew import balanced_join
 from linkloom.operators.titles import keyword_pages
+from linkloom.sources.logs import Log
 from linkloom.sources.tables import SCHEMAS
 from linkloom.sources.versions import VersionedTable
 from linkloom.streaming.base import EventJob
-from linkloom.streaming.logs import Log
 from linkloom.streaming.tables import totals
 
 

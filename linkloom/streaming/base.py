@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.runtime import materialize, scratch_table, sql_settings
-from linkloom.sources.versions import Fold, MergedTable
-from linkloom.streaming.logs import DatedLog
+from linkloom.sources.logs import DatedLog, Fold, MergedTable
 
 
 class FeedJob(ABC):

@@ -12,9 +12,9 @@ from linkloom.operators.frames import union_all
 from linkloom.operators.pagerank import rank_links
 from linkloom.operators.report import top_pages
 from linkloom.runtime import materialize
+from linkloom.sources.logs import Log
 from linkloom.sources.versions import VersionedTable
 from linkloom.streaming.base import EventJob, FeedJob
-from linkloom.streaming.logs import Log
 from linkloom.streaming.tables import totals
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.sources.versions import Fold, MergedTable
+from linkloom.sources.logs import Fold, MergedTable
 
 
 def totals(*keys: str, **exceptions: Callable[[str], Column]) -> Fold:
@@ -38,9 +38,10 @@ class UpsertTable:
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. ``where`` reaches the scan, so once true for a key it must stay so."""
         among = None if where is None else where | F.col("deleted")
-        return self._changes.read(among).drop("batch_id", "deleted")
+        return self._changes.read(among).where(~F.col("deleted")).drop("batch_id", "deleted")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
+        """A deletion stays as a row, since an older segment may still hold its key."""
         values = [name for name in changes.columns if name not in self.keys]
         newest = [F.max_by(name, "batch_id").alias(name) for name in values]
-        return changes.groupBy(*self.keys).agg(*newest).where(~F.col("deleted"))
+        return changes.groupBy(*self.keys).agg(*newest)

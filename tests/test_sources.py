@@ -3,18 +3,19 @@
 import gzip
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from linkloom.operators.editions import export_pages
 from linkloom.plans import loading, steps
 from linkloom.runtime import sql_settings
-from linkloom.sources import versions
+from linkloom.sources import logs, versions
 from linkloom.sources.dump import MalformedLineError, read_adjacency, read_titles, write_dump
 from linkloom.sources.report import read_report_lines, write_ranking
 from linkloom.sources.tables import DataFolder
 from linkloom.sources.text import save_ordered_lines
-from linkloom.streaming.tables import totals
+from linkloom.streaming.tables import UpsertTable, totals
 from tests.support import (
     by_key,
     frame,
@@ -129,15 +130,34 @@ def test_a_half_written_version_is_ignored_and_a_replayed_one_is_skipped(spark,
 
 
 def test_compaction_keeps_the_content_and_bounds_what_is_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "VERSIONS_PER_COMPACTION", 2)
+    monkeypatch.setattr(logs, "SEGMENTS_PER_COMPACTION", 2)
     schema = "key bigint, n bigint"
-    table = versions.MergedTable(spark, str(tmp_path), schema, totals("key"))
+    table = logs.MergedTable(spark, str(tmp_path), schema, totals("key"))
     for batch in (0, 1, 2, 2, 3, 4):
         table.merge(frame(spark, [(0, 1), (batch + 1, 1)], schema).coalesce(1), batch)
     assert by_key(table.read()) == {0: 5, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
     assert len(table.read().inputFiles()) <= 2
 
 
+def test_a_row_is_rewritten_once_per_tier_however_many_batches_follow(spark, tmp_path):
+    schema, written = "key bigint, n bigint", {}
+    table = logs.MergedTable(spark, str(tmp_path), schema, totals("key"))
+    for batch in range(80):
+        table.merge(frame(spark, [(batch, 1)], schema), batch)
+        written[batch + 1] = sum(pq.read_metadata(f).num_rows for f in tmp_path.glob("*/*.parquet"))
+    assert by_key(table.read()) == dict.fromkeys(range(80), 1)
+    assert [written[batches] for batches in (7, 8, 56, 64, 80)] == [7, 15, 105, 176, 206]
+
+
+def test_a_deletion_outlasts_a_compaction_of_recent_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "SEGMENTS_PER_COMPACTION", 2)
+    schema = "key bigint, n bigint"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"])
+    for batch, key in enumerate([1, 2, 3, 2, 1, 4]):
+        table.upsert(frame(spark, [(key, batch)], schema), batch, deleted=batch == 4)
+    assert by_key(table.read()) == {2: 3, 3: 2, 4: 5}
+
+
 def test_archived_files_are_restored_with_their_borders(spark, tmp_path):
     files = {"": ["\ufeffA"], "a": ["", "B"], "a b/é": ["\ufeffC", "\ufeffD"], "b": ["E"]}
     rows = [(name, 9 * n, line) for name, lines in files.items() for n, line in enumerate(lines)]

@@ -7,8 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from linkloom.plans import streams_sql
+from linkloom.sources import logs
 from linkloom.sources.tables import SCHEMAS, DataFolder
-from linkloom.streaming import logs
 from linkloom.streaming.abuse import BombAlerts, EditorSprees, RevertedLinks
 from linkloom.streaming.activity import DailyActivity, KeywordWatch
 from linkloom.streaming.feeds import EVENT_FEED, LINE_FEED
