@@ -125,11 +125,11 @@ def merge_link_chunks(links: DataFrame, fetches: DataFrame) -> DataFrame:
     return list_chunks(count_links(entries), Skew.measure(entries, "src"))
 
 
-def assign_ids(dump_titles: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
+def pair_pages(dump_titles: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
     """``(page_id, status, dump_id, title)`` for the pages of a dump and of the store it renews.
 
     A title's kth dump page is ``kept`` under the title's kth stored id. Other dump pages are
-    ``new``, and are numbered on from the highest stored id. The remaining ids are ``gone``.
+    ``new``, and have no stored id. The remaining ids are ``gone``.
     """
     in_dump, page_id = F.col("in_dump"), F.col("page_id")
     keyed = _usable_titles(dump_titles, titles).withColumn("twins", F.struct("title", in_dump))
@@ -142,21 +142,27 @@ def assign_ids(dump_titles: DataFrame, titles: DataFrame, links: DataFrame) -> D
         )
         .dropna(subset=["dump_id"])
     )
-    stored_ids = materialize(endpoints(links).union(titles.select(page_id)).dropna().distinct())
-    highest = stored_ids.agg(F.max(page_id)).first()[0] or 0
+    stored_ids = endpoints(links).union(titles.select(page_id)).dropna().distinct()
     kept = matched.where(page_id.isNotNull())
-    new = number_rows(matched.where(page_id.isNull()), ["dump_id"], "page_id")
-    if highest + new.count() > _HIGHEST_ID:
-        raise OverflowError(f"the store's id {highest} leaves no room for the new pages")
     groups = {
         "kept": kept,
-        "new": new.withColumn("page_id", page_id + highest),
+        "new": matched.where(page_id.isNull()),
         "gone": attach_titles(stored_ids.join(kept, "page_id", "left_anti"), titles),
     }
     pages = union_all(rows.withColumn("status", F.lit(status)) for status, rows in groups.items())
     return pages.select(page_id, "status", "dump_id", "title")
 
 
+def assign_ids(dump_titles: DataFrame, titles: DataFrame, links: DataFrame) -> DataFrame:
+    """:func:`pair_pages`, with the new pages numbered on from the highest stored id."""
+    pages, page_id = materialize(pair_pages(dump_titles, titles, links)), F.col("page_id")
+    highest = pages.agg(F.max(page_id)).first()[0] or 0
+    new = number_rows(pages.where(page_id.isNull()), ["dump_id"], "page_id")
+    if highest + new.count() > _HIGHEST_ID:
+        raise OverflowError(f"the store's id {highest} leaves no room for the new pages")
+    return pages.where(page_id.isNotNull()).union(new.withColumn("page_id", page_id + highest))
+
+
 def translate_links(dump_links: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Counted links under the ids of :func:`assign_ids`, and those with an end that is no page."""
     new_ids = pages.select("dump_id", "page_id").dropna().toDF("page_id", "id")

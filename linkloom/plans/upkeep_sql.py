@@ -102,3 +102,28 @@ monthly AS (
     ranked("history", "monthly", graph="month_start"),
     "SELECT graph AS month_start, page_id, rank FROM history",
 )
+
+AUDIT_FETCHES_AGAINST_LOG = query(
+    LINKS,
+    VALID_EVENTS,
+    """
+fetches AS (SELECT DISTINCT * FROM link_lists WHERE dsts IS NOT NULL),
+history AS (
+  SELECT src, dst, epoch_us(event_time) AS moment, event_id, edit_kind = 'add' AS adds
+  FROM valid_events
+  UNION SELECT src, dst, -9223372036854775807, 0, true FROM links),
+known AS (
+  SELECT fetch_id, dst, last(adds ORDER BY moment, event_id) AS expected, bool_or(adds) AS existed
+  FROM fetches JOIN history USING (src) WHERE moment <= epoch_us(fetched_at) GROUP BY ALL),
+sighted AS (
+  FROM (SELECT DISTINCT fetch_id, unnest(dsts) AS dst, true AS seen FROM fetches)
+  WHERE dst IS NOT NULL)""",
+    """
+SELECT fetch_id, src, fetched_at,
+       count(*) FILTER (seen AND expected) AS confirmed,
+       count(*) FILTER (seen IS NULL AND expected) AS missing,
+       count(*) FILTER (seen AND expected IS NOT TRUE) AS unexpected,
+       count(*) FILTER (seen AND existed AND NOT expected) AS seen_after_removal
+FROM fetches LEFT JOIN (FROM known FULL JOIN sighted USING (fetch_id, dst)) USING (fetch_id)
+GROUP BY ALL""",
+)
