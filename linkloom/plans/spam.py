@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators import bomb, campaigns, diagnostics, exposure, farms, focused
+from linkloom.operators import bomb, campaigns, diagnostics, exposure, farms, focused, growth, rings
 from linkloom.operators.frames import empty_frame
 from linkloom.operators.titles import attach_titles, find_page
 from linkloom.sources.tables import DataFolder
@@ -91,3 +91,13 @@ def rank_without_spam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the links of known spam pages, rank again, and show who had profited."""
     data = DataFolder(spark, data_dir)
     return focused.rank_without_spam(data.links(), data.table("page_reviews"))
+
+
+def link_growth_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of steady in-link growth of each page, whose borders expose slow link bombs."""
+    return growth.growth_periods(DataFolder(spark, data_dir).table("link_events"))
+
+
+def editor_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of editors who keep pushing the same targets."""
+    return rings.editor_rings(DataFolder(spark, data_dir).table("link_events"))

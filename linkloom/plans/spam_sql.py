@@ -159,3 +159,28 @@ SELECT page_id, page_id IN (FROM spam) AS flagged, t.rank AS rank_before, c.rank
        (SELECT count(*) FROM links WHERE dst = t.page_id AND src IN (FROM spam)) AS links_lost
 FROM taxed t JOIN cleaned c USING (page_id)""",
 )
+
+EDITOR_RINGS = query(
+    """
+pushes AS (
+  SELECT dst, editor_id, count(DISTINCT src) AS links FROM link_events
+  WHERE edit_kind = 'add' AND src <> dst AND editor_id IS NOT NULL GROUP BY dst, editor_id
+  QUALIFY links >= 2 AND 20 * links >= sum(links) OVER (PARTITION BY dst)),
+baskets AS (SELECT dst, list(editor_id ORDER BY editor_id) AS basket FROM pushes GROUP BY dst),
+common(editors) AS (
+  SELECT basket FROM baskets
+  UNION
+  SELECT list_sort(list_intersect(editors, basket))
+  FROM common JOIN baskets ON len(list_intersect(editors, basket)) > 1),
+rings AS (
+  SELECT editors, count(DISTINCT dst) AS targets, min(dst) AS first_target,
+         sum(links)::BIGINT AS links
+  FROM common JOIN baskets ON list_has_all(basket, editors) JOIN pushes USING (dst)
+  WHERE len(editors) > 1 AND list_contains(editors, editor_id)
+  GROUP BY editors HAVING targets >= 2)""",
+    """
+SELECT *, NOT EXISTS (
+  FROM rings larger WHERE larger.editors <> r.editors AND list_has_all(larger.editors, r.editors)
+) AS is_maximal
+FROM rings r""",
+)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -10,6 +11,7 @@ from contextlib import contextmanager
 from itertools import islice
 from urllib.parse import urlparse
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,6 +44,11 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Let tasks carry the functions that they use of a module, so executors need no copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and put the caller's values back after it."""
