@@ -4,7 +4,10 @@ The three single jobs return the rows that they wrote, and share these keyword a
 
 * ``on_malformed``: ``fail`` stops at a malformed link line and ``drop`` skips it.
 * ``quarantine``: a folder for the malformed lines and their reasons.
-* ``republish``: add a new edition to the two folders. Otherwise they must not exist yet.
+* ``replace``: put the report directly into the folder, in place of the one that an earlier run with
+  this option put there. Any tool then reads the new report and nothing else.
+* ``republish``: add a new edition under the folder, to which this library's readers switch at one
+  stroke. With neither option, the output and quarantine folders must not exist yet.
 * ``relabel``: a text, and the title to show in place of every title that contains it.
 * ``sink``: writes the report's lines to a new folder, for example compressed.
 * the options of :func:`linkloom.operators.pagerank.rank_lists`, such as ``steps``.
@@ -12,6 +15,7 @@ The three single jobs return the rows that they wrote, and share these keyword a
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -27,13 +31,16 @@ from linkloom.operators.power import DAMPING, STEPS
 from linkloom.operators.titles import attach_titles, relabel_titles
 from linkloom.operators.variants import rank_variants
 from linkloom.sources.dump import OnMalformed, read_adjacency, read_titles
-from linkloom.sources.files import require_unused
+from linkloom.sources.files import require_unused, visible_names
+from linkloom.sources.publishing import ReportFolder
 from linkloom.sources.report import current_edition, editions, read_report_head, write_ranking
 from linkloom.sources.text import TextSink, read_lines, save_lines
 from linkloom.sources.versions import completed_together
 
 REPORT_NAMES = ("idealized", "taxed", "link_bomb")
 
+_log = logging.getLogger(__name__)
+
 
 def run_idealized(
     spark: SparkSession, links: str, titles: str, output: str, **options
@@ -78,21 +85,41 @@ def _run(
     choose_ranking: Callable[[DataFrame], Callable[..., DataFrame]],
     on_malformed: OnMalformed = "fail",
     quarantine: str | None = None,
+    replace: bool = False,
     republish: bool = False,
     relabel: tuple[str, str] | None = None,
     sink: TextSink = save_lines,
     **options,
 ) -> DataFrame:
-    if republish:
-        output, quarantine = _next_edition(spark, output), _next_edition(spark, quarantine)
-    require_unused(spark, output, quarantine)
+    if replace and republish:
+        raise ValueError("a report is either replaced or republished")
+    draft, reruns = output, replace or republish
+    if reruns:
+        draft, quarantine = _new_draft(spark, output, replace), _next_edition(spark, quarantine)
+    require_unused(spark, draft, quarantine)
     page_titles = read_titles(spark, titles)
     rank = choose_ranking(page_titles)
     ranks = rank(read_adjacency(spark, links, on_malformed, quarantine), **options)
     ranking = attach_titles(ranks, page_titles)
     shown = relabel_titles(ranking, *relabel) if relabel else ranking
-    with completed_together(spark, output):
-        return write_ranking(shown, output, sink)
+    with completed_together(spark, draft):
+        report = write_ranking(shown, draft, sink)
+    if reruns:
+        _publish(spark, output, draft, replace)
+    return report
+
+
+def _new_draft(spark: SparkSession, folder: str, replace: bool) -> str:
+    return ReportFolder(spark, folder).new_draft() if replace else _next_edition(spark, folder)
+
+
+def _publish(spark: SparkSession, folder: str, draft: str, replace: bool) -> None:
+    """Finish a rerun, and say where ordinary tools find its report."""
+    if replace:
+        ReportFolder(spark, folder).publish(draft)
+    elif any(name.startswith("part-") for name in visible_names(spark, folder)):
+        _log.warning("the part files in %s are stale; other tools must read %s", folder, draft)
+    _log.info("the new report is in %s", folder if replace else draft)
 
 
 def _next_edition(spark: SparkSession, folder: str | None) -> str | None:
@@ -111,14 +138,18 @@ def run_all_reports(
     steps: int = STEPS,
     on_malformed: OnMalformed = "fail",
     quarantine: str | None = None,
+    replace: bool = False,
     sink: TextSink = save_lines,
 ) -> DataFrame:
     """Publish the idealized, taxed and link-bomb reports from one load and one iteration.
 
-    They become new editions of the folders :data:`REPORT_NAMES` under ``output_root``. Readers get
-    all three earlier reports or all three new ones, wherever the job is stopped. Returns
-    :func:`report_heads` of the new ones.
+    They become new editions of the folders :data:`REPORT_NAMES` under ``output_root``, and this
+    library's readers get all three earlier reports or all three new ones, wherever the job is
+    stopped. With ``replace``, they go directly into those folders once all three are written.
+    Returns :func:`report_heads` of the new ones.
     """
+    folders = {name: f"{output_root}/{name}" for name in REPORT_NAMES}
+    drafts = {name: _new_draft(spark, folder, replace) for name, folder in folders.items()}
     page_titles = read_titles(spark, titles)
     bomb = transitions(bomb_links(page_titles, keyword, target))
     adjacency = read_adjacency(spark, links, on_malformed, _next_edition(spark, quarantine))
@@ -133,11 +164,12 @@ def run_all_reports(
         steps=steps,
     )
     titled = attach_titles(ranks, page_titles)
-    folders = {name: _next_edition(spark, f"{output_root}/{name}") for name in REPORT_NAMES}
-    with completed_together(spark, *folders.values()):
-        for name, folder in folders.items():
+    with completed_together(spark, *drafts.values()):
+        for name, draft in drafts.items():
             ranking = titled.withColumn("rank", F.col(name)).dropna(subset=["rank"])
-            write_ranking(ranking, folder, sink)
+            write_ranking(ranking, draft, sink)
+    for name, draft in drafts.items():
+        _publish(spark, folders[name], draft, replace)
     return report_heads(spark, folders)
 
 

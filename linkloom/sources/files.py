@@ -38,6 +38,30 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
 
 
+def visible_sizes(spark: SparkSession, folder: str) -> dict[str, int | None]:
+    """The :func:`visible_names` in order, with each file's bytes. A subfolder has None."""
+    sizes = {}
+    for name in visible_names(spark, folder):
+        file_system, location = _locate(spark, f"{folder}/{name}")
+        status = file_system.getFileStatus(location)
+        sizes[name] = status.getLen() if status.isFile() else None
+    return sizes
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
     """The non-empty files that Spark would read from ``path``, found one by one in name order."""
     file_system, location = _locate(spark, path)
