@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.jobs import ranking
-from linkloom.jobs.maintenance import import_dump
+from linkloom.jobs.maintenance import import_dump, merge_duplicate_pages
 from linkloom.jobs.resumable import ForeignProgressError, run_resumable
 from linkloom.operators.bomb import KEYWORD, TARGET, TargetNotFoundError
 from linkloom.operators.power import DAMPING, STEPS
@@ -29,6 +29,7 @@ _USER_ERRORS = (
     MalformedLineError,
     TargetNotFoundError,
 )
+_REPLACE_HELP = "write into the folder itself, in place of an earlier run with this option"
 
 
 def _run_all_reports(spark: SparkSession, output: str, **options) -> None:
@@ -73,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
     single = argparse.ArgumentParser(add_help=False, parents=[files])
     single.add_argument("--universe", choices=["endpoints", "sources"], default="endpoints")
     single.add_argument("--only-linked", dest="keep_unlinked", action="store_false")
-    single.add_argument("--republish", action="store_true", help="supersede an earlier report")
+    rerun = single.add_mutually_exclusive_group()
+    rerun.add_argument("--replace", action="store_true", help=_REPLACE_HELP)
+    rerun.add_argument("--republish", action="store_true", help="add an edition under the folder")
     single.add_argument(
         "--relabel", nargs=2, metavar=("TEXT", "TITLE"), help="show titles with TEXT as TITLE"
     )
@@ -103,7 +106,8 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--mode", choices=["append", "merge"], default="append")
     job.add_argument("--source-offset", type=int, default=0)
 
-    add_job("all-reports", _run_all_reports, files, damped, bombed)
+    job = add_job("all-reports", _run_all_reports, files, damped, bombed)
+    job.add_argument("--replace", action="store_true", help=_REPLACE_HELP)
 
     job = add_job("resumable", run_resumable, files, damped)
     job.add_argument("progress", help="folder of saved steps")
@@ -111,6 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--stop-after", type=int)
 
     add_job("import-dump", import_dump, dump).add_argument("store", help="the store's folder")
+    add_job("merge-duplicates", merge_duplicate_pages).add_argument("store")
 
     job = add_job("top", _show_top)
     job.add_argument("report")

@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.stores import GraphStore
 from linkloom.operators import editions, edits
-from linkloom.operators.adjacency import list_entries, malformed, repeat_links, well_formed
+from linkloom.operators.adjacency import (
+    count_links,
+    list_entries,
+    malformed,
+    repeat_links,
+    simple_links,
+    well_formed,
+)
+from linkloom.operators.flows import minimum_cut
 from linkloom.operators.frames import union_all
 from linkloom.operators.ordering import with_places
 from linkloom.operators.pagerank import rank_links
-from linkloom.operators.titles import attach_titles
+from linkloom.operators.skew import Skew, attach_ends
+from linkloom.operators.titles import attach_titles, title_collisions
+from linkloom.operators.traversal import spread_minimum
 from linkloom.runtime import save_table, scratch_table
 from linkloom.sources.dump import read_parsed_lines, read_titles
-from linkloom.sources.files import require_unused
+from linkloom.sources.files import mark_complete, require_unused
 
 
 def import_dump(spark: SparkSession, links: str, titles: str, store: str) -> DataFrame:
@@ -68,3 +78,66 @@ def undo_link_bombs(
     return attach_titles(targets, titles).select(
         F.col("page_id").alias("target_id"), "title", "bomb_events", "links_undone", *standings
     )
+
+
+def cut_off_spam(links: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
+    """Remove the fewest links that leave no way from a trusted page to a spam page.
+
+    Among the smallest cuts, this one leaves the fewest pages able to reach spam. Writes the tables
+    ``cut_links`` and ``links`` into the new folder ``output``, and marks it as complete only after
+    a search of the written links has found no way. Returns the cut as counted links, with
+    ``src_trusted`` and ``dst_spam``. A null verdict is no review.
+    """
+    spark = links.sparkSession
+    require_unused(spark, output)
+    cut = minimum_cut(links, reviews.withColumnRenamed("is_spam", "is_sink")).select(
+        "src",
+        "dst",
+        "link_count",
+        F.col("src_is_sink").isNotNull().alias("src_trusted"),
+        F.col("dst_is_sink").isNotNull().alias("dst_spam"),
+    )
+    cut = save_table(cut, f"{output}/cut_links")
+    spared = count_links(links).join(cut, ["src", "dst"], "left_anti")
+    remaining = save_table(repeat_links(spared), f"{output}/links")
+    trusted = reviews.where("NOT is_spam").withColumn("label", F.lit(0))
+    reached = spread_minimum(scratch_table(simple_links(remaining), "edges"), trusted)
+    if exposed := reached.join(reviews.where("is_spam"), "page_id").first():
+        raise RuntimeError(f"a trusted page still reaches the spam page {exposed.page_id}")
+    mark_complete(spark, output)
+    return cut
+
+
+def merge_duplicate_pages(spark: SparkSession, store: str) -> DataFrame:
+    """Fold the pages of a stored graph whose titles differ only in spelling form into one.
+
+    Each group keeps its most linked page, which takes over the links of the others, except those
+    among them. The store's new edition also holds ``redirects (page_id, keep_id)``. Returns every
+    remaining page with the ``pages_merged`` into it, its ``in_links``, and its own taxed
+    ``rank_before`` and ``rank_after``. A second run finds nothing to merge.
+    """
+    graph = GraphStore(spark, store)
+    titles, links = graph.read()
+    links = links.dropna()
+    twins = title_collisions(titles, links).where("page_id != keep_id").select("page_id", "keep_id")
+    redirects = scratch_table(twins, "redirects")
+    ends = {end: F.coalesce(f"{end}_keep_id", end) for end in ("src", "dst")}
+    moved = attach_ends(count_links(links), redirects, "left", Skew.measure(links, *ends))
+    lasting = moved.where((ends["src"] != ends["dst"]) | (F.col("src") == F.col("dst")))
+    merged = scratch_table(lasting.withColumns(ends).select(*ends, "link_count"), "links")
+    kept_titles = titles.join(redirects, "page_id", "left_anti")
+    graph.publish(kept_titles, repeat_links(merged), redirects=redirects)
+
+    before, after = (rank_links(edition) for edition in (links, merged))
+    pages = titles.join(before.toDF("page_id", "rank_before"), "page_id", "full")
+    for columns in (
+        redirects.groupBy("keep_id").agg(F.count("*") + 1).toDF("page_id", "pages_merged"),
+        merged.groupBy("dst").sum("link_count").toDF("page_id", "in_links"),
+        after.toDF("page_id", "rank_after"),
+    ):
+        pages = pages.join(columns, "page_id", "left")
+    return (
+        pages.join(redirects, "page_id", "left_anti")
+        .fillna({"pages_merged": 1, "in_links": 0})
+        .select("page_id", "title", "pages_merged", "in_links", "rank_before", "rank_after")
+    )

@@ -7,12 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.jobs.maintenance import import_dump, undo_link_bombs
+from linkloom.functions.report_lines import line_score, line_title
+from linkloom.jobs.maintenance import (
+    cut_off_spam,
+    import_dump,
+    merge_duplicate_pages,
+    undo_link_bombs,
+)
 from linkloom.jobs.ranking import run_idealized, run_link_bomb, run_taxed
 from linkloom.jobs.resumable import run_resumable
 from linkloom.jobs.stores import GraphStore
+from linkloom.operators.frames import named, union_all
 from linkloom.runtime import scratch_path
 from linkloom.sources.tables import DataFolder
+from linkloom.sources.text import read_numbered_lines
 
 _FIRST_SITTING_STEPS = 12
 
@@ -60,3 +68,29 @@ def job_undo_link_bombs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the edited graph without its link bombs, and show how far each target falls back."""
     data, output = DataFolder(spark, data_dir), scratch_path(spark, "cleaned")
     return undo_link_bombs(data.links(), data.table("link_events"), data.titles(), output)
+
+
+def job_rerun_for_plain_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the bomb's report with the taxed one; what any tool reads after each of the runs."""
+    dump, root = DataFolder(spark, data_dir).restore_dump(), scratch_path(spark, "job")
+    options = {"on_malformed": "drop", "quarantine": f"{root}/quarantine", "replace": True}
+    parts = named({"title": line_title(F.col("line")), "rank": line_score(F.col("line"))})
+    readings = []
+    for number, job in enumerate((run_link_bomb, run_taxed), 1):
+        job(spark, *dump, f"{root}/report", **options)
+        lines = read_numbered_lines(spark, f"{root}/report", "place")
+        readings.append(lines.select(F.lit(number).alias("after_run"), "place", *parts))
+    return union_all(readings)
+
+
+def job_cut_off_spam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph without the fewest links that part trusted pages from spam; those links."""
+    data = DataFolder(spark, data_dir)
+    return cut_off_spam(data.links(), data.table("page_reviews"), scratch_path(spark, "cut"))
+
+
+def job_merge_duplicate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the spellings of each title into one page in a copy of the store, and rank again."""
+    data, store = DataFolder(spark, data_dir), scratch_path(spark, "store")
+    GraphStore(spark, store).publish(data.titles(), data.table("page_links"))
+    return merge_duplicate_pages(spark, store)
