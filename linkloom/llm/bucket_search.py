@@ -1,7 +1,7 @@
 """Connect the similar sets that share a bucket, without listing a bucket's pairs.
 
-Members take turns as leaders, in ever larger groups. A leader is compared with the later members of
-other components, and a bucket is done once its members are all connected. Near copies are therefore
+Members take turns as leaders, in ever larger groups. A leader is compared with the waiting members
+of other components, and a bucket is done once its members are all connected. Near copies are thus
 settled by their first leader, however many they are, yet no link between components is missed.
 
 Members are rows ``(bucket, node, size, rest)``: a set of ``size`` items that can share at most
@@ -11,19 +11,22 @@ Members are rows ``(bucket, node, size, rest)``: a set of ``size`` items that ca
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import uniform_draw
+from linkloom.llm.bloom import with_maybe
 from linkloom.llm.components import component_roots
-from linkloom.operators.frames import empty_frame
-from linkloom.operators.ordering import number_within
-from linkloom.operators.skew import Skew, many_to_many_join
-from linkloom.runtime import scratch_table
+from linkloom.operators.frames import empty_frame, named
+from linkloom.runtime import scratch_table, shuffle_partitions
+
+MEMBER = ("bucket", "node", "size", "rest")
 
 # Each turn has about so many times the leaders of the one before.
-LEADER_GROWTH = 16
+LEADER_GROWTH = 32
+
+_MEMBERS_PER_SHARD = 128
 
 
 def is_similar(shared: Column, sizes: Column, min_percent: int) -> Column:
@@ -32,15 +35,30 @@ def is_similar(shared: Column, sizes: Column, min_percent: int) -> Column:
 
 
 def in_shared_buckets(members: DataFrame) -> DataFrame:
-    """The members that are not alone in their bucket, with its number of ``occupants``."""
-    counted = members.groupBy("bucket").agg(F.count("*").alias("occupants"))
-    shared = scratch_table(counted.where(F.col("occupants") > 1), "buckets")
-    skew = Skew.from_loads(shared, "bucket", "occupants")
-    return skew.join(members, shared.hint("shuffle_hash"), "bucket")
+    """The members that are not alone in their bucket, with its number of ``occupants``.
+
+    Most are alone, and a Bloom filter keeps those out of the join.
+    """
+    shared = members.groupBy("bucket").count().where("count > 1")
+    likely = with_maybe(members, shared, F.col("bucket")).where("maybe").drop("maybe")
+    return _with_summary(scratch_table(likely, "members"), F.col("occupants") > 1)
+
+
+def _with_summary(members: DataFrame, wanted: Column, **aggregates: Column) -> DataFrame:
+    """The members of the ``wanted`` buckets, with their ``occupants`` and further aggregates.
+
+    A bucket's summary is sent to each salt that its members have, so no key of the join is hot.
+    """
+    salts = F.lit(shuffle_partitions(members.sparkSession))
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("node"), salts))
+    summary = named({"occupants": F.count("*"), "salt": F.collect_set("salt"), **aggregates})
+    buckets = salted.groupBy("bucket").agg(*summary).where(wanted)
+    copies = buckets.withColumn("salt", F.explode("salt")).hint("shuffle_hash")
+    return salted.join(copies, ["bucket", "salt"]).drop("salt")
 
 
 class BucketSearch:
-    """Grows ``roots``, in the form of :func:`component_roots`, over any number of searches.
+    """Grows ``roots``, in the form of :func:`component_roots`, turn by turn.
 
     ``confirm`` keeps the similar ones among stored pairs of nodes ``(src, dst)``.
     """
@@ -51,23 +69,39 @@ class BucketSearch:
         self.roots = empty_frame(spark, "node bigint, root bigint")
         self._confirm, self._min_percent = confirm, min_percent
 
-    def run(self, members: DataFrame, turns: int | None = None) -> DataFrame:
-        """Search until all buckets are done or ``turns`` are up, and return the members left."""
+    def undecided(self, members: DataFrame) -> DataFrame:
+        """The members that may yet gain a link, stored with what :meth:`take_turn` needs."""
         size, rest = F.col("size"), F.col("rest")
+        rooted = members.select(*MEMBER).join(self.roots, "node", "left")
         # The smaller set of any similar pair passes this test, so the others need never lead.
-        marked = members.select("bucket", "node", size, rest, self._fits(rest, size).alias("leads"))
-        likeliest_first = [~F.col("leads"), -rest / size, size, "node"]
-        waiting = number_within(scratch_table(marked, "members"), "bucket", likeliest_first)
-        for turn in count():
-            waiting = self._undecided(waiting.select(*marked.columns, "position"))
-            if turn == turns or waiting.isEmpty():
-                return waiting
-            is_due = F.col("position") <= LEADER_GROWTH**turn
-            pairs = self._pairs(waiting.where(is_due & F.col("leads")), waiting)
-            links = scratch_table(self._confirm(pairs).select("src", "dst"), "links")
-            if not links.isEmpty():
-                self.roots = component_roots(links.union(self.roots).toDF("low", "high"))
-            waiting = waiting.where(~is_due)
+        marks = {"root": F.coalesce("root", "node"), "leads": self._fits(rest, size)}
+        likeliest = F.struct((-rest / size).alias("own_share"), size, "node")
+        summarised = _with_summary(
+            rooted.withColumns(marks),
+            F.col("is_mixed"),
+            is_mixed=F.min("root") < F.max("root"),
+            smallest=F.min(F.when(F.col("leads"), size)),
+            first_leader=F.min(F.when(F.col("leads"), likeliest))["node"],
+            # A component that fills nearly all of a bucket nearly always holds this member.
+            major=F.min_by("root", F.xxhash64("bucket", "node")),
+        )
+        return scratch_table(summarised.where(self._fits(rest, F.col("smallest"))), "members")
+
+    def take_turn(self, waiting: DataFrame, leaders: int = 0) -> DataFrame:
+        """Try each bucket's first leader and about so many more; return who stays undecided."""
+        is_drawn = uniform_draw("node") * F.col("occupants") < leaders
+        is_due = F.col("leads") & (is_drawn | (F.col("node") == F.col("first_leader")))
+        pairs = self._pairs(waiting.withColumn("is_due", is_due))
+        links = scratch_table(self._confirm(pairs).select("src", "dst"), "links")
+        if not links.isEmpty():
+            self.roots = component_roots(links.union(self.roots).toDF("low", "high"))
+        return self.undecided(waiting.where(~is_due))
+
+    def finish(self, waiting: DataFrame) -> None:
+        """Take ever larger turns until no member is undecided."""
+        leaders = 1
+        while not waiting.isEmpty():
+            waiting = self.take_turn(waiting, leaders := leaders * LEADER_GROWTH)
 
     def rarest_items(self, sets: DataFrame) -> DataFrame:
         """Members in which every similar pair of ``(node, size, items)`` is sure to share a bucket.
@@ -78,40 +112,27 @@ class BucketSearch:
         entries = in_shared_buckets(sets.select("node", "size", F.explode("items").alias("bucket")))
         commonest_first = Window.partitionBy("node").orderBy(F.desc("occupants"), "bucket")
         ranked = entries.withColumn("rest", F.row_number().over(commonest_first).cast("long"))
-        return ranked.where(self._fits(F.col("rest"), F.col("rest")))
+        members = ranked.where(self._fits(F.col("rest"), F.col("rest"))).select(*MEMBER)
+        return scratch_table(members, "members")
 
     def _fits(self, shared: Column, partner_size: Column) -> Column:
         return is_similar(shared, F.col("size") + partner_size, self._min_percent)
 
-    def _undecided(self, members: DataFrame) -> DataFrame:
-        """The members that may yet gain a link, with their ``root`` and the bucket's ``major``."""
-        rooted = members.join(self.roots, "node", "left")
-        rooted = scratch_table(rooted.withColumn("root", F.coalesce("root", "node")), "members")
-        smallest = F.min(F.when(F.col("leads"), F.col("size"))).alias("smallest")
-        parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("members"), smallest)
-        buckets = parts.groupBy("bucket").agg(
-            F.max(F.struct("members", "root"))["root"].alias("major"),
-            F.sum("members").alias("members"),
-            F.min("smallest").alias("smallest"),
-            F.count("*").alias("parts"),
-        )
-        mixed = scratch_table(buckets.where("parts > 1 AND smallest IS NOT NULL"), "buckets")
-        placed = Skew.from_loads(mixed, "bucket", "members").join(rooted, mixed, "bucket")
-        hopeful = placed.where(self._fits(F.col("rest"), F.col("smallest")))
-        return scratch_table(hopeful.select(*rooted.columns, "major"), "members")
-
-    def _pairs(self, leaders: DataFrame, members: DataFrame) -> DataFrame:
-        """Leaders with later members. Those of a bucket's major component never even meet."""
+    def _pairs(self, members: DataFrame) -> DataFrame:
+        """Due leaders with other members. Those of a bucket's major component never even meet."""
         in_major = F.col("root") == F.col("major")
+        shards = F.ceil(F.col("occupants") / _MEMBERS_PER_SHARD)
         sides = F.when(in_major, F.lit([False])).otherwise(F.lit([False, True]))
-        leader = F.struct("node", "size", "rest", "position", "root").alias("leader")
-        seat = F.struct("bucket", "side").alias("seat")
-        met = many_to_many_join(
-            leaders.withColumn("side", F.explode(sides)).select(seat, leader),
-            members.withColumn("side", in_major).select(seat, *members.columns),
-            "seat",
+        seat = ["bucket", "shard", "side"]
+        leaders = (
+            members.where("is_due")
+            .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+            .withColumn("side", F.explode(sides))
+            .select(*seat, F.struct("node", "size", "rest", "root").alias("leader"))
         )
-        is_new = F.expr("leader.position < position AND leader.root != root")
+        places = {"shard": F.pmod(F.xxhash64("node"), shards), "side": in_major}
+        met = members.withColumns(places).join(leaders.hint("shuffle_hash"), seat)
+        is_new = F.expr("leader.root != root AND (NOT is_due OR leader.node < node)")
         can_link = self._fits(F.least("leader.rest", "rest"), F.col("leader.size"))
         pairs = met.where(is_new & can_link).select("leader.node", "node").toDF("src", "dst")
         return scratch_table(pairs.distinct(), "pairs")

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import hyperminhash
 from linkloom.llm.bloom import with_maybe
-from linkloom.llm.bucket_search import BucketSearch, in_shared_buckets, is_similar
+from linkloom.llm.bucket_search import MEMBER, BucketSearch, in_shared_buckets, is_similar
 from linkloom.llm.components import class_summary, keep_one_per_component, with_components
 from linkloom.llm.documents import document_key, whole_text
 from linkloom.operators.skew import Skew, attach_ends
 from linkloom.runtime import scratch_table
 
-# The turns of leaders that a band gets before its members count as crowded. This affects only cost.
-BAND_TURNS = 2
+# A band is crowded if it has more members left after its first leader. This affects only cost.
+MAX_BAND = 32
 
 
 def group_similar_documents(
@@ -90,9 +90,12 @@ def _link(
         return compared.where(is_similar(shared, F.col("sizes"), min_percent))
 
     search = BucketSearch(documents.sparkSession, confirm, min_percent)
-    crowded = search.run(banded.withColumn("rest", F.col("size")), BAND_TURNS)
-    if not crowded.isEmpty():
-        search.run(search.rarest_items(sets.join(crowded, "node", "left_semi")))
+    waiting = search.take_turn(search.undecided(banded.withColumn("rest", F.col("size"))))
+    is_crowded = F.col("occupants") > MAX_BAND
+    if not (crowded := waiting.where(is_crowded)).isEmpty():
+        exact = search.rarest_items(sets.join(crowded, "node", "left_semi"))
+        waiting = search.undecided(waiting.where(~is_crowded).select(*MEMBER).union(exact))
+    search.finish(waiting)
     return search.roots
 
 

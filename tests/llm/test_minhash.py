@@ -102,16 +102,16 @@ def test_near_copies_are_settled_with_a_few_pairs_each(spark, pair_counts):
 
 
 def test_a_common_passage_crowds_bands_without_pairing_them_or_losing_a_link(
-    spark, pair_counts, hot_keys, monkeypatch
+    spark, pair_counts, hot_keys
 ):
-    monkeypatch.setattr(minhash, "BAND_TURNS", 0)
-    texts = [f"{prose(4, 120)} {prose(100 + n, 25)}" for n in range(400)]
+    texts = [f"{prose(4, 120)} {prose(100 + n, 25)}" for n in range(800)]
     texts += [f"{text} and one more line" for text in texts[::40]]
     components = assert_groups_match_brute_force(spark, texts)
-    assert len(set(components.values())) == 400 and pair_counts == [10]
+    assert len(set(components.values())) == 800 and sum(pair_counts) < 8 * len(texts)
 
 
-def test_a_cloud_around_the_threshold_matches_brute_force(spark):
+def test_a_cloud_around_the_threshold_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "MAX_BAND", 4)
     texts = [text for edits in (2, 3, 5) for text in variants(prose(5, 90), 60, edits, edits)]
     components = assert_groups_match_brute_force(spark, texts, width=3, percent=75)
     assert 20 < len(set(components.values())) < 160
