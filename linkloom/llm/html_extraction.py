@@ -61,7 +61,7 @@ def article_blocks(html: str, sigma: float = 1.0) -> list[str]:
         return (prose > 0) & (weighed >= threshold(weighed[prose > 0]))
 
     marked = np.array([line.block.in_article for line in lines])
-    inside = article_lines(lines, prose * regions(marked), trusted)
+    inside = article_lines(lines, prose * regions(marked) / np.where(marked, DOUBT, 1), trusted)
     grown = inside & trusted & ~_menus(lines, smoothed, inside & trusted)
     return [lines[at].text for at in np.flatnonzero(regions(inside) | grown)]
 

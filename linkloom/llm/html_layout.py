@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
+from itertools import takewhile
 
 import numpy as np
 
@@ -49,6 +51,9 @@ def article_lines(lines: list[Line], content: np.ndarray, trusted: np.ndarray) -
         main = _main_container(lines, content)
         for part in _parts(lines, _widened(lines, main), content):
             inside[part.first_line : part.end_line] = True
+        if first := inside.argmax():
+            above = lines[first - 1].block
+            inside[first - 1] = above.tag == "h1" and above.in_article
     return inside
 
 
@@ -100,21 +105,40 @@ def _widened(lines: list[Line], main: Element) -> Element:
 
 
 def _parts(lines: list[Line], main: Element, content: np.ndarray) -> list[Element]:
-    """A container, and its siblings of the same kind that hold content.
+    """A container, and those siblings with content that are of its kind or continue it.
 
-    A container that has the headline needs a class, or to be a section, for others to be like it.
+    A neighbour continues it if that is one body of paragraphs, and not a thread or a stray line.
     """
-    has_headline = any(line.block.tag == "h1" for line in lines[main.first_line : main.end_line])
-    if main.parent is None or (has_headline and not main.names and main.tag != "section"):
+    if main.parent is None:
         return [main]
-    parts, at, enough = [main], main.parent.first_line, _PART_SHARE * content.max()
-    while at < main.parent.end_line:
-        sibling = lines[at].block
-        while sibling is not None and sibling.parent is not main.parent:
-            sibling = sibling.parent
-        end = max(at + 1, sibling.end_line if sibling else 0)
-        alike = sibling and (sibling.tag, sibling.names) == (main.tag, main.names)
-        if alike and content[at:end].sum() >= enough:
-            parts.append(sibling)
-        at = end
-    return parts
+
+    def is_alike(other: Element) -> bool:
+        has_kind = bool(main.names) or main.tag in ("article", "section")
+        return has_kind and (other.tag, other.names) == (main.tag, main.names)
+
+    def continues(other: Element) -> bool:
+        amounts: Counter[Element] = Counter()
+        for at in range(other.first_line, other.end_line):
+            amounts[_container(lines[at])] += content[at]
+        [(heaviest, amount)] = amounts.most_common(1)
+        is_one_body = heaviest is not main.parent and 3 * amount > amounts.total()
+        return is_one_body and other.in_article == main.in_article
+
+    enough = _PART_SHARE * content.max()
+    siblings = _children(lines, main.parent)
+    filled = [each for each in siblings if content[each.first_line : each.end_line].sum() >= enough]
+    before = [each for each in reversed(filled) if each.first_line < main.first_line]
+    after = [each for each in filled if each.first_line >= main.end_line]
+    neighbours = [*takewhile(continues, before), *takewhile(continues, after)]
+    return [main, *neighbours, *filter(is_alike, filled)]
+
+
+def _children(lines: list[Line], parent: Element) -> Iterator[Element]:
+    """The elements directly in ``parent`` that hold a line."""
+    at = parent.first_line
+    while at < parent.end_line:
+        child = lines[at].block
+        while child is not None and child.parent is not parent:
+            child = child.parent
+        yield from [child] if child else []
+        at = max(at + 1, child.end_line if child else 0)

@@ -188,7 +188,9 @@ class _LineParser(HTMLParser):
         )
         names, in_article = attrs.get("class") or "", content or parent.in_article
         element = Element(tag, parent, names, furniture, in_article, first_line=len(self.lines))
-        suspected = tag == "form" or (described and _is_named_like_furniture(attrs, in_article))
+        # In a listing, a class such as "comment" is about the code.
+        named = described and not (self._open["pre"] or self._open["code"])
+        suspected = tag == "form" or (named and _is_named_like_furniture(attrs, in_article))
         element.suspect = element if suspected else parent.suspect
         element.block = element if tag in _BLOCKS else parent.block
         return element
