@@ -33,7 +33,7 @@ ODD_RESULTS = {
     "decontamination": ("n_words", [0, 0, 0, 1, 1, 80_000]),
     "minhash_near_dedup": ("n_shingles", [0, 0, 0, 1, 1, 79_997]),
     "dataset_manifest": ("verified", [True] * 6),
-    "conversation_repair": ("audit", ["D"] * 3 + ["IK"] * 3),
+    "conversation_repair": ("audit", ["D"] * 5 + ["IK"]),
 }
 
 
