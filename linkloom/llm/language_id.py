@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.documents import whole_text, with_fields
-from linkloom.operators.skew import Skew
 from linkloom.runtime import scratch_table
 
 UNDETERMINED = "und"
@@ -42,13 +41,13 @@ def train_dictionaries(
     usable = documents.select("lang", "text").where(F.col("text").rlike(r"\p{L}"))
     different = usable.select("lang", F.xxhash64("text")).dropna().distinct()
     sizes = scratch_table(different.groupBy("lang").count(), "languages")
-    passages = max(1, min(passages, total_passages // max(sizes.count(), 1)))
+    languages = sizes.count()
+    passages = max(1, min(passages, total_passages // max(languages, 1)))
     draw = F.pmod(F.xxhash64("text"), F.col("count"))
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage")))
     sample = (
-        Skew.from_loads(sizes, "lang", "count")
-        .join(usable, sizes, "lang")
+        usable.join(F.broadcast(sizes) if languages <= total_passages else sizes, "lang")
         .where(draw < passages)
         .select("lang", passage)
         .distinct()
