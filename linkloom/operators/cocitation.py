@@ -6,7 +6,9 @@ long lists that they are on. What two classes share is added to the count from t
 Among pages related through long lists alone, only the lowest ids of a class can win a place.
 
 Classes are not all compared either. The short lists already give each page a count that a newcomer
-has to reach, and a class that needs k lists in common does not search its k - 1 longest ones.
+has to reach, and a class that needs k lists in common does not search its k - 1 longest ones. The
+longest lists of all are never paired up: they are held as :mod:`~linkloom.operators.bitmaps`, whose
+search keeps raising that count, and hands it on to the search of the remaining long lists.
 """
 
 from __future__ import annotations
@@ -15,22 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.adjacency import simple_links
+from linkloom.operators.bitmaps import BITS, best_overlaps, bitmap_summary, common_bits, item_bits
 from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.ordering import first_per_group
 from linkloom.operators.sets import class_items, equal_set_classes
-from linkloom.operators.skew import SHARD, Skew, balanced_join, many_to_many_join
+from linkloom.operators.skew import SHARD, Skew, attach_ends, balanced_join, many_to_many_join
 from linkloom.runtime import materialize, scratch_table
 
 SHORT_LIST = 256
 
 
 def related_by_cocitation(
-    links: DataFrame, count: int = 5, min_shared: int = 2, short_list: int = SHORT_LIST
+    links: DataFrame,
+    count: int = 5,
+    min_shared: int = 2,
+    short_list: int = SHORT_LIST,
+    bitmap_lists: int = BITS,
 ) -> DataFrame:
     """Each page's ``count`` pages with the most sources in common, given at least ``min_shared``.
 
     Returns ``(page_id, place, related_id, shared_sources)``. ``short_list`` is the longest list
-    that is paired up; it affects only the cost.
+    that is paired up, and the ``bitmap_lists`` longest get a bit. Both affect only the cost.
     """
     # A page owns the set of the sources that cite it.
     citations = simple_links(links).select("dst", "src").toDF("owner", "item")
@@ -43,9 +50,17 @@ def related_by_cocitation(
     classes = equal_set_classes(on_long_lists)
     pairs = _short_list_pairs(on_short_lists, classes, skew, min_shared)
     bars = _class_bars(pairs, classes, count, min_shared)
-    items = skew.join(class_items(on_long_lists, classes, skew), bars, "owner")
-    overlaps = _class_overlaps(materialize(items), pairs, count, min_shared)
-    related_classes = overlaps.where(F.col("shared") >= min_shared)
+    bits = materialize(item_bits(long_lists, bitmap_lists))
+    marked = on_long_lists.join(F.broadcast(bits), "item", "left")
+    sets = scratch_table(marked.groupBy("owner").agg(*bitmap_summary()).join(bars, "owner"), "sets")
+    related_classes = best_overlaps(sets, count + 1)
+    overlaps = _bitmap_overlaps(pairs, sets)
+    if long_lists.count() > bitmap_lists:
+        unmarked = class_items(marked.where("bit IS NULL").drop("bit"), classes, skew)
+        items = skew.join(unmarked, _bars_beyond_bitmaps(sets, related_classes, count), "owner")
+        overlaps = _class_overlaps(materialize(items), overlaps, count, min_shared)
+        either = union_all([related_classes, overlaps.where(F.col("shared") >= min_shared)])
+        related_classes = materialize(either.groupBy("a", "b").agg(F.max("shared").alias("shared")))
     related = (
         _with_long_lists(pairs, overlaps)
         .where(F.col("shared_sources") >= min_shared)
@@ -111,22 +126,38 @@ def _class_bars(pairs: DataFrame, classes: DataFrame, count: int, min_shared: in
     return pages.groupBy(F.col("class_id").alias("owner")).agg(bar)
 
 
-def _class_overlaps(items: DataFrame, pairs: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Exact ``(a, b, shared)`` for the classes of ``pairs``, and wherever b may win a place at a.
+def _bitmap_overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(a, b, shared)`` for the classes of ``pairs``, counting only the lists with a bit."""
+    wanted = materialize(pairs.select("a", "b").dropna().distinct().toDF("src", "dst"))
+    compared = attach_ends(wanted, sets.select(F.col("owner").alias("page_id"), "bitmap"))
+    shared = common_bits("src_bitmap", "dst_bitmap")
+    return compared.select("src", "dst", shared).toDF("a", "b", "shared")
 
-    A class counts its partners on the lists that it has to search. Its other, longest lists are
-    only looked up, for the partners that they could still lift to a place.
+
+def _bars_beyond_bitmaps(sets: DataFrame, best: DataFrame, count: int) -> DataFrame:
+    """``(owner, bitmap, bar)``, with the number of lists without a bit that a winner must share."""
+    reached = best.where(F.col("place") == count + 1).select(F.col("a").alias("owner"), "shared")
+    bar = F.greatest(F.coalesce("shared", "bar") - F.size("bits"), F.lit(1))
+    return sets.join(reached, "owner", "left").select("owner", "bitmap", bar.alias("bar"))
+
+
+def _class_overlaps(items: DataFrame, wanted: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Exact ``(a, b, shared)`` for the ``wanted`` bitmap overlaps, and where b may win a place at a.
+
+    A class counts its partners on those lists without a bit that it has to search. Its other,
+    longer ones are only looked up, for the partners that they could still lift to a place.
     """
     rest, bar, found = F.col("rest"), F.col("bar"), F.col("found")
-    own = items.select(F.col("owner").alias("a"), "item", bar, rest)
-    postings = items.select(F.col("owner").alias("b"), "item", rest)
+    own = items.select(F.col("owner").alias("a"), "item", bar, rest, F.col("bitmap").alias("own"))
+    postings = items.select(F.col("owner").alias("b"), "item", "bitmap")
     searches = own.where(rest >= bar).drop("rest")
-    met = many_to_many_join(searches, postings, "item")
-    wanted = pairs.select("a", "b", F.lit(True).alias("wanted")).dropna()
+    in_bitmaps = common_bits("own", "bitmap").alias("shared")
+    met = many_to_many_join(searches, postings, "item").select("a", "b", bar, in_bitmaps)
+    so_far = (F.count(bar) + F.max("shared")).alias("found")
     tallies = materialize(
-        union_all([met.select("a", "b", bar), wanted])
+        union_all([met, wanted.withColumn("wanted", F.lit(True))])
         .groupBy("a", "b")
-        .agg(F.count(bar).alias("found"), F.max(bar).alias("bar"), F.max("wanted").alias("wanted"))
+        .agg(so_far, F.max(bar).alias("bar"), F.max("wanted").alias("wanted"))
     )
     # Every class has a page, and one of the best classes may hold nothing but the page itself.
     leaders = first_per_group(tallies.select("a", found), ["a"], [found.desc()], count + 1)
