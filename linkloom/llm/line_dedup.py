@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import array_sum, covered_positions, indexes, let, maximal_spans, span
+from linkloom.llm.bloom import with_maybe
 from linkloom.llm.documents import (
     BLANKS,
     WORD,
@@ -115,9 +116,12 @@ def drop_repeated_runs(
 
 
 def _with_repeats(documents: DataFrame, long_run: LongRun) -> DataFrame:
+    """Every packed row with its repeats. Only texts that a Bloom filter suspects are shuffled."""
     repeats = scratch_table(find_repeated_runs(documents, long_run), "repeats")
+    rows = with_maybe(packed(documents), repeats, F.xxhash64("doc"))
     # The repeats grow with the corpus, so they are never broadcast, and texts need no sorting.
-    return packed(documents).join(repeats.hint("shuffle_hash"), "doc", "left")
+    suspects = rows.where("maybe").join(repeats.hint("shuffle_hash"), "doc", "left")
+    return suspects.unionByName(rows.where("NOT maybe"), allowMissingColumns=True)
 
 
 def _remaining_text() -> Column:

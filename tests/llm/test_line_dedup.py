@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from linkloom.llm import queries
+from linkloom.llm import bloom, queries
 from linkloom.llm.line_dedup import LongRun, drop_repeated_runs, remove_repeated_runs
 from tests.llm import brute_force
 from tests.llm.support import prose, records, stored, texts_frame
@@ -37,6 +37,13 @@ def test_only_documents_that_lose_every_word_are_dropped(spark):
     assert sorted(tuples(kept), key=str) == [(2, "d"), (3, ""), (4, None), (None, run), (None, run)]
 
 
+def test_a_full_bloom_filter_changes_no_text(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "SLOTS", 1)
+    texts = [f"own {number}" + "\na\nb\nc" * (number % 2) for number in range(300)] + [None]
+    rows = records(remove_repeated_runs(texts_frame(spark, texts)))
+    assert [row["text"] for row in rows] == brute_force.without_repeated_runs(texts, 3, 50)
+
+
 def test_the_query_matches_brute_force(spark, sample_dir):
     texts = [row["text"] for row in stored(sample_dir, "documents")]
     found = [row["text"] for row in records(queries.line_dedup(spark, sample_dir))]
