@@ -35,7 +35,7 @@ def item_bits(spread: DataFrame, bits: int = BITS) -> DataFrame:
 
 
 def bitmap_summary() -> tuple[Column, Column]:
-    """Aggregates over a set's rows, whose ``bit`` may be null: its sorted ``bits`` and ``bitmap``."""
+    """Aggregates for a set's sorted ``bits`` and its ``bitmap``. A null ``bit`` is skipped."""
     words = [
         F.bit_or(F.when(_lies_in(start), _shifted_to_bit(1)).otherwise(0)).alias(word)
         for word, start in _WORDS.items()

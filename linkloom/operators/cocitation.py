@@ -142,7 +142,7 @@ def _bars_beyond_bitmaps(sets: DataFrame, best: DataFrame, count: int) -> DataFr
 
 
 def _class_overlaps(items: DataFrame, wanted: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Exact ``(a, b, shared)`` for the ``wanted`` bitmap overlaps, and where b may win a place at a.
+    """Exact ``(a, b, shared)`` for ``wanted`` bitmap overlaps, and where b may win a place at a.
 
     A class counts its partners on those lists without a bit that it has to search. Its other,
     longer ones are only looked up, for the partners that they could still lift to a place.

@@ -45,7 +45,7 @@ def test_rising_bars_keep_few_pairs_and_lose_no_winner(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("bitmap_lists", [6, pytest.param(0, marks=pytest.mark.thorough)])
-def test_cocitation_adds_up_short_lists_bitmaps_and_the_lists_between(spark, hot_keys, bitmap_lists):
+def test_cocitation_adds_up_short_lists_bitmaps_and_those_between(spark, hot_keys, bitmap_lists):
     draw, pages = np.random.default_rng(2), 90
     sizes = [45] * 8 + [12] * 25 + [4] * 150
     cites = np.array([draw.permutation(pages) < size for size in sizes]).astype(int)
