@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.runtime import materialize, scratch_table, sql_settings
+from linkloom.runtime import materialize, sql_settings
 from linkloom.sources.logs import DatedLog, Fold, MergedTable
 
 
@@ -96,6 +96,6 @@ class EventJob(FeedJob):
             return
         events = materialize(batch.distinct())
         seen = self.history.read_days(self.history.days_of(events))
-        news = scratch_table(events.join(seen, self._key, "left_anti"), "events")
+        news = materialize(events.join(seen, self._key, "left_anti"))
         self.update(news, batch_id)
         self.history.append(news, batch_id)

@@ -2,11 +2,14 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
 from linkloom.plans import streams_sql
+from linkloom.runtime import shared_folder
 from linkloom.sources import logs
 from linkloom.sources.tables import SCHEMAS, DataFolder
 from linkloom.streaming.abuse import BombAlerts, EditorSprees, RevertedLinks
@@ -141,3 +144,10 @@ def test_a_running_ingest_picks_up_new_files(spark, tmp_path):
     assert by_key(job.result()) == {1: (2, 4, 1, 1.0), 2: (1, 1, 4, 2.0)}
     assert sorted(tuples(job.adjacency.read())) == [(1, [2, 2]), (1, [2, 2]), (2, [1])]
     assert tuples(job.quarantine.read()) == [("oops", "no_colon")]
+
+
+def test_a_batch_leaves_only_checkpoints_that_spark_can_free(spark, tmp_path, deliver):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    assert deliver(LinkState(spark, str(tmp_path / "job")), [add(1, 0, 1, 2)]).count() == 1
+    assert all(path.name.startswith("rdd-") for path in set(shared.iterdir()) - before)
