@@ -83,10 +83,21 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each text holds credentials, with formats learned from those the corpus announces.
 
     ``spans`` lists all as ``kind:start:end``. ``base_sha256`` digests those of the fixed patterns.
+    A pattern's span is its whole match, so that of an assignment starts at the keyword.
     """
+    kinds = F.lit([*[kind for kind, _, _ in PATTERNS], INFERRED])
+
+    def whole_match(span: Column) -> Column:
+        return F.struct(
+            (span["start"] - span["lead"]).alias("start"),
+            F.array_position(kinds, span["kind"]).alias("kind_no"),
+            span["kind"].alias("kind"),
+            span["end"].alias("end"),
+        )
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        entries = F.transform(matches, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
     def counted(kind: str) -> Column:

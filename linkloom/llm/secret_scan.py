@@ -53,6 +53,7 @@ _SPANS = pa.list_(
             "end": pa.int64(),
             "format": pa.string(),
             "log_odds": pa.float64(),
+            "lead": pa.int64(),
         }
     )
 )
@@ -65,6 +66,7 @@ class _Span(NamedTuple):
     end: int
     format: str | None = None
     log_odds: float | None = None
+    lead: int = 0
 
 
 def labelled_tokens(documents: DataFrame) -> DataFrame:
@@ -117,6 +119,9 @@ def scan_secrets(documents: DataFrame, model: FormatModel, min_log_odds: float =
     text does, by ``log_odds`` of ``min_log_odds`` or more; of overlapping ones, the leftmost and
     longest. A null or empty text has no spans. Each row is scanned alone, repeated or not, so an
     empty table stays empty. Other columns pass through, but an earlier ``secrets`` is replaced.
+
+    ``start`` is that of the secret itself. The whole match begins ``lead`` code points earlier,
+    with what announces the secret, as in ``token = ``.
     """
 
     def scanned(texts: list[bytes], spans: list[list[_Span]]) -> Iterator[list[_Span]]:
@@ -150,7 +155,9 @@ def _matches(texts: pa.Array, *fillers: tuple) -> Iterator[tuple[bytes, list[_Sp
             for found in pattern.finditer(text) if occurs[row].as_py() else ():
                 start, end = found.span(pattern.groups)
                 if end - start >= least:
-                    (others if kind == ORDINARY else announced).append(_Span(kind, start, end))
+                    # What announces a secret is ASCII, so its bytes are also its code points.
+                    span = _Span(kind, start, end, lead=start - found.start())
+                    (others if kind == ORDINARY else announced).append(span)
         yield text, _with_unclaimed(text, announced, others)
 
 

@@ -124,7 +124,7 @@ def announced_secrets(text: str | None) -> list[str]:
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (found.start(group), order, f"{kind}:{found.start(group)}:{found.end(group)}")
+        (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
         for order, (kind, pattern, group, least) in enumerate(searches)
         for found in pattern.finditer(text or "")
         if len(found[group]) >= least

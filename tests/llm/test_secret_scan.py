@@ -132,3 +132,11 @@ def test_patterns_match_brute_force_on_awkward_texts(spark, tmp_path):
 
 def test_patterns_match_brute_force_on_the_sample(spark, sample_dir):
     assert_patterns_match_brute_force(spark, sample_dir)
+
+
+def test_the_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    documents = [(1, f'é😀 Token = "{"0a" * 12}" secret=short', None, None, None)]
+    [row] = records(queries.secret_scan(spark, write_corpus(tmp_path, {"documents": documents})))
+    assert row["spans"] == "assign:3:36,hex:12:36"
+    assert row["base_sha256"] == brute_force.sha256(["assign:3:36", "hex:12:36"])
+    assert (row["n_assign"], row["n_access"], row["n_hex"]) == (1, 0, 1)
