@@ -67,10 +67,12 @@ def suggest_links(links: DataFrame, groups: DataFrame, count: int = 10) -> DataF
         "src", "group", (F.col("position") + count + 1).alias("position")
     )
     slot = F.struct("group", "position").alias("slot")
-    looks = materialize(free_looks.unionByName(earned_looks).select("src", slot))
+    looks = scratch_table(free_looks.unionByName(earned_looks).select("src", slot), "looks")
     copied = balanced_join(looks, favourites.select(slot, "dst", "share"), "slot").drop("slot")
+    # Storing the candidates frees the shuffle of the looks before those of the scores are written.
+    copied = scratch_table(copied, "candidates")
 
-    unanswered = materialize(reverse_links(edges).join(edges, _PAIR, "left_anti"))
+    unanswered = scratch_table(reverse_links(edges).join(edges, _PAIR, "left_anti"), "edges")
     edge_count = edges.count()
     answer_rate = (edge_count - unanswered.count()) / 2 / max(edge_count, 1)
     listeners = members.join(describe_end(degrees(edges), "src"), "src")

@@ -1,3 +1,6 @@
+import time
+from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -48,3 +51,20 @@ def test_parameter_batches_cover_every_row(spark, rows, sizes):
     batches = list(runtime.parameter_batches(spark.range(rows), 3))
     assert [len(batch) for batch in batches] == sizes
     assert [row.id for batch in batches for row in batch] == list(range(rows))
+
+
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+@pytest.mark.parametrize("store", [runtime.materialize, partial(runtime.scratch_table, label="x")])
+def test_storing_a_table_frees_its_shuffle_files(spark, store):
+    before = shuffle_files(spark)
+    rows = spark.range(100).selectExpr("id % 7 AS key").distinct()
+    stored = store(rows)
+    deadline = time.monotonic() + 10
+    while shuffle_files(spark) - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files(spark) - before
+    assert stored.count() == len(rows.collect()) == 7
