@@ -68,3 +68,16 @@ def test_storing_a_table_frees_its_shuffle_files(spark, store):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert stored.count() == len(rows.collect()) == 7
+
+
+def test_a_relay_removes_only_its_own_earlier_states(spark):
+    other, relay = runtime.materialize(spark.range(3)), runtime.Relay()
+    folder = Path(runtime.shared_folder(spark).removeprefix("file:"))
+    before, state = set(folder.iterdir()), other
+    for _ in range(3):
+        state = relay.keep(state.selectExpr("id + 1 AS id"))
+    assert len(set(folder.iterdir()) - before) == 1
+    assert sorted(row.id for row in state.collect()) == [3, 4, 5]
+    relay.clear()
+    assert not set(folder.iterdir()) - before
+    assert other.count() == 3
