@@ -3,7 +3,9 @@
 import pytest
 
 from linkloom import runtime
+from linkloom.learning.vectors import page_vectors
 from linkloom.operators import graph, pagerank
+from linkloom.operators.adjacency import endpoints
 from tests import brute_force, plain_graphs
 from tests.support import by_key, frame, operators_of
 
@@ -26,6 +28,13 @@ def shuffles_per_job(monkeypatch):
     return counts
 
 
+def test_page_vectors_are_stored_after_every_step(spark, shuffles_per_job):
+    links = frame(spark, LINKS, "page_links")
+    vectors = by_key(page_vectors(links, endpoints(links), reach=3))
+    assert max(shuffles_per_job) == 1
+    assert vectors.keys() == {page for link in LINKS for page in link}
+
+
 def test_many_rankings_at_once_take_few_steps_per_job(spark, shuffles_per_job):
     dampings = {f"rank_{n}": 0.85 - n / 10 for n in range(8)}
     ranks = pagerank.rank_links(frame(spark, LINKS, "page_links"), dampings, steps=5)
