@@ -81,3 +81,8 @@ def test_a_relay_removes_only_its_own_earlier_states(spark):
     relay.clear()
     assert not set(folder.iterdir()) - before
     assert other.count() == 3
+
+
+@pytest.mark.parametrize("rows", [7 * 10**7, 4 * 10**8])
+def test_a_task_of_a_large_graph_holds_at_most_a_million_rows(spark, rows):
+    assert rows / runtime.task_count(spark, rows) <= 10**6
