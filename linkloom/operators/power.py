@@ -1,18 +1,32 @@
 """Power iteration: the one loop behind every kind of rank in the library.
 
 Several vectors advance together as columns of one table, so comparing damping factors, topics or
-versions of a graph costs one pass over the edges per step, not one per vector.
+versions of a graph costs one pass over the edges per step, not one per vector. A step is a join
+and a sum, or, for one or two vectors on a large graph, a product with its packed tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
+from types import SimpleNamespace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph import LinkGraph
+from linkloom.operators.tiles import (
+    Arrays,
+    Step,
+    Tiles,
+    at_sources,
+    received_sums,
+    sent_sums,
+    worth_tiling,
+)
+from linkloom.runtime import ship_with_tasks
 
 # The standard run: 25 steps, following a link with probability 0.85.
 STEPS = 25
@@ -21,6 +35,11 @@ DAMPING = 0.85
 # Vectors that share a pass. More would make shuffled rows wide and generated code slow.
 VECTORS_PER_PASS = 12
 
+# With more vectors than this, the messages cost more than the join that tiles would save.
+_VECTORS_ON_TILES = 2
+
+ship_with_tasks(__name__)
+
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -68,10 +87,12 @@ class PowerIteration:
     ):
         self.graph = graph
         self.pages = graph.pages if pages is None else pages
+        self._models, self._weights = dict(models), []
         self._start, self._value, self._surplus, self._next_surplus = [], [], [], []
         for name, model in models.items():
             weight = F.col(model.weight) if isinstance(model.weight, str) else model.weight
             value = model.base + F.coalesce(name, F.lit(0.0))
+            self._weights.append(F.coalesce(weight.cast("double"), F.lit(0.0)))
             self._start.append(model.start.alias(name))
             self._value.append(value.alias(name))
             # Null stands for no surplus, as it does after a step, so all steps compile alike.
@@ -94,14 +115,38 @@ class PowerIteration:
         if steps == 0:
             return graph.checkpoint(values)
         surplus = values.select(*graph.keys, *self._surplus)
+        is_narrow = len(self._models) <= _VECTORS_ON_TILES and not graph.scope
+        if is_narrow and worth_tiling(graph.edges, graph.skew.rows):
+            return self._advance_in_tiles(surplus, steps)
         surplus = graph.gather_repeatedly(surplus, steps, self._next_surplus, how="left")
-        received = self.pages.join(surplus.hint("shuffle_hash"), graph.keys, "left")
-        return graph.checkpoint(received.select(*self.pages.columns, *self._value))
+        return graph.checkpoint(self._with_base(surplus))
 
     def run(self, steps: int = STEPS) -> DataFrame:
         """Run ``steps`` steps from the start."""
         return self.advance(self.start(), steps)
 
+    def _with_base(self, surplus: DataFrame) -> DataFrame:
+        received = self.pages.join(surplus.hint("shuffle_hash"), self.graph.keys, "left")
+        return received.select(*self.pages.columns, *self._value)
+
+    def _advance_in_tiles(self, surplus: DataFrame, steps: int) -> DataFrame:
+        tiles, relay, models = self._tiles, self._tiles.relay(), self._models
+        dampings = {f"v{n}": model.damping for n, model in enumerate(models.values())}
+        start = self._with_base(surplus).select("page_id", *_numbered(map(F.col, models)))
+        state = tiles.advance(tiles.load(start), _product_step(dampings), steps, relay)
+        values = tiles.unload(state, list(dampings), "double").toDF("page_id", *models)
+        relay.clear()
+        joined = self.pages.join(values.hint("shuffle_hash"), "page_id", "left")
+        return self.graph.checkpoint(joined.select(*self.pages.columns, *models))
+
+    @cached_property
+    def _tiles(self) -> Tiles:
+        sources = self.graph.edges.withColumn("page_id", F.col("src"))
+        edges = sources.select("src", "dst", *_numbered(self._weights))
+        bases = _numbered(model.base for model in self._models.values())
+        tiles = Tiles(edges, self.pages.select("page_id", *bases))
+        return self.graph.resources.enter_context(tiles)
+
 
 def iterate_pages(
     graph: LinkGraph, pages: DataFrame, models: Mapping[str, Recurrence], steps: int = STEPS
@@ -109,3 +154,22 @@ def iterate_pages(
     """Run recurrences that depend on the columns of ``pages``. Other pages send nothing."""
     with graph.with_pages(pages) as described:
         return PowerIteration(described, models).run(steps)
+
+
+def _numbered(vectors: Iterable[Column]) -> list[Column]:
+    """Names that cannot clash with those of the tiles' own columns."""
+    return [vector.cast("double").alias(f"v{n}") for n, vector in enumerate(vectors)]
+
+
+def _product_step(dampings: Mapping[str, float]) -> Step:
+    """A step over tiles whose edges hold each vector's weights, and whose pages hold its base."""
+
+    def send(tile: SimpleNamespace, values: Arrays) -> list[np.ndarray]:
+        carried = (at_sources(tile, values[name]) * tile.edges[name] for name in dampings)
+        return sent_sums(tile, carried)
+
+    def receive(tile: SimpleNamespace, _: Arrays, messages: list[np.ndarray]) -> Arrays:
+        inflows = zip(dampings, received_sums(tile, messages))
+        return {name: tile.pages[name] + dampings[name] * inflow for name, inflow in inflows}
+
+    return Step(send, receive)

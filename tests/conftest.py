@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 import os
+from unittest import mock
 
 import pytest
 
 from linkloom import runtime
-from linkloom.operators import skew
+from linkloom.operators import skew, tiles
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
 
@@ -60,3 +61,21 @@ def hot_keys(monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 3)
     monkeypatch.setattr(skew, "HOT_TASK_LOAD", 0.2)
     monkeypatch.setattr(runtime, "MIN_ROWS_PER_TASK", 100)
+
+
+@pytest.fixture
+def on_tiles(monkeypatch):
+    """Calls a function so that its tiny graph is packed like a huge one, and checks that it was."""
+
+    def run(function, *arguments, **options):
+        with monkeypatch.context() as patch:
+            patch.setattr(tiles, "MIN_EDGES", 1)
+            patch.setattr(tiles, "EDGES_PER_TILE", 100)
+            advance = tiles.Tiles.advance
+            with mock.patch.object(tiles.Tiles, "advance", autospec=True) as watched:
+                watched.side_effect = advance
+                result = function(*arguments, **options)
+        assert watched.called
+        return result
+
+    return run
