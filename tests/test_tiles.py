@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from linkloom.operators import campaigns, focused, pagerank
+from linkloom.operators import campaigns, focused, pagerank, peeling
 from linkloom.operators.convergence import settled_ranks
 from tests import brute_force, plain_graphs
 from tests.support import assert_same_rows, by_key, frame, tuples
@@ -52,3 +52,10 @@ def test_ranks_settle_from_saved_ones_that_lack_pages(spark, links, on_tiles):
     saved = frame(spark, [(3, 0.05), (7, 0.02), (1000, 0.5)], "page_id bigint, rank double")
     found = on_tiles(settled_ranks, links, saved, damping=0.4)
     assert_same_rows(tuples(found), tuples(settled_ranks(links, saved, damping=0.4)))
+
+
+def test_core_numbers_are_the_same_wherever_tiles_hand_over(links, on_tiles, monkeypatch):
+    expected = by_key(peeling.core_numbers(links))
+    assert by_key(on_tiles(peeling.core_numbers, links)) == expected
+    monkeypatch.setattr(peeling, "_TILED_JOBS", 1)
+    assert by_key(on_tiles(peeling.core_numbers, links)) == expected
