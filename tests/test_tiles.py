@@ -4,7 +4,7 @@ from itertools import pairwise
 
 import pytest
 
-from linkloom.operators import campaigns, focused, pagerank, peeling
+from linkloom.operators import campaigns, focused, pagerank, peeling, walks
 from linkloom.operators.convergence import settled_ranks
 from tests import brute_force, plain_graphs
 from tests.support import assert_same_rows, by_key, frame, tuples
@@ -59,3 +59,8 @@ def test_core_numbers_are_the_same_wherever_tiles_hand_over(links, on_tiles, mon
     assert by_key(on_tiles(peeling.core_numbers, links)) == expected
     monkeypatch.setattr(peeling, "_TILED_JOBS", 1)
     assert by_key(on_tiles(peeling.core_numbers, links)) == expected
+
+
+def test_surfers_take_the_same_links(links, on_tiles):
+    found = on_tiles(walks.rank_by_walks, links, damping=0.6, seed=3)
+    assert by_key(found) == by_key(walks.rank_by_walks(links, damping=0.6, seed=3))
