@@ -47,3 +47,9 @@ def test_bombs_are_swept_in_groups_on_the_same_tiles(spark, links, packed, monke
     inputs = links, frame(spark, TITLES, "page_titles"), frame(spark, CAMPAIGNS, "campaigns")
     found = packed(campaigns.sweep_campaigns, *inputs)
     assert_same_rows(tuples(found), tuples(campaigns.sweep_campaigns(*inputs)))
+
+
+def test_many_topics_share_the_tiles(spark, links, packed):
+    tags = frame(spark, [(page, "abc"[page % 3]) for page in range(0, 120, 4)], "page_topics")
+    found = packed(focused.rank_by_topic, links, tags)
+    assert_same_rows(tuples(found), tuples(focused.rank_by_topic(links, tags)))
