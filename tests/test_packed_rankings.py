@@ -53,3 +53,12 @@ def test_many_topics_share_the_tiles(spark, links, packed):
     tags = frame(spark, [(page, "abc"[page % 3]) for page in range(0, 120, 4)], "page_topics")
     found = packed(focused.rank_by_topic, links, tags)
     assert_same_rows(tuples(found), tuples(focused.rank_by_topic(links, tags)))
+
+
+def test_ranks_settle_without_cached_edges(links, packed):
+    found = packed(settled_ranks, links, damping=0.3)
+    assert_same_rows(tuples(found), tuples(settled_ranks(links, damping=0.3)))
+
+
+def test_distinct_links_include_those_of_hot_sources(links, hot_keys):
+    assert Counter(tuples(distinct_links(links))) == Counter(set(LINKS))
