@@ -62,3 +62,8 @@ def test_ranks_settle_without_cached_edges(links, packed):
 
 def test_distinct_links_include_those_of_hot_sources(links, hot_keys):
     assert Counter(tuples(distinct_links(links))) == Counter(set(LINKS))
+
+
+def test_page_vectors_are_the_same_to_the_last_digit(links, packed, hot_keys):
+    inputs = links, endpoints(links), 5
+    assert by_key(packed(page_vectors, *inputs, reach=3)) == by_key(page_vectors(*inputs, reach=3))
