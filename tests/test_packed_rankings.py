@@ -67,3 +67,14 @@ def test_distinct_links_include_those_of_hot_sources(links, hot_keys):
 def test_page_vectors_are_the_same_to_the_last_digit(links, packed, hot_keys):
     inputs = links, endpoints(links), 5
     assert by_key(packed(page_vectors, *inputs, reach=3)) == by_key(page_vectors(*inputs, reach=3))
+
+
+def test_trials_of_a_plan_are_weighed_in_the_tiles(spark, links, packed):
+    inputs = links, frame(spark, TITLES, "page_titles"), frame(spark, CAMPAIGNS[1:], "campaigns")
+    with mock.patch.object(variants, "equal_split", side_effect=AssertionError):
+        found = packed(exposure.smallest_bomb_plans, *inputs, goal=25).collect()
+    for drawn_from in ("all_pages", "keyword_pages"):
+        plan = [row for row in found if row.drawn_from == drawn_from]
+        recruits = [row.page_id for row in plan] if plan[0].outcome == "lifted" else [4, 66]
+        ranks = brute_force.ranks(LINKS + [(page, 99) for page in recruits])
+        assert plan[0].place_after == brute_force.places(ranks)[99]
