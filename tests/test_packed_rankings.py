@@ -78,3 +78,9 @@ def test_trials_of_a_plan_are_weighed_in_the_tiles(spark, links, packed):
         recruits = [row.page_id for row in plan] if plan[0].outcome == "lifted" else [4, 66]
         ranks = brute_force.ranks(LINKS + [(page, 99) for page in recruits])
         assert plan[0].place_after == brute_force.places(ranks)[99]
+
+
+def test_origins_are_traced_back_through_hot_targets(spark, links, packed, hot_keys):
+    inputs = links, frame(spark, TITLES, "page_titles"), frame(spark, CAMPAIGNS, "campaigns")
+    found = packed(campaigns.campaign_rank_origins, *inputs)
+    assert_same_rows(tuples(found), tuples(campaigns.campaign_rank_origins(*inputs)))
