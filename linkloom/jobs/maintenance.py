@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from linkloom.jobs.stores import GraphStore
 from linkloom.operators import editions, edits
 from linkloom.operators.adjacency import (
+    count_hot_links,
     count_links,
     list_entries,
     malformed,
     repeat_links,
-    simple_links,
     well_formed,
 )
 from linkloom.operators.flows import minimum_cut
@@ -98,10 +98,11 @@ def cut_off_spam(links: DataFrame, reviews: DataFrame, output: str) -> DataFrame
         F.col("dst_is_sink").isNotNull().alias("dst_spam"),
     )
     cut = save_table(cut, f"{output}/cut_links")
-    spared = count_links(links).join(cut, ["src", "dst"], "left_anti")
+    skew = Skew.measure(links, "src")
+    spared = count_hot_links(links, skew).join(cut, ["src", "dst"], "left_anti")
     remaining = save_table(repeat_links(spared), f"{output}/links")
     trusted = reviews.where("NOT is_spam").withColumn("label", F.lit(0))
-    reached = spread_minimum(scratch_table(simple_links(remaining), "edges"), trusted)
+    reached = spread_minimum(count_hot_links(remaining.where("src != dst"), skew), trusted)
     if exposed := reached.join(reviews.where("is_spam"), "page_id").first():
         raise RuntimeError(f"a trusted page still reaches the spam page {exposed.page_id}")
     mark_complete(spark, output)

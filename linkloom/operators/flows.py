@@ -5,6 +5,9 @@ leaves the pages between with a surplus or a deficit. This is the push-relabel m
 Tarjan, 1988) in phases. A search gives each page its exact distance from a surplus, and then all
 deficits move down these distances together, as far as there is room. One that gets stuck is further
 away in the next phase, or out of reach for good.
+
+Deficits are mostly met close by. So on a large graph the phases see only the links into the pages
+around them, and that part is widened until no deficit could be served from beyond it.
 """
 
 from __future__ import annotations
@@ -14,14 +17,21 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.adjacency import count_links, reverse_links
-from linkloom.operators.frames import fan_out, named
+from linkloom.operators.adjacency import count_hot_links, count_links, endpoints, reverse_links
+from linkloom.operators.frames import fan_out, named, union_all
+from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import total_within
-from linkloom.operators.skew import Skew, attach_ends, balanced_join
+from linkloom.operators.skew import Skew, attach_ends, balanced_join, describe_end
 from linkloom.operators.traversal import spread_minimum
 from linkloom.operators.waves import Wave, is_own_row, own, settle
 from linkloom.runtime import scratch_table
 
+# With fewer links, a phase over all of them costs no more than one over a part.
+MIN_LINKS_TO_NARROW = 500_000
+
+# How many links further each widening looks. After the last, the phases see the whole graph.
+WIDENINGS = (4, 8, 16)
+
 _log = logging.getLogger(__name__)
 
 
@@ -34,17 +44,58 @@ def minimum_cut(links: DataFrame, terminals: DataFrame) -> DataFrame:
     """
     roles = terminals.select("page_id", "is_sink").dropna()
     skew = Skew.measure(links, "src", "dst")
-    counted = count_links(links.where(F.col("src") != F.col("dst")))
+    counted = count_hot_links(links.where(F.col("src") != F.col("dst")), skew)
     marked = attach_ends(counted, roles, "left", skew)
     useful = marked.where("src_is_sink IS NOT TRUE AND dst_is_sink IS NOT FALSE")
     useful = scratch_table(useful, "links")
     room, balances = _saturate(useful)
+    if skew.rows >= MIN_LINKS_TO_NARROW:
+        behind = _drain_nearby(room, balances)
+    else:
+        *_, behind = _drain(_net(room), balances)
+    arriving = skew.join(useful, describe_end(behind, "dst"), "dst", "left")
+    entering = arriving.where("dst_is_sink OR dst_label IS NOT NULL")
+    cut = skew.join(entering, describe_end(behind, "src"), "src", "left_anti")
+    return count_links(cut).select("src", "dst", "link_count", "src_is_sink", "dst_is_sink")
+
+
+def _drain(room: DataFrame, balances: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The room and balances after the last phase, and the pages that then reach a deficit."""
     while (moves := _move_deficits(room, balances)) is not None:
         room, balances = _apply(moves, room, balances)
     hungry = balances.where(F.col("balance") < 0).withColumn("label", F.lit(0))
-    behind = attach_ends(useful, spread_minimum(reverse_links(room), hungry), "left", skew)
-    cut = behind.where("src_label IS NULL AND (dst_is_sink OR dst_label IS NOT NULL)")
-    return cut.select("src", "dst", "link_count", "src_is_sink", "dst_is_sink")
+    return room, balances, scratch_table(spread_minimum(reverse_links(room), hungry), "behind")
+
+
+def _drain_nearby(room: DataFrame, balances: DataFrame) -> DataFrame:
+    """The pages that :func:`_drain` finds, from the links into as few explored pages as it takes.
+
+    A flow on some links is a flow on all. If every page that still reaches a deficit is explored,
+    no other link leads to those pages, and so the flow cannot grow.
+    """
+    fresh = balances.where(F.col("balance") < 0).select("page_id")
+    known, explored = room.limit(0), fresh.limit(0)
+    with LinkGraph(reverse_links(room)) as suppliers:
+        for hops in WIDENINGS:
+            found, stocked = [known], balances.where(F.col("balance") > 0).select("page_id")
+            for _ in range(hops):
+                arriving = suppliers.with_source_values(fresh).select("dst", "page_id", "room")
+                found.append(suppliers.checkpoint(arriving.toDF(*room.columns)))
+                explored = explored.union(fresh)
+                sources = found[-1].select(F.col("src").alias("page_id")).distinct()
+                beyond = sources.join(explored.union(stocked), "page_id", "left_anti")
+                if (fresh := scratch_table(beyond, "pages")).isEmpty():
+                    break
+            known, explored = _net(union_all(found)), scratch_table(explored, "pages")
+            around = endpoints(known).union(explored)
+            near, far = (_net(balances.join(around, "page_id", how)) for how in ("semi", "anti"))
+            known, near, behind = _drain(known, near)
+            balances = near.union(far)
+            fresh = behind.select("page_id").join(explored, "page_id", "left_anti")
+            if (fresh := scratch_table(fresh, "pages")).isEmpty():
+                return behind
+    rest = balanced_join(room, explored.toDF("dst"), "dst", "left_anti")
+    return _drain(_net(known.unionByName(rest)), balances)[-1]
 
 
 def _saturate(links: DataFrame) -> tuple[DataFrame, DataFrame]:

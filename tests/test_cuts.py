@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from linkloom.jobs.maintenance import cut_off_spam
-from linkloom.operators import forests, waves
+from linkloom.operators import flows, forests, waves
 from linkloom.operators.cut_points import cut_points
 from linkloom.plans import jobs, structure
 from tests import plain_graphs
@@ -75,6 +75,22 @@ def test_smallest_cuts_of_random_graphs_with_few_reviews(spark, hot_keys, tmp_pa
     assert len({row[3:] for row in cut}) == 4
 
 
+@pytest.mark.parametrize("widenings", [(2, 4), (1,)])
+def test_phases_stay_near_the_spam_while_that_is_enough(spark, tmp_path, monkeypatch, widenings):
+    monkeypatch.setattr(flows, "MIN_LINKS_TO_NARROW", 1)
+    monkeypatch.setattr(flows, "WIDENINGS", widenings)
+    searched, move = [], flows._move_deficits
+    monkeypatch.setattr(
+        flows, "_move_deficits", lambda *state: searched.append(state[0].count()) or move(*state)
+    )
+    # The surplus on 3 is too small, and the rest has to come through the single link from 5 to 4.
+    links = [(2, 1)] * 4 + [(3, 2), (4, 3), (0, 5)] * 3 + [(0, 3), (5, 4), (6, 1), (0, 100)]
+    links += random_links(0, 30, 200, 100)
+    assert_cut_is_smallest(spark, links, {0: False, 1: True}, tmp_path / "cut")
+    assert searched[0] < 10
+    assert (max(searched) < 10) == (sum(widenings) >= 3)
+
+
 def test_a_bottleneck_deep_inside_a_long_chain(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(waves, "PLAIN_STRETCHES", (1,))
     links = [link for link in pairwise(range(600)) for _ in range(1 if link[0] in (9, 300) else 3)]
