@@ -22,6 +22,7 @@ from linkloom.operators.power import (
     DAMPING,
     STEPS,
     PowerIteration,
+    RankGraph,
     equal_share,
     iterate_pages,
     surfer,
@@ -79,7 +80,7 @@ def rank_lists(
     if universe not in ("endpoints", "sources"):
         raise ValueError(f"universe must be 'endpoints' or 'sources', not {universe!r}")
     lists = bare_lists(adjacency)
-    graph = LinkGraph.of_links(list_entries(lists)) if merge_lists else LinkGraph.of_lists(lists)
+    graph = RankGraph.of_links(list_entries(lists)) if merge_lists else RankGraph.of_lists(lists)
     with graph:
         if universe == "sources":
             home = equal_share(graph.pages.where("has_links").count(), F.col("has_links"))

@@ -84,3 +84,11 @@ def test_origins_are_traced_back_through_hot_targets(spark, links, packed, hot_k
     inputs = links, frame(spark, TITLES, "page_titles"), frame(spark, CAMPAIGNS, "campaigns")
     found = packed(campaigns.campaign_rank_origins, *inputs)
     assert_same_rows(tuples(found), tuples(campaigns.campaign_rank_origins(*inputs)))
+
+
+def test_lists_are_packed_with_their_own_weights(spark, packed):
+    lists = [(1, [2, 2, 3]), (1, [4]), (2, [1, None]), (3, []), (5, [5, 1]), (6, None)]
+    adjacency = frame(spark, lists, "src bigint, dsts array<bigint>")
+    found = packed(pagerank.pagerank_taxed, adjacency, steps=3, universe="sources")
+    expected = pagerank.pagerank_taxed(adjacency, steps=3, universe="sources")
+    assert_same_rows(tuples(found), tuples(expected))
