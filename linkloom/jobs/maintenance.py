@@ -60,7 +60,12 @@ def undo_link_bombs(
     honest = events.join(bombs, "event_id", "left_anti")
     edited = scratch_table(edits.links_after_events(links, events), "edited")
     cleaned = save_table(edits.links_after_events(links, honest), f"{output}/links")
-    undone = edited.join(cleaned, ["src", "dst"], "left_anti").groupBy("dst").count()
+    # The two graphs can differ only in links whose events were dropped.
+    pair = ["src", "dst"]
+    doubtful = events.join(bombs, "event_id", "left_semi").select(pair).distinct()
+    doubtful = scratch_table(doubtful, "links")
+    planted, lasting = (graph.join(doubtful, pair, "left_semi") for graph in (edited, cleaned))
+    undone = planted.join(lasting, pair, "left_anti").groupBy("dst").count()
     targets = (
         bombs.groupBy(F.col("dst").alias("page_id"))
         .agg(F.count("*").alias("bomb_events"))

@@ -92,3 +92,13 @@ def test_lists_are_packed_with_their_own_weights(spark, packed):
     found = packed(pagerank.pagerank_taxed, adjacency, steps=3, universe="sources")
     expected = pagerank.pagerank_taxed(adjacency, steps=3, universe="sources")
     assert_same_rows(tuples(found), tuples(expected))
+
+
+def test_only_links_that_a_bomb_alone_made_are_undone(spark, links, packed, tmp_path, monkeypatch):
+    added = [(7, 3), (70, 3), (71, 3), (71, 3), (72, 3)]
+    rows = [(n, at(minutes=n), at(minutes=n), *link, "add", 1) for n, link in enumerate(added)]
+    monkeypatch.setattr(maintenance.edits, "bomb_events", lambda log: log.where("event_id < 3"))
+    inputs = links, frame(spark, rows, "link_events"), frame(spark, TITLES, "page_titles")
+    [target] = packed(maintenance.undo_link_bombs, *inputs, str(tmp_path / "out")).collect()
+    assert (target.target_id, target.bomb_events, target.links_undone) == (3, 3, 1)
+    assert target.rank_cleaned == pytest.approx(brute_force.ranks([*{*LINKS, *added[2:]}])[3])
