@@ -9,7 +9,6 @@ from linkloom.jobs.stores import GraphStore
 from linkloom.operators import editions, edits
 from linkloom.operators.adjacency import (
     count_hot_links,
-    count_links,
     list_entries,
     malformed,
     repeat_links,
@@ -128,7 +127,8 @@ def merge_duplicate_pages(spark: SparkSession, store: str) -> DataFrame:
     twins = title_collisions(titles, links).where("page_id != keep_id").select("page_id", "keep_id")
     redirects = scratch_table(twins, "redirects")
     ends = {end: F.coalesce(f"{end}_keep_id", end) for end in ("src", "dst")}
-    moved = attach_ends(count_links(links), redirects, "left", Skew.measure(links, *ends))
+    skew = Skew.measure(links, *ends)
+    moved = attach_ends(count_hot_links(links, skew), redirects, "left", skew)
     lasting = moved.where((ends["src"] != ends["dst"]) | (F.col("src") == F.col("dst")))
     merged = scratch_table(lasting.withColumns(ends).select(*ends, "link_count"), "links")
     kept_titles = titles.join(redirects, "page_id", "left_anti")

@@ -102,3 +102,12 @@ def test_only_links_that_a_bomb_alone_made_are_undone(spark, links, packed, tmp_
     [target] = packed(maintenance.undo_link_bombs, *inputs, str(tmp_path / "out")).collect()
     assert (target.target_id, target.bomb_events, target.links_undone) == (3, 3, 1)
     assert target.rank_cleaned == pytest.approx(brute_force.ranks([*{*LINKS, *added[2:]}])[3])
+
+
+def test_merged_pages_keep_their_repeated_links(spark, links, packed, tmp_path):
+    titles = frame(spark, [(3, "Old_mill"), (4, "old_Mill")], "page_titles")
+    GraphStore(spark, str(tmp_path)).publish(titles, links)
+    merged = packed(maintenance.merge_duplicate_pages, spark, str(tmp_path))
+    moved = [tuple(3 if end == 4 else end for end in link) for link in LINKS if {*link} != {3, 4}]
+    assert Counter(tuples(GraphStore(spark, str(tmp_path)).read()[1])) == Counter(moved)
+    assert by_key(merged.select("page_id", "rank_after")) == pytest.approx(brute_force.ranks(moved))
