@@ -94,6 +94,13 @@ def test_lists_are_packed_with_their_own_weights(spark, packed):
     assert_same_rows(tuples(found), tuples(expected))
 
 
+def test_counted_links_are_packed_with_their_counts(spark, packed):
+    rows = [(*link, count) for link, count in Counter(LINKS).items()]
+    counted = frame(spark, rows, "src bigint, dst bigint, link_count bigint")
+    found = packed(pagerank.rank_links, counted, steps=3)
+    assert by_key(found) == pytest.approx(brute_force.ranks(LINKS, steps=3), rel=1e-10)
+
+
 def test_only_links_that_a_bomb_alone_made_are_undone(spark, links, packed, tmp_path, monkeypatch):
     added = [(7, 3), (70, 3), (71, 3), (71, 3), (72, 3)]
     rows = [(n, at(minutes=n), at(minutes=n), *link, "add", 1) for n, link in enumerate(added)]
