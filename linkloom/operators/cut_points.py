@@ -3,6 +3,9 @@
 Any spanning tree will do (Tarjan and Vishkin, 1985). Its edges, each named after its lower page,
 are grouped into the blocks that cycles hold together. A page splits the site into as many pieces as
 blocks meet in it, and an edge that is a block by itself is a bridge.
+
+Most of a link graph is one block. That is grown first, and a few of its pages stand in for it, so
+that the many passes over the tree see little more than the fringe.
 """
 
 from __future__ import annotations
@@ -10,13 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.adjacency import endpoints, neighbour_pairs
+from linkloom.operators.adjacency import both_ways, distinct_links, neighbour_pairs
 from linkloom.operators.components import name_groups, weak_components
 from linkloom.operators.forests import follow_to_end, spanning_forest, subtree_extremes, walk_trees
 from linkloom.operators.frames import fan_out
+from linkloom.operators.graph import LinkGraph, fixed_layout
+from linkloom.operators.ordering import number_rows
 from linkloom.operators.skew import attach_ends, balanced_join, describe_end, with_group_totals
 from linkloom.runtime import scratch_table
 
+# Any core gives exact results. It stops growing at a step that adds less than this share to it.
+_LEAST_GROWTH = 0.05
+
 
 def cut_points(links: DataFrame) -> DataFrame:
     """What each page holds together, with direction, repeats and self-links ignored.
@@ -25,7 +33,73 @@ def cut_points(links: DataFrame) -> DataFrame:
     the largest. ``bridges`` counts its edges that are on no cycle. ``group_id`` is the lowest page
     that it reaches without crossing one, so an edge is a bridge just if its ends differ in that.
     """
-    edges = scratch_table(neighbour_pairs(links), "edges")
+    ordered = links.select(F.least("src", "dst"), F.greatest("src", "dst")).toDF("src", "dst")
+    pairs = scratch_table(distinct_links(ordered), "edges")
+    with LinkGraph(both_ways(pairs)) as graph:
+        others = F.count_if(F.col("src") != F.col("dst"))
+        pages = graph.edges.groupBy("src").agg(others).toDF("page_id", "neighbours")
+        with fixed_layout(links.sparkSession, graph.skew):
+            pages = scratch_table(pages, "pages")
+        seeds = _seed_edge(graph, pages)
+        edges = _with_small_core(graph, pages, seeds) if seeds else pairs.limit(0)
+    found = scratch_table(_cut_points(edges), "cuts")
+    # One row, for the pages that were left out of the core.
+    core_group = found.where(F.col("page_id").isin(seeds[:1])).agg(F.min("group_id")).first()[0]
+    is_linked = F.col("neighbours") > 0
+    return pages.join(found, "page_id", "left").select(
+        "page_id",
+        F.coalesce("pieces", is_linked.cast("bigint")).alias("pieces"),
+        *[F.coalesce(name, F.lit(0)).alias(name) for name in ("pages_cut_off", "bridges")],
+        F.coalesce("group_id", F.when(is_linked, core_group), "page_id").alias("group_id"),
+    )
+
+
+def _seed_edge(graph: LinkGraph, pages: DataFrame) -> list[int]:
+    """The page with the most neighbours and the best linked of those; empty without any edge."""
+    order = F.desc("neighbours"), "page_id"
+    hub = pages.where(F.col("neighbours") > 0).orderBy(*order).first()
+    if hub is None:
+        return []
+    leaving = graph.edges.where((F.col("src") == hub.page_id) & (F.col("dst") != hub.page_id))
+    around = pages.join(leaving.select(F.col("dst").alias("page_id")), "page_id", "left_semi")
+    return [hub.page_id, around.orderBy(*order).first().page_id]
+
+
+def _grow_core(graph: LinkGraph, pages: DataFrame, seeds: list[int]) -> DataFrame:
+    """Pages that stay connected when any one is lost: the seeds, and who has two ties to them."""
+    ties, is_new = F.col("ties"), (F.col("earlier") < 2) & (F.col("ties") >= 2)
+    start = pages.where(F.col("page_id").isin(seeds)).select("page_id", F.lit(0), F.lit(2))
+    state, size, joined = start.toDF("page_id", "earlier", "ties"), 0, len(seeds)
+    with fixed_layout(pages.sparkSession, graph.skew):
+        while joined > _LEAST_GROWTH * size:
+            heard = graph.gather(state.where(is_new), F.count("*").alias("news"))
+            both = state.join(heard, "page_id", "full").fillna(0)
+            counted = both.select("page_id", ties, ties + F.col("news")).toDF(*state.columns)
+            state = scratch_table(counted, "core")
+            size, joined = size + joined, state.where(is_new).count()
+    return state.where(ties >= 2).select("page_id")
+
+
+def _with_small_core(graph: LinkGraph, pages: DataFrame, seeds: list[int]) -> DataFrame:
+    """The stored edges of a smaller graph whose pages have the same results.
+
+    Of the core it keeps the pages that touch the fringe, each tied to both seeds. It also keeps the
+    lowest ones, which name the group, in such a number that the core still outweighs the fringe.
+    """
+    core = _grow_core(graph, pages, seeds)
+    fringe = scratch_table(pages.where("neighbours > 0").join(core, "page_id", "anti"), "fringe")
+    outer = graph.checkpoint(graph.with_source_values(fringe).select("page_id", "dst"))
+    touched = core.join(outer.select("dst").distinct().toDF("page_id"), "page_id", "left_semi")
+    numbered = number_rows(core, ["page_id"], "place")
+    lowest = numbered.where(F.col("place") <= fringe.count() + len(seeds) + 1).drop("place")
+    spokes = touched.union(lowest).select("page_id", F.explode(F.array(*map(F.lit, seeds))))
+    seed_edge = graph.edges.where(F.col("src").isin(seeds) & F.col("dst").isin(seeds))
+    kept = seed_edge.select("src", "dst").union(outer).union(spokes)
+    return scratch_table(neighbour_pairs(kept), "edges")
+
+
+def _cut_points(edges: DataFrame) -> DataFrame:
+    """:func:`cut_points` of the ends of stored neighbour pairs, with null for no bridges."""
     pages = walk_trees(spanning_forest(edges))
     tree = scratch_table(pages.join(_blocks(edges, pages), "page_id", "left"), "blocks")
     is_bridge = F.col("block_size") == 1
@@ -34,10 +108,8 @@ def cut_points(links: DataFrame) -> DataFrame:
     upwards = F.when(~is_bridge, F.col("parent")).otherwise(F.col("page_id"))
     tops = follow_to_end(tree.select("page_id", upwards).toDF("node", "onward"))
     groups = name_groups(tops.select("node", "end").toDF("page_id", "label"), "group")
-    result = endpoints(links)
-    for columns in (_pieces(tree), bridges, groups.drop("group_size")):
-        result = result.join(columns, "page_id", "left")
-    return result.withColumn("group_id", F.coalesce("group_id", "page_id")).fillna(0)
+    result = _pieces(tree).join(bridges, "page_id", "left")
+    return result.join(groups.drop("group_size"), "page_id", "left")
 
 
 def _with_parents(pages: DataFrame, *columns: str) -> DataFrame:

@@ -45,6 +45,20 @@ def test_cut_points_of_a_long_chain_and_cycle_take_few_passes(spark, monkeypatch
     assert len(passes) < 120
 
 
+def test_few_pages_stand_in_for_a_dense_core(spark, monkeypatch):
+    links = random_links(0, 300, 4000, 100) + [(page, 399) for page in range(100, 399, 2)]
+    # A chain, a cycle that hangs on one page, an ear, an island and a page without edges.
+    links += [*pairwise([350, *range(500, 512)]), *pairwise([399, 600, 601, 399])]
+    links += [*pairwise([360, 700, 701, 370]), (1, 2), (3, 3)]
+    spanned = []
+    monkeypatch.setattr(
+        "linkloom.operators.cut_points.spanning_forest",
+        lambda edges: spanned.append(edges.count()) or forests.spanning_forest(edges),
+    )
+    assert by_key(cut_points(frame(spark, links, "page_links"))) == plain_graphs.cut_points(links)
+    assert spanned[0] < len(links) / 10
+
+
 def test_cut_points_of_the_sample(spark, sample_dir):
     expected = plain_graphs.cut_points(stored_links(sample_dir))
     assert by_key(structure.link_cut_points(spark, sample_dir)) == expected
