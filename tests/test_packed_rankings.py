@@ -94,6 +94,12 @@ def test_lists_are_packed_with_their_own_weights(spark, packed):
     assert_same_rows(tuples(found), tuples(expected))
 
 
+def test_merged_lists_are_packed_as_one(spark, packed):
+    adjacency = frame(spark, [(src, [dst]) for src, dst in LINKS], "src bigint, dsts array<bigint>")
+    found = packed(pagerank.pagerank_taxed, adjacency, steps=3, merge_lists=True)
+    assert by_key(found) == pytest.approx(brute_force.ranks(LINKS, steps=3), rel=1e-10)
+
+
 def test_counted_links_are_packed_with_their_counts(spark, packed):
     rows = [(*link, count) for link, count in Counter(LINKS).items()]
     counted = frame(spark, rows, "src bigint, dst bigint, link_count bigint")
