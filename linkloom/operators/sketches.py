@@ -12,7 +12,9 @@ from linkloom.functions.numbers import is_finite
 from linkloom.operators.adjacency import endpoints, self_links, simple_links
 from linkloom.operators.frames import fan_out
 from linkloom.operators.graph import LinkGraph
+from linkloom.operators.reach import reach_by_tiles
 from linkloom.operators.skew import Skew
+from linkloom.operators.tiles import worth_tiling
 
 # A frequent-items sketch that tracks n items is off by less than this times rows / n.
 _FREQUENCY_ERROR_FACTOR = 3.5
@@ -80,8 +82,16 @@ def supporters(links: DataFrame, max_hops: int = 3, log_size: int = 9) -> DataFr
     Every page passes a HyperLogLog sketch of the pages behind it along its links (Boldi, Rosa and
     Vigna, 2011). The error is about ``2 ** (-log_size / 2)``; counts for one click are exact.
     """
+    skew = Skew.measure(links, "src")
+    reach = reach_by_tiles if worth_tiling(links, skew.rows) else _reach_by_joins
+    records = [{"hops": n, "supporters": F.col(f"within_{n}")} for n in range(1, max_hops + 1)]
+    return reach(links, skew, max_hops, log_size).select("page_id", fan_out(*records))
+
+
+def _reach_by_joins(links: DataFrame, skew: Skew, max_hops: int, log_size: int) -> DataFrame:
+    """Like :func:`reach_by_tiles`, for a graph that is small enough to shuffle whole sketches."""
     edges = simple_links(links).union(self_links(endpoints(links)))
-    with LinkGraph(edges, Skew.measure(links, "src")) as graph:
+    with LinkGraph(edges, skew) as graph:
         reach = graph.checkpoint(
             graph.edges.groupBy(F.col("dst").alias("page_id")).agg(
                 F.hll_sketch_agg("src", log_size).alias("sketch"),
@@ -94,5 +104,4 @@ def supporters(links: DataFrame, max_hops: int = 3, log_size: int = 9) -> DataFr
             estimate = F.greatest(F.hll_sketch_estimate("sketch") - 1, f"within_{hops - 1}")
             within = estimate.alias(f"within_{hops}")
             counts = counts.join(reach, "page_id").select(*counts.columns, within)
-    records = [{"hops": n, "supporters": F.col(f"within_{n}")} for n in range(1, max_hops + 1)]
-    return counts.select("page_id", fan_out(*records))
+    return counts
