@@ -4,8 +4,9 @@ from itertools import pairwise
 
 import pytest
 
-from linkloom.operators import campaigns, focused, pagerank, peeling, walks
+from linkloom.operators import campaigns, focused, pagerank, peeling, tiles, walks
 from linkloom.operators.convergence import settled_ranks
+from linkloom.runtime import sql_settings
 from tests import brute_force, plain_graphs
 from tests.support import assert_same_rows, by_key, frame, tuples
 
@@ -64,3 +65,20 @@ def test_core_numbers_are_the_same_wherever_tiles_hand_over(links, on_tiles, mon
 def test_surfers_take_the_same_links(links, on_tiles):
     found = on_tiles(walks.rank_by_walks, links, damping=0.6, seed=3)
     assert by_key(found) == by_key(walks.rank_by_walks(links, damping=0.6, seed=3))
+
+
+def test_edges_reach_their_tiles_in_a_few_rows(spark, on_tiles, monkeypatch):
+    shuffled, by_tile = [], tiles.Tiles._by_tile
+
+    def counting(self, rows):
+        shuffled.append(rows.count())
+        return by_tile(self, rows)
+
+    monkeypatch.setattr(tiles.Tiles, "_by_tile", counting)
+    monkeypatch.setattr(tiles, "_BYTES_PER_DEAL", 2_000)
+    dense = plain_graphs.random_links(1, 20, 300)
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
+        links = frame(spark, dense, "page_links").coalesce(1)
+        ranks = on_tiles(pagerank.rank_links, links, steps=1)
+    assert max(shuffled) < len(dense) / 5
+    assert by_key(ranks) == pytest.approx(brute_force.ranks(dense, steps=1), rel=1e-10)
