@@ -257,5 +257,6 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
 def replace_fetched(counted: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace the counted links of refetched pages: ``(src, dst, link_count, fetched_at)``."""
     kept = balanced_join(counted, latest.select("src"), "src", "left_anti")
-    fetched = count_links(list_entries(latest.select("src", "dsts", "fetched_at")))
+    entries = list_entries(latest.select("src", "dsts", "fetched_at"))
+    fetched = Skew.measure(entries, "src").grouped(entries, "src", count_links)
     return union_all([kept, fetched]).select("src", "dst", "link_count", "fetched_at")
