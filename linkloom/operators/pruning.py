@@ -28,15 +28,15 @@ def rank_with_dead_ends_pruned(links: DataFrame) -> DataFrame:
     is_kept = F.col("dst_pruned_round").isNull()
     ranks = rank_links(marked.where(is_kept).select("src", "dst", "link_count"))
     draining = skew.join(marked.where(~is_kept), describe_end(ranks, "src"), "src", "left")
-    return union_all([ranks, _score_peeled(scratch_table(draining, "edges"), peeled)])
+    return union_all([ranks, _score_peeled(scratch_table(draining, "edges"), peeled, skew)])
 
 
-def _score_peeled(draining: DataFrame, peeled: DataFrame) -> DataFrame:
+def _score_peeled(draining: DataFrame, peeled: DataFrame, skew: Skew) -> DataFrame:
     """Add ``rank`` to the peeled pages, from the transitions into them and any ``src_rank``."""
     from_peeled, weight = F.col("src_rank").isNull(), F.col("weight")
-    received = draining.groupBy(F.col("dst").alias("page_id")).agg(
-        F.count_if(from_peeled).alias("waiting"), total(F.col("src_rank") * weight).alias("value")
-    )
+    sums = F.count_if(from_peeled), total(F.col("src_rank") * weight)
+    by_target = skew.grouped(draining, "dst", lambda rows: rows.groupBy("dst").agg(*sums))
+    received = by_target.toDF("page_id", "waiting", "value")
     start = peeled.select("page_id").join(received, "page_id", "left").fillna(0)
     wave = in_dependency_order(
         F.sum(F.col("value") * F.coalesce(weight, F.lit(1.0))),

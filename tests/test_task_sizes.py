@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import runtime
-from linkloom.operators import edits
+from linkloom.operators import adjacency, edits, pruning
 from tests import plain_graphs
-from tests.support import assert_same_rows, at, frame, tuples
+from tests.support import assert_same_rows, at, by_key, frame, operators_of, tuples
 
 ROWS_PER_TASK = 50
 LINKS = [*plain_graphs.random_links(0, 200, 300), *[(7, page) for page in range(60)]]
@@ -40,3 +40,29 @@ def test_refetched_lists_replace_links_in_bounded_tasks(spark, small_tasks, hot_
     kept = [row for row in counted if not 10 <= row[0] < 10 + refetched]
     fetched = [(src, *link) for src, *_ in fetches for link in ((1, 2), (2, 1))]
     assert_same_rows(tuples(links.drop("fetched_at")), kept + fetched)
+
+
+def test_one_hot_page_leaves_the_other_links_in_bounded_tasks(spark, small_tasks, hot_keys):
+    links = frame(spark, LINKS, "page_links")
+    with runtime.sql_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        weighted = adjacency.link_transitions(links)
+        assert "Window" in operators_of(weighted)
+        assert largest_task(weighted) <= 2 * ROWS_PER_TASK
+    leaving = Counter(src for src, _ in LINKS)
+    expected = [(src, dst, n, n / leaving[src]) for (src, dst), n in Counter(LINKS).items()]
+    assert_same_rows(tuples(weighted), expected)
+
+
+def test_degrees_are_counted_in_bounded_tasks(spark, small_tasks, hot_keys):
+    degrees = adjacency.degrees(frame(spark, LINKS, "page_links"))
+    assert largest_task(degrees) <= ROWS_PER_TASK
+    leaving, arriving = map(Counter, zip(*LINKS))
+    assert by_key(degrees) == {page: (arriving[page], leaving[page]) for page in leaving | arriving}
+
+
+def test_pruned_ranks_are_the_same_in_bounded_tasks(spark, request):
+    tails = [(page % 3, page) for page in range(60)] + [(page, page + 60) for page in range(3, 9)]
+    links = frame(spark, [(0, 1), (1, 2), *tails], "page_links")
+    expected = tuples(pruning.rank_with_dead_ends_pruned(links))
+    request.getfixturevalue("small_tasks")
+    assert_same_rows(tuples(pruning.rank_with_dead_ends_pruned(links)), expected)
