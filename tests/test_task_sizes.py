@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkloom import runtime
 from linkloom.operators import adjacency, edits, pruning
+from linkloom.sources.tables import DataFolder
 from tests import plain_graphs
-from tests.support import assert_same_rows, at, by_key, frame, operators_of, tuples
+from tests.support import assert_same_rows, at, by_key, frame, operators_of, tuples, write_tables
 
 ROWS_PER_TASK = 50
 LINKS = [*plain_graphs.random_links(0, 200, 300), *[(7, page) for page in range(60)]]
@@ -66,3 +67,10 @@ def test_pruned_ranks_are_the_same_in_bounded_tasks(spark, request):
     expected = tuples(pruning.rank_with_dead_ends_pruned(links))
     request.getfixturevalue("small_tasks")
     assert_same_rows(tuples(pruning.rank_with_dead_ends_pruned(links)), expected)
+
+
+def test_titles_are_numbered_in_bounded_tasks(spark, small_tasks, tmp_path):
+    lines = [(f"part-{n // 150}", n % 150, f"Page_{n + 1}") for n in reversed(range(400))]
+    titles = DataFolder(spark, write_tables(tmp_path, {"title_lines": lines})).dump_titles()
+    assert largest_task(titles) <= 2 * ROWS_PER_TASK
+    assert by_key(titles) == {n: f"Page_{n}" for n in range(1, 401)}
