@@ -16,7 +16,7 @@ from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.ordering import number_rows
 from linkloom.operators.pagerank import IDEALIZED_AND_TAXED, rank_links
 from linkloom.operators.skew import with_group_totals
-from linkloom.runtime import materialize, task_count
+from linkloom.runtime import materialize, sized_shuffles, task_count
 
 
 def ranking_agreement(links: DataFrame, scores: DataFrame) -> DataFrame:
@@ -39,6 +39,11 @@ def order_agreement(measures: DataFrame) -> DataFrame:
     Ties share their mean position, and ``kendall`` is tau-b. Both are null for a constant measure.
     """
     pairs = list(enumerate(combinations(sorted(measures.drop("page_id").columns), 2)))
+    with sized_shuffles(measures.sparkSession, measures.count() * len(pairs)):
+        return materialize(_correlations(measures, pairs))
+
+
+def _correlations(measures: DataFrame, pairs: list[tuple[int, tuple[str, str]]]) -> DataFrame:
     records = [{"pair": n, "x": F.col(a) + 0.0, "y": F.col(b) + 0.0} for n, (a, b) in pairs]
     points = measures.select("page_id", fan_out(*records)).dropna()
     # With ties broken like this, two pages are discordant exactly if the two orders swap them.
@@ -94,12 +99,11 @@ def _discordant_pairs(points: DataFrame) -> DataFrame:
     rows = points.count()
     strips = task_count(points.sparkSession, rows)
     width = max(1, math.ceil(rows / strips))
-    placed = points.withColumns(
-        {"column": F.ceil(F.col("x_place") / width), "row": F.ceil(F.col("y_place") / width)}
-    )
+    column, row = (F.ceil(F.col(f"{axis}_place") / width).cast("int") for axis in "xy")
+    placed = points.withColumns({"column": column, "row": row})
     within = [
         placed.select("pair", strip, F.col(first).alias("first"), F.col("y_place").alias("second"))
-        .repartition(strips, "pair", strip)
+        .repartitionById(strips, strip)
         .groupBy("pair", strip)
         .applyInArrow(inversions, "pair int, discordant double")
         for strip, first in (("column", "x_place"), ("row", "column"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import runtime
-from linkloom.operators import adjacency, edits, pruning
+from linkloom.operators import adjacency, agreement, edits, pruning
 from linkloom.sources.tables import DataFolder
 from tests import plain_graphs
 from tests.support import assert_same_rows, at, by_key, frame, operators_of, tuples, write_tables
@@ -74,3 +74,20 @@ def test_titles_are_numbered_in_bounded_tasks(spark, small_tasks, tmp_path):
     titles = DataFolder(spark, write_tables(tmp_path, {"title_lines": lines})).dump_titles()
     assert largest_task(titles) <= 2 * ROWS_PER_TASK
     assert by_key(titles) == {n: f"Page_{n}" for n in range(1, 401)}
+
+
+def test_orders_are_compared_in_bounded_tasks(spark, monkeypatch, request):
+    rows = [(n, n % 17, n * n % 23, n // 3) for n in range(90)]
+    measures = frame(spark, rows, "page_id bigint, a bigint, b bigint, c bigint")
+    expected, loads = tuples(agreement.order_agreement(measures)), []
+
+    def weighing(table):
+        stored = runtime.materialize(table)
+        loads.append(largest_task(stored))
+        return stored
+
+    request.getfixturevalue("small_tasks")
+    for module in (agreement, ordering):
+        monkeypatch.setattr(module, "materialize", weighing)
+    assert_same_rows(tuples(agreement.order_agreement(measures)), expected)
+    assert max(loads) <= 2 * ROWS_PER_TASK
