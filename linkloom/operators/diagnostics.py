@@ -8,14 +8,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import total
-from linkloom.operators.adjacency import link_transitions, reverse_links
+from linkloom.operators.adjacency import (
+    count_hot_links,
+    count_links,
+    link_transitions,
+    reverse_links,
+)
 from linkloom.operators.frames import fan_out, union_all
 from linkloom.operators.graph import LinkGraph
 from linkloom.operators.ordering import by_rank, first_per_group, with_places
 from linkloom.operators.pagerank import IDEALIZED_AND_TAXED, UNDAMPED, rank_links, uniform_iteration
 from linkloom.operators.power import DAMPING, STEPS, PowerIteration, equal_share, surfer
-from linkloom.operators.skew import Skew, attach_ends
-from linkloom.runtime import materialize
+from linkloom.operators.skew import Skew, describe_end
+from linkloom.runtime import materialize, sized_shuffles
 
 _NEGLIGIBLE_CHANGE = 1e-9
 
@@ -107,11 +112,18 @@ def rank_origins(links: DataFrame, target_id: int) -> DataFrame:
 def topic_flow(links: DataFrame, page_topics: DataFrame) -> DataFrame:
     """The links and taxed rank that go from each topic's pages to each topic's pages."""
     tags = page_topics.select("page_id", "topic").dropna().distinct()
-    with LinkGraph.of_links(links) as graph:
-        tagged = attach_ends(_final_flows(graph), tags, skew=Skew.measure(links, "src", "dst"))
+    skew, ranks = Skew.measure(links, "src", "dst"), rank_links(links)
+    counted = count_hot_links(links, skew)
+    out_links = skew.grouped(counted.select("src", "link_count"), "src", count_links)
+    senders = describe_end(ranks.join(tags, "page_id"), "src").join(out_links, "src")
+    per_link = (F.col("src_rank") / F.col("link_count")).alias("per_link")
+    sent = skew.join(counted, senders.select("src", "src_topic", per_link), "src")
+    tagged = skew.join(sent, describe_end(tags, "dst"), "dst")
+    flow = F.col("link_count") * F.col("per_link")
+    with sized_shuffles(links.sparkSession, skew.rows):
         totals = materialize(
             tagged.groupBy("src_topic", "dst_topic").agg(
-                F.sum("link_count").alias("links"), F.sum("flow").alias("flow")
+                F.sum("link_count").alias("links"), F.sum(flow).alias("flow")
             )
         )
     outflow = F.sum("flow").over(Window.partitionBy("src_topic"))

@@ -1,6 +1,7 @@
 """Rankings of a large graph are packed straight from its links, and never join its edges."""
 
 from collections import Counter
+from itertools import product
 from unittest import mock
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from linkloom.jobs import maintenance
 from linkloom.jobs.stores import GraphStore
 from linkloom.learning.vectors import page_vectors
-from linkloom.operators import campaigns, exposure, focused, pagerank, tiles, variants
+from linkloom.operators import campaigns, diagnostics, exposure, focused, pagerank, tiles, variants
 from linkloom.operators.adjacency import distinct_links, endpoints
 from linkloom.operators.convergence import settled_ranks
 from linkloom.operators.graph import LinkGraph
@@ -144,3 +145,16 @@ def test_merged_pages_keep_their_repeated_links(spark, links, packed, tmp_path):
     moved = [tuple(3 if end == 4 else end for end in link) for link in LINKS if {*link} != {3, 4}]
     assert Counter(tuples(GraphStore(spark, str(tmp_path)).read()[1])) == Counter(moved)
     assert by_key(merged.select("page_id", "rank_after")) == pytest.approx(brute_force.ranks(moved))
+
+
+def test_topic_flows_need_no_cached_edges(spark, links, packed, hot_keys):
+    tags = [(page, topic) for page in range(70) for topic in ("a", "b", "ab", "")[page % 5 % 4]]
+    topics = frame(spark, [*tags, *tags[:9], (3, None)], "page_topics")
+    ranks, out_links = brute_force.ranks(LINKS), Counter(src for src, _ in LINKS)
+    tagged, counts, flows = brute_force.targets_of(tags), Counter(), Counter()
+    for src, dst in LINKS:
+        for pair in product(tagged[src], tagged[dst]):
+            counts[pair] += 1
+            flows[pair] += ranks[src] / out_links[src]
+    found = packed(diagnostics.topic_flow, links, topics).drop("flow_share")
+    assert_same_rows(tuples(found), [(*pair, counts[pair], flows[pair]) for pair in counts])
