@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import runtime
-from linkloom.operators import adjacency, agreement, edits, pruning
+from linkloom.operators import adjacency, agreement, edits, ordering, pruning
 from linkloom.sources.tables import DataFolder
 from tests import plain_graphs
 from tests.support import assert_same_rows, at, by_key, frame, operators_of, tuples, write_tables
@@ -91,3 +91,10 @@ def test_orders_are_compared_in_bounded_tasks(spark, monkeypatch, request):
         monkeypatch.setattr(module, "materialize", weighing)
     assert_same_rows(tuples(agreement.order_agreement(measures)), expected)
     assert max(loads) <= 2 * ROWS_PER_TASK
+
+
+def test_places_are_given_in_bounded_tasks(spark, small_tasks):
+    ranks = frame(spark, [(n, n // 2 + 1.0) for n in range(400)], "page_id bigint, rank double")
+    placed = ordering.with_places(ranks)
+    assert largest_task(placed) <= 2 * ROWS_PER_TASK
+    assert by_key(placed.drop("rank")) == {n: 400 - (n ^ 1) for n in range(400)}
