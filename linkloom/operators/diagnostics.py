@@ -39,11 +39,13 @@ def damping_sweep(
     """The best ``count`` pages for each damping, with their places under the ``usual`` one."""
     ranks = rank_links(links, {f"rank_{pct}": pct / 100 for pct in (*percents, usual)})
     usual_place = f"place_at_{usual}"
-    records = [{"beta_pct": pct, "rank": F.col(f"rank_{pct}")} for pct in percents]
-    stacked = with_places(ranks, f"rank_{usual}", usual_place).select(
-        "page_id", usual_place, fan_out(*records)
-    )
-    best = first_per_group(stacked, ["beta_pct"], by_rank(), count)
+    placed, leaders = with_places(ranks, f"rank_{usual}", usual_place), []
+    for pct in percents:
+        columns = F.lit(pct).alias("beta_pct"), F.col(f"rank_{pct}").alias("rank")
+        ranking = placed.select("page_id", usual_place, *columns)
+        # Under a limit a task keeps only its leaders, whereas a window would sort all its pages.
+        leaders.append(ranking.orderBy(*by_rank()).limit(count))
+    best = first_per_group(union_all(leaders), ["beta_pct"], by_rank(), count)
     return best.select("beta_pct", "place", "page_id", "rank", usual_place)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom import runtime
-from linkloom.operators import adjacency, agreement, edits, ordering, pruning
+from linkloom.operators import adjacency, agreement, diagnostics, edits, ordering, pruning
 from linkloom.sources.tables import DataFolder
 from tests import plain_graphs
 from tests.support import assert_same_rows, at, by_key, frame, operators_of, tuples, write_tables
@@ -98,3 +98,12 @@ def test_places_are_given_in_bounded_tasks(spark, small_tasks):
     placed = ordering.with_places(ranks)
     assert largest_task(placed) <= 2 * ROWS_PER_TASK
     assert by_key(placed.drop("rank")) == {n: 400 - (n ^ 1) for n in range(400)}
+
+
+def test_a_sweep_sorts_only_the_leaders_of_each_damping(spark):
+    links = frame(spark, [(1, 2), (2, 1), (3, 1), (4, 1)], "page_links")
+    with runtime.sql_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        best = diagnostics.damping_sweep(links, percents=(50, 70), count=3)
+        assert operators_of(best).count("TakeOrderedAndProject") == 2
+    expected = [(pct, page, page, page) for pct in (50, 70) for page in (1, 2, 3)]
+    assert_same_rows(tuples(best.drop("rank")), expected)
